@@ -2,10 +2,17 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def date_literal(day: date) -> Column:
+    """A Python date as a column, passed as text so that no calendar or zone conversion touches it."""
+    return F.lit(day.isoformat()).cast("date")
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(day, "month")

@@ -11,26 +11,31 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallyhouse.schema import AMOUNT, TOTAL, USD
+from tallyhouse.schema import TOTAL, USD
 
+# Below this amount, the integer arithmetic of the conversion fits in 64 bits.
+_MAX_ORDINARY_AMOUNT = 46_000_000_000
 
-def to_usd(amount: Column, rate: Column) -> Column:
-    """One transaction's amount in dollars; null if the rate is missing or zero.
-
-    Despite the column name ``rate_to_usd``, a rate is units of the currency per dollar, so it divides.
-    The amount must stay at 18 digits: that leaves the quotient 16 decimals before it is rounded.
-    """
-    return F.round(F.try_divide(amount.cast(AMOUNT), rate), 2).cast(USD)
 
+def to_usd_sql(amount: str, rate: str, result_type: str = USD) -> str:
+    """SQL for an amount in dollars, given the two columns' names; null if the rate is missing or zero.
 
-def total_to_usd(amount: Column, rate: Column) -> Column:
-    """``to_usd`` for sums, which are too wide for it.
-
-    Taking off the remainder first cuts the quotient to exactly three decimals.
+    Despite the column name ``rate_to_usd``, a rate is units of the currency per dollar, so it divides.
+    The quotient is cut to whole half-cents, which loses nothing that the rounding depends on. Ordinary
+    amounts take integer division for that, which costs far less than dividing decimals.
     """
-    amount = amount.cast("decimal(29,2)")
-    divisible = amount - F.try_mod(amount, rate * Decimal("0.001"))
-    return F.round(F.try_divide(divisible, rate), 2).cast(TOTAL)
+    half_cents = f"bigint({amount} * 200000000) div nullif(bigint({rate} * 1000000), 0)"
+    wide = f"CAST({amount} AS decimal(29,2))"
+    return f"""
+        CASE WHEN abs({amount}) < {_MAX_ORDINARY_AMOUNT}
+             THEN CAST(({half_cents}) * 0.005 AS {result_type})
+             ELSE CAST(try_divide({wide} - try_mod({wide}, {rate} * 0.005), {rate}) AS {result_type})
+        END"""
+
+
+def to_usd(amount: str, rate: str, result_type: str = USD) -> Column:
+    """:func:`to_usd_sql` as a column. Sums of amounts need ``TOTAL`` as their result type."""
+    return F.expr(to_usd_sql(amount, rate, result_type))
 
 
 def times_rate(amount: Column, rate: Column) -> Column:

@@ -100,6 +100,12 @@ def ordered_groups(
     return OrderedGroups(blocked, key, order, has_cuts=True)
 
 
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in ascending ``order``, without sorting them in one task."""
+    groups = ordered_groups(rows.withColumn("_all", F.lit(0)), ["_all"], order)
+    return groups.preceding(sums={name: F.lit(1)}).rows.withColumn(name, F.col(name) + 1).drop("_all")
+
+
 def _over_preceding(
     window: WindowSpec, sums: Mapping[str, Column], lasts: Mapping[str, Column]
 ) -> dict[str, Column]:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.ordered import ordered_groups
 from tallyhouse.plans.marts import GRAIN
 from tallyhouse.plans.staging import countries, transactions, usd_ledger, with_month
 from tallyhouse.schema import BETS, USD
@@ -22,6 +23,8 @@ EXACT_IN_DOUBLE = 1e13
 # Tracking this many players per month keeps every count within 0.1% of the month's bets.
 TRACKED_BETTORS = 4_096
 
+_KIND_COUNTRY = ["kind", "country"]
+
 
 def activity_sketches(warehouse: Warehouse) -> DataFrame:
     """Per month and country, the number of transactions and a mergeable sketch of the ``players``."""
@@ -57,31 +60,26 @@ def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     Each answer is an amount that occurs in its group, and its rank is off by 0.05% at most.
     """
     warehouse = Warehouse(spark, data_dir)
-    group = ["kind", "country"]
     converted = usd_ledger(warehouse).where(F.col("rate_to_usd") != 0)
     amounts = lookup(converted.select("kind", "id", "player_id", "amount_usd"), countries(warehouse), ["player_id"])
-    value = F.col("amount_usd").cast("double")
-    estimates = materialize(
-        amounts.groupBy(*group)
-        .agg(
-            F.count("*").alias("txn_cnt"),
-            F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("values"),
-        )
-        .select(*group, "txn_cnt", F.posexplode("values").alias("place", "value"))
-    )
-    if estimates.where(F.abs("value") >= EXACT_IN_DOUBLE).isEmpty():
-        answer = F.col("value").cast(USD)
-    else:
-        # The sketch works on doubles, which lose the cents of absurd amounts; fetch the real ones.
-        originals = (
-            amounts.where(F.abs(value) >= EXACT_IN_DOUBLE)
-            .groupBy(*group, value.alias("value"))
-            .agg(F.min("amount_usd").alias("original"))
-        )
-        estimates = estimates.join(originals, [*group, "value"], "left")
-        answer = F.coalesce("original", F.col("value").cast(USD))
-    return estimates.groupBy(*group, "txn_cnt").agg(
-        *[F.max(F.when(F.col("place") == place, answer)).alias(name) for place, name in enumerate(QUANTILES)]
+    sketch = F.percentile_approx(F.col("amount_usd").cast("double"), list(QUANTILES.values()), QUANTILE_ACCURACY)
+    groups = materialize(amounts.groupBy(*_KIND_COUNTRY).agg(F.count("*").alias("txn_cnt"), sketch.alias("found")))
+
+    # The sketch works on doubles, which lose the cents of absurd amounts. Such a group is sorted instead.
+    is_absurd = F.exists("found", lambda value: F.abs(value) >= EXACT_IN_DOUBLE)
+    answers = [F.col("found")[place].cast(USD).alias(name) for place, name in enumerate(QUANTILES)]
+    ordinary = groups.where(~is_absurd).select(*_KIND_COUNTRY, "txn_cnt", *answers)
+    absurd = groups.where(is_absurd).drop("found")
+    return ordinary if absurd.isEmpty() else ordinary.union(_exact_quantiles(lookup(amounts, absurd, _KIND_COUNTRY)))
+
+
+def _exact_quantiles(amounts: DataFrame) -> DataFrame:
+    ranked = ordered_groups(amounts, _KIND_COUNTRY, ["amount_usd", "id"]).preceding(sums={"below": F.lit(1)})
+    return ranked.rows.groupBy(*_KIND_COUNTRY, "txn_cnt").agg(
+        *[
+            F.max(F.when(F.col("below") < share * F.col("txn_cnt"), F.col("amount_usd"))).alias(name)
+            for name, share in QUANTILES.items()
+        ]
     )
 
 

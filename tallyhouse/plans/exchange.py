@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_starts
-from tallyhouse.functions.money import or_zero, times_rate, total, total_to_usd
+from tallyhouse.functions.money import or_zero, times_rate, to_usd, total
 from tallyhouse.loading.feeds import extended
 from tallyhouse.plans.marts import GRAIN, totals_by_kind
 from tallyhouse.plans.staging import ExchangeRates, countries, inflow, transactions, usd_ledger, with_month
-from tallyhouse.schema import CURRENCY_RATES, DEPOSITS, WITHDRAWALS
+from tallyhouse.schema import CURRENCY_RATES, DEPOSITS, TOTAL, WITHDRAWALS
 from tallyhouse.sources.warehouse import Warehouse
 
 # A rate this old is normal after a long weekend; an older one points to an outage.
@@ -100,7 +100,7 @@ def month_end_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
         .select(
             *booked.columns,
             F.col("rate_to_usd").alias("closing_rate"),
-            total_to_usd(F.col("net_amount"), F.col("rate_to_usd")).alias("revalued_usd"),
+            to_usd("net_amount", "rate_to_usd", TOTAL).alias("revalued_usd"),
         )
         .withColumn("gain_usd", F.col("revalued_usd") - F.col("booked_usd"))
     )

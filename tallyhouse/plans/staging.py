@@ -51,7 +51,7 @@ class ExchangeRates:
 
     def convert(self, rows: DataFrame) -> DataFrame:
         """Add the rate and ``amount_usd``, which is null where the rate is missing or zero."""
-        return self.attach(rows).withColumn("amount_usd", to_usd(F.col("amount"), F.col("rate_to_usd")))
+        return self.attach(rows).withColumn("amount_usd", to_usd("amount", "rate_to_usd"))
 
 
 def to_common_shape(table: Table, rows: DataFrame) -> DataFrame:

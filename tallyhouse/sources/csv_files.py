@@ -9,6 +9,7 @@ and can handle quoted line breaks only by giving each whole file to one task.
 
 from __future__ import annotations
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -58,8 +59,9 @@ def read_delivery(
     Records have ``file_name``, ``raw_text`` and a ``record_id`` that sorts in file order. The lines are
     written to ``scratch`` once, so that their positions are the same for every later reader.
     """
+    # Spark takes a path for a glob pattern, so special characters in it are escaped.
     paths = [
-        f"{folder}/{name}"
+        re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{folder}/{name}")
         for name in storage.list_names(spark, folder)
         if name.removeprefix("file_name=") in _FILE_NAMES
     ]

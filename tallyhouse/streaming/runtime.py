@@ -44,6 +44,7 @@ class StreamJob:
 
     def read(self, feed: Table) -> DataFrame:
         """The Parquet files of a feed as a stream. They must land in ``seq_no`` order."""
+        storage.make_folder(self.spark, self.landing_dir)
         return self.spark.readStream.schema(feed.ddl).parquet(self.landing_dir)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
