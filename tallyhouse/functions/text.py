@@ -19,12 +19,12 @@ _SPELLINGS = {
 
 
 def split_fields(record: Column) -> Column:
-    """The fields of one CSV record as an array, still in their quotes. Backslashes are ordinary."""
+    """The fields of one CSV record as an array. Nothing is trimmed, and backslashes are ordinary."""
     quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
+    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(F.split(record, ","))
 
 
-def unquote(field: Column) -> Column:
+def _unquote(field: Column) -> Column:
     """A CSV field's text: outer quotes go, and doubled quotes inside them stand for one."""
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)

@@ -16,7 +16,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.loading.records import RECORD_KEY, data_records, stored_keys, typed_records, with_row_key
+from tallyhouse.functions.dates import date_literal
+from tallyhouse.loading.records import RECORD_KEY, stored_keys, typed_records, with_record_key, with_table_name
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.frames import concurrently, from_rows
 from tallyhouse.operators.joins import absent
@@ -109,27 +110,35 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _check(warehouse: Warehouse, folder: str, delivery_date: date, scratch: str) -> CheckedDelivery:
     records, files = read_delivery(warehouse.spark, folder, scratch)
-    typed = typed_records(data_records(records.withColumn("delivery_date", F.lit(delivery_date))))
-    offered, malformed = Observation(), Observation()
-    typed = typed.observe(offered, *_table_counts()).observe(malformed, *_table_counts("faults != ''"))
-    typed = materialize(typed.drop("raw_text", "faults"), scratch)
-
-    problems = [f"{table.file_name} is missing" for table in RAW_TABLES if table.file_name not in files]
-    problems += [f"{name}.csv has {count} malformed records" for name, count in malformed.get.items() if count]
-    if problems:
-        return CheckedDelivery(warehouse, LoadReport(offered.get, problems=problems))
-
-    first = first_per_key(with_row_key(typed), RECORD_KEY, "record_id")
-    inserted = Observation()
-    new = absent(first, stored_keys(warehouse), RECORD_KEY).observe(inserted, *_table_counts())
-    new = materialize(new.drop("row_key", "record_id"), scratch)
+    # Fields bind by position, so the header on line 1 is skipped whatever it says.
+    typed, offered = _counted(typed_records(with_table_name(records.where("record_id > 1"))).drop("raw_text"), scratch)
+    missing = [f"{table.file_name} is missing" for table in RAW_TABLES if table.file_name not in files]
+    if problems := missing + _malformed(typed):
+        return CheckedDelivery(warehouse, LoadReport(offered, problems=problems))
+
+    first = first_per_key(with_record_key(typed.drop("faults")), RECORD_KEY, "record_id")
+    new, inserted = _counted(absent(first, stored_keys(warehouse), RECORD_KEY), scratch)
     if problems := _orphans(warehouse, new):
-        return CheckedDelivery(warehouse, LoadReport(offered.get, problems=problems))
-    return CheckedDelivery(warehouse, LoadReport(offered.get, inserted.get), new)
+        return CheckedDelivery(warehouse, LoadReport(offered, problems=problems))
+    new = new.withColumn("delivery_date", date_literal(delivery_date))
+    return CheckedDelivery(warehouse, LoadReport(offered, inserted), new)
 
 
-def _table_counts(condition: str = "true") -> list[Column]:
-    return [F.expr(f"count_if(table_name = '{table.name}' AND {condition}) AS {table.name}") for table in RAW_TABLES]
+def _counted(records: DataFrame, scratch: str) -> tuple[DataFrame, dict[str, int]]:
+    """The records as a written table, and their number per table, which is counted during the write."""
+    counts = Observation()
+    per_table = [F.expr(f"count_if(table_name = '{table.name}') AS {table.name}") for table in RAW_TABLES]
+    return materialize(records.observe(counts, *per_table), scratch), counts.get
+
+
+def _malformed(typed: DataFrame) -> list[str]:
+    """One problem per file with malformed records."""
+    first_fault = F.min(F.struct("record_id", "faults"))
+    files = typed.where("faults != ''").groupBy("table_name").agg(F.count("*"), first_fault)
+    return [
+        f"{table}.csv has {count} malformed records, the first on line {line} ({faults})"
+        for table, count, (line, faults) in sorted(files.collect())
+    ]
 
 
 def _orphans(warehouse: Warehouse, new: DataFrame) -> list[str]:
@@ -138,8 +147,9 @@ def _orphans(warehouse: Warehouse, new: DataFrame) -> list[str]:
         name: stored.select("id").union(new.where(F.col("table_name") == name).select("id"))
         for name, stored in stored_parents(warehouse).items()
     }
-    broken = missing_parents(new.select("table_name", *[key.name for key in FOREIGN_KEYS]), parents)
+    broken = missing_parents(new.select("table_name", "record_id", *[key.name for key in FOREIGN_KEYS]), parents)
+    keys = broken.groupBy("table_name", "column_name").agg(F.count("*"), F.min("record_id"))
     return [
-        f"{table}.csv has {count} new records with an unknown {column}"
-        for table, column, count in sorted(broken.groupBy("table_name", "column_name").count().collect())
+        f"{table}.csv has {count} new records with an unknown {column}, the first on line {line}"
+        for table, column, count, line in sorted(keys.collect())
     ]

@@ -11,12 +11,12 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.loading.records import RECORD_KEY, data_records, stored_keys, typed_records, with_row_key
+from tallyhouse.loading.records import RECORD_KEY, data_records, stored_keys, typed_records, with_record_key
 from tallyhouse.operators.frames import concurrently, stack
 from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.quality.audits import stored_parents
 from tallyhouse.schema import CSV_RECORDS, GENERATIONS, Table
-from tallyhouse.sources.storage import materialize, new_folder, scratch_folder
+from tallyhouse.sources.storage import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 
 _RECORD = ["record_id", "delivery_date", "table_name"]
@@ -28,9 +28,8 @@ def load_leniently(warehouse: Warehouse, records: DataFrame, quarantine_dir: str
     It is ``malformed``, ``skipped`` (the key is taken), ``orphan`` or ``inserted``. Malformed and orphan
     records are appended to ``quarantine_dir`` with their text and ``reason``.
     """
-    spark = warehouse.spark
-    with scratch_folder(spark) as scratch:
-        typed = materialize(with_row_key(typed_records(data_records(records))), scratch)
+    with scratch_folder(warehouse.spark) as scratch:
+        typed = materialize(with_record_key(typed_records(data_records(records))), scratch)
         malformed = typed.where(F.col("faults") != "").withColumn("outcome", F.lit("malformed"))
         arrivals = {
             name: rows.select("id", F.expr("DATE '0001-01-01' AS arrived"))
@@ -48,7 +47,7 @@ def load_leniently(warehouse: Warehouse, records: DataFrame, quarantine_dir: str
             *_RECORD, "raw_text", "outcome", F.col("faults").alias("reason")
         ).write.parquet(quarantine_dir, mode="append")
         for generation, rows in zip(GENERATIONS, decided):
-            concurrently(spark, lambda table, rows=rows: warehouse.append(table, _inserted(rows, table.name)), generation)
+            _store(warehouse, generation, rows)
         return materialize(outcomes.select(*_RECORD, "outcome"))
 
 
@@ -74,10 +73,16 @@ def _decide(
     # A stored key claims its place with nulls, which sort before every record.
     position = F.struct("delivery_date", "record_id")
     stored = narrowed_to(stored_keys(warehouse, tables), candidates, RECORD_KEY)
-    claims = stack([records.where(F.col("faults") == ""), stored]).groupBy(*RECORD_KEY).agg(F.min(position).alias("claim"))
-    outcome = F.when(position > F.col("claim"), "skipped").when(position == F.col("claim"), "inserted").otherwise("orphan")
+    claimants = stack([records.where(F.col("faults") == ""), stored])
+    claims = claimants.groupBy(*RECORD_KEY).agg(F.min(position).alias("claim"))
+    claim = F.col("claim")
+    outcome = F.when(position > claim, "skipped").when(position == claim, "inserted").otherwise("orphan")
     return lookup(records, claims, RECORD_KEY, "left").select(*typed.columns, outcome.alias("outcome"))
 
 
+def _store(warehouse: Warehouse, tables: Sequence[Table], decided: DataFrame) -> None:
+    concurrently(warehouse.spark, lambda table: warehouse.append(table, _inserted(decided, table.name)), tables)
+
+
 def _inserted(decided: DataFrame, table_name: str) -> DataFrame:
     return decided.where((F.col("table_name") == table_name) & (F.col("outcome") == "inserted"))

@@ -11,15 +11,22 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.text import cut_padding, parse, split_fields, unquote
-from tallyhouse.operators.frames import computed_once, stack
-from tallyhouse.schema import CSV_RECORDS, RAW_TABLES, TRANSACTION_COLUMNS, TRANSACTION_TABLES, Field, Table
+from tallyhouse.functions.text import cut_padding, parse, split_fields
+from tallyhouse.operators.frames import stack
+from tallyhouse.schema import (
+    CSV_RECORDS,
+    CURRENCY_RATES,
+    RAW_TABLES,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_TABLES,
+    Field,
+    Table,
+)
 from tallyhouse.sources.warehouse import Warehouse
 
 MAX_FIELDS = max(len(table.fields) for table in RAW_TABLES)
-# A record's key, in one shape for all tables: "row_key" holds the id, or the date and currency.
-RECORD_KEY = ["table_name", "row_key"]
-_KEY_FIELDS = list(dict.fromkeys(field for table in RAW_TABLES for field in table.fields if field.name in table.key))
+# A record's key in one shape for all tables. The number leads because it makes sorting by the key cheap.
+RECORD_KEY = ["key_number", "key_text", "table_name"]
 
 
 def by_table(value: Callable[[Table], str | int | None], tables: Sequence[Table] = RAW_TABLES) -> Column:
@@ -29,25 +36,26 @@ def by_table(value: Callable[[Table], str | int | None], tables: Sequence[Table]
 
 
 def data_records(records: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> DataFrame:
-    """The records of the tables' files with their ``table_name``, each file without its first record.
+    """The archived records of the tables' files with their ``table_name``, each file without its first record.
 
     Fields bind by position, so the header is skipped whatever it says.
     """
-    file = ["delivery_date", "file_name"]
     known = records.where(F.col("file_name").isin(*[table.file_name for table in tables]))
     # There are at most seven headers per calendar day.
-    headers = F.broadcast(known.groupBy(*file).agg(F.min("record_id").alias("record_id")))
-    return known.join(headers, [*file, "record_id"], "left_anti").select(
-        "record_id", "delivery_date", F.substring_index("file_name", ".", 1).alias("table_name"), "raw_text"
-    )
+    headers = F.broadcast(known.groupBy("delivery_date", "file_name").agg(F.min("record_id").alias("record_id")))
+    return with_table_name(known.join(headers, "record_id", "left_anti"))
+
+
+def with_table_name(rows: DataFrame) -> DataFrame:
+    """Replace ``file_name`` with the name of the table that the file is for."""
+    return rows.withColumn("table_name", F.substring_index("file_name", ".", 1)).drop("file_name")
 
 
 def split_records(records: DataFrame) -> DataFrame:
     """Add ``fields``, which is null unless the record is UTF-8 with as many fields as its table."""
     text = F.col("raw_text")
     well_shaped = (F.size("fields") == by_table(lambda table: len(table.fields))) & F.is_valid_utf8(text)
-    split = computed_once(records, {"fields": split_fields(text)})
-    return split.withColumn("fields", F.when(well_shaped, F.col("fields")))
+    return records.withColumn("fields", split_fields(text)).withColumn("fields", F.when(well_shaped, F.col("fields")))
 
 
 def typed_records(records: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> DataFrame:
@@ -57,40 +65,31 @@ def typed_records(records: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> D
     ``type:<column>`` and ``length:<column>``.
     """
     fields = list(dict.fromkeys(field for table in tables for field in table.fields))
-    texts = split_records(records).withColumns({field.name: _field_text(field, tables) for field in fields})
-    texts = computed_once(texts, {f"{field.name}_text": unquote(F.col(field.name)) for field in fields})
-    typed = computed_once(
-        texts.drop(*[field.name for field in fields]),
-        {field.name: _typed(field, F.col(f"{field.name}_text")) for field in fields},
-    )
-    faults = ", ".join(_fault(field, tables) for field in fields)
-    return typed.selectExpr(
-        *records.columns,
-        *[field.name for field in fields],
-        f"if(fields IS NULL, 'field_count', concat_ws(',', {faults})) AS faults",
+    texts = [f"{_field_text(field)} AS {field.name}_text" for field in fields]
+    values = [_typed(field, F.col(f"{field.name}_text")).alias(field.name) for field in fields]
+    faults = F.expr(f"concat_ws(',', {', '.join(map(_fault, fields))})")
+    faults = F.when(F.isnull("fields"), "field_count").otherwise(faults)
+    return (
+        split_records(records)
+        .withColumn("table_no", by_table(RAW_TABLES.index))
+        .selectExpr("*", *texts)
+        .select("*", *values)
+        # Without the generator, Spark would push a filter on the faults down and parse once per mention.
+        .select(*records.columns, *[field.name for field in fields], F.explode(F.array(faults)).alias("faults"))
     )
 
 
-def with_row_key(typed: DataFrame) -> DataFrame:
-    """Add ``row_key`` to records that were typed for all seven tables."""
-    parts = [
-        by_table(lambda table, name=field.name: name if name in table.key else None).alias(field.name)
-        for field in _KEY_FIELDS
-    ]
-    return typed.withColumn("row_key", F.struct(*parts))
+def with_record_key(typed: DataFrame) -> DataFrame:
+    """Add the columns of ``RECORD_KEY`` to records that were typed for all seven tables."""
+    return typed.withColumns({"key_number": by_table(_key_number), "key_text": by_table(_key_text)})
 
 
 def stored_keys(warehouse: Warehouse, tables: Sequence[Table] = RAW_TABLES) -> DataFrame:
-    """The ``table_name`` and ``row_key`` of every stored row."""
-
-    def row_key(table: Table) -> str:
-        parts = [
-            field.name if field.name in table.key else f"CAST(NULL AS {field.type}) AS {field.name}"
-            for field in _KEY_FIELDS
-        ]
-        return f"struct({', '.join(parts)}) AS row_key"
-
-    return stack(warehouse.read(table).selectExpr(f"'{table.name}' AS table_name", row_key(table)) for table in tables)
+    """The ``RECORD_KEY`` of every stored row."""
+    return stack(
+        warehouse.read(table).selectExpr(_key_number(table), _key_text(table), f"'{table.name}'").toDF(*RECORD_KEY)
+        for table in tables
+    )
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         "delivery_date",
         "table_name",
         F.isnotnull("fields").alias("well_shaped"),
-        *[unquote(F.get("fields", place)).alias(f"field_{place + 1}") for place in range(MAX_FIELDS)],
+        *[F.get("fields", place).alias(f"field_{place + 1}") for place in range(MAX_FIELDS)],
     )
 
 
@@ -120,9 +119,9 @@ def violations(records: DataFrame) -> DataFrame:
     missing_files = (
         records.groupBy("delivery_date")
         .agg(F.explode(F.array_except(F.lit(expected), delivered)).alias("file_name"))
-        .selectExpr("delivery_date", "substring_index(file_name, '.', 1) AS table_name", "'missing_file' AS rule")
+        .withColumn("rule", F.lit("missing_file"))
     )
-    return stack([in_records, missing_files])
+    return stack([in_records, with_table_name(missing_files)])
 
 
 def csv_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,8 +141,19 @@ def csv_typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _field_text(field: Field, tables: Sequence[Table]) -> Column:
-    return by_table(lambda table: f"fields[{table.fields.index(field)}]" if field in table.fields else None, tables)
+def _key_number(table: Table) -> str:
+    """SQL for the first part of a key: the id, or a rate's date."""
+    return "bigint(unix_date(date))" if table is CURRENCY_RATES else "id"
+
+
+def _key_text(table: Table) -> str:
+    return "currency" if table is CURRENCY_RATES else "''"
+
+
+def _field_text(field: Field) -> str:
+    """SQL for a field's text, wherever the record's table has it; null if it has no such field."""
+    places = [table.fields.index(field) if field in table.fields else MAX_FIELDS for table in RAW_TABLES]
+    return f"get(fields, get(array{tuple(places)}, table_no))"
 
 
 def _typed(field: Field, text: Column) -> Column:
@@ -151,7 +161,6 @@ def _typed(field: Field, text: Column) -> Column:
     return cut_padding(text, field.max_length) if field.max_length else parse(text, field.type)
 
 
-def _fault(field: Field, tables: Sequence[Table]) -> str:
-    owners = ", ".join(f"'{table.name}'" for table in tables if field in table.fields)
+def _fault(field: Field) -> str:
     rule = "length" if field.max_length else "type"
-    return f"if({field.name} IS NULL AND table_name IN ({owners}), '{rule}:{field.name}', NULL)"
+    return f"if({field.name} IS NULL AND {field.name}_text IS NOT NULL, '{rule}:{field.name}', NULL)"

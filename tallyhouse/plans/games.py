@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import total
-from tallyhouse.operators.frames import from_rows, shuffle_partitions
-from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.graph import page_rank
+from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.ordered import ordered_groups
 from tallyhouse.plans.marts import GRAIN, subtotals
 from tallyhouse.plans.staging import countries, usd_ledger
@@ -17,8 +15,6 @@ from tallyhouse.schema import BETS, GAMES_MAP, PROVIDERS_MAP
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
-_BUNDLE_DDL = "game_ids string, games_cnt bigint, players_cnt bigint, support double"
-
 
 def top_games(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """The games with the largest dollar stakes per month and country; ties share a place and all stay.
@@ -84,33 +80,16 @@ def game_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def game_bundles(spark: SparkSession, data_dir: str, min_percent: int = 2, min_players: int = 10) -> DataFrame:
     """All sets of two or more games that enough players have played in full, for cross-promotion.
 
-    A set needs ``min_percent`` of all betting players and ``min_players`` of them. Games that fall short
-    on their own can be in no such set, and are left out before the baskets are gathered.
+    A set needs ``min_percent`` of all betting players, and at least ``min_players`` of them.
     """
-    played = materialize(Warehouse(spark, data_dir).read(BETS).select("player_id", "game_id").distinct())
-    player_count = played.select("player_id").distinct().count()
-    needed = max(min_players, -(-player_count * min_percent // 100))
-    popular = materialize(played.groupBy("game_id").count().where(F.col("count") >= needed).drop("count"))
-    baskets = materialize(
-        lookup(played, popular, ["game_id"], "left_semi")
-        .groupBy("player_id")
-        .agg(F.collect_list("game_id").alias("items"))
-        .where(F.size("items") >= 2)
-        .select("items")
-    )
-    basket_count = baskets.count()
-    if basket_count < needed:
-        return from_rows(spark, [], _BUNDLE_DDL)
-
-    # Spark rounds the share up to a count; half a basket of slack keeps float error from moving it.
-    miner = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_partitions(spark))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where(F.size("items") >= 2)
-        .select(
-            F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("game_ids"),
-            F.size("items").cast("bigint").alias("games_cnt"),
-            F.col("freq").alias("players_cnt"),
-            (F.col("freq") / player_count).alias("support"),
-        )
+    # A basket holds each game once, so the catalogue bounds it.
+    bets = Warehouse(spark, data_dir).read(BETS)
+    baskets = materialize(bets.groupBy("player_id").agg(F.collect_set("game_id").alias("items")).select("items"))
+    player_count = baskets.count()
+    needed = max(min_players, (player_count * min_percent + 99) // 100)
+    return frequent_itemsets(baskets, needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("game_ids"),
+        F.size("items").cast("bigint").alias("games_cnt"),
+        F.col("count").alias("players_cnt"),
+        (F.col("count") / player_count).alias("support"),
     )

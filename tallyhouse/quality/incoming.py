@@ -91,7 +91,8 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(values != F.col("kept"))
         .select(
             "seq_no",
-            *TXN_FEED.key,
+            "kind",
+            "id",
             "kept_from",
             F.concat_ws(",", *changes).alias("changed"),
             F.col("kept.amount").alias("kept_amount"),

@@ -120,7 +120,7 @@ _TRANSACTION = (
 )
 TRANSACTION_COLUMNS = [field.name for field in _TRANSACTION]
 
-TXN_FEED = Table("txn_feed", _ARRIVAL + _TRANSACTION, key=("kind", "id"))
+TXN_FEED = Table("txn_feed", _ARRIVAL + _TRANSACTION, key=("id", "kind"))
 PLAYER_FEED = Table("player_feed", _ARRIVAL + PLAYERS.fields)
 RATE_FEED = Table("rate_feed", _ARRIVAL + CURRENCY_RATES.fields, key=CURRENCY_RATES.key)
 

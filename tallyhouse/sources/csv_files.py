@@ -12,10 +12,11 @@ from __future__ import annotations
 import re
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ends_in_quotes, has_odd_quotes
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import MIN_BLOCK_ROWS, ordered_groups
 from tallyhouse.schema import RAW_TABLES
 from tallyhouse.sources import storage
@@ -24,6 +25,8 @@ from tallyhouse.sources import storage
 MAX_RECORD_LINES = 1_000
 
 _FILE_NAMES = [table.file_name for table in RAW_TABLES]
+# A split is the stretch of one piece that one task reads.
+_SPLIT = ["file_name", "piece", "offset"]
 
 
 def list_deliveries(spark: SparkSession, landing_dir: str) -> dict[date, str]:
@@ -56,48 +59,62 @@ def read_delivery(
 ) -> tuple[DataFrame, set[str]]:
     """The records of a delivery's files, headers included, and the names of the files that have any.
 
-    Records have ``file_name``, ``raw_text`` and a ``record_id`` that sorts in file order. The lines are
-    written to ``scratch`` once, so that their positions are the same for every later reader.
+    Records have ``file_name``, ``raw_text``, and as ``record_id`` the number of the line they start on.
+    The lines are written to ``scratch`` once, so that their positions are the same for every later reader.
     """
-    # Spark takes a path for a glob pattern, so special characters in it are escaped.
-    paths = [
-        re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{folder}/{name}")
-        for name in storage.list_names(spark, folder)
-        if name.removeprefix("file_name=") in _FILE_NAMES
-    ]
-    seen = Observation()
-    lines = _read_lines(spark, paths).observe(
-        seen,
+    lines = storage.materialize(_read_lines(spark, folder), scratch)
+    files = Observation()
+    splits = _describe_splits(lines).observe(
+        files,
         F.collect_set("file_name").alias("present"),
-        F.collect_set(F.when(ends_in_quotes(F.col("raw_text")), F.col("file_name"))).alias("multiline"),
+        F.collect_set(F.when(F.col("has_open_quote"), F.col("file_name"))).alias("multiline"),
     )
-    records = storage.materialize(lines, scratch)
-    if seen.get["multiline"]:
-        is_multiline = F.col("file_name").isin(*seen.get["multiline"])
-        records = records.where(~is_multiline).unionByName(_join_lines(records.where(is_multiline), min_block_rows))
+    records = lookup(lines, storage.materialize(splits, scratch), _SPLIT).select(
+        "file_name", (F.col("position") + F.col("shift")).alias("record_id"), "raw_text"
+    )
+    if multiline := files.get["multiline"]:
+        is_multiline = F.col("file_name").isin(*multiline)
+        records = records.where(~is_multiline).union(_join_lines(records.where(is_multiline), min_block_rows))
 
     text = F.col("raw_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("raw_text", without_return), set(seen.get["present"])
+    return records.withColumn("raw_text", without_return), set(files.get["present"])
 
 
-def _read_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Every line of the files. Shorter names of pieces go first, so that numbered ones sort by number."""
-    names = "|".join(_FILE_NAMES).replace(".", r"\.")
+def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the files with its split, and a ``position`` that counts up by one within that."""
+    # Spark takes a path for a glob pattern, so special characters in it are escaped.
+    paths = [
+        re.sub(r"[][{}*?\\]", r"\\\g<0>", f"{folder}/{name}")
+        for name in storage.list_names(spark, folder)
+        if name.removeprefix("file_name=") in _FILE_NAMES
+    ]
     piece = F.col("_metadata.file_name")
-    position = F.struct(
-        F.length(piece).alias("piece_length"),
-        piece.alias("piece"),
-        F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("line"),
-    )
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
-        F.regexp_extract("_metadata.file_path", rf"[/=]({names})(?:/[^/]+)?$", 1).alias("file_name"),
-        position.alias("record_id"),
+        F.when(piece.isin(*_FILE_NAMES), piece).otherwise(F.substring_index(parent, "=", -1)).alias("file_name"),
+        piece.alias("piece"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("position"),
         F.col("value").alias("raw_text"),
     )
 
 
+def _describe_splits(lines: DataFrame) -> DataFrame:
+    """One row per split, with the ``shift`` that turns its lines' positions into line numbers from 1."""
+    # Shorter names go first, so that numbered pieces sort by number.
+    so_far = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "offset")
+    return (
+        lines.groupBy(*_SPLIT)
+        .agg(
+            F.count("*").alias("line_cnt"),
+            F.max("position").alias("last_position"),
+            F.bool_or(ends_in_quotes(F.col("raw_text"))).alias("has_open_quote"),
+        )
+        .select(*_SPLIT, "has_open_quote", (F.sum("line_cnt").over(so_far) - F.col("last_position")).alias("shift"))
+    )
+
+
 def _join_lines(lines: DataFrame, min_block_rows: int) -> DataFrame:
     """Join the lines of records that have quoted line breaks.
 
@@ -109,14 +126,14 @@ def _join_lines(lines: DataFrame, min_block_rows: int) -> DataFrame:
     is_switch = ends_in_quotes(text)
     is_reset = has_odd_quotes(text) & ~is_switch
     starts_outside = (F.col("switches") - F.coalesce("switches_at_reset", F.lit(0))).bitwiseAND(1) == 0
-    own_start = F.when(starts_outside, F.col("line_no"))
+    own_start = F.when(starts_outside, F.col("record_id"))
     return (
         ordered_groups(lines, ["file_name"], ["record_id"], min_block_rows)
-        .preceding(sums={"line_no": F.lit(1), "switches": is_switch.cast("int")})
+        .preceding(sums={"switches": is_switch.cast("int")})
         .preceding(lasts={"switches_at_reset": F.when(is_reset, F.col("switches"))})
         .preceding(lasts={"last_start": own_start})
         .rows.withColumn("start", F.coalesce(own_start, "last_start"))
-        .groupBy("file_name", "start", F.expr(f"(line_no - start) div {MAX_RECORD_LINES}"))
+        .groupBy("file_name", "start", F.expr(f"(record_id - start) div {MAX_RECORD_LINES}"))
         .agg(F.sort_array(F.collect_list(F.struct("record_id", "raw_text"))).alias("lines"))
         .select(
             "file_name",

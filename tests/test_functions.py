@@ -99,13 +99,13 @@ def test_splitting_undoes_a_csv_writer(spark, rows):
         csv.writer(line).writerow(fields)
         return (line.getvalue().removesuffix("\r\n"),)
 
-    fields = F.transform(text.split_fields(F.col("record")), text.unquote)
+    fields = text.split_fields(F.col("record"))
     assert evaluate(spark, map(written, rows), "record string", fields) == rows
 
 
 def test_a_huge_quoted_field_is_split_whole(spark):
     record = '1,"' + 'a"",' * 200_000 + '",2'
-    lengths = F.transform(text.split_fields(F.col("record")), lambda field: F.length(text.unquote(field)))
+    lengths = F.transform(text.split_fields(F.col("record")), lambda field: F.length(field))
     assert evaluate(spark, [(record,)], "record string", lengths) == [[1, 600_000, 1]]
 
 

@@ -35,24 +35,25 @@ def test_a_delivery_loads_as_typed_rows_and_only_once(spark, loaded, worked_exam
 @pytest.mark.parametrize(
     "table, text, problem",
     [
-        ("games", "9,1,2024-01-01,1,USD,1\n", "games.csv has 1 malformed records"),
-        ("games", "\n", "games.csv has 1 malformed records"),
-        ("deposits", '1,1,2024-01-09,1,"1,50",EUR\n', "deposits.csv has 1 malformed records"),
-        ("players", "7,2024-01-01,vip,USA\n", "players.csv has 1 malformed records"),
-        ("deposits", "9,99,2024-01-09,1,1,EUR\n", "deposits.csv has 1 new records with an unknown player_id"),
-        ("games_map", "2,Cards,9\n2,Cards,1\n", "games_map.csv has 1 new records with an unknown provider_id"),
+        ("games", "9,1,2024-01-01,1,USD,1\n", "1 malformed records, the first on line 2 (field_count)"),
+        ("games", "\n\n", "2 malformed records, the first on line 2 (field_count)"),
+        ("deposits", '1,1,2024-01-09,1,"1,50",EUR\n', "1 malformed records, the first on line 2 (type:amount)"),
+        ("players", "7,2024-01-01,vip,USA\n", "1 malformed records, the first on line 3 (length:country)"),
+        ("deposits", "9,99,2024-01-09,1,1,EUR\n", "1 new records with an unknown player_id, the first on line 2"),
+        ("games_map", "2,Cards,9\n2,Cards,1\n", "1 new records with an unknown provider_id, the first on line 2"),
     ],
 )
 def test_one_bad_record_keeps_out_the_whole_delivery(spark, loaded, worked_example, tmp_path, table, text, problem):
     report = load_delivery(loaded, write_delivery(tmp_path / "in", NEW_PLAYER, **{table: text}), DAY)
-    assert report.problems == [problem]
+    assert report.problems == [f"{table}.csv has {problem}"]
     assert contents(loaded) == contents(Warehouse(spark, worked_example))
 
 
 def test_text_in_another_encoding_is_rejected(loaded, tmp_path):
     folder = write_delivery(tmp_path / "in", {})
     (tmp_path / "in" / "providers_map.csv").write_bytes("id,name\n3,Café\n".encode("latin-1"))
-    assert load_delivery(loaded, folder, DAY).problems == ["providers_map.csv has 1 malformed records"]
+    (problem,) = load_delivery(loaded, folder, DAY).problems
+    assert problem.startswith("providers_map.csv has 1 malformed records")
 
 
 def test_absent_and_zero_length_files_are_missing(loaded, tmp_path):
