@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def is_one_of(day: Column, days: Iterable[date]) -> Column:
+    """Whether a date column holds one of some Python dates."""
+    return day.isin([date_literal(one) for one in days])
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month, as a date."""
     return F.trunc(day, "month")

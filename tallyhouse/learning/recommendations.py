@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.learning.features import before
-from tallyhouse.operators.frames import from_rows, shuffle_partitions, stack
+from tallyhouse.operators.frames import from_rows, stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import numbered
 from tallyhouse.plans.staging import transactions
@@ -21,6 +21,8 @@ from tallyhouse.sources.storage import materialize, scratch_folder, use_checkpoi
 from tallyhouse.sources.warehouse import Warehouse
 
 CUTOFF = date(2025, 10, 1)
+# One task of the factorisation holds about this many pairs of player and game.
+PAIRS_PER_BLOCK = 5_000_000
 # The factors of this many games, some 10 MB, are broadcast at a time.
 GAMES_PER_BROADCAST = 100_000
 # A task holds this many scores at a time.
@@ -45,10 +47,17 @@ def recommend(played: DataFrame, places: int = 5, games_per_broadcast: int = GAM
         tried = lookup(played, games, ["game_id"]).groupBy("player_id").agg(F.collect_list("item").alias("tried"))
         players = materialize(numbered(materialize(tried, scratch), ["player_id"], "user"), scratch)
 
-        blocks = shuffle_partitions(spark)
+        blocks = max(spark.sparkContext.defaultParallelism, played.count() // PAIRS_PER_BLOCK)
         factorisation = ALS(
-            implicitPrefs=True, rank=12, alpha=4.0, regParam=0.2, maxIter=8, seed=1,
-            numUserBlocks=blocks, numItemBlocks=blocks,
+            implicitPrefs=True,
+            rank=12,
+            alpha=4.0,
+            regParam=0.2,
+            maxIter=8,
+            checkpointInterval=4,
+            seed=1,
+            numUserBlocks=blocks,
+            numItemBlocks=blocks,
         )
         model = factorisation.fit(players.select("user", F.explode("tried").alias("item"), F.lit(1.0).alias("rating")))
         tastes = players.join(model.userFactors.toDF("user", "factors"), "user")

@@ -27,15 +27,15 @@ def write_history(players: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     sightings = stack([players, feed.dropna().distinct()]).select(
         F.col("id").alias("player_id"), "seq_no", *TRACKED, F.col("received_at").alias("valid_from")
     )
-    versions = (
-        ordered_groups(sightings, ["player_id"], ["seq_no"])
-        .preceding(lasts={"before": attributes})
-        .preceding(sums={"earlier_versions": is_change.cast("int")})
-        .rows.where(is_change)
-        .select("player_id", (F.col("earlier_versions") + 1).alias("version_no"), *TRACKED, "valid_from")
-    )
     with scratch_folder(spark) as scratch:
-        versions = materialize(versions, scratch)
+        changes = (
+            ordered_groups(materialize(sightings, scratch), ["player_id"], ["seq_no"])
+            .preceding(lasts={"before": attributes})
+            .preceding(sums={"earlier_versions": is_change.cast("int")})
+            .rows.where(is_change)
+        )
+        version_no = (F.col("earlier_versions") + 1).alias("version_no")
+        versions = materialize(changes.select("player_id", version_no, *TRACKED, "valid_from"), scratch)
         endings = versions.where(F.col("version_no") > 1).selectExpr(
             "player_id", "version_no - 1 AS version_no", "valid_from AS valid_to"
         )

@@ -59,6 +59,8 @@ class History:
             self._entries.withColumn("_until", replaced_on - 1)
             .withColumn("_day", F.explode(F.sequence(day, "_until")))
             .drop("_until")
+            # There are none, but knowing that lets Spark drop the join where nothing reads the entry.
+            .dropDuplicates([self._by, "_day"])
         )
 
     def _join_by_day(self, rows: DataFrame, on: str, calendar: DataFrame) -> DataFrame:
@@ -70,11 +72,13 @@ class History:
         )
 
 
-def merge_asof(rows: DataFrame, entries: DataFrame, by: str, on: str, entry_date: str) -> DataFrame:
+def merge_asof(
+    rows: DataFrame, entries: DataFrame, by: str, on: str, entry_date: str, tie_break: str | None = None
+) -> DataFrame:
     """The as-of join for two large sides, in one shuffle.
 
     Rows and entries are merged in date order, entries first within a day, and each row takes the last
-    entry before it. ``entries`` has at most one row per value of ``by`` and ``entry_date``.
+    entry before it. Where one day can have several entries, the number ``tie_break`` must order them.
     """
     attached = _other_columns(entries, by)
     merged = stack(
@@ -83,14 +87,15 @@ def merge_asof(rows: DataFrame, entries: DataFrame, by: str, on: str, entry_date
                 by,
                 F.col(entry_date).alias(on),
                 F.lit(False).alias("_is_row"),
+                (F.col(tie_break) if tie_break else F.lit(0)).alias("_place"),
                 F.struct(*attached).alias("_entry"),
             ),
             # The hash lets a cut fall between rows of one key and day.
-            rows.withColumns({"_is_row": F.lit(True), "_spread": F.xxhash64(*rows.columns)}),
+            rows.withColumns({"_is_row": F.lit(True), "_place": F.xxhash64(*rows.columns)}),
         ]
     )
     return (
-        ordered_groups(merged, [by], [on, "_is_row", "_spread"])
+        ordered_groups(merged, [by], [on, "_is_row", "_place"])
         .preceding(lasts={"_match": F.col("_entry")})
         .rows.where("_is_row")
         .select(*rows.columns, "_match.*")

@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import from_rows, stack
-from tallyhouse.sources.storage import materialize
+from tallyhouse.operators.joins import lookup
+from tallyhouse.sources.storage import materialize, scratch_folder
 
 # A task keeps about this many counters, one per set and item. More sets than that go in several parts.
 MAX_COUNTERS = 10_000_000
@@ -23,30 +24,36 @@ MAX_COUNTERS = 10_000_000
 _DDL = "items array<bigint>, count bigint"
 
 
-def frequent_itemsets(baskets: DataFrame, min_count: int, max_counters: int = MAX_COUNTERS) -> DataFrame:
+def frequent_itemsets(contents: DataFrame, min_count: int, max_counters: int = MAX_COUNTERS) -> DataFrame:
     """Every sorted set of two or more ``items`` that at least ``min_count`` baskets contain, with its ``count``.
 
-    Each row of ``baskets`` has an array ``items`` of different numbers.
+    ``contents`` has one row per ``basket`` and ``item``, which is a number.
     """
-    spark = baskets.sparkSession
-    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").count()
-    level = materialize(singles.where(F.col("count") >= min_count).select(F.array("item").alias("items"), "count"))
-    item_count = level.count()
-    if item_count > max_counters:
-        raise ValueError(f"{item_count} items are frequent on their own; raise min_count or max_counters")
-    by_popularity = _as_matrix(level.orderBy(F.desc("count"), "items")).ravel()
-
-    found = [from_rows(spark, [], _DDL)]
-    while set_count := level.count():
-        parts = 1 + set_count * item_count // max_counters
-        part_no = F.pmod(F.xxhash64("items"), F.lit(parts))
-        counts = stack(
-            _count_extensions(baskets, _as_matrix(level.where(part_no == part)), by_popularity) for part in range(parts)
-        )
-        totals = counts.groupBy("items").agg(F.sum("count").alias("count"))
-        level = materialize(totals.where(F.col("count") >= min_count))
-        found.append(level)
-    return stack(found)
+    spark = contents.sparkSession
+    with scratch_folder(spark) as scratch:
+        singles = materialize(contents.groupBy("item").count().where(F.col("count") >= min_count), scratch)
+        item_count = singles.count()
+        if item_count > max_counters:
+            raise ValueError(f"{item_count} items are frequent on their own; raise min_count or max_counters")
+        by_popularity = singles.toArrow().sort_by([("count", "descending"), ("item", "ascending")])["item"].to_numpy()
+        # Rarer items can be in no frequent set. Without them, the check above also bounds a basket.
+        frequent = lookup(contents, singles.select("item"), ["item"], "left_semi")
+        baskets = materialize(frequent.groupBy("basket").agg(F.collect_list("item").alias("items")), scratch)
+
+        found = [from_rows(spark, [], _DDL)]
+        level, set_count = singles.select(F.array("item").alias("items")), item_count
+        while set_count:
+            parts = 1 + set_count * item_count // max_counters
+            part_no = F.pmod(F.xxhash64("items"), F.lit(parts))
+            counts = stack(
+                _count_extensions(baskets, _as_matrix(level.where(part_no == part)), by_popularity)
+                for part in range(parts)
+            )
+            totals = counts.groupBy("items").agg(F.sum("count").alias("count"))
+            level = materialize(totals.where(F.col("count") >= min_count))
+            set_count = level.count()
+            found.append(level)
+        return stack(found)
 
 
 def _as_matrix(itemsets: DataFrame) -> np.ndarray:
@@ -88,4 +95,4 @@ def _count_extensions(baskets: DataFrame, itemsets: np.ndarray, by_popularity: n
         columns = {"items": pa.ListArray.from_arrays(offsets, larger.ravel()), "count": counts[set_no, added]}
         yield pa.record_batch(columns)
 
-    return baskets.mapInArrow(count, _DDL)
+    return baskets.select("items").mapInArrow(count, _DDL)

@@ -94,16 +94,14 @@ def ordered_groups(
     cuts = _draw_cuts(rows, key, order, cut_count, row_count)
     is_cut = F.col("_cuts").isNotNull()
     block = F.when(is_cut, _cuts_up_to(F.struct(*order), F.col("_cuts"), cut_count)).otherwise(0)
-    blocked = rows.join(F.broadcast(cuts), list(key), "left").select(
-        *rows.columns, is_cut.alias("_is_cut"), block.alias("_block")
-    )
+    marked = rows.join(F.broadcast(cuts), list(key), "left") if key else rows.withColumn("_cuts", cuts.scalar())
+    blocked = marked.select(*rows.columns, is_cut.alias("_is_cut"), block.alias("_block"))
     return OrderedGroups(blocked, key, order, has_cuts=True)
 
 
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in ascending ``order``, without sorting them in one task."""
-    groups = ordered_groups(rows.withColumn("_all", F.lit(0)), ["_all"], order)
-    return groups.preceding(sums={name: F.lit(1)}).rows.withColumn(name, F.col(name) + 1).drop("_all")
+    return ordered_groups(rows, [], order).preceding(sums={name: F.lit(1)}).rows.withColumn(name, F.col(name) + 1)
 
 
 def _over_preceding(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_starts
@@ -15,6 +15,8 @@ from tallyhouse.sources.warehouse import Warehouse
 
 # A rate this old is normal after a long weekend; an older one points to an outage.
 MAX_CARRIED_DAYS = 3
+# A rate that moves by more than this factor and straight back was mistyped.
+SLIP_FACTOR = 2
 
 
 def month_end_rates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,15 +58,14 @@ def rate_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def backdated_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mart cells that change once the rate feed is merged, and by how much.
+def restatement(warehouse: Warehouse, other_rates: DataFrame) -> DataFrame:
+    """The mart cells that would change under ``other_rates``, and by how much.
 
-    One pass prices every transaction under both the stored and the extended rates.
+    One pass prices every transaction under both the stored and the other rates.
     """
-    warehouse = Warehouse(spark, data_dir)
     booked = usd_ledger(warehouse).withColumnRenamed("amount_usd", "old_usd").drop("rate_date", "rate_to_usd")
     return (
-        ExchangeRates(extended(warehouse, CURRENCY_RATES))
+        ExchangeRates(other_rates)
         .convert(booked)
         .groupBy("player_id", "kind", "month")
         .agg(
@@ -85,6 +86,27 @@ def backdated_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def backdated_rate_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which past mart figures change, and by how much, once the rate feed fills the missing dates."""
+    warehouse = Warehouse(spark, data_dir)
+    return restatement(warehouse, extended(warehouse, CURRENCY_RATES))
+
+
+def plausible_rates(rates: DataFrame) -> DataFrame:
+    """The positive rates without slips: those far above, or far below, both of their neighbours."""
+    rate, in_order = F.col("rate_to_usd"), Window.partitionBy("currency").orderBy("date")
+    before, after = F.lag(rate).over(in_order), F.lead(rate).over(in_order)
+    is_spike = (rate > before * SLIP_FACTOR) & (rate > after * SLIP_FACTOR)
+    is_dip = (rate * SLIP_FACTOR < before) & (rate * SLIP_FACTOR < after)
+    return rates.where(rate > 0).withColumn("is_slip", is_spike | is_dip).where("is_slip IS NOT TRUE").drop("is_slip")
+
+
+def rate_slip_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What zero and mistyped rates cost the mart: its change if the last plausible rate stood in for them."""
+    warehouse = Warehouse(spark, data_dir)
+    return restatement(warehouse, plausible_rates(warehouse.read(CURRENCY_RATES)))
+
+
 def month_end_revaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exchange gain or loss: each month's net inflow per currency at the closing rate, against as booked."""
     warehouse = Warehouse(spark, data_dir)

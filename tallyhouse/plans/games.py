@@ -82,12 +82,11 @@ def game_bundles(spark: SparkSession, data_dir: str, min_percent: int = 2, min_p
 
     A set needs ``min_percent`` of all betting players, and at least ``min_players`` of them.
     """
-    # A basket holds each game once, so the catalogue bounds it.
     bets = Warehouse(spark, data_dir).read(BETS)
-    baskets = materialize(bets.groupBy("player_id").agg(F.collect_set("game_id").alias("items")).select("items"))
-    player_count = baskets.count()
+    played = materialize(bets.selectExpr("player_id AS basket", "game_id AS item").distinct())
+    player_count = played.select("basket").distinct().count()
     needed = max(min_players, (player_count * min_percent + 99) // 100)
-    return frequent_itemsets(baskets, needed).select(
+    return frequent_itemsets(played, needed).select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("game_ids"),
         F.size("items").cast("bigint").alias("games_cnt"),
         F.col("count").alias("players_cnt"),

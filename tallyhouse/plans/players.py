@@ -102,6 +102,43 @@ def deposit_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deposit_growth_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each country's deposits moved from one month to the next.
+
+    The change is split among players who deposit for the first time, come back after a pause, deposit
+    more, deposit less, or stop. ``previous_usd`` and the five parts add up to ``total_deposits_usd``.
+    """
+    warehouse = Warehouse(spark, data_dir)
+    months = (
+        usd_ledger(warehouse, [DEPOSITS])
+        .groupBy("player_id", "month")
+        .agg(total("amount_usd").alias("usd"))
+        .withColumn("first_month", F.min("month").over(Window.partitionBy("player_id")))
+        .join(countries(warehouse), "player_id")
+        .selectExpr(
+            "player_id",
+            "country",
+            "first_month",
+            "stack(2, month, usd, NULL, add_months(month, 1), NULL, usd) AS (month, usd, previous_usd)",
+        )
+        .groupBy("player_id", "country", "first_month", "month")
+        .agg(F.max("usd").alias("usd"), F.max("previous_usd").alias("previous_usd"))
+    )
+    usd, previous = F.col("usd"), F.col("previous_usd")
+    is_new = F.col("month") == F.col("first_month")
+    has_begun = F.col("month") <= warehouse.read(DEPOSITS).agg(F.max("deposit_date")).scalar()
+    cells = months.where(has_begun).groupBy("month", "country")
+    return cells.agg(
+        total(previous).alias("previous_usd"),
+        total(usd, is_new).alias("new_usd"),
+        total(usd, previous.isNull() & ~is_new).alias("returned_usd"),
+        total(usd - previous, usd > previous).alias("increased_usd"),
+        total(usd - previous, usd < previous).alias("decreased_usd"),
+        total(-previous, usd.isNull()).alias("stopped_usd"),
+        total(usd).alias("total_deposits_usd"),
+    )
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each registration month, the players still active and their net dollars in each later month."""
     warehouse = Warehouse(spark, data_dir)

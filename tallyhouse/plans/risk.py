@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.asof import merge_asof
-from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import ordered_groups
@@ -35,8 +34,8 @@ def withdrawal_last_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
     withdrawals = warehouse.read(WITHDRAWALS).select(
         F.col("id").alias("withdrawal_id"), "player_id", "withdrawal_date", route.alias("route_out")
     )
-    latest_of_day = last_per_key(deposits, ["player_id", "deposit_date"], "deposit_id")
-    return merge_asof(withdrawals, latest_of_day, "player_id", "withdrawal_date", "deposit_date").select(
+    matched = merge_asof(withdrawals, deposits, "player_id", "withdrawal_date", "deposit_date", tie_break="deposit_id")
+    return matched.select(
         "withdrawal_id",
         "player_id",
         "withdrawal_date",

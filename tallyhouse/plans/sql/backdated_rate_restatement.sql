@@ -1,17 +1,3 @@
 -- uses: contributions, insert_rates_if_absent
-WITH restated AS (
-    WITH currency_rates AS (FROM insert_rates_if_absent),
-         usd_ledger AS ({usd_ledger}),
-         player_ledger AS ({player_ledger})
-    {contributions}
-)
-SELECT o.month, o.country,
-       count(*) FILTER (o.amount_usd IS DISTINCT FROM n.amount_usd) AS repriced_cnt,
-       sum(n.deposited - o.deposited) AS deposits_change_usd,
-       sum(n.withdrawn - o.withdrawn) AS withdrawals_change_usd,
-       sum(n.staked - o.staked) AS bets_change_usd,
-       sum(o.deposited - o.withdrawn) AS old_net_usd,
-       sum(n.deposited - n.withdrawn) AS new_net_usd
-FROM contributions o JOIN restated n USING (kind, id)
-GROUP BY ALL
-HAVING repriced_cnt > 0
+WITH other_rates AS (FROM insert_rates_if_absent)
+FROM ({restatement})

@@ -36,7 +36,8 @@ WITH ids AS (
     UNION ALL SELECT 'monthly_summary', 'month', 'not_null', count(*) - count(month) FROM monthly_summary
     UNION ALL SELECT 'monthly_summary', 'country', 'not_null', count(*) - count(country) FROM monthly_summary
     UNION ALL SELECT 'monthly_summary', column_name, 'not_null', count(month) - count(usd) FROM mart_totals GROUP BY 2
-    UNION ALL SELECT 'monthly_summary', column_name, 'non_negative', count(*) FILTER (usd < 0) FROM mart_totals GROUP BY 2
+    UNION ALL SELECT 'monthly_summary', column_name, 'non_negative', count(*) FILTER (usd < 0)
+    FROM mart_totals GROUP BY 2
     UNION ALL SELECT 'monthly_summary', 'country', 'accepted_values', count(DISTINCT country)
     FROM monthly_summary WHERE country NOT IN ('DE', 'FR', 'IN', 'RU', 'UK', 'US')
     UNION ALL SELECT 'monthly_summary', 'month,country', 'unique_grain', count(*)

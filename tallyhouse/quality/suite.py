@@ -46,6 +46,15 @@ CHECKS: tuple[Check, ...] = (
     UniqueGrain(MART, ",".join(GRAIN)),
 )
 
+# Worth watching, but they do not hold back the reports.
+ADVISORY_CHECKS: tuple[Check, ...] = (
+    UniqueGrain("stg_currency_rates", "date,currency"),
+    NonNegative("stg_currency_rates", "rate_to_usd"),
+    *[NonNegative(model, "amount") for model in _TRANSACTIONS],
+    *[AcceptedValues(model, "currency", CURRENCIES) for model in ("stg_withdrawals", "stg_games")],
+    *[Relationship(model, "provider_id", "stg_providers_map") for model in ("stg_withdrawals", "stg_games")],
+)
+
 
 def failed_checks(models: Models, checks: Sequence[Check] = CHECKS) -> list[Row]:
     """The verdict for later stages to gate on: the checks with failures, so none if all is well."""
@@ -55,3 +64,8 @@ def failed_checks(models: Models, checks: Sequence[Check] = CHECKS) -> list[Row]
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 38 checks on the staging models and the mart, each with its number of failures."""
     return count_failures(build_models(Warehouse(spark, data_dir)), CHECKS)
+
+
+def advisory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine checks that the gate leaves out: the rates' key, signs, and withdrawals' and bets' values."""
+    return count_failures(build_models(Warehouse(spark, data_dir)), ADVISORY_CHECKS)

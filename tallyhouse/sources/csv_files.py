@@ -32,7 +32,7 @@ _SPLIT = ["file_name", "piece", "offset"]
 def list_deliveries(spark: SparkSession, landing_dir: str) -> dict[date, str]:
     """The folders of ``landing_dir`` named ``delivery_date=<yyyy-MM-dd>``, oldest first."""
     names = [name for name in storage.list_names(spark, landing_dir) if name.startswith("delivery_date=")]
-    return {delivery_date_of(name): f"{landing_dir}/{name}" for name in names}
+    return {delivery_date_of(name): f"{landing_dir}/{name}" for name in sorted(names)}
 
 
 def delivery_date_of(folder: str) -> date:

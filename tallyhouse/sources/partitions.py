@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import is_one_of
 from tallyhouse.sources import storage
 
 
@@ -29,7 +30,7 @@ def replace_months(rows: DataFrame, path: str, months: Collection[date]) -> None
     spark = rows.sparkSession
     written = Observation()
     (
-        rows.where(F.col("month").isin(*months))
+        rows.where(is_one_of(F.col("month"), months))
         .hint("rebalance", "month")
         .observe(written, F.collect_set(F.col("month").cast("string")).alias("months"))
         .write.partitionBy("month")

@@ -33,13 +33,21 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         file.write(f"{text}\n".encode())
 
 
-def list_names(spark: SparkSession, path: str) -> list[str]:
-    """The sorted names in a folder, without those that Spark treats as hidden; none if it is absent."""
+def list_names(spark: SparkSession, path: str) -> Iterator[str]:
+    """The names in a folder, in any order, without those that Spark treats as hidden; none if it is absent."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    names = (status.getPath().getName() for status in file_system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            name = entries.next().getPath().getName()
+            if not name.startswith(("_", ".")):
+                yield name
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path with its file system and from the root, as a catalog needs it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

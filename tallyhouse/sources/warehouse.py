@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import month_start
+from tallyhouse.functions.dates import date_literal, is_one_of, month_start
 from tallyhouse.operators.frames import concurrently, stack
 from tallyhouse.schema import RAW_TABLES, Table
 from tallyhouse.sources import partitions, storage
@@ -39,13 +39,16 @@ class Warehouse:
     def read(self, table: Table, *origin: str, months: Collection[date] | None = None) -> DataFrame:
         """A table's rows with the ``origin`` columns asked for; only those dated in ``months``, if given."""
         ddl = ", ".join([table.ddl, *[f"{name} {ORIGIN_TYPES[name]}" for name in origin]])
-        if months is not None and self.is_monthly(table):
+        if months is None:
+            rows = self.spark.read.schema(ddl).parquet(self.path(table))
+        elif self.is_monthly(table):
             rows = self.spark.read.schema(f"{ddl}, month date").parquet(self.path(table))
-            rows = rows.where(F.col("month").isin(list(months)))
+            rows = rows.where(is_one_of(F.col("month"), months))
         else:
-            rows = self.spark.read.schema(ddl).parquet(self.path(table))
-            if months is not None:
-                rows = rows.where(month_start(table.date_column).isin(list(months)))
+            # The plain lower bound is what lets the scan skip older files.
+            day = F.col(table.date_column)
+            rows = self.read(table, *origin).where(day >= date_literal(min(months, default=date.max)))
+            rows = rows.where(is_one_of(month_start(day), months))
         return rows.select(*table.columns, *origin)
 
     def is_monthly(self, table: Table) -> bool:
@@ -96,7 +99,7 @@ class Warehouse:
         return registered
 
     def _declare(self, table: Table) -> None:
-        name, path = f"{self.namespace}.{table.name}", self.path(table)
+        name, path = f"{self.namespace}.{table.name}", storage.absolute(self.spark, self.path(table))
         if self.spark.catalog.tableExists(name):
             declared_path = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PATH_PROPERTY)
             if declared_path == path:

@@ -6,60 +6,52 @@ have to sort the busiest player's whole batch in one task.
 
 from __future__ import annotations
 
-from datetime import timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyhouse.functions.dates import date_literal, month_start
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import absent, lookup, narrowed_to
+from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.operators.ordered import ordered_groups
 from tallyhouse.plans.staging import ExchangeRates, with_month
 from tallyhouse.schema import AMOUNT, DEPOSIT, TOTAL, TXN_FEED, WITHDRAWAL
+from tallyhouse.sources.partitions import distinct_months
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.dedupe import first_arrivals
 from tallyhouse.streaming.runtime import StreamJob
-from tallyhouse.streaming.tables import BatchTable
+from tallyhouse.streaming.tables import BatchTable, MonthlyState
 
 MONTHLY_LIMIT_USD = Decimal("1000.00")
 
 _PLAYER_MONTH = ["player_id", "month"]
-_PAYMENT_DDL = f"id bigint, player_id bigint, received_at timestamp_ntz, amount {AMOUNT}, currency string, day date"
+_ALERT_DDL = f"seq_no bigint, deposit_id bigint, running_usd {TOTAL}, deposits_cnt bigint"
+_STANDING_DDL = f"player_id bigint, usd {TOTAL}, cnt bigint, alerted boolean, alert struct<{_ALERT_DDL}>"
+_PAYMENT_DDL = f"player_id bigint, received_at timestamp_ntz, amount {AMOUNT}, currency string"
 
 
 def limit_alerts(job: StreamJob) -> BatchTable:
-    ddl = f"player_id bigint, month date, seq_no bigint, deposit_id bigint, running_usd {TOTAL}, deposits_cnt bigint"
-    return BatchTable(job, "alerts", ddl)
+    return BatchTable(job, "alerts", f"player_id bigint, month date, {_ALERT_DDL}")
 
 
 def start_deposit_limit_alerts(
     job: StreamJob, rates: ExchangeRates, limit_usd: Decimal = MONTHLY_LIMIT_USD
 ) -> StreamingQuery:
     """Append one alert per player and month, for the deposit that first takes their total to the limit."""
-    standings = BatchTable(
-        job,
-        "standings",
-        f"player_id bigint, month date, usd {TOTAL}, cnt bigint, alerted boolean, "
-        f"alert struct<seq_no: bigint, deposit_id: bigint, running_usd: {TOTAL}, deposits_cnt: bigint>",
-    )
+    standings = MonthlyState(job, "standings", _STANDING_DDL)
 
     def advance(arrivals: DataFrame, batch_id: int) -> None:
-        deposits = with_month(rates.convert(arrivals)).select(
-            *_PLAYER_MONTH,
-            "seq_no",
-            F.col("id").alias("deposit_id"),
-            or_zero(F.col("amount_usd")).alias("usd"),
-            F.lit(1).alias("cnt"),
-            F.lit(False).alias("alerted"),
-        )
-        earlier = narrowed_to(standings.read(before=batch_id).drop("alert"), with_month(arrivals), _PLAYER_MONTH)
-        opening = last_per_key(earlier, _PLAYER_MONTH, "cnt")
-        written = standings.write(batch_id, _new_standings(stack([opening, deposits]), limit_usd))
-        limit_alerts(job).write(batch_id, written.where(F.isnotnull("alert")).select(*_PLAYER_MONTH, "alert.*"))
+        arrivals = with_month(arrivals)
+        months = distinct_months(arrivals)
+        earlier = narrowed_to(standings.read(months, through=batch_id - 1), arrivals, _PLAYER_MONTH)
+        opening = last_per_key(earlier.drop("alert"), _PLAYER_MONTH, "batch_id")
+        standings.write(batch_id, _new_standings(opening, rates.convert(arrivals), limit_usd))
+        raised = standings.read(months, through=batch_id).where(f"batch_id = {batch_id} AND alert IS NOT NULL")
+        limit_alerts(job).write(batch_id, raised.select(*_PLAYER_MONTH, "alert.*"))
 
     return job.start(first_arrivals(job.read(TXN_FEED).where(F.col("kind") == DEPOSIT), advance))
 
@@ -73,7 +65,7 @@ def stream_deposit_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quick_withdrawals(job: StreamJob) -> BatchTable:
-    return BatchTable(job, "quick_withdrawals", _PAYMENT_DDL)
+    return BatchTable(job, "quick_withdrawals", f"withdrawal_id bigint, {_PAYMENT_DDL}")
 
 
 def start_quick_withdrawals(job: StreamJob) -> StreamingQuery:
@@ -82,15 +74,17 @@ def start_quick_withdrawals(job: StreamJob) -> StreamingQuery:
     A batch looks again at the stored payments of the days around its own. So the two are matched
     whichever of them arrives first, and however much later the other comes.
     """
-    payments, flagged = BatchTable(job, "payments", f"kind string, {_PAYMENT_DDL}"), quick_withdrawals(job)
+    payments = MonthlyState(job, "payments", f"kind string, id bigint, day date, {_PAYMENT_DDL}")
+    day = F.col("day")
 
     def flag(arrivals: DataFrame, batch_id: int) -> None:
-        new = payments.write(batch_id, arrivals.withColumn("day", F.col("received_at").cast("date")))
-        first_day, last_day = new.agg(F.min("day"), F.max("day")).first()
-        if first_day:
-            nearby = F.col("day").between(first_day - timedelta(1), last_day + timedelta(1))
-            quick = _following_a_deposit(payments.read(before=batch_id + 1).where(nearby))
-            flagged.write(batch_id, absent(quick, flagged.read(before=batch_id).where(nearby), ["id"]))
+        arrivals = arrivals.withColumn("day", F.col("received_at").cast("date"))
+        payments.write(batch_id, arrivals.withColumn("month", month_start(day)))
+        around = arrivals.select(F.explode(F.array(day - 1, day + 1)).alias("day"))
+        first, last, months = around.agg(F.min(day), F.max(day), F.collect_set(month_start(day))).first()
+        if months:
+            nearby = payments.read(months, through=batch_id).where(day.between(date_literal(first), date_literal(last)))
+            quick_withdrawals(job).write(batch_id, _newly_quick(nearby, batch_id))
 
     return job.start(first_arrivals(job.read(TXN_FEED).where(F.col("kind").isin(DEPOSIT, WITHDRAWAL)), flag))
 
@@ -99,14 +93,19 @@ def stream_quick_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the transaction feed, and return the withdrawals that followed a deposit within 24 hours."""
     job = StreamJob.in_shared_folder(spark)
     job.replay(Warehouse(spark, data_dir).read(TXN_FEED), lambda: start_quick_withdrawals(job))
-    return quick_withdrawals(job).read().withColumnRenamed("id", "withdrawal_id").drop("day")
-
+    return quick_withdrawals(job).read()
 
-def _new_standings(steps: DataFrame, limit_usd: Decimal) -> DataFrame:
-    """The totals of each player and month that has new deposits, with the ``alert`` if one is due.
 
-    ``steps`` holds the deposits, each led by the earlier standing, whose missing ``seq_no`` sorts first.
-    """
+def _new_standings(opening: DataFrame, deposits: DataFrame, limit_usd: Decimal) -> DataFrame:
+    """The totals of each player and month that has new deposits, with the ``alert`` if one is due."""
+    steps = deposits.select(
+        *_PLAYER_MONTH,
+        "seq_no",
+        F.col("id").alias("deposit_id"),
+        or_zero(F.col("amount_usd")).alias("usd"),
+        F.lit(1).alias("cnt"),
+        F.lit(False).alias("alerted"),
+    )
     moment = F.struct(
         "seq_no",
         "deposit_id",
@@ -114,8 +113,9 @@ def _new_standings(steps: DataFrame, limit_usd: Decimal) -> DataFrame:
         (F.col("cnt_before") + 1).alias("deposits_cnt"),
     )
     first_at_limit = F.min(F.when(moment["running_usd"] >= limit_usd, moment))
+    # The opening standing has no seq_no, which sorts first.
     return (
-        ordered_groups(steps, _PLAYER_MONTH, ["seq_no"])
+        ordered_groups(stack([opening, steps]), _PLAYER_MONTH, ["seq_no"])
         .preceding(sums={"usd_before": F.col("usd"), "cnt_before": F.col("cnt")})
         .rows.groupBy(*_PLAYER_MONTH)
         .agg(
@@ -129,8 +129,8 @@ def _new_standings(steps: DataFrame, limit_usd: Decimal) -> DataFrame:
     )
 
 
-def _following_a_deposit(payments: DataFrame) -> DataFrame:
-    """The withdrawals with a deposit by the same player strictly before them, and at most 24 hours.
+def _newly_quick(payments: DataFrame, batch_id: int) -> DataFrame:
+    """The withdrawals that follow a deposit within 24 hours now, but did not before the batch.
 
     Such a deposit is earlier on the same day or late enough on the day before. A player's first and last
     deposit of each day settle both cases, so a withdrawal meets one row, not every deposit.
@@ -139,10 +139,20 @@ def _following_a_deposit(payments: DataFrame) -> DataFrame:
         payments.where(F.col("kind") == DEPOSIT)
         .selectExpr(
             "player_id",
+            f"batch_id < {batch_id} AS is_old",
             "stack(2, day, received_at, NULL, day + 1, NULL, received_at + INTERVAL 24 HOURS) AS (day, since, until)",
         )
         .groupBy("player_id", "day")
-        .agg(F.min("since").alias("since"), F.max("until").alias("until"))
+        .agg(
+            F.min("since").alias("since"),
+            F.max("until").alias("until"),
+            F.min(F.when(F.col("is_old"), F.col("since"))).alias("old_since"),
+            F.max(F.when(F.col("is_old"), F.col("until"))).alias("old_until"),
+        )
+    )
+    withdrawals = payments.where(F.col("kind") == WITHDRAWAL).withColumnRenamed("id", "withdrawal_id")
+    return (
+        lookup(withdrawals, reach, ["player_id", "day"])
+        .where("since < received_at OR received_at <= until")
+        .where(f"batch_id = {batch_id} OR (old_since < received_at OR received_at <= old_until) IS NOT TRUE")
     )
-    withdrawals = payments.where(F.col("kind") == WITHDRAWAL)
-    return lookup(withdrawals, reach, ["player_id", "day"]).where("since < received_at OR received_at <= until")

@@ -54,8 +54,9 @@ class StreamJob:
 
     def replay(self, feed: DataFrame, start: Callable[[], StreamingQuery], slices: int = REPLAY_SLICES) -> None:
         """Land an archived feed in ``seq_no`` order, slice by slice, and ``start`` the job anew after each."""
-        cuts = feed.approxQuantile("seq_no", [part / slices for part in range(1, slices)], 0.01)
-        slice_no = sum(((F.col("seq_no") > int(cut)).cast("int") for cut in cuts), F.lit(0))
+        shares = [part / slices for part in range(1, slices)]
+        cuts = feed.agg(F.percentile_approx("seq_no", shares, 100)).first()[0] or []
+        slice_no = sum(((F.col("seq_no") > cut).cast("int") for cut in cuts), F.lit(0))
         for number in range(len(cuts) + 1):
             feed.where(slice_no == number).write.parquet(self.landing_dir, mode="append")
             start().awaitTermination()

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.operators.frames import from_rows
 from tallyhouse.sources import storage
+from tallyhouse.sources.partitions import partitioned_writer
 from tallyhouse.streaming.runtime import StreamJob
 
 
@@ -27,10 +32,9 @@ class BatchTable:
     def path(self) -> str:
         return f"{self.job.job_dir}/{self.name}"
 
-    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the batch's part of the table, and return them as written."""
-        rows.to(self._read([]).schema).write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
-        return self._read([batch_id])
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Make the declared columns of ``rows`` the batch's part of the table."""
+        rows.to(StructType.fromDDL(self.ddl)).write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` a batch."""
@@ -53,3 +57,34 @@ class BatchTable:
         if not batch_ids:
             return from_rows(self.job.spark, [], self.ddl)
         return self.job.spark.read.schema(self.ddl).parquet(*[f"{self.path}/batch_id={n}" for n in batch_ids])
+
+
+@dataclass(frozen=True)
+class MonthlyState:
+    """A job's memory of earlier batches, with one folder per ``month`` and batch.
+
+    A batch reads only the months that it touches, so its work does not grow with the age of the job.
+    """
+
+    job: StreamJob
+    name: str
+    ddl: str
+
+    @property
+    def path(self) -> str:
+        return f"{self.job.job_dir}/{self.name}"
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Add a batch's rows, or replace them if the batch is run again."""
+        rows = rows.to(StructType.fromDDL(f"{self.ddl}, month date")).withColumn("batch_id", F.lit(batch_id))
+        writer = partitioned_writer(rows, "month", "batch_id").option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite")
+
+    def read(self, months: Iterable[date], through: int) -> DataFrame:
+        """The rows of ``months``, with their ``month`` and ``batch_id``, up to and including a batch."""
+        spark, ddl = self.job.spark, f"{self.ddl}, month date, batch_id bigint"
+        folders = [folder for month in months if storage.exists(spark, folder := f"{self.path}/month={month}")]
+        if not folders:
+            return from_rows(spark, [], ddl)
+        rows = spark.read.schema(ddl).option("basePath", self.path).parquet(*folders)
+        return rows.where(F.col("batch_id") <= through)

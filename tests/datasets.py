@@ -37,6 +37,15 @@ WORKED_EXAMPLE = {
 }
 # Without the two deposits that have no usable rate, every check passes.
 CLEAN_EXAMPLE = WORKED_EXAMPLE | {"deposits": WORKED_EXAMPLE["deposits"][:4]}
+# The rates span too many days to be broadcast day by day.
+MISTYPED_YEARS = WORKED_EXAMPLE | {
+    "currency_rates": [*WORKED_EXAMPLE["currency_rates"], ("0024-01-01", "EUR", "2")],
+    "withdrawals": [(1, 1, "0024-03-05", 1, "3", "EUR"), (2, 2, "9999-12-31", 1, "150", "RUB")],
+    "txn_feed": [
+        (1, "2026-01-01 00:00", "withdrawal", 2, 2, "0024-04-05", 1, "9", "EUR", None),
+        (2, "2026-01-01 00:00", "deposit", 20, 1, "0024-04-05", 1, "2000", "EUR", None),
+    ],
+}
 
 LOWEST_ID, HIGHEST_ID = -(2**63), 2**63 - 1
 BUSY_PLAYER = 7
@@ -166,7 +175,8 @@ def _deliveries(pick: random.Random) -> list[tuple]:
 
     def text(field, ids, parents):
         if field.type == "bigint":
-            return pick.choice(["{}", " {} ", "00{}", '"{}"', "+{}"]).format(pick.choice(parents if field.parent else ids))
+            number = pick.choice(parents if field.parent else ids)
+            return pick.choice(["{}", " {} ", "00{}", '"{}"', "+{}"]).format(number)
         return pick.choice(good.get(field.name) or good.get(field.type) or good["name"])
 
     records = []

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import csv
+import io
 import itertools
 from collections import Counter
 from pathlib import Path
@@ -93,6 +95,12 @@ def exact_page_rank(nodes, edges, damping: float = 0.85) -> np.ndarray:
     return np.linalg.solve(np.eye(len(index)) - damping * moves.T, np.full(len(index), 1 - damping) / len(index))
 
 
+def physical_plan(rows) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue()
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables in ``data_dir``."""
     with duckdb.connect() as connection:

@@ -55,7 +55,8 @@ def test_quantiles_are_real_amounts_of_nearly_the_right_rank(spark, data_dir):
 
 
 def test_heavy_bettors_are_all_found_and_light_ones_left_out(spark, data_dir):
-    counts = sql_rows(data_dir, "SELECT date_trunc('month', game_date)::DATE, player_id, count(*) FROM games GROUP BY ALL")
+    per_player = "SELECT date_trunc('month', game_date)::DATE, player_id, count(*) FROM games GROUP BY ALL"
+    counts = sql_rows(data_dir, per_player)
     exact, month_bets = {row[:2]: row[2] for row in counts}, Counter()
     for month, _, count in counts:
         month_bets[month] += count

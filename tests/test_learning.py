@@ -116,7 +116,8 @@ def test_recommendations_beat_the_most_popular_games_from_the_past_alone(spark,
 
 def test_a_player_who_tried_nearly_everything_gets_what_is_left(spark):
     tried = {2**40: range(12), -1: range(10), 3: [11]}
-    played = from_rows(spark, [(p, 2**35 + g) for p, games in tried.items() for g in games], "player_id long, game_id long")
+    pairs = [(player, 2**35 + game) for player, games in tried.items() for game in games]
+    played = from_rows(spark, pairs, "player_id bigint, game_id bigint")
     found = tuples(recommendations.recommend(played, games_per_broadcast=5))
     assert Counter(row[0] for row in found) == {-1: 2, 3: 5}
     assert {row[2] - 2**35 for row in found if row[0] == -1} == {10, 11}
@@ -129,7 +130,8 @@ def test_the_forecast_beats_last_week_from_the_past_alone(spark, large, tmp_path
     found = tuples(result)
     assert len({row[:2] for row in found}) == len(found) == 186
     assert all(actual == counts[country, day] for country, day, actual, _ in found)
-    repeated = sum(abs(actual - counts[country, date(2025, 11, 24 + day.weekday())]) for country, day, actual, _ in found)
+    last_week = [date(2025, 11, 24 + weekday) for weekday in range(7)]
+    repeated = sum(abs(actual - counts[country, last_week[day.weekday()]]) for country, day, actual, _ in found)
     assert sum(abs(actual - expected) for *_, actual, expected in found) < 0.8 * repeated
 
     past = {

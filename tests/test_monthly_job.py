@@ -45,7 +45,8 @@ def test_the_command_line_runs_the_job_and_signals_failure(spark, tmp_path):
         "2024-02-01,2,0.00,20.00,0.00",
         "2024-03-01,3,0.00,0.00,20.00",
     ]
-    assert [line[:4] for line in report_lines(tmp_path / "reports" / "by_country")[1:]] == ["DE,1", "RU,2", "UK,3", "US,3"]
+    places = [line[:4] for line in report_lines(tmp_path / "reports" / "by_country")[1:]]
+    assert places == ["DE,1", "RU,2", "UK,3", "US,3"]
     assert main(["check", *tables]) == 0
     assert main(["run", *tables, *reports, "--input", str(tmp_path / "nowhere")]) == 1
     assert main(["load", *tables, "--input", write_delivery(tmp_path / "unconverted", WORKED_EXAMPLE)]) == 0
@@ -55,8 +56,9 @@ def test_the_command_line_runs_the_job_and_signals_failure(spark, tmp_path):
 def test_the_command_line_answers_queries(spark, worked_example, empty, tmp_path, capsys):
     assert main(["sql", "--tables", worked_example, "SELECT max(net_usd) FROM analytics.monthly_summary"]) == 0
     assert "291.63" in capsys.readouterr().out
-    assert main(["query", "--tables", worked_example, "plans.reports.by_country", "--output", str(tmp_path / "out")]) == 0
-    assert spark.read.parquet(str(tmp_path / "out")).count() == 4
+    output = str(tmp_path / "out")
+    assert main(["query", "--tables", worked_example, "plans.reports.by_country", "--output", output]) == 0
+    assert spark.read.parquet(output).count() == 4
     assert main(["report", "--tables", empty, "--reports", str(tmp_path / "reports")]) == 1
     assert not (tmp_path / "reports").exists()
 

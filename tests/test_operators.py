@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 from datetime import date, timedelta
 
 import numpy as np
@@ -13,6 +14,7 @@ from tallyhouse.operators.asof import History
 from tallyhouse.operators.dedupe import first_per_key, last_per_key
 from tallyhouse.operators.frames import from_rows
 from tallyhouse.operators.graph import connected_components, page_rank
+from tallyhouse.operators.itemsets import frequent_itemsets
 from tallyhouse.operators.ordered import numbered, ordered_groups
 from tests.support import bag, exact_page_rank, tuples
 
@@ -67,7 +69,8 @@ def test_salting_does_not_change_a_join(spark, session_with, steps, how):
     rows = from_rows(spark, steps, "key int, position bigint, value int")
     names = from_rows(spark, [(key, f"n{key}") for key in [None, *range(0, 80, 2)]], "key int, name string")
     with session_with(NO_BROADCAST):
-        assert bag(joins.salted_join(rows, names, ["key"], how, min_rows_per_salt=20)) == bag(rows.join(names, "key", how))
+        salted = joins.salted_join(rows, names, ["key"], how, min_rows_per_salt=20)
+        assert bag(salted) == bag(rows.join(names, "key", how))
 
 
 def test_salting_spreads_the_busiest_key(spark, session_with):
@@ -106,7 +109,8 @@ def test_both_as_of_strategies_match_a_search(spark, max_calendar_rows):
         return (max(earlier), entries[key, max(earlier)]) if earlier else (None, None)
 
     table = from_rows(spark, [(*key, value) for key, value in entries.items()], "key int, since date, value int")
-    result = History(table, "key", "since", max_calendar_rows).attach(from_rows(spark, rows, "key int, day date"), "day")
+    history = History(table, "key", "since", max_calendar_rows)
+    result = history.attach(from_rows(spark, rows, "key int, day date"), "day")
     assert bag(result) == bag([(*row, *search(*row)) for row in rows])
 
 
@@ -120,4 +124,14 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
 def test_page_rank_with_a_cycle_a_dead_end_and_a_lone_node(spark):
     edges = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 3, 5), (4, 2, 2)]
     result = page_rank(spark.range(6).toDF("node"), from_rows(spark, edges, "src bigint, dst bigint, weight bigint"))
-    np.testing.assert_allclose([score for _, score in sorted(tuples(result))], exact_page_rank(range(6), edges), rtol=1e-8)
+    scores = [score for _, score in sorted(tuples(result))]
+    np.testing.assert_allclose(scores, exact_page_rank(range(6), edges), rtol=1e-8)
+
+
+def test_frequent_itemsets_counted_in_many_parts(spark):
+    pick = random.Random(7)
+    baskets = [sorted(pick.sample([-(2**63), *range(7)], pick.randint(1, 6))) for _ in range(200)]
+    counts = Counter(subset for items in baskets for n in range(2, 7) for subset in itertools.combinations(items, n))
+    contents = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    found = frequent_itemsets(from_rows(spark, contents, "basket int, item bigint"), min_count=12, max_counters=60)
+    assert sorted(tuples(found)) == sorted((list(items), count) for items, count in counts.items() if count >= 12)

@@ -85,7 +85,8 @@ def test_publishing_replaces_the_mart_or_leaves_it_whole(spark, worked_example,
 
 def test_connection_settings_come_from_the_session(spark, session_with, monkeypatch):
     # The address and the password are made up for the test.
-    with session_with({"spark.tallyhouse.jdbc.url": "jdbc:example://host/db", "spark.tallyhouse.jdbc.password": "sesame"}):
+    settings = {"spark.tallyhouse.jdbc.url": "jdbc:example://host/db", "spark.tallyhouse.jdbc.password": "sesame"}
+    with session_with(settings):
         database = Database.from_session(spark)
     assert (database.url, database.properties) == ("jdbc:example://host/db", {"password": "sesame"})
     assert "sesame" not in repr(database)
