@@ -1,4 +1,4 @@
-"""The command line. Every command exits with 0 if it succeeded and 1 if the data stopped it."""
+"""The command line. Every command exits with 0 on success, 1 if the data stopped it, and 2 on wrong usage."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.jobs.exports import report_export
@@ -20,6 +21,14 @@ from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger("tallyhouse")
 
+
+def _query_function(name: str) -> Callable:
+    try:
+        return pkgutil.resolve_name(f"tallyhouse.{name}")
+    except (AttributeError, ValueError):
+        raise argparse.ArgumentTypeError(f"there is no query {name}; the README lists them") from None
+
+
 _OPTIONS = {
     "--tables": {"required": True, "help": "the folder of the warehouse"},
     "--input": {"required": True, "help": "the folder with the delivery's seven CSV files"},
@@ -28,7 +37,8 @@ _OPTIONS = {
     "--raw": {"default": RAW, "help": "the catalog namespace of the raw tables"},
     "--analytics": {"default": ANALYTICS, "help": "the catalog namespace of the models"},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its start"},
-    "name": {"help": "a query function, such as plans.marts.monthly_summary"},
+    "--spark-log-level": {"default": "ERROR", "choices": ["ERROR", "WARN", "INFO"], "help": "for Spark's own log"},
+    "name": {"type": _query_function, "help": "a query function, such as plans.marts.monthly_summary"},
     "statement": {"help": "Spark SQL over the raw tables and the models"},
 }
 
@@ -39,7 +49,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    return 0 if args.command(Warehouse(build_session(), args.tables), args) else 1
+    spark = build_session()
+    spark.sparkContext.setLogLevel(args.spark_log_level)
+    try:
+        return 0 if args.command(Warehouse(spark, args.tables), args) else 1
+    except AnalysisException as error:
+        log.error("%s", str(error).splitlines()[0] or error)
+        return 2
 
 
 def run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
@@ -76,7 +92,7 @@ def report(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def query(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Run one of the library's queries."""
-    return _deliver(pkgutil.resolve_name(f"tallyhouse.{args.name}")(warehouse.spark, warehouse.root), args.output)
+    return _deliver(args.name(warehouse.spark, warehouse.root), args.output)
 
 
 def sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
@@ -99,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
     for command, names in options.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
-        for name in ("--tables", *names):
+        for name in ("--tables", *names, "--spark-log-level"):
             subparser.add_argument(name, **_OPTIONS[name])
     return parser
 

@@ -13,7 +13,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
@@ -30,12 +30,16 @@ from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 log = logging.getLogger(__name__)
 
 
+def _zero_per_table() -> dict[str, int]:
+    return {table.name: 0 for table in RAW_TABLES}
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """Records ``offered`` and rows ``inserted`` per table, and the ``problems`` that reject a delivery."""
 
     offered: dict[str, int]
-    inserted: dict[str, int] = field(default_factory=lambda: {table.name: 0 for table in RAW_TABLES})
+    inserted: dict[str, int] = field(default_factory=_zero_per_table)
     problems: Sequence[str] = ()
 
     @property
@@ -90,7 +94,7 @@ def archived_deliveries(spark: SparkSession, data_dir: str) -> dict[date, str]:
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all archived deliveries into an empty warehouse, and account for each table after each."""
     warehouse = empty_warehouse(spark)
-    sizes = {table.name: 0 for table in RAW_TABLES}
+    sizes = _zero_per_table()
     audit = []
     for delivery_date, folder in archived_deliveries(spark, data_dir).items():
         report = load_delivery(warehouse, folder, delivery_date)
@@ -111,34 +115,30 @@ def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
 def _check(warehouse: Warehouse, folder: str, delivery_date: date, scratch: str) -> CheckedDelivery:
     records, files = read_delivery(warehouse.spark, folder, scratch)
     # Fields bind by position, so the header on line 1 is skipped whatever it says.
-    typed, offered = _counted(typed_records(with_table_name(records.where("record_id > 1"))).drop("raw_text"), scratch)
+    typed = materialize(typed_records(with_table_name(records.where("record_id > 1"))).drop("raw_text"), scratch)
+    offered, malformed = _tally(typed)
     missing = [f"{table.file_name} is missing" for table in RAW_TABLES if table.file_name not in files]
-    if problems := missing + _malformed(typed):
+    if problems := missing + malformed:
         return CheckedDelivery(warehouse, LoadReport(offered, problems=problems))
 
-    first = first_per_key(with_record_key(typed.drop("faults")), RECORD_KEY, "record_id")
-    new, inserted = _counted(absent(first, stored_keys(warehouse), RECORD_KEY), scratch)
+    first = first_per_key(with_record_key(typed), RECORD_KEY, "record_id")
+    new = materialize(absent(first, stored_keys(warehouse), RECORD_KEY).select(*typed.columns), scratch)
     if problems := _orphans(warehouse, new):
         return CheckedDelivery(warehouse, LoadReport(offered, problems=problems))
+    inserted, _ = _tally(new)
     new = new.withColumn("delivery_date", date_literal(delivery_date))
     return CheckedDelivery(warehouse, LoadReport(offered, inserted), new)
 
 
-def _counted(records: DataFrame, scratch: str) -> tuple[DataFrame, dict[str, int]]:
-    """The records as a written table, and their number per table, which is counted during the write."""
-    counts = Observation()
-    per_table = [F.expr(f"count_if(table_name = '{table.name}') AS {table.name}") for table in RAW_TABLES]
-    return materialize(records.observe(counts, *per_table), scratch), counts.get
-
-
-def _malformed(typed: DataFrame) -> list[str]:
-    """One problem per file with malformed records."""
-    first_fault = F.min(F.struct("record_id", "faults"))
-    files = typed.where("faults != ''").groupBy("table_name").agg(F.count("*"), first_fault)
-    return [
-        f"{table}.csv has {count} malformed records, the first on line {line} ({faults})"
-        for table, count, (line, faults) in sorted(files.collect())
-    ]
+def _tally(typed: DataFrame) -> tuple[dict[str, int], list[str]]:
+    """The number of records per table, and one problem for each combination of faults in each file."""
+    groups = typed.groupBy("table_name", "faults").agg(F.count("*"), F.min("record_id"))
+    counts, problems = _zero_per_table(), []
+    for table, faults, count, line in sorted(groups.collect()):
+        counts[table] += count
+        if faults:
+            problems.append(f"{table}.csv has {count} malformed records, the first on line {line} ({faults})")
+    return counts, problems
 
 
 def _orphans(warehouse: Warehouse, new: DataFrame) -> list[str]:

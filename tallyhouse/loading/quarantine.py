@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tallyhouse.loading.records import RECORD_KEY, data_records, stored_keys, typed_records, with_record_key
 from tallyhouse.operators.frames import concurrently, stack
-from tallyhouse.operators.joins import lookup, narrowed_to
+from tallyhouse.operators.joins import absent, lookup, narrowed_to
 from tallyhouse.quality.audits import stored_parents
 from tallyhouse.schema import CSV_RECORDS, GENERATIONS, Table
-from tallyhouse.sources.storage import materialize, scratch_folder
+from tallyhouse.sources.storage import append_parquet, make_folder, materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 
 _RECORD = ["record_id", "delivery_date", "table_name"]
@@ -43,9 +43,7 @@ def load_leniently(warehouse: Warehouse, records: DataFrame, quarantine_dir: str
                 arrivals[name] = arrivals[name].union(new)
 
         outcomes = stack([malformed, *decided])
-        outcomes.where(F.col("outcome").isin("malformed", "orphan")).select(
-            *_RECORD, "raw_text", "outcome", F.col("faults").alias("reason")
-        ).write.parquet(quarantine_dir, mode="append")
+        _set_aside(outcomes.where(F.col("outcome").isin("malformed", "orphan")), quarantine_dir)
         for generation, rows in zip(GENERATIONS, decided):
             _store(warehouse, generation, rows)
         return materialize(outcomes.select(*_RECORD, "outcome"))
@@ -80,6 +78,15 @@ def _decide(
     return lookup(records, claims, RECORD_KEY, "left").select(*typed.columns, outcome.alias("outcome"))
 
 
+def _set_aside(records: DataFrame, quarantine_dir: str) -> None:
+    """Add records to the quarantine, unless an earlier run over the same deliveries has done so."""
+    spark = records.sparkSession
+    records = records.select(*_RECORD, "raw_text", "outcome", F.col("faults").alias("reason"))
+    make_folder(spark, quarantine_dir)
+    earlier = spark.read.schema(records.schema).parquet(quarantine_dir)
+    append_parquet(absent(records, earlier, _RECORD).write, quarantine_dir)
+
+
 def _store(warehouse: Warehouse, tables: Sequence[Table], decided: DataFrame) -> None:
     concurrently(warehouse.spark, lambda table: warehouse.append(table, _inserted(decided, table.name)), tables)
 

@@ -6,7 +6,7 @@ lost executor costs one pass at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
@@ -76,12 +76,9 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                     .groupBy(F.col("dst").alias("src"))
                     .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
                 )
-            progress = Observation()
-            compared = moved.join(scores.withColumnRenamed("score", "before"), "src").observe(
-                progress, F.sum(F.abs(F.col("score") - F.col("before"))).alias("change")
-            )
-            scores = materialize(compared.drop("before"), scratch)
-            change = progress.get["change"]
+            compared = materialize(moved.join(scores.withColumnRenamed("score", "before"), "src"), scratch)
+            change = compared.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
+            scores = compared.drop("before")
 
         ranked = scores.select("src.node", "score").where(F.col("node").isNotNull())
         return materialize(ranked.withColumn("score", F.col("score") / ranked.agg(F.sum("score")).scalar()))

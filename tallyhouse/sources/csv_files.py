@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.text import ends_in_quotes, has_odd_quotes
@@ -63,22 +63,18 @@ def read_delivery(
     The lines are written to ``scratch`` once, so that their positions are the same for every later reader.
     """
     lines = storage.materialize(_read_lines(spark, folder), scratch)
-    files = Observation()
-    splits = _describe_splits(lines).observe(
-        files,
-        F.collect_set("file_name").alias("present"),
-        F.collect_set(F.when(F.col("has_open_quote"), F.col("file_name"))).alias("multiline"),
-    )
-    records = lookup(lines, storage.materialize(splits, scratch), _SPLIT).select(
+    splits = storage.materialize(_describe_splits(lines), scratch)
+    files = dict(splits.groupBy("file_name").agg(F.bool_or("has_open_quote")).collect())
+    records = lookup(lines, splits, _SPLIT).select(
         "file_name", (F.col("position") + F.col("shift")).alias("record_id"), "raw_text"
     )
-    if multiline := files.get["multiline"]:
+    if multiline := [name for name, has_open_quote in files.items() if has_open_quote]:
         is_multiline = F.col("file_name").isin(*multiline)
         records = records.where(~is_multiline).union(_join_lines(records.where(is_multiline), min_block_rows))
 
     text = F.col("raw_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("raw_text", without_return), set(files.get["present"])
+    return records.withColumn("raw_text", without_return), set(files)
 
 
 def _read_lines(spark: SparkSession, folder: str) -> DataFrame:

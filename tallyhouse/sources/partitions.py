@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import is_one_of
@@ -28,19 +28,14 @@ def replace_months(rows: DataFrame, path: str, months: Collection[date]) -> None
     if not months:
         return
     spark = rows.sparkSession
-    written = Observation()
-    (
-        rows.where(is_one_of(F.col("month"), months))
-        .hint("rebalance", "month")
-        .observe(written, F.collect_set(F.col("month").cast("string")).alias("months"))
-        .write.partitionBy("month")
-        .option("partitionOverwriteMode", "dynamic")
-        .parquet(path, mode="overwrite")
-    )
+    folders = [f"{path}/month={month}" for month in months]
+    old_files = {folder: next(storage.list_names(spark, folder), None) for folder in folders}
+    writer = partitioned_writer(rows.where(is_one_of(F.col("month"), months)), "month")
+    writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     # Spark replaces only the months that it writes rows to, so a month that lost them all is blanked.
-    for month in {str(month) for month in months} - set(written.get["months"]):
-        if storage.exists(spark, f"{path}/month={month}"):
-            rows.drop("month").limit(0).write.parquet(f"{path}/month={month}", mode="overwrite")
+    for folder, old_file in old_files.items():
+        if old_file and storage.exists(spark, f"{folder}/{old_file}"):
+            rows.drop("month").limit(0).write.parquet(folder, mode="overwrite")
 
 
 def distinct_months(rows: DataFrame) -> list[date]:

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import atexit
+import secrets
 import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -50,6 +51,15 @@ def absolute(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
+def append_parquet(writer: DataFrameWriter, path: str) -> None:
+    """Add files to a Parquet folder, and nothing that a crashed writer left behind.
+
+    All Spark jobs stage their output under attempt number 0, and a commit publishes every finished task
+    that it finds there, whoever ran it. A number of its own keeps this job apart.
+    """
+    writer.option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1)).parquet(path, mode="append")
+
+
 def runs_in_one_process(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

@@ -74,7 +74,7 @@ class Warehouse:
             writer = partitions.partitioned_writer(_with_month(table, rows), "month")
         else:
             writer = _stored_columns(table, rows).hint("rebalance").write
-        writer.parquet(self.path(table), mode="append")
+        storage.append_parquet(writer, self.path(table))
         self._refresh(table)
 
     def replace_months(self, table: Table, rows: DataFrame, months: Collection[date]) -> None:

@@ -58,7 +58,7 @@ class StreamJob:
         cuts = feed.agg(F.percentile_approx("seq_no", shares, 100)).first()[0] or []
         slice_no = sum(((F.col("seq_no") > cut).cast("int") for cut in cuts), F.lit(0))
         for number in range(len(cuts) + 1):
-            feed.where(slice_no == number).write.parquet(self.landing_dir, mode="append")
+            storage.append_parquet(feed.where(slice_no == number).write, self.landing_dir)
             start().awaitTermination()
 
 

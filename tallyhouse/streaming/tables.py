@@ -15,6 +15,8 @@ from tallyhouse.sources import storage
 from tallyhouse.sources.partitions import partitioned_writer
 from tallyhouse.streaming.runtime import StreamJob
 
+_WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 @dataclass(frozen=True)
 class BatchTable:
@@ -34,7 +36,8 @@ class BatchTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Make the declared columns of ``rows`` the batch's part of the table."""
-        rows.to(StructType.fromDDL(self.ddl)).write.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
+        writer = rows.to(StructType.fromDDL(self.ddl)).write.option(_WRITE_SUCCESS_MARKER, True)
+        writer.parquet(f"{self.path}/batch_id={batch_id}", mode="overwrite")
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all finished batches, or of those ``before`` a batch."""

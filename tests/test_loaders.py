@@ -1,13 +1,15 @@
 """The strict and the lenient CSV loader. The corrupted records are made up for the tests."""
 
+import shutil
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from tallyhouse.loading.deliveries import checked_delivery, load_delivery, load_raw
 from tallyhouse.loading.quarantine import load_leniently, load_with_quarantine
-from tallyhouse.schema import CSV_RECORDS, DEPOSITS, RAW_TABLES
+from tallyhouse.schema import CSV_RECORDS, DEPOSITS, PLAYERS, RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 from tests.datasets import WORKED_EXAMPLE
 from tests.row_by_row import lenient_load, strict_load
@@ -87,6 +89,15 @@ def test_a_stopped_load_is_finished_by_running_it_again(spark, worked_example, t
     assert contents(warehouse) == contents(Warehouse(spark, worked_example))
 
 
+def test_output_that_a_killed_load_never_committed_stays_out(spark, worked_example, tmp_path):
+    warehouse = empty_warehouse(spark)
+    staged = Path(warehouse.path(PLAYERS), "_temporary", "0", "task_202404010000_0001_m_000000")
+    staged.mkdir(parents=True)
+    shutil.copy(Warehouse(spark, worked_example).path(PLAYERS), staged / "part-00000.parquet")
+    load_delivery(warehouse, write_delivery(tmp_path / "in", WORKED_EXAMPLE), DAY)
+    assert contents(warehouse) == contents(Warehouse(spark, worked_example))
+
+
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 def test_the_strict_loader_matches_a_loop_over_the_records(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

@@ -61,6 +61,9 @@ def test_the_command_line_answers_queries(spark, worked_example, empty, tmp_path
     assert spark.read.parquet(output).count() == 4
     assert main(["report", "--tables", empty, "--reports", str(tmp_path / "reports")]) == 1
     assert not (tmp_path / "reports").exists()
+    assert main(["check", "--tables", str(tmp_path / "nowhere")]) == 2
+    with pytest.raises(SystemExit, match="2"):
+        main(["query", "--tables", empty, "plans.marts.no_such_query"])
 
 
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
