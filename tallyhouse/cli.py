@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 
 from tallyhouse.jobs.exports import report_export
-from tallyhouse.jobs.monthly import Status, run_month
+from tallyhouse.jobs.monthly import Status, run_monthly_job
 from tallyhouse.loading.deliveries import load_delivery
 from tallyhouse.plans.catalog import ANALYTICS, RAW, build_models, publish
 from tallyhouse.quality.suite import CHECKS, failed_checks
@@ -60,8 +60,8 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """The monthly job: load a delivery, publish the models, run the checks, write the reports."""
-    day = args.delivery_date or date.today()
-    result = run_month(warehouse, args.input, args.reports, day, args.raw, args.analytics)
+    delivery = {args.delivery_date or date.today(): args.input}
+    (result,) = run_monthly_job(warehouse, delivery, args.reports, args.raw, args.analytics)
     _log_problems(result.load.problems, result.failed_checks or [])
     log.info("the run ended as %s", result.status.value)
     return result.status is Status.REPORTED

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -11,11 +11,12 @@ from enum import Enum
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.jobs.exports import EmptyMartError, export_reports
-from tallyhouse.loading.deliveries import LoadReport, archived_deliveries, checked_delivery, load_delivery
+from tallyhouse.jobs.exports import export_reports
+from tallyhouse.loading.deliveries import LoadReport, check_deliveries, load_deliveries, load_delivery, unpacked_archive
 from tallyhouse.operators.frames import from_rows
 from tallyhouse.plans.catalog import ANALYTICS, MART, RAW, create_namespaces, publish, published_models
 from tallyhouse.plans.marts import USD_TOTALS, added_up, summary_of
+from tallyhouse.quality.checks import Models
 from tallyhouse.quality.suite import failed_checks
 from tallyhouse.schema import RAW_TABLES, TOTAL
 from tallyhouse.sources.storage import materialize, scratch_folder
@@ -44,36 +45,22 @@ class Run:
     mart: Row | None = None
 
 
-def run_month(
-    warehouse: Warehouse,
-    input_dir: str,
-    reports_dir: str,
-    delivery_date: date,
-    raw: str = RAW,
-    analytics: str = ANALYTICS,
-) -> Run:
-    """Run the job on the delivery in ``input_dir``, stopping at the first stage that fails.
+def run_monthly_job(
+    warehouse: Warehouse, deliveries: Mapping[date, str], reports_dir: str, raw: str = RAW, analytics: str = ANALYTICS
+) -> list[Run]:
+    """Run the job once for each delivery's folder, oldest first. A run stops at its first failing stage.
 
     A rejected delivery changes nothing. Failed checks leave the new mart visible but keep the previous
-    reports in place.
+    reports in place. A failed run does not prevent later ones.
     """
-    spark = warehouse.spark
-    load = load_delivery(warehouse, input_dir, delivery_date)
-    if not load.accepted:
-        return Run(Status.LOAD_FAILED, load)
-
-    publish(warehouse, raw, analytics)
-    with scratch_folder(spark) as scratch:
-        models = published_models(spark, analytics)
-        models[MART] = materialize(models[MART], scratch)
-        mart = models[MART].agg(F.count("*").alias("mart_rows"), *added_up(USD_TOTALS)).first()
-        if failed := failed_checks(models):
-            return Run(Status.CHECKS_FAILED, load, failed, mart)
-        try:
-            export_reports(models[MART], reports_dir)
-        except EmptyMartError:
-            return Run(Status.MART_EMPTY, load, failed, mart)
-        return Run(Status.REPORTED, load, failed, mart)
+    runs = []
+    for load in load_deliveries(warehouse, deliveries):
+        if load.accepted:
+            publish(warehouse, raw, analytics)
+            runs.append(_check_and_report(load, published_models(warehouse.spark, analytics), reports_dir))
+        else:
+            runs.append(Run(Status.LOAD_FAILED, load))
+    return runs
 
 
 def monthly_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,20 +68,19 @@ def monthly_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per run gives its status, the mart that is visible after it, and the last run that reported.
     """
-    warehouse = empty_warehouse(spark)
+    warehouse, deliveries = empty_warehouse(spark), unpacked_archive(Warehouse(spark, data_dir))
     create_namespaces(spark, *REPLAY_NAMESPACES, parent=warehouse.root)
-    mart, reports_as_of, runs = (0, *[Decimal(0)] * len(USD_TOTALS)), None, []
-    for delivery_date, folder in archived_deliveries(spark, data_dir).items():
-        run = run_month(warehouse, folder, f"{warehouse.root}/reports", delivery_date, *REPLAY_NAMESPACES)
+    mart, reports_as_of, rows = (0, *[Decimal(0)] * len(USD_TOTALS)), None, []
+    for run in run_monthly_job(warehouse, deliveries, f"{warehouse.root}/reports", *REPLAY_NAMESPACES):
         mart = run.mart or mart
         if run.status is Status.REPORTED:
-            reports_as_of = delivery_date
+            reports_as_of = run.load.delivery_date
         failures = None if run.failed_checks is None else len(run.failed_checks)
-        runs.append((delivery_date, run.status.value, failures, *mart, reports_as_of))
+        rows.append((run.load.delivery_date, run.status.value, failures, *mart, reports_as_of))
     totals = ", ".join(f"{name} {TOTAL}" for name in USD_TOTALS)
     return from_rows(
         spark,
-        runs,
+        rows,
         f"delivery_date date, status string, failed_checks bigint, mart_rows bigint, {totals}, reports_as_of date",
     )
 
@@ -106,22 +92,35 @@ def monthly_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     from the stored tables and the same files alone, and once more after it has finished. The mart must
     come out as if nothing had happened.
     """
-    root = empty_warehouse(spark).root
-    drilled = False
-    for delivery_date, folder in archived_deliveries(spark, data_dir).items():
-        interrupted = not drilled and _load_in_part(Warehouse(spark, root), folder, delivery_date)
-        load_delivery(Warehouse(spark, root), folder, delivery_date)
-        if interrupted:
-            drilled = True
-            repeat = load_delivery(Warehouse(spark, root), folder, delivery_date)
-            if not repeat.accepted or any(repeat.inserted.values()):
-                raise RuntimeError(f"repeating the finished load of {delivery_date} gave {repeat}")
-    return summary_of(Warehouse(spark, root))
-
-
-def _load_in_part(warehouse: Warehouse, folder: str, delivery_date: date) -> bool:
-    """Write all but the last of the tables that a delivery adds to; false if that is none."""
-    with checked_delivery(warehouse, folder, delivery_date) as delivery:
-        written = [table for table in RAW_TABLES if delivery.report.inserted[table.name]][:-1]
-        delivery.store(written)
-    return bool(written)
+    warehouse, deliveries = empty_warehouse(spark), unpacked_archive(Warehouse(spark, data_dir))
+    if stopped := _load_until_broken_off(warehouse, deliveries):
+        load_delivery(warehouse, deliveries[stopped], stopped)
+        repeat, *_ = load_deliveries(warehouse, {day: folder for day, folder in deliveries.items() if day >= stopped})
+        if not repeat.accepted or repeat.inserted:
+            raise RuntimeError(f"repeating the finished load of {stopped} gave {repeat}")
+    return summary_of(warehouse)
+
+
+def _check_and_report(load: LoadReport, models: Models, reports_dir: str) -> Run:
+    with scratch_folder(models[MART].sparkSession) as scratch:
+        # The checks and the reports read one written copy, so what is reported is what was checked.
+        summary = materialize(models[MART], scratch)
+        figures = summary.agg(F.count("*").alias("mart_rows"), *added_up(USD_TOTALS)).first()
+        if failed := failed_checks({**models, MART: summary}):
+            return Run(Status.CHECKS_FAILED, load, failed, figures)
+        if not figures.mart_rows:
+            return Run(Status.MART_EMPTY, load, failed, figures)
+        export_reports(summary, reports_dir)
+        return Run(Status.REPORTED, load, failed, figures)
+
+
+def _load_until_broken_off(warehouse: Warehouse, deliveries: Mapping[date, str]) -> date | None:
+    """Load deliveries until one can be stopped between two table writes; returns its date."""
+    for day, folder in deliveries.items():
+        for delivery in check_deliveries(warehouse, {day: folder}):
+            growing = [table for table in RAW_TABLES if delivery.report.inserted[table.name]]
+            if len(growing) > 1:
+                delivery.store(growing[:-1])
+                return day
+            delivery.store()
+    return None

@@ -8,9 +8,9 @@ finished by running it again.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass, field
+from collections import Counter, defaultdict
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,28 +19,25 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.loading.records import RECORD_KEY, stored_keys, typed_records, with_record_key, with_table_name
 from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.frames import concurrently, from_rows
+from tallyhouse.operators.frames import concurrently, from_rows, stack
 from tallyhouse.operators.joins import absent
-from tallyhouse.quality.audits import missing_parents, stored_parents
+from tallyhouse.quality.audits import stored_parents
 from tallyhouse.schema import CSV_RECORDS, FOREIGN_KEYS, GENERATIONS, RAW_TABLES, Table
-from tallyhouse.sources.csv_files import read_delivery, unpack_archive
+from tallyhouse.sources.csv_files import read_deliveries, unpack_archive
 from tallyhouse.sources.storage import materialize, new_folder, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 
 log = logging.getLogger(__name__)
 
 
-def _zero_per_table() -> dict[str, int]:
-    return {table.name: 0 for table in RAW_TABLES}
-
-
 @dataclass(frozen=True)
 class LoadReport:
-    """Records ``offered`` and rows ``inserted`` per table, and the ``problems`` that reject a delivery."""
+    """Records ``offered`` and rows ``inserted`` by table name, and the ``problems`` that reject a delivery."""
 
-    offered: dict[str, int]
-    inserted: dict[str, int] = field(default_factory=_zero_per_table)
-    problems: Sequence[str] = ()
+    delivery_date: date
+    offered: Counter[str]
+    problems: Sequence[str]
+    inserted: Counter[str] = field(default_factory=Counter)
 
     @property
     def accepted(self) -> bool:
@@ -55,100 +52,120 @@ class CheckedDelivery:
     report: LoadReport
     new_records: DataFrame | None = None
 
-    def store(self, tables: Sequence[Table]) -> None:
-        """Append the new rows of ``tables``; a rejected delivery has none."""
-        concurrently(
-            self.warehouse.spark,
-            lambda table: self.warehouse.append(table, self.new_records.where(F.col("table_name") == table.name)),
-            [table for table in tables if self.report.inserted[table.name]],
-        )
+    def store(self, tables: Sequence[Table] = RAW_TABLES) -> None:
+        """Append the new rows of ``tables``, parents first. A rejected delivery has none."""
 
+        def append(table: Table) -> None:
+            self.warehouse.append(table, self.new_records.where(F.col("table_name") == table.name))
 
-def load_delivery(warehouse: Warehouse, folder: str, delivery_date: date) -> LoadReport:
-    """Check the delivery in ``folder`` and, if nothing is wrong, store its new rows, parents first."""
-    with checked_delivery(warehouse, folder, delivery_date) as delivery:
         for generation in GENERATIONS:
-            delivery.store(generation)
-    report = delivery.report
-    for table in RAW_TABLES:
-        log.info("%s: %d offered, %d inserted", table.name, report.offered[table.name], report.inserted[table.name])
+            growing = [table for table in generation if table in tables and self.report.inserted[table.name]]
+            concurrently(self.warehouse.spark, append, growing)
+
+
+def load_delivery(warehouse: Warehouse, folder: str, delivery_date: date) -> LoadReport:
+    """Check the delivery in ``folder`` and, if nothing is wrong, store its new rows."""
+    (report,) = load_deliveries(warehouse, {delivery_date: folder})
     return report
 
 
-@contextmanager
-def checked_delivery(warehouse: Warehouse, folder: str, delivery_date: date) -> Iterator[CheckedDelivery]:
-    """Check a delivery against the warehouse. Its new rows can be stored until the block ends.
+def load_deliveries(warehouse: Warehouse, folders: Mapping[date, str]) -> Iterator[LoadReport]:
+    """Load a backlog of deliveries, oldest first. Each is loaded when its report is asked for."""
+    for delivery in check_deliveries(warehouse, folders):
+        delivery.store()
+        report = delivery.report
+        for table in RAW_TABLES:
+            log.info("%s: %d offered, %d inserted", table.name, report.offered[table.name], report.inserted[table.name])
+        yield report
 
-    Every record must have the right shape, types and lengths, even if its key is known. Only new
-    records need parents, which may be stored or new themselves. Of repeated keys the first record wins.
-    """
-    with scratch_folder(warehouse.spark) as scratch:
-        yield _check(warehouse.create(), folder, delivery_date, scratch)
 
+def check_deliveries(warehouse: Warehouse, folders: Mapping[date, str]) -> Iterator[CheckedDelivery]:
+    """Check deliveries, oldest first, each against the warehouse as it is when its turn comes.
 
-def archived_deliveries(spark: SparkSession, data_dir: str) -> dict[date, str]:
+    Every record must have the right shape, types and lengths, even if its key is known. That does not
+    depend on the warehouse, so it is settled for the whole backlog in one pass. A delivery can be stored
+    until the next one is asked for.
+    """
+    warehouse.create()
+    if not folders:
+        return
+    with scratch_folder(warehouse.spark) as scratch:
+        records, files = read_deliveries(warehouse.spark, folders, scratch)
+        # Fields bind by position, so the header on line 1 is skipped whatever it says.
+        typed = typed_records(with_table_name(records.where("record_id > 1")))
+        typed = materialize(typed.drop("raw_text"), scratch)
+        for report in _reports_on_text(typed, files):
+            if report.accepted:
+                own_records = typed.where(F.col("delivery_date") == date_literal(report.delivery_date))
+                yield _check_keys(warehouse, own_records, report, scratch)
+            else:
+                yield CheckedDelivery(warehouse, report)
+
+
+def unpacked_archive(source: Warehouse) -> dict[date, str]:
     """Unpack the archive of deliveries into the shared folder; returns their folders, oldest first."""
-    return unpack_archive(Warehouse(spark, data_dir).read(CSV_RECORDS), new_folder(spark, "landing"))
+    return unpack_archive(source.read(CSV_RECORDS), new_folder(source.spark, "landing"))
 
 
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all archived deliveries into an empty warehouse, and account for each table after each."""
     warehouse = empty_warehouse(spark)
-    sizes = _zero_per_table()
-    audit = []
-    for delivery_date, folder in archived_deliveries(spark, data_dir).items():
-        report = load_delivery(warehouse, folder, delivery_date)
+    sizes, audit = {table.name: 0 for table in RAW_TABLES}, []
+    for report in load_deliveries(warehouse, unpacked_archive(Warehouse(spark, data_dir))):
         if report.accepted:
             sizes = warehouse.row_counts()
         audit += [
-            (delivery_date, name, report.accepted, report.offered[name], report.inserted[name], size)
+            (report.delivery_date, name, report.accepted, report.offered[name], report.inserted[name], size)
             for name, size in sizes.items()
         ]
     return from_rows(
         spark,
         audit,
-        "delivery_date date, table_name string, accepted boolean, offered bigint, inserted bigint, "
-        "stored_rows bigint",
+        "delivery_date date, table_name string, accepted boolean, offered bigint, inserted bigint, stored_rows bigint",
     )
 
 
-def _check(warehouse: Warehouse, folder: str, delivery_date: date, scratch: str) -> CheckedDelivery:
-    records, files = read_delivery(warehouse.spark, folder, scratch)
-    # Fields bind by position, so the header on line 1 is skipped whatever it says.
-    typed = materialize(typed_records(with_table_name(records.where("record_id > 1"))).drop("raw_text"), scratch)
-    offered, malformed = _tally(typed)
-    missing = [f"{table.file_name} is missing" for table in RAW_TABLES if table.file_name not in files]
-    if problems := missing + malformed:
-        return CheckedDelivery(warehouse, LoadReport(offered, problems=problems))
+def _reports_on_text(typed: DataFrame, files: Mapping[date, set[str]]) -> list[LoadReport]:
+    """Each delivery's missing files, and one problem for each combination of faults in each file."""
+    offered = defaultdict(Counter)
+    problems = {
+        day: [f"{table.file_name} is missing" for table in RAW_TABLES if table.file_name not in present]
+        for day, present in files.items()
+    }
+    groups = typed.groupBy("delivery_date", "table_name", "faults").agg(F.count("*"), F.min("record_id"))
+    for day, table, faults, count, line in sorted(groups.collect()):
+        offered[day][table] += count
+        if faults:
+            problems[day].append(f"{table}.csv has {count} malformed records, the first on line {line} ({faults})")
+    return [LoadReport(day, offered[day], problems[day]) for day in sorted(files)]
+
 
+def _check_keys(warehouse: Warehouse, typed: DataFrame, report: LoadReport, scratch: str) -> CheckedDelivery:
+    """Keep the first record of each unseen key. Only these need parents, which may be new themselves."""
     first = first_per_key(with_record_key(typed), RECORD_KEY, "record_id")
     new = materialize(absent(first, stored_keys(warehouse), RECORD_KEY).select(*typed.columns), scratch)
     if problems := _orphans(warehouse, new):
-        return CheckedDelivery(warehouse, LoadReport(offered, problems=problems))
-    inserted, _ = _tally(new)
-    new = new.withColumn("delivery_date", date_literal(delivery_date))
-    return CheckedDelivery(warehouse, LoadReport(offered, inserted), new)
-
-
-def _tally(typed: DataFrame) -> tuple[dict[str, int], list[str]]:
-    """The number of records per table, and one problem for each combination of faults in each file."""
-    groups = typed.groupBy("table_name", "faults").agg(F.count("*"), F.min("record_id"))
-    counts, problems = _zero_per_table(), []
-    for table, faults, count, line in sorted(groups.collect()):
-        counts[table] += count
-        if faults:
-            problems.append(f"{table}.csv has {count} malformed records, the first on line {line} ({faults})")
-    return counts, problems
+        return CheckedDelivery(warehouse, replace(report, problems=problems))
+    inserted = Counter(dict(new.groupBy("table_name").count().collect()))
+    return CheckedDelivery(warehouse, replace(report, inserted=inserted), new)
 
 
 def _orphans(warehouse: Warehouse, new: DataFrame) -> list[str]:
-    """One problem per foreign key that some of the new records break."""
-    parents = {
-        name: stored.select("id").union(new.where(F.col("table_name") == name).select("id"))
-        for name, stored in stored_parents(warehouse).items()
-    }
-    broken = missing_parents(new.select("table_name", "record_id", *[key.name for key in FOREIGN_KEYS]), parents)
-    keys = broken.groupBy("table_name", "column_name").agg(F.count("*"), F.min("record_id"))
+    """One problem per foreign key that some of the new records break. Each wanted id is looked up once."""
+    wanted = (
+        new.unpivot(["table_name", "record_id"], [key.name for key in FOREIGN_KEYS], "column_name", "parent_id")
+        .dropna()
+        .groupBy("parent_id", "column_name", "table_name")
+        .agg(F.count("*").alias("record_cnt"), F.min("record_id").alias("first_line"))
+    )
+    stored = stored_parents(warehouse)
+    present = stack(
+        parents.selectExpr("id AS parent_id", f"'{key.name}' AS column_name")
+        for key in FOREIGN_KEYS
+        for parents in (stored[key.parent], new.where(F.col("table_name") == key.parent))
+    )
+    broken = wanted.join(present, ["parent_id", "column_name"], "left_anti")
+    keys = broken.groupBy("table_name", "column_name").agg(F.sum("record_cnt"), F.min("first_line"))
     return [
         f"{table}.csv has {count} new records with an unknown {column}, the first on line {line}"
         for table, column, count, line in sorted(keys.collect())

@@ -10,12 +10,15 @@ and can handle quoted line breaks only by giving each whole file to one task.
 from __future__ import annotations
 
 import re
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.text import ends_in_quotes, has_odd_quotes
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import MIN_BLOCK_ROWS, ordered_groups
 from tallyhouse.schema import RAW_TABLES
@@ -25,8 +28,9 @@ from tallyhouse.sources import storage
 MAX_RECORD_LINES = 1_000
 
 _FILE_NAMES = [table.file_name for table in RAW_TABLES]
+_FILE = ["delivery_date", "file_name"]
 # A split is the stretch of one piece that one task reads.
-_SPLIT = ["file_name", "piece", "offset"]
+_SPLIT = [*_FILE, "piece", "offset"]
 
 
 def list_deliveries(spark: SparkSession, landing_dir: str) -> dict[date, str]:
@@ -41,43 +45,43 @@ def delivery_date_of(folder: str) -> date:
 
 def unpack_archive(records: DataFrame, landing_dir: str) -> dict[date, str]:
     """Write archived records back out as deliveries, in as many pieces as there are tasks."""
-    file = ["delivery_date", "file_name"]
     (
         records.withColumn("file_name", F.when(F.col("file_name").isin(*_FILE_NAMES), F.col("file_name")))
         .fillna("other", "file_name")
-        .repartitionByRange(*file, "record_id")
-        .sortWithinPartitions(*file, "record_id")
-        .select(*file, "raw_text")
-        .write.partitionBy(*file)
+        .repartitionByRange(*_FILE, "record_id")
+        .sortWithinPartitions(*_FILE, "record_id")
+        .select(*_FILE, "raw_text")
+        .write.partitionBy(*_FILE)
         .text(landing_dir, lineSep="\r\n")
     )
     return list_deliveries(records.sparkSession, landing_dir)
 
 
-def read_delivery(
-    spark: SparkSession, folder: str, scratch: str, min_block_rows: int = MIN_BLOCK_ROWS
-) -> tuple[DataFrame, set[str]]:
-    """The records of a delivery's files, headers included, and the names of the files that have any.
+def read_deliveries(
+    spark: SparkSession, folders: Mapping[date, str], scratch: str, min_block_rows: int = MIN_BLOCK_ROWS
+) -> tuple[DataFrame, dict[date, set[str]]]:
+    """The records of the deliveries, headers included, and per delivery the files that have any.
 
-    Records have ``file_name``, ``raw_text``, and as ``record_id`` the number of the line they start on.
+    Records have the columns of the archive; their ``record_id`` is the number of the line they start on.
     The lines are written to ``scratch`` once, so that their positions are the same for every later reader.
     """
-    lines = storage.materialize(_read_lines(spark, folder), scratch)
+    lines = stack(_read_lines(spark, folder, delivery_date) for delivery_date, folder in folders.items())
+    lines = storage.materialize(lines, scratch)
     splits = storage.materialize(_describe_splits(lines), scratch)
-    files = dict(splits.groupBy("file_name").agg(F.bool_or("has_open_quote")).collect())
-    records = lookup(lines, splits, _SPLIT).select(
-        "file_name", (F.col("position") + F.col("shift")).alias("record_id"), "raw_text"
-    )
-    if multiline := [name for name, has_open_quote in files.items() if has_open_quote]:
-        is_multiline = F.col("file_name").isin(*multiline)
-        records = records.where(~is_multiline).union(_join_lines(records.where(is_multiline), min_block_rows))
+    files = splits.groupBy(*_FILE).agg(F.bool_or("has_open_quote")).collect()
+    line_no = (F.col("position") + F.col("shift")).alias("record_id")
+    records = lookup(lines, splits, _SPLIT).select(*_FILE, line_no, "raw_text")
 
+    if multiline := {name for _, name, has_open_quote in files if has_open_quote}:
+        is_multiline = F.col("file_name").isin(*sorted(multiline))
+        records = records.where(~is_multiline).union(_join_lines(records.where(is_multiline), min_block_rows))
     text = F.col("raw_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return records.withColumn("raw_text", without_return), set(files)
+    present = {delivery_date: {name for day, name, _ in files if day == delivery_date} for delivery_date in folders}
+    return records.withColumn("raw_text", without_return), present
 
 
-def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
+def _read_lines(spark: SparkSession, folder: str, delivery_date: date) -> DataFrame:
     """Every line of the files with its split, and a ``position`` that counts up by one within that."""
     # Spark takes a path for a glob pattern, so special characters in it are escaped.
     paths = [
@@ -88,6 +92,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
     piece = F.col("_metadata.file_name")
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
+        date_literal(delivery_date).alias("delivery_date"),
         F.when(piece.isin(*_FILE_NAMES), piece).otherwise(F.substring_index(parent, "=", -1)).alias("file_name"),
         piece.alias("piece"),
         F.col("_metadata.file_block_start").alias("offset"),
@@ -99,7 +104,7 @@ def _read_lines(spark: SparkSession, folder: str) -> DataFrame:
 def _describe_splits(lines: DataFrame) -> DataFrame:
     """One row per split, with the ``shift`` that turns its lines' positions into line numbers from 1."""
     # Shorter names go first, so that numbered pieces sort by number.
-    so_far = Window.partitionBy("file_name").orderBy(F.length("piece"), "piece", "offset")
+    so_far = Window.partitionBy(*_FILE).orderBy(F.length("piece"), "piece", "offset")
     return (
         lines.groupBy(*_SPLIT)
         .agg(
@@ -124,15 +129,15 @@ def _join_lines(lines: DataFrame, min_block_rows: int) -> DataFrame:
     starts_outside = (F.col("switches") - F.coalesce("switches_at_reset", F.lit(0))).bitwiseAND(1) == 0
     own_start = F.when(starts_outside, F.col("record_id"))
     return (
-        ordered_groups(lines, ["file_name"], ["record_id"], min_block_rows)
+        ordered_groups(lines, _FILE, ["record_id"], min_block_rows)
         .preceding(sums={"switches": is_switch.cast("int")})
         .preceding(lasts={"switches_at_reset": F.when(is_reset, F.col("switches"))})
         .preceding(lasts={"last_start": own_start})
         .rows.withColumn("start", F.coalesce(own_start, "last_start"))
-        .groupBy("file_name", "start", F.expr(f"(record_id - start) div {MAX_RECORD_LINES}"))
+        .groupBy(*_FILE, "start", F.expr(f"(record_id - start) div {MAX_RECORD_LINES}"))
         .agg(F.sort_array(F.collect_list(F.struct("record_id", "raw_text"))).alias("lines"))
         .select(
-            "file_name",
+            *_FILE,
             F.col("lines")[0]["record_id"].alias("record_id"),
             F.array_join("lines.raw_text", "\n").alias("raw_text"),
         )

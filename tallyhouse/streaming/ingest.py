@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tallyhouse.loading.deliveries import load_delivery
+from tallyhouse.loading.deliveries import load_deliveries
 from tallyhouse.loading.feeds import first_versions, is_complete
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import absent
@@ -31,16 +31,16 @@ def start_delivery_loader(job: StreamJob, warehouse: Warehouse) -> StreamingQuer
     A rejected delivery is logged and passed over. Every decision leaves a note in the job's ``decided``
     folder, so a repeated batch cannot accept a delivery on the strength of parents from a later one.
     """
-    spark = job.spark
+    spark, notes = job.spark, f"{job.job_dir}/decided"
 
     def load(markers: DataFrame, _batch_id: int) -> None:
-        for day in sorted(delivery_date_of(row.path.rpartition("/")[0]) for row in markers.collect()):
-            note = f"{job.job_dir}/decided/{day}"
-            if not storage.exists(spark, note):
-                report = load_delivery(warehouse, f"{job.landing_dir}/delivery_date={day}", day)
-                if not report.accepted:
-                    log.warning("rejected the delivery of %s: %s", day, "; ".join(report.problems))
-                storage.write_note(spark, note, "\n".join(report.problems or ["accepted"]))
+        ready = [delivery_date_of(row.path.rpartition("/")[0]) for row in markers.collect()]
+        waiting = [day for day in ready if not storage.exists(spark, f"{notes}/{day}")]
+        for report in load_deliveries(warehouse, {day: f"{job.landing_dir}/delivery_date={day}" for day in waiting}):
+            note = f"{notes}/{report.delivery_date}"
+            storage.write_note(spark, note, "\n".join(report.problems or ["accepted"]))
+            if not report.accepted:
+                log.warning("rejected the delivery of %s; the reasons are in %s", report.delivery_date, note)
 
     storage.make_folder(spark, job.landing_dir)
     markers = (

@@ -49,7 +49,9 @@ class StreamJob:
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _state_defaults(self.spark):
+        # A job that ends after its batch has no use for open state stores.
+        unload = {"spark.sql.streaming.stateStore.unloadOnCommit": str(not self.interval)}
+        with _session_defaults(self.spark, _STATE_DEFAULTS | unload):
             return writer.option("checkpointLocation", f"{self.job_dir}/checkpoint").trigger(**trigger).start()
 
     def replay(self, feed: DataFrame, start: Callable[[], StreamingQuery], slices: int = REPLAY_SLICES) -> None:
@@ -63,11 +65,11 @@ class StreamJob:
 
 
 @contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open. A query copies them when it starts."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
+    """Fill in settings that the session leaves open. A query copies them when it starts."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:

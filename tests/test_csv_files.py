@@ -3,11 +3,12 @@
 import csv
 import io
 import random
+from datetime import date
 
 import pytest
 
 from tallyhouse.schema import CSV_RECORDS
-from tallyhouse.sources.csv_files import MAX_RECORD_LINES, read_delivery, unpack_archive
+from tallyhouse.sources.csv_files import MAX_RECORD_LINES, read_deliveries, unpack_archive
 from tallyhouse.sources.warehouse import Warehouse
 from tests.datasets import BYTE_ORDER_MARK
 from tests.support import read_tables, tuples
@@ -16,7 +17,7 @@ TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.open
 
 
 def read_records(spark, folder, scratch, **options):
-    records, _ = read_delivery(spark, str(folder), str(scratch), **options)
+    records, _ = read_deliveries(spark, {date(2024, 4, 1): str(folder)}, str(scratch), **options)
     return tuples(records.orderBy("file_name", "record_id").select("file_name", "raw_text"))
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.loading.deliveries import checked_delivery, load_delivery, load_raw
+from tallyhouse.loading.deliveries import check_deliveries, load_delivery, load_raw
 from tallyhouse.loading.quarantine import load_leniently, load_with_quarantine
 from tallyhouse.schema import CSV_RECORDS, DEPOSITS, PLAYERS, RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
@@ -82,10 +82,10 @@ def test_the_earlier_record_wins_across_file_splits(spark, session_with, tmp_pat
 @pytest.mark.parametrize("tables_written", [1, 4, 6])
 def test_a_stopped_load_is_finished_by_running_it_again(spark, worked_example, tmp_path, tables_written):
     warehouse, folder = empty_warehouse(spark), write_delivery(tmp_path / "in", WORKED_EXAMPLE)
-    with checked_delivery(warehouse, folder, DAY) as delivery:
+    for delivery in check_deliveries(warehouse, {DAY: folder}):
         delivery.store(RAW_TABLES[:tables_written])
     report = load_delivery(Warehouse(spark, warehouse.root), folder, DAY)
-    assert [name for name, count in report.inserted.items() if count] == [t.name for t in RAW_TABLES[tables_written:]]
+    assert set(report.inserted) == {table.name for table in RAW_TABLES[tables_written:]}
     assert contents(warehouse) == contents(Warehouse(spark, worked_example))
 
 

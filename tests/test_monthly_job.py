@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.jobs.monthly import Status, monthly_etl_restart, monthly_etl_run, run_month
+from tallyhouse.jobs.monthly import Status, monthly_etl_restart, monthly_etl_run, run_monthly_job
 from tallyhouse.plain_sql import statement
 from tallyhouse.sources.warehouse import empty_warehouse
 from tests.datasets import CLEAN_EXAMPLE, WORKED_EXAMPLE
@@ -22,7 +22,8 @@ def test_each_stage_stops_the_run_and_keeps_the_last_good_reports(spark, tmp_pat
 
     def run(name, rows, **extra_text):
         folder = write_delivery(tmp_path / name, rows, **extra_text)
-        return run_month(warehouse, folder, str(reports), date(2024, 4, 1), "job_raw", "job_models").status
+        (result,) = run_monthly_job(warehouse, {date(2024, 4, 1): folder}, str(reports), "job_raw", "job_models")
+        return result.status
 
     assert run("headers", {}) is Status.MART_EMPTY
     assert not reports.exists()
