@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, Row
 
 from tallyhouse.jobs.exports import report_export
 from tallyhouse.jobs.monthly import Status, run_monthly_job
+from tallyhouse.jobs.refresh import refresh_summary, store_summary
 from tallyhouse.loading.deliveries import load_delivery
 from tallyhouse.plans.catalog import ANALYTICS, RAW, build_models, publish
 from tallyhouse.quality.suite import CHECKS, failed_checks
 from tallyhouse.session import build_session
+from tallyhouse.sources.storage import exists
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger("tallyhouse")
@@ -33,6 +35,8 @@ _OPTIONS = {
     "--tables": {"required": True, "help": "the folder of the warehouse"},
     "--input": {"required": True, "help": "the folder with the delivery's seven CSV files"},
     "--reports": {"required": True, "help": "the folder for the reports"},
+    "--feeds": {"required": True, "help": "the folder with txn_feed, player_feed and rate_feed"},
+    "--mart": {"required": True, "help": "the folder of the stored mart, which is built if it is absent"},
     "--delivery-date": {"type": date.fromisoformat, "help": "recorded on inserted rows (default: today)"},
     "--raw": {"default": RAW, "help": "the catalog namespace of the raw tables"},
     "--analytics": {"default": ANALYTICS, "help": "the catalog namespace of the models"},
@@ -74,6 +78,15 @@ def load(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     return report.accepted
 
 
+def merge(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Insert the unseen rows of the three feeds, and bring the stored mart up to date."""
+    if not exists(warehouse.spark, args.mart):
+        store_summary(warehouse, args.mart)
+    months = refresh_summary(warehouse, Warehouse(warehouse.spark, args.feeds), args.mart)
+    log.info("rewrote %d months of the mart", len(months))
+    return True
+
+
 def check(warehouse: Warehouse, _args: argparse.Namespace) -> bool:
     """Run the data checks."""
     failed = failed_checks(build_models(warehouse))
@@ -105,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     options: dict[Command, list[str]] = {
         run: ["--input", "--reports", "--delivery-date", "--raw", "--analytics"],
         load: ["--input", "--delivery-date"],
+        merge: ["--feeds", "--mart"],
         check: [],
         report: ["--reports"],
         query: ["name", "--output"],

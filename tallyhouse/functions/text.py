@@ -30,15 +30,10 @@ def _unquote(field: Column) -> Column:
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def has_odd_quotes(line: Column) -> Column:
-    """Whether a line holds an odd number of double quotes."""
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    return line.contains('"') & (quotes.bitwiseAND(1) == 1)
-
-
-def ends_in_quotes(line: Column) -> Column:
-    """Whether a line, read as the start of a record, ends inside a quoted field."""
-    return has_odd_quotes(line) & line.rlike(_ENDS_IN_QUOTES)
+def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
+    """Whether a line of a CSV file ends inside a quoted field. A quote in mid-field opens none."""
+    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
+    return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
 
 
 def parse(text: Column, type_name: str) -> Column:

@@ -7,13 +7,21 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.loading.feeds import FEED_OF, as_stored, new_rows, new_transactions
-from tallyhouse.loading.merges import append_transactions
+from tallyhouse.loading.feeds import as_stored, new_rows, new_transactions
+from tallyhouse.loading.merges import append_from_feed, append_transactions, quarantine_incomplete
 from tallyhouse.operators.frames import concurrently, stack
-from tallyhouse.operators.joins import fits_broadcast
+from tallyhouse.operators.joins import narrowed_to
 from tallyhouse.plans.marts import GRAIN, MEASURES, SUMMARY_DDL, summarize, summary_of
 from tallyhouse.plans.staging import ExchangeRates, player_attributes, transactions, with_month
-from tallyhouse.schema import CURRENCY_RATES, PLAYERS, TRANSACTION_COLUMNS, TRANSACTION_TABLES, TXN_FEED
+from tallyhouse.schema import (
+    CURRENCY_RATES,
+    PLAYER_FEED,
+    PLAYERS,
+    RATE_FEED,
+    TRANSACTION_COLUMNS,
+    TRANSACTION_TABLES,
+    TXN_FEED,
+)
 from tallyhouse.sources.partitions import distinct_months, partitioned_writer, replace_months
 from tallyhouse.sources.storage import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
@@ -35,31 +43,31 @@ def refresh_summary(warehouse: Warehouse, feeds: Warehouse, mart_dir: str) -> li
     run, so no month can be left stale. Returns the rewritten months.
     """
     spark = warehouse.spark
+    quarantine_incomplete(warehouse, feeds.read(TXN_FEED))
+    unseen = [
+        as_stored(new_transactions(warehouse, feeds.read(TXN_FEED))).select(*TRANSACTION_COLUMNS),
+        new_rows(warehouse, PLAYERS, feeds.read(PLAYER_FEED)),
+        new_rows(warehouse, CURRENCY_RATES, feeds.read(RATE_FEED)),
+    ]
     with scratch_folder(spark) as scratch:
-        unseen = [
-            as_stored(new_transactions(warehouse, feeds.read(TXN_FEED))).select(*TRANSACTION_COLUMNS),
-            *[new_rows(warehouse, table, feeds.read(FEED_OF[table])) for table in (PLAYERS, CURRENCY_RATES)],
-        ]
         txns, players, rates = concurrently(spark, lambda rows: materialize(rows, scratch), unseen)
-        has_txns, has_players, has_rates = (not rows.isEmpty() for rows in (txns, players, rates))
-        all_rates = ExchangeRates(warehouse.read(CURRENCY_RATES).union(rates))
+        if txns.isEmpty() and players.isEmpty() and rates.isEmpty():
+            return []
 
-        affected = [txns.select("txn_date")]
-        if has_players:
-            affected.append(_days_of_players(warehouse, players))
-        if has_rates:
-            affected.append(_repriced_days(warehouse, all_rates))
-        months = distinct_months(with_month(stack(affected)))
-        if months:
-            ledger = with_month(all_rates.convert(transactions(warehouse, months=months).union(txns)))
-            all_players = player_attributes(warehouse.read(PLAYERS).union(players), "country")
-            replace_months(summarize(ledger, all_players), mart_dir, months)
-
-        for table, rows, has_rows in ((PLAYERS, players, has_players), (CURRENCY_RATES, rates, has_rates)):
-            if has_rows:
-                warehouse.append(table, rows.withColumn("feed_action", F.lit("inserted")))
-        if has_txns:
-            append_transactions(warehouse, txns)
+        all_rates = ExchangeRates(warehouse.read(CURRENCY_RATES).union(rates))
+        all_countries = player_attributes(warehouse.read(PLAYERS).union(players), "country")
+        affected = [with_month(txns)]
+        if not players.isEmpty():
+            affected.append(_months_of_players(warehouse, players))
+        if not rates.isEmpty():
+            affected.append(_repriced_months(warehouse, all_rates))
+        months = distinct_months(stack(rows.select("month") for rows in affected))
+        ledger = with_month(all_rates.convert(transactions(warehouse, months=months).union(txns)))
+        replace_months(summarize(ledger, all_countries), mart_dir, months)
+
+        append_from_feed(warehouse, PLAYERS, players)
+        append_from_feed(warehouse, CURRENCY_RATES, rates)
+        append_transactions(warehouse, txns)
         return months
 
 
@@ -78,17 +86,15 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return read_summary(spark, mart_dir)
 
 
-def _days_of_players(warehouse: Warehouse, players: DataFrame) -> DataFrame:
-    """Dates in the months where late players have stored transactions, which the mart has been dropping."""
+def _months_of_players(warehouse: Warehouse, players: DataFrame) -> DataFrame:
+    """The months in which late players have stored transactions, which the mart has been dropping."""
     ids = player_attributes(players)
-    activity = with_month(transactions(warehouse)).select("player_id", F.col("month").alias("txn_date"))
-    if not fits_broadcast(ids):
-        activity = activity.distinct()
-    return activity.join(ids, "player_id", "left_semi").select("txn_date")
+    activity = narrowed_to(with_month(transactions(warehouse)), ids, ["player_id"]).select("player_id", "month")
+    return activity.distinct().join(ids, "player_id", "left_semi")
 
 
-def _repriced_days(warehouse: Warehouse, new_rates: ExchangeRates) -> DataFrame:
-    """The dates on which some stored transaction gets a different rate."""
+def _repriced_months(warehouse: Warehouse, new_rates: ExchangeRates) -> DataFrame:
+    """The months in which some stored transaction gets a different rate."""
     days = transactions(warehouse).select("currency", "txn_date").distinct()
     booked = ExchangeRates.of(warehouse).attach(days).select(*days.columns, F.col("rate_to_usd").alias("booked"))
-    return new_rates.attach(booked).where(~F.col("booked").eqNullSafe(F.col("rate_to_usd"))).select("txn_date")
+    return with_month(new_rates.attach(booked).where(~F.col("booked").eqNullSafe(F.col("rate_to_usd"))))

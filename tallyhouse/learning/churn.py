@@ -72,7 +72,7 @@ def score(model: PipelineModel | None, daily: DataFrame, players: DataFrame, cut
     active = _active_players(daily, players, [cutoff])
     if model is None:
         return active.select("player_id", "churned", F.lit(0.5).alias("churn_score"))
-    chance = vector_to_array("probability")[1]
+    chance = F.round(vector_to_array("probability")[1], 6)
     return model.transform(active).select("player_id", "churned", chance.alias("churn_score"))
 
 

@@ -64,7 +64,8 @@ def forecast(counts: DataFrame, month: date) -> DataFrame:
         regParam=0.001,
         tol=1e-4,
     )
-    return regression.fit(past).transform(future).select(*counts.columns, "forecast_cnt")
+    predicted = regression.fit(past).transform(future)
+    return predicted.select(*counts.columns, F.round("forecast_cnt", 3).alias("forecast_cnt"))
 
 
 def deposit_forecast(spark: SparkSession, data_dir: str, month: date = MONTH) -> DataFrame:

@@ -47,8 +47,8 @@ def daily_deposits(warehouse: Warehouse) -> DataFrame:
     return daily_activity(ledger, total("amount_usd").alias("deposits_usd"))
 
 
-def train(daily: DataFrame, cutoff: date) -> PipelineModel | None:
-    """Learn from quarters that ended before ``cutoff``; None if the history is too short to hold any.
+def train(daily: DataFrame, cutoff: date, model_dir: str) -> PipelineModel | None:
+    """Learn from quarters that ended before ``cutoff``, and save the model; None if there are no such quarters.
 
     Appetite counts only as far as the player is still around, so the model also gets their products.
     """
@@ -64,7 +64,11 @@ def train(daily: DataFrame, cutoff: date) -> PipelineModel | None:
     )
     with scratch_folder(daily.sparkSession) as scratch:
         examples = materialize(examples.withColumn("label", F.expr("log1p(greatest(actual_usd, 0))")), scratch)
-        return None if examples.where(F.col("label") > 0).isEmpty() else pipeline.fit(examples)
+        if examples.where(F.col("label") > 0).isEmpty():
+            return None
+        model = pipeline.fit(examples)
+    model.save(model_dir)
+    return model
 
 
 def score(model: PipelineModel | None, daily: DataFrame, cutoff: date) -> DataFrame:
@@ -75,7 +79,7 @@ def score(model: PipelineModel | None, daily: DataFrame, cutoff: date) -> DataFr
     depositors = _depositors(daily, [cutoff])
     scored = model.transform(depositors) if model else depositors.withColumn("prediction", F.col("usd_90"))
     predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_USD)))
-    return scored.select("player_id", "actual_usd", predicted.alias("predicted_usd"))
+    return scored.select("player_id", "actual_usd", F.round(predicted, 2).alias("predicted_usd"))
 
 
 def player_value_prediction(
@@ -83,9 +87,7 @@ def player_value_prediction(
 ) -> DataFrame:
     """Backtest the 90-day deposit model at ``cutoff``, and save it to ``model_dir`` for later scoring."""
     daily = materialize(daily_deposits(Warehouse(spark, data_dir)))
-    model = train(daily, cutoff)
-    if model:
-        model.save(model_dir or new_folder(spark, "value-model"))
+    model = train(daily, cutoff, model_dir or new_folder(spark, "value-model"))
     return score(model, daily, cutoff)
 
 

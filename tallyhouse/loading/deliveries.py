@@ -21,7 +21,6 @@ from tallyhouse.loading.records import RECORD_KEY, stored_keys, typed_records, w
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.frames import concurrently, from_rows, stack
 from tallyhouse.operators.joins import absent
-from tallyhouse.quality.audits import stored_parents
 from tallyhouse.schema import CSV_RECORDS, FOREIGN_KEYS, GENERATIONS, RAW_TABLES, Table
 from tallyhouse.sources.csv_files import read_deliveries, unpack_archive
 from tallyhouse.sources.storage import materialize, new_folder, scratch_folder
@@ -158,7 +157,7 @@ def _orphans(warehouse: Warehouse, new: DataFrame) -> list[str]:
         .groupBy("parent_id", "column_name", "table_name")
         .agg(F.count("*").alias("record_cnt"), F.min("record_id").alias("first_line"))
     )
-    stored = stored_parents(warehouse)
+    stored = warehouse.parents()
     present = stack(
         parents.selectExpr("id AS parent_id", f"'{key.name}' AS column_name")
         for key in FOREIGN_KEYS

@@ -31,29 +31,36 @@ from tallyhouse.sources.warehouse import ORIGIN_TYPES, Warehouse
 INCOMPLETE_TRANSACTIONS = Table("incomplete_transactions", TXN_FEED.fields, key=("seq_no",))
 
 
+def append_from_feed(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
+    """Append rows with a note that a feed inserted them."""
+    warehouse.append(table, rows.withColumn("feed_action", F.lit("inserted")))
+
+
 def append_transactions(warehouse: Warehouse, rows: DataFrame) -> None:
     """Append transactions from a feed, each to the table of its kind."""
-    rows = rows.withColumn("feed_action", F.lit("inserted"))
-    concurrently(
-        warehouse.spark, lambda table: warehouse.append(table, to_table_shape(table, rows)), TRANSACTION_TABLES
-    )
 
+    def append(table: Table) -> None:
+        append_from_feed(warehouse, table, to_table_shape(table, rows))
 
-def insert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:
-    """Insert the first version of each unseen key; a stored row always wins. Returns the rows inserted.
+    concurrently(warehouse.spark, append, TRANSACTION_TABLES)
 
-    Incomplete rows are kept, once each, in the warehouse's table ``incomplete_transactions``.
-    """
+
+def quarantine_incomplete(warehouse: Warehouse, feed: DataFrame) -> None:
+    """Keep the feed's incomplete rows, once each, in the warehouse's table ``incomplete_transactions``."""
     set_aside = warehouse.create([INCOMPLETE_TRANSACTIONS]).read(INCOMPLETE_TRANSACTIONS)
     incomplete = absent(feed.where(~is_complete()).distinct(), set_aside, INCOMPLETE_TRANSACTIONS.key)
     _store_if_any(incomplete, lambda rows: warehouse.append(INCOMPLETE_TRANSACTIONS, rows))
+
+
+def insert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:
+    """Insert the first complete version of each unseen key; a stored row always wins. Returns the rows inserted."""
+    quarantine_incomplete(warehouse, feed)
     return _store_if_any(new_transactions(warehouse, feed), lambda rows: append_transactions(warehouse, rows))
 
 
 def insert_rows(warehouse: Warehouse, table: Table, feed: DataFrame) -> int:
     """Insert the first storable version of each unseen player or rate. Returns the rows inserted."""
-    new = new_rows(warehouse, table, feed).withColumn("feed_action", F.lit("inserted"))
-    return _store_if_any(new, lambda rows: warehouse.append(table, rows))
+    return _store_if_any(new_rows(warehouse, table, feed), lambda rows: append_from_feed(warehouse, table, rows))
 
 
 def upsert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:

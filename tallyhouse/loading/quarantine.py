@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from tallyhouse.loading.records import RECORD_KEY, data_records, stored_keys, typed_records, with_record_key
 from tallyhouse.operators.frames import concurrently, stack
 from tallyhouse.operators.joins import absent, lookup, narrowed_to
-from tallyhouse.quality.audits import stored_parents
 from tallyhouse.schema import CSV_RECORDS, GENERATIONS, Table
 from tallyhouse.sources.storage import append_parquet, make_folder, materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
@@ -33,7 +32,7 @@ def load_leniently(warehouse: Warehouse, records: DataFrame, quarantine_dir: str
         malformed = typed.where(F.col("faults") != "").withColumn("outcome", F.lit("malformed"))
         arrivals = {
             name: rows.select("id", F.expr("DATE '0001-01-01' AS arrived"))
-            for name, rows in stored_parents(warehouse.create()).items()
+            for name, rows in warehouse.create().parents().items()
         }
         decided = []
         for generation in GENERATIONS:

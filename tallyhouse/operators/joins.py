@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import shuffle_partitions
+from tallyhouse.sources.storage import materialize
 
 MAX_SALTED_KEYS = 10_000
 MIN_ROWS_PER_SALT = 1_000
+SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -43,7 +45,8 @@ def salted_join(
     ``MAX_SALTED_KEYS`` of them, which bounds the broadcast; any other key is too rare to matter.
     """
     on = list(on)
-    salts = F.least(F.ceil(F.col("count") / min_rows_per_salt), F.lit(4 * shuffle_partitions(rows.sparkSession)))
+    most_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    salts = F.least(F.ceil(F.col("count") / min_rows_per_salt), F.lit(most_salts))
     busiest = F.broadcast(
         rows.groupBy(*on)
         .count()
@@ -63,6 +66,20 @@ def salted_join(
     return left.drop("_salts").join(right.drop("_salts"), [*on, "_salt"], how).drop("_salt")
 
 
+def mark_unmatched(rows: DataFrame, keys: DataFrame, flag: str) -> DataFrame:
+    """Add ``flag``: whether a row has a value in the one column of ``keys`` that ``keys`` lacks.
+
+    If ``keys`` is too large to broadcast, the missing values are found first. They are normally few,
+    so the rows are still marked where they lie instead of being shuffled.
+    """
+    (column,) = keys.columns
+    if fits_broadcast(keys):
+        known = rows.join(F.broadcast(keys.withColumn(flag, F.lit(False))), column, "left")
+        return known.withColumn(flag, F.coalesce(flag, F.isnotnull(column)))
+    missing = materialize(rows.select(column).dropna().distinct().join(keys, column, "left_anti"))
+    return lookup(rows, missing.withColumn(flag, F.lit(True)), [column], "left").fillna(False, flag)
+
+
 def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
     """``stored``, ready for a join with ``batch``: it keeps at least the rows whose key the batch has.
 

@@ -83,7 +83,8 @@ def daily_rolling_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Net inflow per country and active day, its 7-day and 30-day totals, and players active in 30 days.
 
     The exact number of players comes from a running sum: each day on which a player transacts adds one,
-    and takes it off again 30 days later or on the player's next such day, whichever comes first.
+    and takes it off again 30 days later or on the player's next such day, whichever comes first. Both
+    windows see one row per day, so the calendar bounds them.
     """
     warehouse = Warehouse(spark, data_dir)
     next_day = F.lead("day").over(Window.partitionBy("player_id").orderBy("day"))

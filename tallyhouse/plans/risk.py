@@ -49,7 +49,8 @@ def withdrawal_last_deposit(spark: SparkSession, data_dir: str) -> DataFrame:
 def low_play_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Withdrawals by players who staked under a tenth of what they deposited in the last 30 days.
 
-    Money that passes through an account almost unplayed is a sign of laundering.
+    Money that passes through an account almost unplayed is a sign of laundering. The window runs over
+    daily totals, so the calendar bounds it however busy the player is.
     """
     warehouse = Warehouse(spark, data_dir)
     rates = ExchangeRates.of(warehouse)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import lookup, mark_unmatched
 from tallyhouse.plans.marts import COUNTS, GRAIN, USD_TOTALS, summarize, summary_of
 from tallyhouse.plans.staging import countries, player_attributes, transactions, usd_ledger
 from tallyhouse.quality.checks import NonNegative
@@ -21,7 +21,6 @@ from tallyhouse.schema import (
     KINDS,
     PLAYERS,
     RAW_TABLES,
-    TABLES_BY_NAME,
     TOTAL,
     WITHDRAWALS,
 )
@@ -41,17 +40,11 @@ def missing_parents(rows: DataFrame, parents: Mapping[str, DataFrame]) -> DataFr
     keys = [field.name for field in FOREIGN_KEYS]
     kept = [name for name in rows.columns if name not in keys]
     for field in FOREIGN_KEYS:
-        ids = parents[field.parent].select(F.col("id").alias(field.name), F.lit(True).alias("found"))
-        rows = lookup(rows, ids, [field.name], "left")
-        rows = rows.withColumn(field.name, F.when(F.isnull("found"), F.col(field.name))).drop("found")
+        rows = mark_unmatched(rows, parents[field.parent].select(F.col("id").alias(field.name)), "is_missing")
+        rows = rows.withColumn(field.name, F.when(F.col("is_missing"), F.col(field.name))).drop("is_missing")
     return rows.unpivot(kept, keys, "column_name", "missing_id").where(F.isnotnull("missing_id"))
 
 
-def stored_parents(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The three parent tables by name."""
-    return {field.parent: warehouse.read(TABLES_BY_NAME[field.parent]) for field in FOREIGN_KEYS}
-
-
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored rows whose player, provider or game does not exist, once for each such key."""
     warehouse = Warehouse(spark, data_dir)
@@ -62,19 +55,17 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
         for table in RAW_TABLES
         if table.foreign_keys
     )
-    return missing_parents(children, stored_parents(warehouse))
+    return missing_parents(children, warehouse.parents())
 
 
 def check_not_null_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction without a dollar amount, and why: no such currency, too early, or a zero rate."""
     warehouse = Warehouse(spark, data_dir)
-    quoted = warehouse.read(CURRENCY_RATES).select("currency", F.lit(True).alias("is_quoted")).distinct()
+    quoted = warehouse.read(CURRENCY_RATES).select("currency").distinct()
     rate = F.col("rate_to_usd")
-    reason = (
-        F.when(rate == 0, "zero_rate").when(F.col("is_quoted"), "before_first_rate").otherwise("unknown_currency")
-    )
+    reason = F.when(rate == 0, "zero_rate").when(F.col("is_unknown"), "unknown_currency").otherwise("before_first_rate")
     unconverted = usd_ledger(warehouse).where(rate.isNull() | (rate == 0))
-    return lookup(unconverted, quoted, ["currency"], "left").select(
+    return mark_unmatched(unconverted, quoted, "is_unknown").select(
         "kind", "id", "txn_date", "amount", "currency", reason.alias("reason")
     )
 

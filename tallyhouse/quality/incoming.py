@@ -12,7 +12,7 @@ from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.frames import from_rows, stack
 from tallyhouse.operators.joins import lookup, narrowed_to
 from tallyhouse.plans.staging import transactions
-from tallyhouse.quality.audits import missing_parents, stored_parents
+from tallyhouse.quality.audits import missing_parents
 from tallyhouse.quality.checks import AcceptedValues, UniqueGrain
 from tallyhouse.schema import (
     BET,
@@ -64,7 +64,7 @@ def enforce_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     candidates = as_stored(new_transactions(warehouse, warehouse.read(TXN_FEED)))
     keys = materialize(candidates.select("kind", "id", "seq_no", "player_id", "provider_id", "game_id"))
-    parents = stored_parents(warehouse) | {PLAYERS.name: extended(warehouse, PLAYERS)}
+    parents = warehouse.parents() | {PLAYERS.name: extended(warehouse, PLAYERS)}
     return missing_parents(keys, parents).select("kind", "id", "column_name", "seq_no", "missing_id")
 
 

@@ -100,7 +100,7 @@ BETS = Table(
 TRANSACTION_TABLES = (DEPOSITS, WITHDRAWALS, BETS)
 KINDS = (DEPOSIT, WITHDRAWAL, BET)
 RAW_TABLES = (PROVIDERS_MAP, GAMES_MAP, PLAYERS, CURRENCY_RATES, *TRANSACTION_TABLES)
-TABLES_BY_NAME = {table.name: table for table in RAW_TABLES}
+PARENT_TABLES = (PLAYERS, PROVIDERS_MAP, GAMES_MAP)
 FOREIGN_KEYS = (_PLAYER_ID, _PROVIDER_ID, _GAME_ID)
 
 # Tables of one generation have all their parents in earlier generations.

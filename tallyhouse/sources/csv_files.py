@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
-from tallyhouse.functions.text import ends_in_quotes, has_odd_quotes
+from tallyhouse.functions.text import ends_in_quotes
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import MIN_BLOCK_ROWS, ordered_groups
@@ -119,19 +119,20 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
 def _join_lines(lines: DataFrame, min_block_rows: int) -> DataFrame:
     """Join the lines of records that have quoted line breaks.
 
-    Only a line with an odd number of quotes changes anything. If it could open a quoted field, it
-    switches between outside and inside; otherwise it ends outside whatever came before. So a line starts
-    inside quotes if the switches since the last such reset are odd in number.
+    A line either keeps the state of being inside quotes, switches it, or ends the same way whatever came
+    before. So the state at the start of a line follows from the last line of that third kind, a reset,
+    and the number of switches since.
     """
-    text = F.col("raw_text")
-    is_switch = ends_in_quotes(text)
-    is_reset = has_odd_quotes(text) & ~is_switch
-    starts_outside = (F.col("switches") - F.coalesce("switches_at_reset", F.lit(0))).bitwiseAND(1) == 0
+    from_outside, from_inside = (ends_in_quotes(F.col("raw_text"), start) for start in (False, True))
+    is_switch, is_reset = from_outside & ~from_inside, from_outside == from_inside
+    # A reset that ends inside quotes counts as one switch.
+    baseline = F.when(is_reset, F.col("switches") - from_outside.cast("int"))
+    starts_outside = (F.col("switches") - F.coalesce("baseline", F.lit(0))).bitwiseAND(1) == 0
     own_start = F.when(starts_outside, F.col("record_id"))
     return (
         ordered_groups(lines, _FILE, ["record_id"], min_block_rows)
         .preceding(sums={"switches": is_switch.cast("int")})
-        .preceding(lasts={"switches_at_reset": F.when(is_reset, F.col("switches"))})
+        .preceding(lasts={"baseline": baseline})
         .preceding(lasts={"last_start": own_start})
         .rows.withColumn("start", F.coalesce(own_start, "last_start"))
         .groupBy(*_FILE, "start", F.expr(f"(record_id - start) div {MAX_RECORD_LINES}"))

@@ -42,9 +42,9 @@ class Database:
 
     @classmethod
     def from_session(cls, spark: SparkSession) -> Database:
-        """The database at ``spark.tallyhouse.jdbc.url``; other settings with that prefix are its properties.
+        """The database at ``spark.tallyhouse.jdbc.url``; ``connections`` and properties take that prefix too.
 
-        Without one, a session that runs in one process gets a new embedded database.
+        Without a URL, a session that runs in one process gets a new embedded database.
         """
         settings = {
             name.removeprefix(SETTINGS_PREFIX): value
@@ -52,7 +52,8 @@ class Database:
             if name.startswith(SETTINGS_PREFIX)
         }
         if "url" in settings:
-            return cls(spark, settings.pop("url"), settings)
+            url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
+            return cls(spark, url, settings, connections)
         if not storage.runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         return cls.embedded(spark, urlparse(storage.new_folder(spark, "database")).path)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal, is_one_of, month_start
 from tallyhouse.operators.frames import concurrently, stack
-from tallyhouse.schema import RAW_TABLES, Table
+from tallyhouse.schema import PARENT_TABLES, RAW_TABLES, Table
 from tallyhouse.sources import partitions, storage
 
 # Optional columns that say how a row got into its table. Files without them read as null.
@@ -51,6 +51,10 @@ class Warehouse:
             rows = rows.where(is_one_of(month_start(day), months))
         return rows.select(*table.columns, *origin)
 
+    def parents(self) -> dict[str, DataFrame]:
+        """The three tables that foreign keys point to, by name."""
+        return {table.name: self.read(table) for table in PARENT_TABLES}
+
     def is_monthly(self, table: Table) -> bool:
         """Whether the table is split into month folders."""
         return bool(table.kind) and all(

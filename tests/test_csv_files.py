@@ -29,7 +29,8 @@ def test_quoted_line_breaks_survive_any_split(spark, session_with, tmp_path, end
         line = io.StringIO()
         names = ["".join(pick.choices(['"', ",", "\n", "\r\n", "é", "ab"], k=pick.randrange(6))) for _ in range(2)]
         csv.writer(line).writerow([number, *names])
-        return pick.choice([line.getvalue().removesuffix("\r\n")] * 8 + ["", f'{number},a 5" disk,1'])
+        text = line.getvalue().removesuffix("\r\n")
+        return pick.choice([text] * 6 + ["", f'{number},a 5" disk,1', f'5",{text}', f'{text},5"'])
 
     records = [record(number) for number in range(900)] + ["last,without,ending"]
     (tmp_path / "games_map.csv").write_bytes(ending.join(records).encode())

@@ -6,8 +6,10 @@ import pytest
 
 from tallyhouse.cli import main
 from tallyhouse.jobs.monthly import Status, monthly_etl_restart, monthly_etl_run, run_monthly_job
+from tallyhouse.jobs.refresh import read_summary
 from tallyhouse.plain_sql import statement
-from tallyhouse.sources.warehouse import empty_warehouse
+from tallyhouse.schema import RAW_TABLES
+from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 from tests.datasets import CLEAN_EXAMPLE, WORKED_EXAMPLE
 from tests.row_by_row import strict_load
 from tests.support import assert_as_defined, data_files, read_tables, sql_rows, write_delivery, write_tables
@@ -67,6 +69,12 @@ def test_the_command_line_answers_queries(spark, worked_example, empty, tmp_path
         main(["query", "--tables", empty, "plans.marts.no_such_query"])
 
 
+def test_the_command_line_merges_the_feeds(spark, small, tmp_path):
+    warehouse, mart_dir = Warehouse(spark, small).copy(RAW_TABLES), str(tmp_path / "mart")
+    assert main(["merge", "--tables", warehouse.root, "--feeds", small, "--mart", mart_dir]) == 0
+    assert_as_defined(read_summary(spark, mart_dir), "incremental_summary_refresh", small)
+
+
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 def test_a_replay_matches_a_loop_followed_by_sql(spark, request, tmp_path, dataset):
     data_dir = request.getfixturevalue(dataset)
