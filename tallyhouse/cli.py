@@ -9,13 +9,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.exports import report_export
 from tallyhouse.jobs.monthly import Status, run_monthly_job
 from tallyhouse.jobs.refresh import refresh_summary, store_summary
 from tallyhouse.loading.deliveries import load_delivery
 from tallyhouse.plans.catalog import ANALYTICS, RAW, build_models, publish
+from tallyhouse.quality.checks import CheckResult
 from tallyhouse.quality.suite import CHECKS, failed_checks
 from tallyhouse.session import build_session
 from tallyhouse.sources.storage import exists
@@ -134,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _log_problems(problems: Sequence[str], failed: Sequence[Row]) -> None:
+def _log_problems(problems: Sequence[str], failed: Sequence[CheckResult]) -> None:
     for problem in problems:
         log.error("delivery rejected: %s", problem)
     for row in failed:

@@ -16,7 +16,7 @@ from tallyhouse.loading.deliveries import LoadReport, check_deliveries, load_del
 from tallyhouse.operators.frames import from_rows
 from tallyhouse.plans.catalog import ANALYTICS, MART, RAW, create_namespaces, publish, published_models
 from tallyhouse.plans.marts import USD_TOTALS, added_up, summary_of
-from tallyhouse.quality.checks import Models
+from tallyhouse.quality.checks import CheckResult, Models
 from tallyhouse.quality.suite import failed_checks
 from tallyhouse.schema import RAW_TABLES, TOTAL
 from tallyhouse.sources.storage import materialize, scratch_folder
@@ -41,7 +41,7 @@ class Run:
 
     status: Status
     load: LoadReport
-    failed_checks: Sequence[Row] | None = None
+    failed_checks: Sequence[CheckResult] | None = None
     mart: Row | None = None
 
 

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bits import bit_of, can_pack, word_of
 from tallyhouse.operators.frames import shuffle_partitions
 from tallyhouse.sources.storage import materialize
 
@@ -90,8 +91,20 @@ def narrowed_to(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> Data
 
 
 def absent(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``batch``, which has one row per key, whose key is not in ``stored``."""
-    known = stored.select(*key)
-    if not fits_broadcast(known):
-        known = narrowed_to(known, batch, key)
-    return batch.join(known, list(key), "left_anti")
+    """The rows of ``batch``, which has one row per key, whose key is not in ``stored``.
+
+    The stored table is far larger than any batch. If neither side can be broadcast, its ids, which must
+    lead the key for this, are packed into words before they are shuffled.
+    """
+    known, (first, *rest) = stored.select(*key), key
+    if fits_broadcast(known):
+        return batch.join(F.broadcast(known), list(key), "left_anti")
+    if fits_broadcast(batch.select(*key)) or not can_pack(known, first):
+        return batch.join(narrowed_to(known, batch, key), list(key), "left_anti")
+    words = known.groupBy(word_of(first).alias("_word"), *rest).agg(F.bit_or(bit_of(first)).alias("_bits"))
+    return (
+        batch.withColumn("_word", word_of(first))
+        .join(words, ["_word", *rest], "left")
+        .where(F.coalesce("_bits", F.lit(0)).bitwiseAND(bit_of(first)) == 0)
+        .select(*batch.columns)
+    )

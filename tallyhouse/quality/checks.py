@@ -14,21 +14,33 @@ from typing import ClassVar, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
 
-from tallyhouse.operators.frames import from_rows, stack
+from tallyhouse.functions.bits import bit_of, can_pack, word_of
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 
 Models = Mapping[str, DataFrame]
 
 
 class Mark(NamedTuple):
-    """The value of ``columns`` on each row of ``model`` that meets ``where``."""
+    """The value of ``columns`` on each row of ``model`` that meets ``where``.
+
+    Marks with equal values form a group. If they are ``packed``, 64 neighbouring ids share one.
+    """
 
     model: str
     where: Column
     columns: Sequence[str] = ()
     is_parent: bool = False
+    packed: bool = False
+
+
+class CheckResult(NamedTuple):
+    model: str
+    column_name: str
+    check_name: str
+    failures: int
+    passed: bool
 
 
 @dataclass(frozen=True)
@@ -39,8 +51,10 @@ class Check(ABC):
     column: str
 
     name: ClassVar[str]
-    # SQL for the failures that one marked value stands for, from its ``row_cnt`` and ``has_parent``.
+    # SQL for the failures in one group of marks, from its ``row_cnt``, ``value_cnt`` and ``has_parent``.
     failures: ClassVar[str] = "row_cnt"
+    # Whether that SQL is only sure about there being failures, so that a second pass must count them.
+    needs_recount: ClassVar[bool] = False
 
     @abstractmethod
     def suspects(self) -> Column:
@@ -95,7 +109,8 @@ class UniqueGrain(Check):
     """Every repeated combination of the comma-separated columns fails once. Null is a value here."""
 
     name = "unique_grain"
-    failures = "int(row_cnt > 1)"
+    failures = "row_cnt - value_cnt"
+    needs_recount = True
 
     def suspects(self) -> Column:
         return F.lit(True)
@@ -111,7 +126,7 @@ class UniqueGrain(Check):
         )
 
     def marks(self) -> list[Mark]:
-        return [Mark(self.model, self.suspects(), self.column.split(","))]
+        return [Mark(self.model, self.suspects(), self.column.split(","), packed=True)]
 
 
 class Unique(UniqueGrain):
@@ -147,8 +162,20 @@ class Relationship(Check):
         ]
 
 
-def count_failures(models: Models, checks: Sequence[Check]) -> DataFrame:
-    """One row per check, in the given order, with its number of ``failures`` and whether it ``passed``."""
+def count_failures(models: Models, checks: Sequence[Check]) -> list[CheckResult]:
+    """Run all checks, whether or not some fail, and give their results in the same order."""
+    counts = dict(screen(models, checks).collect())
+    results = []
+    for number, check in enumerate(checks):
+        failures = counts.get(number, 0)
+        if failures and check.needs_recount:
+            failures = check.violations(models).count()
+        results.append(CheckResult(check.model, check.column, check.name, failures, passed=not failures))
+    return results
+
+
+def screen(models: Models, checks: Sequence[Check]) -> DataFrame:
+    """The one pass: each check that has marks, by its place in ``checks``, with the sum of its ``failures``."""
     marks_by_model = defaultdict(list)
     for number, check in enumerate(checks):
         for mark in check.marks():
@@ -156,35 +183,34 @@ def count_failures(models: Models, checks: Sequence[Check]) -> DataFrame:
     marks = stack(models[model].select(F.inline(F.array(*found))) for model, found in marks_by_model.items())
 
     cases = " ".join(f"WHEN {number} THEN {check.failures}" for number, check in enumerate(checks))
-    failures = (
+    return (
         marks.where("applies")
-        .groupBy("check_no", "number", "text")
-        .agg(F.count_if(~F.col("is_parent")).alias("row_cnt"), F.bool_or("is_parent").alias("has_parent"))
+        .groupBy("number", "check_no", "text")
+        .agg(
+            F.count_if(~F.col("is_parent")).alias("row_cnt"),
+            F.bit_count(F.bit_or("bit")).alias("value_cnt"),
+            F.bool_or("is_parent").alias("has_parent"),
+        )
         .groupBy("check_no")
-        .agg(F.expr(f"sum(CASE check_no {cases} END)").alias("failures"))
-    )
-    declared = from_rows(
-        failures.sparkSession,
-        [(number, check.model, check.column, check.name) for number, check in enumerate(checks)],
-        "check_no int, model string, column_name string, check_name string",
-    )
-    return (
-        declared.join(failures, "check_no", "left")
-        .fillna(0, "failures")
-        .withColumn("passed", F.col("failures") == 0)
-        .orderBy("check_no")
-        .drop("check_no")
+        .agg(F.expr(f"sum(CASE check_no {cases} END)"))
     )
 
 
 def _mark_struct(check_no: int, mark: Mark, model: DataFrame) -> Column:
     """A mark in the one shape that all marks share. Ids, which are nearly all of them, stay numbers."""
-    number, text = "CAST(NULL AS bigint)", "''"
-    if len(mark.columns) > 1:
-        text = f"to_json(struct({', '.join(mark.columns)}))"
-    elif mark.columns and isinstance(model.schema[mark.columns[0]].dataType, IntegralType):
-        number = f"bigint({mark.columns[0]})"
+    number, bit, text = F.expr("CAST(NULL AS bigint)"), F.expr("1L"), F.lit("")
+    if len(mark.columns) == 1 and can_pack(model, column := mark.columns[0]):
+        number, bit = (word_of(column), bit_of(column)) if mark.packed else (F.col(column).cast("bigint"), bit)
+    elif len(mark.columns) == 1:
+        text = F.col(mark.columns[0]).cast("string")
     elif mark.columns:
-        text = f"string({mark.columns[0]})"
-    fields = [f"{check_no} AS check_no", f"{number} AS number", f"{text} AS text", f"{mark.is_parent} AS is_parent"]
-    return F.struct(mark.where.alias("applies"), *map(F.expr, fields))
+        text = F.to_json(F.struct(*mark.columns))
+    parts = {
+        "applies": mark.where,
+        "check_no": F.lit(check_no),
+        "number": number,
+        "bit": bit,
+        "text": text,
+        "is_parent": F.lit(mark.is_parent),
+    }
+    return F.struct(*[part.alias(name) for name, part in parts.items()])

@@ -106,15 +106,18 @@ def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ids that would repeat if the feeds were appended to their tables without a key check."""
     warehouse = Warehouse(spark, data_dir)
     table_of_kind = F.create_map(*[F.lit(part) for table in TRANSACTION_TABLES for part in (table.kind, table.name)])
-    incoming = [
-        warehouse.read(PLAYER_FEED).select(F.lit(PLAYERS.name).alias("table_name"), "id"),
-        warehouse.read(TXN_FEED).select(table_of_kind[F.col("kind")].alias("table_name"), "id"),
-    ]
-    stored = [
+    incoming = stack(
+        [
+            warehouse.read(PLAYER_FEED).select(F.lit(PLAYERS.name).alias("table_name"), "id"),
+            warehouse.read(TXN_FEED).select(table_of_kind[F.col("kind")].alias("table_name"), "id"),
+        ]
+    ).dropna()
+    stored = stack(
         warehouse.read(table).select(F.lit(table.name).alias("table_name"), "id", F.lit(True).alias("is_stored"))
         for table in (PLAYERS, *TRANSACTION_TABLES)
-    ]
-    ids = stack(stored + incoming).dropna(subset=["table_name", "id"])
+    )
+    # Stored ids are unique, so only those that also come in can repeat.
+    ids = stack([narrowed_to(stored, incoming, incoming.columns), incoming])
     return UniqueGrain("ids", "table_name,id").violations({"ids": ids}, is_stored=F.count("is_stored") > 0)
 
 

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.operators.frames import from_rows
 from tallyhouse.plans.catalog import MART, build_models, staging_name
 from tallyhouse.plans.marts import GRAIN, USD_TOTALS
 from tallyhouse.quality.checks import (
     AcceptedValues,
     Check,
+    CheckResult,
     Models,
     NonNegative,
     NotNull,
@@ -56,16 +57,18 @@ ADVISORY_CHECKS: tuple[Check, ...] = (
 )
 
 
-def failed_checks(models: Models, checks: Sequence[Check] = CHECKS) -> list[Row]:
+def failed_checks(models: Models, checks: Sequence[Check] = CHECKS) -> list[CheckResult]:
     """The verdict for later stages to gate on: the checks with failures, so none if all is well."""
-    return count_failures(models, checks).where(~F.col("passed")).collect()
+    return [result for result in count_failures(models, checks) if not result.passed]
 
 
-def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def quality_report(spark: SparkSession, data_dir: str, checks: Sequence[Check] = CHECKS) -> DataFrame:
     """All 38 checks on the staging models and the mart, each with its number of failures."""
-    return count_failures(build_models(Warehouse(spark, data_dir)), CHECKS)
+    results = count_failures(build_models(Warehouse(spark, data_dir)), checks)
+    ddl = "model string, column_name string, check_name string, failures bigint, passed boolean"
+    return from_rows(spark, results, ddl)
 
 
 def advisory_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine checks that the gate leaves out: the rates' key, signs, and withdrawals' and bets' values."""
-    return count_failures(build_models(Warehouse(spark, data_dir)), ADVISORY_CHECKS)
+    return quality_report(spark, data_dir, ADVISORY_CHECKS)

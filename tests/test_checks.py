@@ -17,7 +17,6 @@ from tallyhouse.quality.checks import (
 )
 from tallyhouse.quality.suite import CHECKS, failed_checks
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import tuples
 
 FAILURES = {
     NotNull("child", "n"): 2,
@@ -40,7 +39,7 @@ def models(spark, rows):
 
 def test_a_suite_counts_every_check_in_the_given_order(spark):
     report = count_failures(models(spark, DIRTY), list(FAILURES))
-    assert tuples(report) == [("child", check.column, check.name, count, False) for check, count in FAILURES.items()]
+    assert report == [("child", check.column, check.name, count, False) for check, count in FAILURES.items()]
 
 
 @pytest.mark.parametrize("rows", [CLEAN, []])
@@ -54,6 +53,13 @@ def test_violations_list_one_row_per_failure(spark, check):
     assert check.violations(models(spark, CLEAN)).isEmpty()
 
 
+def test_ids_that_share_a_word_are_told_apart(spark):
+    ids = [-(2**63), -65, -64, -1, 0, 1, 63, 64, 2**63 - 1]
+    for repeated, failures in [([], 0), ([-1], 1), ([63, 63, 63, 0], 2)]:
+        (result,) = count_failures({"ids": from_rows(spark, zip(ids + repeated), "id bigint")}, [Unique("ids", "id")])
+        assert result.failures == failures
+
+
 def test_the_suite_has_38_different_checks():
     assert Counter(check.name for check in set(CHECKS)) == {
         "not_null": 17,

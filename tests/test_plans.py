@@ -4,8 +4,8 @@ import re
 from datetime import date
 
 from tallyhouse.operators.ordered import numbered
-from tallyhouse.plans import marts, players, risk, staging
-from tallyhouse.quality import suite
+from tallyhouse.plans import catalog, marts, players, risk, staging
+from tallyhouse.quality import checks, suite
 from tallyhouse.schema import BETS
 from tallyhouse.sources.warehouse import Warehouse
 from tests.support import physical_plan
@@ -40,7 +40,8 @@ def test_the_mart_reads_four_columns_and_aggregates_before_it_joins(spark, sessi
 
 
 def test_the_checks_scan_the_bets_once_for_staging_and_once_for_the_mart(spark, small):
-    assert len(scans_of(physical_plan(suite.quality_report(spark, small)), "games")) == 2
+    plan = physical_plan(checks.screen(catalog.build_models(Warehouse(spark, small)), suite.CHECKS))
+    assert len(scans_of(plan, "games")) == 2
 
 
 def test_statements_are_shuffled_by_block_and_not_by_player(spark, medium):
