@@ -51,6 +51,7 @@ Command = Callable[[Warehouse, argparse.Namespace], bool]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return the exit code."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)

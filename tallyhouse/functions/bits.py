@@ -12,6 +12,7 @@ from pyspark.sql.types import IntegralType
 
 
 def can_pack(rows: DataFrame, column: str) -> bool:
+    """Whether a column holds whole numbers."""
     return isinstance(rows.schema[column].dataType, IntegralType)
 
 

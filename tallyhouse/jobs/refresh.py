@@ -33,6 +33,7 @@ def store_summary(warehouse: Warehouse, mart_dir: str) -> None:
 
 
 def read_summary(spark: SparkSession, mart_dir: str) -> DataFrame:
+    """The stored mart."""
     return spark.read.schema(SUMMARY_DDL).parquet(mart_dir).select(*GRAIN, *MEASURES)
 
 

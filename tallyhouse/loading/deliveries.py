@@ -22,7 +22,7 @@ from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.frames import concurrently, from_rows, stack
 from tallyhouse.operators.joins import absent
 from tallyhouse.schema import CSV_RECORDS, FOREIGN_KEYS, GENERATIONS, RAW_TABLES, Table
-from tallyhouse.sources.csv_files import read_deliveries, unpack_archive
+from tallyhouse.sources.csv_files import read_deliveries, unpack_archive, without_headers
 from tallyhouse.sources.storage import materialize, new_folder, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 
@@ -90,8 +90,7 @@ def check_deliveries(warehouse: Warehouse, folders: Mapping[date, str]) -> Itera
         return
     with scratch_folder(warehouse.spark) as scratch:
         records, files = read_deliveries(warehouse.spark, folders, scratch)
-        # Fields bind by position, so the header on line 1 is skipped whatever it says.
-        typed = typed_records(with_table_name(records.where("record_id > 1")))
+        typed = typed_records(with_table_name(without_headers(records)))
         typed = materialize(typed.drop("raw_text"), scratch)
         for report in _reports_on_text(typed, files):
             if report.accepted:

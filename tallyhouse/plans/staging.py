@@ -84,6 +84,7 @@ def usd_ledger(warehouse: Warehouse, tables: Sequence[Table] = TRANSACTION_TABLE
 
 
 def with_month(rows: DataFrame) -> DataFrame:
+    """Add ``month``, the first day of the transaction's month."""
     return rows.withColumn("month", month_start("txn_date"))
 
 
@@ -110,6 +111,7 @@ def stage(warehouse: Warehouse, table: Table, rates: ExchangeRates | None = None
 
 
 def staged_columns(table: Table) -> list[str]:
+    """The columns of the staging model of a table of transactions."""
     return STAGED_COLUMNS + (["game_id"] if "game_id" in table.columns else [])
 
 

@@ -36,6 +36,8 @@ class Mark(NamedTuple):
 
 
 class CheckResult(NamedTuple):
+    """How one check went."""
+
     model: str
     column_name: str
     check_name: str

@@ -71,10 +71,9 @@ def enforce_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Re-sent transactions that the insert-only load discards although they differ, and in which fields."""
     warehouse = Warehouse(spark, data_dir)
-    offered = as_stored(warehouse.read(TXN_FEED).where(is_complete())).drop("received_at")
-    stored = transactions(warehouse)
+    offered = materialize(as_stored(warehouse.read(TXN_FEED).where(is_complete())).drop("received_at").distinct())
     # A stored row has no seq_no, which sorts first, so it wins over every version from the feed.
-    versions = stack([narrowed_to(stored, offered, TXN_FEED.key), offered])
+    versions = stack([narrowed_to(transactions(warehouse), offered, TXN_FEED.key), offered])
     values = F.struct(*TRANSACTION_VALUES)
     contested = materialize(
         first_per_key(versions, TXN_FEED.key, F.struct("seq_no"), is_contested=F.min(values) != F.max(values))
@@ -98,7 +97,6 @@ def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
             F.col("kept.amount").alias("kept_amount"),
             F.col("amount").alias("offered_amount"),
         )
-        .distinct()
     )
 
 

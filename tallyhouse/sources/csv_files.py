@@ -40,6 +40,7 @@ def list_deliveries(spark: SparkSession, landing_dir: str) -> dict[date, str]:
 
 
 def delivery_date_of(folder: str) -> date:
+    """The date in the name of a delivery's folder."""
     return date.fromisoformat(folder.rpartition("delivery_date=")[2])
 
 
@@ -81,6 +82,15 @@ def read_deliveries(
     return records.withColumn("raw_text", without_return), present
 
 
+def without_headers(records: DataFrame) -> DataFrame:
+    """Drop each file's first record. Fields bind by position, so it may say anything.
+
+    A file with bare CR endings reads as one line. That line stays, so that the delivery is rejected
+    instead of being taken for empty.
+    """
+    return records.where((F.col("record_id") > 1) | F.col("raw_text").rlike(r'\A[^"\r]*+\r'))
+
+
 def _read_lines(spark: SparkSession, folder: str, delivery_date: date) -> DataFrame:
     """Every line of the files with its split, and a ``position`` that counts up by one within that."""
     # Spark takes a path for a glob pattern, so special characters in it are escaped.

@@ -54,9 +54,10 @@ class Database:
         if "url" in settings:
             url, connections = settings.pop("url"), int(settings.pop("connections", cls.connections))
             return cls(spark, url, settings, connections)
-        if not storage.runs_in_one_process(spark):
+        folder = urlparse(storage.absolute(spark, storage.new_folder(spark, "database")))
+        if not storage.runs_in_one_process(spark) or folder.scheme != "file":
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        return cls.embedded(spark, urlparse(storage.new_folder(spark, "database")).path)
+        return cls.embedded(spark, folder.path)
 
     @classmethod
     def embedded(cls, spark: SparkSession, folder: str) -> Database:

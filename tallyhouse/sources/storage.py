@@ -16,6 +16,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
 

@@ -34,6 +34,7 @@ class Warehouse:
     namespace: str | None = None
 
     def path(self, table: Table) -> str:
+        """The file or folder of a table."""
         return f"{self.root}/{table.name}.parquet"
 
     def read(self, table: Table, *origin: str, months: Collection[date] | None = None) -> DataFrame:

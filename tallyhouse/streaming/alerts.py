@@ -35,6 +35,7 @@ _PAYMENT_DDL = f"player_id bigint, received_at timestamp_ntz, amount {AMOUNT}, c
 
 
 def limit_alerts(job: StreamJob) -> BatchTable:
+    """The table that :func:`start_deposit_limit_alerts` appends to."""
     return BatchTable(job, "alerts", f"player_id bigint, month date, {_ALERT_DDL}")
 
 
@@ -65,6 +66,7 @@ def stream_deposit_limit_alerts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def quick_withdrawals(job: StreamJob) -> BatchTable:
+    """The table that :func:`start_quick_withdrawals` appends to."""
     return BatchTable(job, "quick_withdrawals", f"withdrawal_id bigint, {_PAYMENT_DDL}")
 
 

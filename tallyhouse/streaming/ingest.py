@@ -67,10 +67,12 @@ def stream_csv_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def appended_transactions(job: StreamJob) -> BatchTable:
+    """The table that :func:`start_transaction_loader` appends new transactions to."""
     return BatchTable(job, "transactions", TXN_FEED.ddl)
 
 
 def quarantine(job: StreamJob) -> BatchTable:
+    """The table in which :func:`start_transaction_loader` keeps incomplete rows."""
     return BatchTable(job, "quarantine", TXN_FEED.ddl)
 
 

@@ -43,6 +43,7 @@ _FAULT_COUNTS = ["row_cnt", "incomplete_cnt", "bad_currency_cnt", "negative_cnt"
 
 
 def converted_transactions(job: StreamJob) -> DataFrame:
+    """The rows that :func:`start_usd_conversion` has committed so far."""
     ddl = ", ".join(f"{name} {kind}" for name, kind in _CONVERTED.items())
     return job.spark.read.schema(ddl).parquet(f"{job.job_dir}/converted")
 
@@ -62,6 +63,7 @@ def stream_usd_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_summary(job: StreamJob) -> BatchTable:
+    """The versions of the mart that :func:`start_monthly_summary` writes; read the ``latest``."""
     return BatchTable(job, "monthly_summary", SUMMARY_DDL)
 
 
@@ -87,6 +89,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_rates(job: StreamJob) -> BatchTable:
+    """The versions of the table that :func:`start_latest_rates` writes; read the ``latest``."""
     return BatchTable(job, "current_rates", f"currency string, rate_date date, rate_to_usd {RATE}, seq_no bigint")
 
 
@@ -112,6 +115,7 @@ def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_faults(job: StreamJob) -> BatchTable:
+    """The versions of the table that :func:`start_quality_monitor` writes; read the ``latest``."""
     counts = ", ".join(f"{name} bigint" for name in _FAULT_COUNTS)
     return BatchTable(job, "hourly_faults", f"hour_start timestamp_ntz, {counts}")
 

@@ -48,6 +48,7 @@ class StreamJob:
         return self.spark.readStream.schema(feed.ddl).parquet(self.landing_dir)
 
     def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query under the job's checkpoint and trigger."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         # A job that ends after its batch has no use for open state stores.
         unload = {"spark.sql.streaming.stateStore.unloadOnCommit": str(not self.interval)}

@@ -51,9 +51,10 @@ def test_one_bad_record_keeps_out_the_whole_delivery(spark, loaded, worked_examp
     assert contents(loaded) == contents(Warehouse(spark, worked_example))
 
 
-def test_text_in_another_encoding_is_rejected(loaded, tmp_path):
+@pytest.mark.parametrize("content", ["id,name\n3,Café\n".encode("latin-1"), b"id,name\r3,Three\r4,Four\r"])
+def test_other_encodings_and_line_endings_are_rejected(loaded, tmp_path, content):
     folder = write_delivery(tmp_path / "in", {})
-    (tmp_path / "in" / "providers_map.csv").write_bytes("id,name\n3,Café\n".encode("latin-1"))
+    (tmp_path / "in" / "providers_map.csv").write_bytes(content)
     (problem,) = load_delivery(loaded, folder, DAY).problems
     assert problem.startswith("providers_map.csv has 1 malformed records")
 
