@@ -81,9 +81,11 @@ def churn_prediction(
 ) -> DataFrame:
     """Backtest the churn model at ``cutoff``, and save it to ``model_dir`` for later scoring."""
     warehouse = Warehouse(spark, data_dir)
-    daily, players = materialize(daily_activity(transactions(warehouse))), warehouse.read(PLAYERS)
-    model = train(daily, players, cutoff, model_dir or new_folder(spark, "churn-model"))
-    return score(model, daily, players, cutoff)
+    players = warehouse.read(PLAYERS)
+    with scratch_folder(spark) as scratch:
+        daily = materialize(daily_activity(transactions(warehouse)), scratch)
+        model = train(daily, players, cutoff, model_dir or new_folder(spark, "churn-model"))
+        return materialize(score(model, daily, players, cutoff))
 
 
 def _active_players(daily: DataFrame, players: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

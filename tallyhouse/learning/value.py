@@ -86,9 +86,10 @@ def player_value_prediction(
     spark: SparkSession, data_dir: str, cutoff: date = CUTOFF, model_dir: str | None = None
 ) -> DataFrame:
     """Backtest the 90-day deposit model at ``cutoff``, and save it to ``model_dir`` for later scoring."""
-    daily = materialize(daily_deposits(Warehouse(spark, data_dir)))
-    model = train(daily, cutoff, model_dir or new_folder(spark, "value-model"))
-    return score(model, daily, cutoff)
+    with scratch_folder(spark) as scratch:
+        daily = materialize(daily_deposits(Warehouse(spark, data_dir)), scratch)
+        model = train(daily, cutoff, model_dir or new_folder(spark, "value-model"))
+        return materialize(score(model, daily, cutoff))
 
 
 def _depositors(daily: DataFrame, cutoffs: Sequence[date]) -> DataFrame:

@@ -36,7 +36,11 @@ def load_leniently(warehouse: Warehouse, records: DataFrame, quarantine_dir: str
         }
         decided = []
         for generation in GENERATIONS:
-            decided.append(materialize(_decide(warehouse, typed, generation, arrivals), scratch))
+            candidates = _with_missing_parents(typed, generation, arrivals)
+            if any(table.kind for table in generation):
+                # Transactions are many, and the next step reads its input several times.
+                candidates = materialize(candidates, scratch)
+            decided.append(materialize(_with_outcome(candidates, stored_keys(warehouse, generation)), scratch))
             for name in arrivals.keys() & {table.name for table in generation}:
                 new = _inserted(decided[-1], name).select("id", F.col("delivery_date").alias("arrived"))
                 arrivals[name] = arrivals[name].union(new)
@@ -54,27 +58,25 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_leniently(warehouse, Warehouse(spark, data_dir).read(CSV_RECORDS), f"{warehouse.root}/quarantine")
 
 
-def _decide(
-    warehouse: Warehouse, typed: DataFrame, tables: Sequence[Table], arrivals: Mapping[str, DataFrame]
-) -> DataFrame:
-    """The faultless records of ``tables`` with their outcome; ``faults`` now names the missing parents."""
-    candidates = typed.where((F.col("faults") == "") & F.col("table_name").isin(*[table.name for table in tables]))
-    records, missing = candidates, []
+def _with_missing_parents(typed: DataFrame, tables: Sequence[Table], arrivals: Mapping[str, DataFrame]) -> DataFrame:
+    """The faultless records of ``tables``. Their ``faults`` now name the parents that had not arrived."""
+    records = typed.where((F.col("faults") == "") & F.col("table_name").isin(*[table.name for table in tables]))
+    missing = []
     for key in dict.fromkeys(key for table in tables for key in table.foreign_keys):
         arrived = f"{key.name}_arrived"
         records = lookup(records, arrivals[key.parent].toDF(key.name, arrived), [key.name], "left")
         is_late = F.isnull(arrived) | (F.col(arrived) > F.col("delivery_date"))
         missing.append(F.when(F.isnotnull(key.name) & is_late, f"parent:{key.name}"))
-    records = records.withColumn("faults", F.concat_ws(",", *missing)).select(*typed.columns)
+    return records.withColumn("faults", F.concat_ws(",", *missing)).select(*typed.columns)
 
-    # A stored key claims its place with nulls, which sort before every record.
-    position = F.struct("delivery_date", "record_id")
-    stored = narrowed_to(stored_keys(warehouse, tables), candidates, RECORD_KEY)
-    claimants = stack([records.where(F.col("faults") == ""), stored])
+
+def _with_outcome(candidates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Compare each record with the first claim on its key. A stored key's claim is all nulls, which sort first."""
+    position, claim = F.struct("delivery_date", "record_id"), F.col("claim")
+    claimants = stack([candidates.where(F.col("faults") == ""), narrowed_to(stored, candidates, RECORD_KEY)])
     claims = claimants.groupBy(*RECORD_KEY).agg(F.min(position).alias("claim"))
-    claim = F.col("claim")
     outcome = F.when(position > claim, "skipped").when(position == claim, "inserted").otherwise("orphan")
-    return lookup(records, claims, RECORD_KEY, "left").select(*typed.columns, outcome.alias("outcome"))
+    return lookup(candidates, claims, RECORD_KEY, "left").select(*candidates.columns, outcome.alias("outcome"))
 
 
 def _set_aside(records: DataFrame, quarantine_dir: str) -> None:

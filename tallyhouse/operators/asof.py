@@ -57,6 +57,7 @@ class History:
         )
         return (
             self._entries.withColumn("_until", replaced_on - 1)
+            .where(day <= F.col("_until"))
             .withColumn("_day", F.explode(F.sequence(day, "_until")))
             .drop("_until")
             # There are none, but knowing that lets Spark drop the join where nothing reads the entry.

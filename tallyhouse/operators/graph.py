@@ -1,4 +1,4 @@
-"""Graph algorithms as joins and aggregations over a table of edges from ``src`` to ``dst``.
+"""Graph algorithms as joins and aggregations over edges from ``src`` to ``dst``, which are whole numbers.
 
 Both write their state to the shared folder between passes, which keeps the plans short and means that a
 lost executor costs one pass at most.
@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.storage import materialize, scratch_folder
 
@@ -64,9 +63,11 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    with scratch_folder(nodes.sparkSession) as scratch:
-        moves = materialize(_moves(nodes, edges, damping, node_count), scratch).repartition("src")
-        scores = materialize(moves.select("src").distinct().withColumn("score", F.lit(1 / (node_count + 1))), scratch)
+    spark = nodes.sparkSession
+    (hub,) = spark.range(node_count + 1).subtract(nodes.select("node")).agg(F.min("id")).first()
+    with scratch_folder(spark) as scratch:
+        moves = materialize(_moves(nodes, edges, hub, damping, node_count), scratch).repartition("src")
+        scores = moves.where(F.col("src") == hub).selectExpr("dst AS src", "chance AS score")
         change = 1.0
         while change > tolerance:
             moved = scores
@@ -76,27 +77,24 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                     .groupBy(F.col("dst").alias("src"))
                     .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
                 )
-            compared = materialize(moved.join(scores.withColumnRenamed("score", "before"), "src"), scratch)
+            compared = materialize(moved.join(scores.toDF("src", "before"), "src", "left").fillna(0), scratch)
             change = compared.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
             scores = compared.drop("before")
 
-        ranked = scores.select("src.node", "score").where(F.col("node").isNotNull())
+        ranked = scores.where(F.col("src") != hub).toDF("node", "score")
         return materialize(ranked.withColumn("score", F.col("score") / ranked.agg(F.sum("score")).scalar()))
 
 
-def _moves(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
+def _moves(nodes: DataFrame, edges: DataFrame, hub: int, damping: float, node_count: int) -> DataFrame:
     """The ``chance`` of each move of a random walk over the graph.
 
-    Jumps to a random node go through one extra stop, whose node is null. That leaves the proportions
-    among the real nodes as they are, and makes a step one join with no total to be fetched in between.
+    Jumps to a random node go through one extra node, the ``hub``. That leaves the proportions among the
+    real nodes as they are, and makes a step one join with no total to be fetched in between.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    sources = nodes.select(F.col("node").alias("src"))
-    follow = lookup(edges, outflow, ["src"]).withColumn("chance", damping * F.col("weight") / F.col("outflow"))
-    leave = sources.join(outflow, "src", "left").withColumn(
-        "chance", F.when(F.col("outflow").isNull(), 1.0).otherwise(1 - damping)
-    )
-    land = nodes.select(F.col("node").alias("dst"), F.lit(1 / node_count).alias("chance"))
-    return stack([follow, leave, land]).select(
-        *[F.struct(F.col(end).alias("node")).alias(end) for end in ("src", "dst")], "chance"
+    follow = lookup(edges, outflow, ["src"]).select("src", "dst", damping * F.col("weight") / F.col("outflow"))
+    leave = nodes.join(outflow.toDF("node", "outflow"), "node", "left").select(
+        "node", F.lit(hub), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
     )
+    land = nodes.select(F.lit(hub), "node", F.lit(1 / node_count))
+    return follow.union(leave).union(land).toDF("src", "dst", "chance")

@@ -11,9 +11,9 @@ from tallyhouse.functions.bits import bit_of, can_pack, word_of
 from tallyhouse.operators.frames import shuffle_partitions
 from tallyhouse.sources.storage import materialize
 
-MAX_SALTED_KEYS = 10_000
+SHARES_PER_PARTITION = 16
+MAX_SHARES = 100_000
 MIN_ROWS_PER_SALT = 1_000
-SALTS_PER_PARTITION = 16
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -42,20 +42,17 @@ def salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads the busiest keys of ``rows`` over many tasks.
 
-    Only those keys are salted and only their rows of ``table`` are repeated. There are at most
-    ``MAX_SALTED_KEYS`` of them, which bounds the broadcast; any other key is too rare to matter.
+    The rows are thought of as equal shares, several per partition. A key with more than one share gets a
+    salt for each, and only its row of ``table`` is repeated. There are fewer such keys than shares, so
+    ``MAX_SHARES`` bounds the broadcast.
     """
     on = list(on)
-    most_salts = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    salts = F.least(F.ceil(F.col("count") / min_rows_per_salt), F.lit(most_salts))
-    busiest = F.broadcast(
-        rows.groupBy(*on)
-        .count()
-        .where(F.col("count") > min_rows_per_salt)
-        .orderBy(F.desc("count"), *on)
-        .limit(MAX_SALTED_KEYS)
-        .select(F.struct(*on).alias("_busy_key"), salts.alias("_salts"))
-    )
+    shares = min(SHARES_PER_PARTITION * shuffle_partitions(rows.sparkSession), MAX_SHARES)
+    counts = rows.groupBy(*on).count()
+    share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(min_rows_per_salt))).scalar()
+    salts = F.ceil(F.col("count") / share).alias("_salts")
+    busiest = counts.select(F.struct(*on).alias("_busy_key"), salts).where("_salts > 1")
+    busiest = F.broadcast(materialize(busiest))
 
     def with_salts(side: DataFrame) -> DataFrame:
         # Structs compare nulls as equal, so a null key is spread out like any other.

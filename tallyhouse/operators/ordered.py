@@ -92,10 +92,8 @@ def ordered_groups(
         return OrderedGroups(rows.withColumn("_block", F.lit(0)), key, order, has_cuts=False)
 
     cuts = _draw_cuts(rows, key, order, cut_count, row_count)
-    is_cut = F.col("_cuts").isNotNull()
-    block = F.when(is_cut, _cuts_up_to(F.struct(*order), F.col("_cuts"), cut_count)).otherwise(0)
     marked = rows.join(F.broadcast(cuts), list(key), "left") if key else rows.withColumn("_cuts", cuts.scalar())
-    blocked = marked.select(*rows.columns, is_cut.alias("_is_cut"), block.alias("_block"))
+    blocked = _with_blocks(marked, order, cut_count).select(*rows.columns, "_is_cut", "_block")
     return OrderedGroups(blocked, key, order, has_cuts=True)
 
 
@@ -132,11 +130,14 @@ def _draw_cuts(
     )
 
 
-def _cuts_up_to(position: Column, cuts: Column, most_cuts: int) -> Column:
-    """How many of the sorted ``cuts`` lie at or before ``position``, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(most_cuts.bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda passed, stride: passed + F.when(F.get(cuts, passed + stride - 1) <= position, stride).otherwise(0),
-    )
+def _with_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
+    """Add ``_block``: how many of its key's sorted ``_cuts`` lie at or before a row, by binary search.
+
+    The steps are written out because a lambda would end the generated code and copy the cuts into every
+    row. Each is a one-row generator, or the optimizer would nest them and double the work with every step.
+    """
+    rows = rows.withColumns({"_is_cut": F.isnotnull("_cuts"), "_position": F.struct(*order), "_block": F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
+        passed = f"_block + if(get(_cuts, _block + {stride - 1}) <= _position, {stride}, 0)"
+        rows = rows.withColumn("_block", F.expr(f"explode(array({passed}))"))
+    return rows

@@ -12,7 +12,7 @@ from tallyhouse.operators.ordered import ordered_groups
 from tallyhouse.plans.marts import GRAIN, subtotals
 from tallyhouse.plans.staging import countries, usd_ledger
 from tallyhouse.schema import BETS, GAMES_MAP, PROVIDERS_MAP
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 
@@ -83,10 +83,11 @@ def game_bundles(spark: SparkSession, data_dir: str, min_percent: int = 2, min_p
     A set needs ``min_percent`` of all betting players, and at least ``min_players`` of them.
     """
     bets = Warehouse(spark, data_dir).read(BETS)
-    played = materialize(bets.selectExpr("player_id AS basket", "game_id AS item").distinct())
-    player_count = played.select("basket").distinct().count()
-    needed = max(min_players, (player_count * min_percent + 99) // 100)
-    return frequent_itemsets(played, needed).select(
+    with scratch_folder(spark) as scratch:
+        played = materialize(bets.selectExpr("player_id AS basket", "game_id AS item").distinct(), scratch)
+        player_count = played.select("basket").distinct().count()
+        bundles = frequent_itemsets(played, min_count=max(min_players, (player_count * min_percent + 99) // 100))
+    return bundles.select(
         F.array_join(F.col("items").cast("array<string>"), ",").alias("game_ids"),
         F.size("items").cast("bigint").alias("games_cnt"),
         F.col("count").alias("players_cnt"),
