@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import from_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.storage import materialize, scratch_folder
 
@@ -77,7 +78,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                     .groupBy(F.col("dst").alias("src"))
                     .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
                 )
-            compared = materialize(moved.join(scores.toDF("src", "before"), "src", "left").fillna(0), scratch)
+            compared = materialize(moved.join(scores.toDF("src", "before"), "src"), scratch)
             change = compared.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
             scores = compared.drop("before")
 
@@ -89,12 +90,14 @@ def _moves(nodes: DataFrame, edges: DataFrame, hub: int, damping: float, node_co
     """The ``chance`` of each move of a random walk over the graph.
 
     Jumps to a random node go through one extra node, the ``hub``. That leaves the proportions among the
-    real nodes as they are, and makes a step one join with no total to be fetched in between.
+    real nodes as they are, and makes a step one join with no total to be fetched in between. The walk
+    lingers at the hub half of the time; with many dead ends it would otherwise swing to and fro unsettled.
     """
     outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
     follow = lookup(edges, outflow, ["src"]).select("src", "dst", damping * F.col("weight") / F.col("outflow"))
     leave = nodes.join(outflow.toDF("node", "outflow"), "node", "left").select(
         "node", F.lit(hub), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
     )
-    land = nodes.select(F.lit(hub), "node", F.lit(1 / node_count))
-    return follow.union(leave).union(land).toDF("src", "dst", "chance")
+    land = nodes.select(F.lit(hub), "node", F.lit(0.5 / node_count))
+    linger = from_rows(nodes.sparkSession, [(hub, hub, 0.5)], "src bigint, dst bigint, chance double")
+    return linger.union(land).union(leave).union(follow)

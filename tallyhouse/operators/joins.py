@@ -102,6 +102,6 @@ def absent(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame
     return (
         batch.withColumn("_word", word_of(first))
         .join(words, ["_word", *rest], "left")
-        .where(F.coalesce("_bits", F.lit(0)).bitwiseAND(bit_of(first)) == 0)
+        .where(F.coalesce(bit_of(first).bitwiseAND(F.col("_bits")), F.lit(0)) == 0)
         .select(*batch.columns)
     )

@@ -121,11 +121,19 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert bag(connected_components(from_rows(spark, edges, "src bigint, dst bigint"))) == bag([*expected, (-7, -7)])
 
 
-def test_page_rank_with_a_cycle_a_dead_end_and_a_lone_node(spark):
-    edges = [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 3, 5), (4, 2, 2)]
-    result = page_rank(spark.range(6).toDF("node"), from_rows(spark, edges, "src bigint, dst bigint, weight bigint"))
+@pytest.mark.parametrize(
+    "node_count, edges",
+    [
+        pytest.param(6, [(0, 1, 3), (1, 0, 1), (2, 0, 1), (2, 3, 5), (4, 2, 2)], id="cycle, dead end and lone node"),
+        pytest.param(500, [(0, 1, 1)], id="nearly all dead ends"),
+        pytest.param(1, [], id="no edges"),
+    ],
+)
+def test_page_rank_matches_a_linear_solve(spark, node_count, edges):
+    nodes = spark.range(node_count).toDF("node")
+    result = page_rank(nodes, from_rows(spark, edges, "src bigint, dst bigint, weight bigint"))
     scores = [score for _, score in sorted(tuples(result))]
-    np.testing.assert_allclose(scores, exact_page_rank(range(6), edges), rtol=1e-8)
+    np.testing.assert_allclose(scores, exact_page_rank(range(node_count), edges), rtol=1e-8)
 
 
 def test_frequent_itemsets_counted_in_many_parts(spark):
