@@ -1,17 +1,17 @@
-"""Following the money: where withdrawals come from, linked accounts, and samples for auditors."""
+"""Following the money: where withdrawals come from, escalating deposits, linked accounts, audit samples."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero
+from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.asof import merge_asof
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import ordered_groups
 from tallyhouse.plans.staging import ExchangeRates, countries, transactions, usd_ledger, with_month
-from tallyhouse.schema import BET, DEPOSIT, DEPOSITS, USD, WITHDRAWAL, WITHDRAWALS
+from tallyhouse.schema import BET, DEPOSIT, DEPOSITS, TOTAL, USD, WITHDRAWAL, WITHDRAWALS
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -85,6 +85,27 @@ def low_play_withdrawals(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def deposit_escalation(spark: SparkSession, data_dir: str, factor: int = 3, min_usd: int = 500) -> DataFrame:
+    """Months in which a regular depositor paid in far more than usual, a marker of gambling harm.
+
+    A regular has deposited in two of the three months before, and ``usual_usd`` is the average of those
+    three. The month must reach ``factor`` times that, and ``min_usd``.
+    """
+    month_no = F.year("month") * 12 + F.month("month")
+    quarter_before = Window.partitionBy("player_id").orderBy(month_no).rangeBetween(-3, -1)
+    usd, earlier_usd = F.col("deposits_usd"), F.col("earlier_usd")
+    return (
+        usd_ledger(Warehouse(spark, data_dir), [DEPOSITS])
+        .where(F.col("amount_usd") > 0)
+        .groupBy("player_id", "month")
+        .agg(F.count("*").alias("deposits_cnt"), total("amount_usd").alias("deposits_usd"))
+        .withColumn("earlier_usd", F.sum(usd).over(quarter_before))
+        .withColumn("is_regular", F.count("*").over(quarter_before) >= 2)
+        .where(F.col("is_regular") & (usd >= min_usd) & (usd * 3 >= earlier_usd * factor))
+        .select("player_id", "month", "deposits_cnt", usd, (earlier_usd / 3).cast(TOTAL).alias("usual_usd"))
+    )
+
+
 def fifo_withdrawal_funding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deposits each withdrawal returns, first in, first out, and how long the money stayed.
 

@@ -1,13 +1,14 @@
-"""Audits of the incoming feeds: what a load would refuse, repeat or silently discard."""
+"""Audits of the incoming feeds and deliveries: what a load would refuse, repeat or silently discard."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.text import too_long
 from tallyhouse.loading.feeds import TRANSACTION_VALUES, as_stored, extended, is_complete, new_transactions
+from tallyhouse.loading.records import RECORD_KEY, data_records, typed_records, with_record_key
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.frames import from_rows, stack
 from tallyhouse.operators.joins import lookup, narrowed_to
@@ -17,6 +18,7 @@ from tallyhouse.quality.checks import AcceptedValues, UniqueGrain
 from tallyhouse.schema import (
     BET,
     COUNTRIES,
+    CSV_RECORDS,
     CURRENCIES,
     CURRENCY_RATES,
     PLAYER_FEED,
@@ -197,3 +199,27 @@ def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
             F.max(delay).cast("bigint").alias("max_delay_days"),
         )
     )
+
+
+def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delivered file holds, to spot an export that was cut short or sent twice.
+
+    Its records split into malformed ones, repeats of a key within the file, keys that an earlier delivery
+    had, accepted or not, and new keys.
+    """
+    typed = with_record_key(typed_records(data_records(Warehouse(spark, data_dir).read(CSV_RECORDS))))
+    is_sound, records = F.col("is_sound"), F.col("count")
+    first_delivery = F.min("delivery_date").over(Window.partitionBy(*RECORD_KEY, "is_sound"))
+    return (
+        typed.groupBy(*RECORD_KEY, (F.col("faults") == "").alias("is_sound"), "delivery_date")
+        .count()
+        .withColumn("is_new", F.col("delivery_date") == first_delivery)
+        .groupBy("delivery_date", "table_name")
+        .agg(
+            F.sum(records).alias("record_cnt"),
+            F.sum(F.when(is_sound, 0).otherwise(records)).alias("malformed_cnt"),
+            F.sum(F.when(is_sound, records - 1).otherwise(0)).alias("repeated_cnt"),
+            F.count_if(is_sound & ~F.col("is_new")).alias("resent_cnt"),
+            F.count_if(is_sound & F.col("is_new")).alias("new_cnt"),
+        )
+    )

@@ -42,11 +42,10 @@ def start_delivery_loader(job: StreamJob, warehouse: Warehouse) -> StreamingQuer
             if not report.accepted:
                 log.warning("rejected the delivery of %s; the reasons are in %s", report.delivery_date, note)
 
-    storage.make_folder(spark, job.landing_dir)
     markers = (
         spark.readStream.format("binaryFile")
         .schema("path string, modificationTime timestamp, length bigint, content binary")
-        .load(job.landing_dir, pathGlobFilter=READY_MARKER, recursiveFileLookup=True)
+        .load(f"{job.landing_dir}/delivery_date=*/{READY_MARKER}")
     )
     return job.start(markers.select("path").writeStream.foreachBatch(load))
 
