@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import contextlib
 import csv
-import io
 import itertools
 from collections import Counter
 from pathlib import Path
@@ -96,9 +94,7 @@ def exact_page_rank(nodes, edges, damping: float = 0.85) -> np.ndarray:
 
 
 def physical_plan(rows) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
