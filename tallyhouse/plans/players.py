@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.bits import bit_of, word_of
 from tallyhouse.functions.dates import month_start, months_apart
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.operators.joins import lookup
@@ -199,27 +200,31 @@ def first_deposit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
 def betting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each player's unbroken runs of betting days, with the bets and different games in them.
 
-    The window sees one row per player and day, which carries that day's games as a set.
+    A day's games are packed into 64-bit words first, so the window sees a few rows per player and day
+    however many bets there were, and merging the words counts a run's different games.
     """
-    days = (
-        Warehouse(spark, data_dir)
-        .read(BETS)
-        .groupBy("player_id", "game_date")
-        .agg(F.count("*").alias("bets_cnt"), F.collect_set("game_id").alias("games"))
-    )
     # Consecutive days keep the same distance from their place in the player's list of days.
-    streak = F.unix_date("game_date") - F.row_number().over(Window.partitionBy("player_id").orderBy("game_date"))
-    is_first_game = F.col("place") == 0
+    streak = F.unix_date("game_date") - F.dense_rank().over(Window.partitionBy("player_id").orderBy("game_date"))
     return (
-        days.withColumn("streak", streak)
-        .select("*", F.posexplode("games").alias("place", "game_id"))
+        Warehouse(spark, data_dir)
+        .read(BETS)
+        .groupBy("player_id", "game_date", word_of("game_id").alias("word"))
+        .agg(F.count("*").alias("bets_cnt"), F.bit_or(bit_of("game_id")).alias("games"))
+        .withColumn("streak", streak)
+        .groupBy("player_id", "streak", "word")
+        .agg(
+            F.min("game_date").alias("first_date"),
+            F.max("game_date").alias("last_date"),
+            F.sum("bets_cnt").alias("bets_cnt"),
+            F.bit_count(F.bit_or("games")).alias("games_cnt"),
+        )
         .groupBy("player_id", "streak")
         .agg(
-            F.min("game_date").alias("start_date"),
-            F.max("game_date").alias("end_date"),
-            F.count_if(is_first_game).alias("streak_days"),
-            F.sum(F.when(is_first_game, F.col("bets_cnt"))).alias("bets_cnt"),
-            F.count_distinct("game_id").alias("games_cnt"),
+            F.min("first_date").alias("start_date"),
+            F.max("last_date").alias("end_date"),
+            (F.datediff(F.max("last_date"), F.min("first_date")) + 1).cast("bigint").alias("streak_days"),
+            F.sum("bets_cnt").alias("bets_cnt"),
+            F.sum("games_cnt").alias("games_cnt"),
         )
         .drop("streak")
     )

@@ -179,27 +179,33 @@ def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_sample(spark: SparkSession, data_dir: str, size: int = 25) -> DataFrame:
+def audit_sample(spark: SparkSession, data_dir: str, size: int = 25, shortlist: int = 200) -> DataFrame:
     """A repeatable sample of transactions from every month, country and kind, to be traced by hand.
 
     A transaction's ticket is the SHA-256 of ``kind:id``, which an auditor can recompute; the lowest
-    tickets are drawn. Spark applies the limit in each task before the shuffle.
+    tickets are drawn. Tickets are spread evenly, so a stratum's size says how low the best ``shortlist``
+    of them will be, and only those are sorted. Should any stratum come up short, all rows are.
     """
     warehouse = Warehouse(spark, data_dir)
     stratum = ["month", "country", "kind"]
     ledger = with_month(transactions(warehouse)).select("kind", "id", "month", "player_id", "amount", "currency")
-    sizes = (
+    sizes = materialize(
         ledger.groupBy("player_id", "month", "kind")
         .count()
         .join(countries(warehouse), "player_id")
         .groupBy(*stratum)
         .agg(F.sum("count").alias("stratum_size"))
     )
-    return (
-        lookup(ledger, countries(warehouse), ["player_id"])
-        .withColumn("ticket", F.sha2(F.concat_ws(":", "kind", "id"), 256))
-        .withColumn("place", F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket")))
-        .where(F.col("place") <= size)
-        .join(sizes, stratum)
-        .select("kind", "id", "month", "country", "player_id", "amount", "currency", "ticket", "stratum_size")
+    ticket = F.sha2(F.concat_ws(":", "kind", "id"), 256).alias("ticket")
+    tickets = lookup(lookup(ledger, countries(warehouse), ["player_id"]), sizes, stratum).select(
+        "kind", "id", "month", "country", "player_id", "amount", "currency", ticket, "stratum_size"
     )
+
+    def lowest(rows: DataFrame) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*stratum).orderBy("ticket"))
+        return rows.withColumn("place", place).where(F.col("place") <= size).drop("place")
+
+    expected_place = F.conv(F.left("ticket", F.lit(13)), 16, 10).cast("double") / 16**13 * F.col("stratum_size")
+    sample = materialize(lowest(tickets.where(expected_place < shortlist)))
+    wanted = sizes.agg(F.sum(F.least("stratum_size", F.lit(size)))).first()[0] or 0
+    return sample if sample.count() == wanted else lowest(tickets)

@@ -8,7 +8,7 @@ from tallyhouse.plans import catalog, marts, players, risk, staging
 from tallyhouse.quality import checks, suite
 from tallyhouse.schema import BETS
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import physical_plan
+from tests.support import assert_as_defined, physical_plan
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -48,8 +48,10 @@ def test_statements_are_shuffled_by_block_and_not_by_player(spark, medium):
     assert shuffle_keys(physical_plan(players.player_statement(spark, medium)))[0] == ["player_id", "_block"]
 
 
-def test_the_audit_sample_is_limited_before_its_shuffle(spark, small):
-    assert re.search(r"WindowGroupLimit .* 25, Partial", physical_plan(risk.audit_sample(spark, small)))
+def test_an_audit_sample_whose_shortlist_fails_is_exact_and_limited_before_its_shuffle(spark, small):
+    sample = risk.audit_sample(spark, small, shortlist=3)
+    assert re.search(r"WindowGroupLimit .* 25, Partial", physical_plan(sample))
+    assert_as_defined(sample, "audit_sample", small)
 
 
 def test_numbering_all_rows_needs_no_single_task(spark):
