@@ -15,6 +15,7 @@ from tallyhouse.jobs.exports import report_export
 from tallyhouse.jobs.monthly import Status, run_monthly_job
 from tallyhouse.jobs.refresh import refresh_summary, store_summary
 from tallyhouse.loading.deliveries import load_delivery
+from tallyhouse.loading.quarantine import load_folders_leniently
 from tallyhouse.plans.catalog import ANALYTICS, RAW, build_models, publish
 from tallyhouse.quality.checks import CheckResult
 from tallyhouse.quality.suite import CHECKS, failed_checks
@@ -36,6 +37,7 @@ _OPTIONS = {
     "--tables": {"required": True, "help": "the folder of the warehouse"},
     "--input": {"required": True, "help": "the folder with the delivery's seven CSV files"},
     "--reports": {"required": True, "help": "the folder for the reports"},
+    "--quarantine": {"help": "store the good records, and set the others aside in this folder"},
     "--feeds": {"required": True, "help": "the folder with txn_feed, player_feed and rate_feed"},
     "--mart": {"required": True, "help": "the folder of the stored mart, which is built if it is absent"},
     "--delivery-date": {"type": date.fromisoformat, "help": "recorded on inserted rows (default: today)"},
@@ -74,8 +76,14 @@ def run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 
 def load(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """Load a delivery, whole or not at all."""
-    report = load_delivery(warehouse, args.input, args.delivery_date or date.today())
+    """Load a delivery: whole or not at all, unless there is a quarantine for its bad records."""
+    day = args.delivery_date or date.today()
+    if args.quarantine:
+        outcomes = load_folders_leniently(warehouse, {day: args.input}, args.quarantine)
+        for table, outcome, count in sorted(outcomes.groupBy("table_name", "outcome").count().collect()):
+            log.info("%s: %d %s", table, count, outcome)
+        return True
+    report = load_delivery(warehouse, args.input, day)
     _log_problems(report.problems, [])
     return report.accepted
 
@@ -119,7 +127,7 @@ def sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 def _parser() -> argparse.ArgumentParser:
     options: dict[Command, list[str]] = {
         run: ["--input", "--reports", "--delivery-date", "--raw", "--analytics"],
-        load: ["--input", "--delivery-date"],
+        load: ["--input", "--delivery-date", "--quarantine"],
         merge: ["--feeds", "--mart"],
         check: [],
         report: ["--reports"],

@@ -7,14 +7,24 @@ of tables after the other. A key belongs to its first faultless record whose par
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.loading.records import RECORD_KEY, data_records, stored_keys, typed_records, with_record_key
+from tallyhouse.functions.dates import date_literal
+from tallyhouse.loading.records import (
+    RECORD_KEY,
+    data_records,
+    stored_keys,
+    typed_records,
+    with_record_key,
+    with_table_name,
+)
 from tallyhouse.operators.frames import concurrently, stack
 from tallyhouse.operators.joins import absent, lookup, narrowed_to
 from tallyhouse.schema import CSV_RECORDS, GENERATIONS, Table
+from tallyhouse.sources.csv_files import read_deliveries, without_headers
 from tallyhouse.sources.storage import append_parquet, make_folder, materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 
@@ -22,16 +32,16 @@ _RECORD = ["record_id", "delivery_date", "table_name"]
 
 
 def load_leniently(warehouse: Warehouse, records: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Store the good records of some deliveries, and give each record its ``outcome``.
+    """Store the good ones among records that have a ``table_name``, and give each its ``outcome``.
 
     It is ``malformed``, ``skipped`` (the key is taken), ``orphan`` or ``inserted``. Malformed and orphan
     records are appended to ``quarantine_dir`` with their text and ``reason``.
     """
     with scratch_folder(warehouse.spark) as scratch:
-        typed = materialize(with_record_key(typed_records(data_records(records))), scratch)
+        typed = materialize(with_record_key(typed_records(records)), scratch)
         malformed = typed.where(F.col("faults") != "").withColumn("outcome", F.lit("malformed"))
         arrivals = {
-            name: rows.select("id", F.expr("DATE '0001-01-01' AS arrived"))
+            name: rows.select("id", date_literal(date.min).alias("arrived"))
             for name, rows in warehouse.create().parents().items()
         }
         decided = []
@@ -52,10 +62,18 @@ def load_leniently(warehouse: Warehouse, records: DataFrame, quarantine_dir: str
         return materialize(outcomes.select(*_RECORD, "outcome"))
 
 
+def load_folders_leniently(warehouse: Warehouse, folders: Mapping[date, str], quarantine_dir: str) -> DataFrame:
+    """:func:`load_leniently` for deliveries on disk. A missing file counts as empty."""
+    with scratch_folder(warehouse.spark) as scratch:
+        records, _ = read_deliveries(warehouse.spark, folders, scratch)
+        return load_leniently(warehouse, with_table_name(without_headers(records)), quarantine_dir)
+
+
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all archived deliveries leniently into an empty warehouse; one row per record with its outcome."""
     warehouse = empty_warehouse(spark)
-    return load_leniently(warehouse, Warehouse(spark, data_dir).read(CSV_RECORDS), f"{warehouse.root}/quarantine")
+    records = data_records(Warehouse(spark, data_dir).read(CSV_RECORDS))
+    return load_leniently(warehouse, records, f"{warehouse.root}/quarantine")
 
 
 def _with_missing_parents(typed: DataFrame, tables: Sequence[Table], arrivals: Mapping[str, DataFrame]) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 
 from tallyhouse.loading.deliveries import check_deliveries, load_delivery, load_raw
 from tallyhouse.loading.quarantine import load_leniently, load_with_quarantine
+from tallyhouse.loading.records import data_records
 from tallyhouse.schema import CSV_RECORDS, DEPOSITS, PLAYERS, RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 from tests.datasets import WORKED_EXAMPLE
@@ -120,7 +121,7 @@ def test_the_lenient_loader_matches_a_loop_over_the_records(spark, request, data
 def test_a_lenient_load_in_two_parts_fills_tables_and_quarantine(spark, session_with, awkward, tmp_path):
     archive = read_tables(awkward)["csv_records"]
     outcomes, tables = lenient_load(archive)
-    warehouse, records = empty_warehouse(spark), Warehouse(spark, awkward).read(CSV_RECORDS)
+    warehouse, records = empty_warehouse(spark), data_records(Warehouse(spark, awkward).read(CSV_RECORDS))
     with session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for part in ("delivery_date < '2025-03-01'", "delivery_date >= '2025-03-01'"):
             load_leniently(warehouse, records.where(part), str(tmp_path / "quarantine"))

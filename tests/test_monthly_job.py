@@ -69,6 +69,18 @@ def test_the_command_line_answers_queries(spark, worked_example, empty, tmp_path
         main(["query", "--tables", empty, "plans.marts.no_such_query"])
 
 
+def test_the_command_line_quarantines_bad_records_once(spark, tmp_path):
+    folder = write_delivery(tmp_path / "in", CLEAN_EXAMPLE, games="made-up junk\n9,99,2024-01-01,1,USD,1,1\n")
+    (tmp_path / "in" / "withdrawals.csv").unlink()
+    tables, quarantine = str(tmp_path / "tables"), str(tmp_path / "quarantine")
+    for _ in range(2):
+        assert main(["load", "--tables", tables, "--input", folder, "--quarantine", quarantine]) == 0
+    set_aside = spark.read.parquet(quarantine).select("record_id", "reason")
+    assert sorted(set_aside.collect()) == [(5, "field_count"), (6, "parent:player_id")]
+    expected = {name: len(rows) for name, rows in CLEAN_EXAMPLE.items()} | {"withdrawals": 0}
+    assert Warehouse(spark, tables).row_counts() == expected
+
+
 def test_the_command_line_merges_the_feeds(spark, small, tmp_path):
     warehouse, mart_dir = Warehouse(spark, small).copy(RAW_TABLES), str(tmp_path / "mart")
     assert main(["merge", "--tables", warehouse.root, "--feeds", small, "--mart", mart_dir]) == 0
