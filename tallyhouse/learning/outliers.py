@@ -63,7 +63,7 @@ def player_profiles(ledger: DataFrame) -> DataFrame:
 
 
 def rarity(profiles: DataFrame) -> DataFrame:
-    """Each ``player_id`` with a ``score`` from 0 upward and the trait that adds most, as ``main_reason``."""
+    """Each ``player_id`` with a ``score`` from 0 upward and as ``main_reason`` the trait that adds most, if any."""
     sizes = dict(zip(("deposited", "withdrawn", "staked"), (F.abs(name).cast("double") for name in USD_TOTALS)))
     traits = [f"floor(log1p({trait}) * {LEVELS_PER_E_FOLD}) AS {name}" for name, trait in TRAITS.items()]
     levels = profiles.withColumns(sizes).selectExpr("player_id", *traits)
@@ -77,7 +77,7 @@ def rarity(profiles: DataFrame) -> DataFrame:
         .groupBy("player_id")
         .agg(
             F.sum("surprise").cast("double").alias("score"),
-            F.max(F.struct("surprise", "trait"))["trait"].alias("main_reason"),
+            F.max(F.when(F.col("surprise") > 0, F.struct("surprise", "trait")))["trait"].alias("main_reason"),
         )
     )
 
