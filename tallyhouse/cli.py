@@ -13,14 +13,13 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.jobs.exports import report_export
 from tallyhouse.jobs.monthly import Status, run_monthly_job
-from tallyhouse.jobs.refresh import refresh_summary, store_summary
+from tallyhouse.jobs.refresh import is_stored, refresh_summary, store_summary
 from tallyhouse.loading.deliveries import load_delivery
 from tallyhouse.loading.quarantine import load_folders_leniently
 from tallyhouse.plans.catalog import ANALYTICS, RAW, build_models, publish
 from tallyhouse.quality.checks import CheckResult
 from tallyhouse.quality.suite import CHECKS, failed_checks
 from tallyhouse.session import build_session
-from tallyhouse.sources.storage import exists
 from tallyhouse.sources.warehouse import Warehouse
 
 log = logging.getLogger("tallyhouse")
@@ -40,6 +39,7 @@ _OPTIONS = {
     "--quarantine": {"help": "store the good records, and set the others aside in this folder"},
     "--feeds": {"required": True, "help": "the folder with txn_feed, player_feed and rate_feed"},
     "--mart": {"required": True, "help": "the folder of the stored mart, which is built if it is absent"},
+    "--rebuild": {"action": "store_true", "help": "build the whole mart anew; needed after a delivery was loaded"},
     "--delivery-date": {"type": date.fromisoformat, "help": "recorded on inserted rows (default: today)"},
     "--raw": {"default": RAW, "help": "the catalog namespace of the raw tables"},
     "--analytics": {"default": ANALYTICS, "help": "the catalog namespace of the models"},
@@ -90,7 +90,7 @@ def load(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def merge(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Insert the unseen rows of the three feeds, and bring the stored mart up to date."""
-    if not exists(warehouse.spark, args.mart):
+    if args.rebuild or not is_stored(warehouse.spark, args.mart):
         store_summary(warehouse, args.mart)
     months = refresh_summary(warehouse, Warehouse(warehouse.spark, args.feeds), args.mart)
     log.info("rewrote %d months of the mart", len(months))
@@ -128,7 +128,7 @@ def _parser() -> argparse.ArgumentParser:
     options: dict[Command, list[str]] = {
         run: ["--input", "--reports", "--delivery-date", "--raw", "--analytics"],
         load: ["--input", "--delivery-date", "--quarantine"],
-        merge: ["--feeds", "--mart"],
+        merge: ["--feeds", "--mart", "--rebuild"],
         check: [],
         report: ["--reports"],
         query: ["name", "--output"],

@@ -23,13 +23,23 @@ from tallyhouse.schema import (
     TXN_FEED,
 )
 from tallyhouse.sources.partitions import distinct_months, partitioned_writer, replace_months
-from tallyhouse.sources.storage import materialize, scratch_folder
+from tallyhouse.sources.storage import exists, materialize, scratch_folder, write_note
 from tallyhouse.sources.warehouse import Warehouse
 
+_BUILT_NOTE = "_BUILT"
+
 
 def store_summary(warehouse: Warehouse, mart_dir: str) -> None:
-    """Write the whole monthly summary as a new table with one folder per month."""
-    partitioned_writer(summary_of(warehouse), "month").parquet(mart_dir)
+    """Write the whole monthly summary as a table with one folder per month, over any older version."""
+    writer = partitioned_writer(summary_of(warehouse), "month").option("partitionOverwriteMode", "dynamic")
+    writer.parquet(mart_dir, mode="overwrite")
+    if not is_stored(warehouse.spark, mart_dir):
+        write_note(warehouse.spark, f"{mart_dir}/{_BUILT_NOTE}", "all months have been written")
+
+
+def is_stored(spark: SparkSession, mart_dir: str) -> bool:
+    """Whether :func:`store_summary` has ever finished. The folder alone may be left from a run that died."""
+    return exists(spark, f"{mart_dir}/{_BUILT_NOTE}")
 
 
 def read_summary(spark: SparkSession, mart_dir: str) -> DataFrame:

@@ -57,6 +57,7 @@ def frequent_itemsets(contents: DataFrame, min_count: int, max_counters: int = M
 
 
 def _as_matrix(itemsets: DataFrame) -> np.ndarray:
+    """One part of a level, whose size the number of counters bounds, ready to be broadcast."""
     return np.array(itemsets.select("items").toArrow()["items"].to_pylist(), dtype=np.int64)
 
 

@@ -83,6 +83,8 @@ def test_the_command_line_quarantines_bad_records_once(spark, tmp_path):
 
 def test_the_command_line_merges_the_feeds(spark, small, tmp_path):
     warehouse, mart_dir = Warehouse(spark, small).copy(RAW_TABLES), str(tmp_path / "mart")
+    # A first build that died has left its folder behind.
+    (tmp_path / "mart" / "_temporary").mkdir(parents=True)
     assert main(["merge", "--tables", warehouse.root, "--feeds", small, "--mart", mart_dir]) == 0
     assert_as_defined(read_summary(spark, mart_dir), "incremental_summary_refresh", small)
 

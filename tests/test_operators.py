@@ -114,6 +114,13 @@ def test_both_as_of_strategies_match_a_search(spark, max_calendar_rows):
     assert bag(result) == bag([(*row, *search(*row)) for row in rows])
 
 
+def test_a_repeated_entry_neither_repeats_a_row_nor_reaches_back(spark):
+    days = [date(2024, 1, n) for n in (1, 2, 3)]
+    entries = from_rows(spark, [(1, days[1], 7)] * 2, "key int, since date, value int")
+    result = History(entries, "key", "since").attach(from_rows(spark, zip([1] * 3, days), "key int, day date"), "day")
+    assert bag(result.select("day", "value")) == bag(list(zip(days, [None, 7, 7])))
+
+
 def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     chain = random.Random(6).sample(range(1000), 600)
     edges = [*itertools.pairwise(chain), *[(5000, leaf) for leaf in range(2000, 2300)], (-7, -7)]

@@ -12,7 +12,7 @@ from tallyhouse.streaming import alerts, ingest, live
 from tallyhouse.streaming.runtime import StreamJob
 from tests.datasets import WORKED_EXAMPLE
 from tests.row_by_row import strict_load
-from tests.support import assert_as_defined, bag, read_tables, tuples, write_delivery, write_tables
+from tests.support import assert_as_defined, bag, frame, read_tables, tuples, write_delivery, write_tables
 
 BATCH_WRITERS = {
     ingest.stream_insert_if_absent: "appended_transactions",
@@ -69,6 +69,20 @@ def test_running_every_batch_twice_changes_nothing(spark, awkward, monkeypatch,
     assert crashed_batches == [0, 1]
 
 
+def test_an_incomplete_row_is_quarantined_and_leaves_its_key_free(spark, worked_example):
+    incomplete, complete, repeat, stored = [
+        payment(1, "2026-01-01 00:00", "deposit", 50, amount=None),
+        payment(2, "2026-01-01 00:00", "deposit", 50),
+        payment(3, "2026-01-01 00:00", "deposit", 50, amount="2"),
+        payment(4, "2026-01-01 00:00", "deposit", 1),
+    ]
+    job, warehouse = StreamJob.in_shared_folder(spark), Warehouse(spark, worked_example)
+    feed = frame(spark, TXN_FEED, [incomplete, complete, repeat, stored])
+    job.replay(feed, lambda: ingest.start_transaction_loader(job, warehouse), slices=4)
+    assert bag(ingest.appended_transactions(job).read()) == bag(frame(spark, TXN_FEED, [complete]))
+    assert bag(ingest.quarantine(job).read()) == bag(frame(spark, TXN_FEED, [incomplete]))
+
+
 def test_an_alert_is_neither_withdrawn_nor_repeated(spark, tmp_path, monkeypatch):
     amounts = [(1, "600"), (1, "900"), (2, "400"), (3, "-500"), (4, "700")]
     feed = [payment(seq_no, "2026-01-01 00:00", "deposit", *row) for seq_no, row in enumerate(amounts)]
