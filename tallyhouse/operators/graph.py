@@ -6,38 +6,70 @@ lost executor costs one pass at most.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import from_rows
 from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.workers import map_batches
 from tallyhouse.sources.storage import materialize, scratch_folder
 
 STEPS_PER_PASS = 8
+EDGES_PER_TASK = 500_000
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(
+    edges: DataFrame, parent: str | None = None, edges_per_task: int = EDGES_PER_TASK
+) -> DataFrame:
     """Every ``node`` on an edge with its ``component``, the lowest node it is connected to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each pass merges every node
     into the neighbour with the lowest hash, under a hash that changes from pass to pass. The graph
     shrinks by a constant factor each time, so even a long chain needs only logarithmically many passes.
+    The last ``edges_per_task`` edges are not worth a pass each, and are finished in one step.
+    The result is a table under ``parent``, by default the shared folder.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         merges: list[DataFrame] = []
-        remaining = edges.select("src", "dst")
-        while not merges or not remaining.isEmpty():
+        remaining = materialize(edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst"), scratch)
+        while remaining.count() > edges_per_task:
             merge = materialize(_merge_targets(remaining, seed=len(merges)), scratch)
             remaining = materialize(_contract(remaining, merge), scratch)
             merges.append(merge)
 
+        labels = map_batches(remaining.coalesce(1), _finish, "node bigint, component bigint")
+        if not merges:
+            return materialize(labels, parent)
+
         # Going back from the smallest graph, each node takes over the final label of its target.
-        labels = merges.pop()
+        labels = materialize(labels, scratch)
         for merge in reversed(merges):
             followed = lookup(merge, labels.toDF("label", "final"), ["label"], "left")
             labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")), scratch)
         lowest = labels.groupBy("label").agg(F.min("node").alias("component"))
-        return materialize(lookup(labels, lowest, ["label"]).select("node", "component"))
+        return materialize(lookup(labels, lowest, ["label"]).select("node", "component"), parent)
+
+
+def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Union-find over arrays: ``labels`` names the lowest member of each place's set, before and after."""
+    while (apart := labels[left] != labels[right]).any():
+        left, right = labels[left[apart]], labels[right[apart]]
+        labels = labels.copy()
+        np.minimum.at(labels, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(higher := labels[labels], labels):
+            labels = higher
+    return labels
+
+
+def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if edges := [np.column_stack([batch["src"], batch["dst"]]) for batch in batches]:
+        nodes, ends = np.unique(np.concatenate(edges).ravel(), return_inverse=True)
+        labels = unite(np.arange(len(nodes)), ends[0::2], ends[1::2])
+        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -30,9 +30,14 @@ def make_folder(spark: SparkSession, path: str) -> None:
 
 def write_note(spark: SparkSession, path: str, text: str) -> None:
     """Write a short text as a new file."""
+    write_bytes(spark, path, f"{text}\n".encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small new file."""
     file_system, location = _locate(spark, path)
     with closing(file_system.create(location, False)) as file:
-        file.write(f"{text}\n".encode())
+        file.write(content)
 
 
 def list_names(spark: SparkSession, path: str) -> Iterator[str]:
