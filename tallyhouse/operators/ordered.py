@@ -2,7 +2,8 @@
 
 A window hands all rows of a key to one task, which fails when one player has a third of them. Here a
 long group is cut into blocks of consecutive rows. Windows run inside the blocks, and each block then
-adds what the blocks before it carry over. The rows are still shuffled only once.
+adds what the blocks before it carry over. The rows are still shuffled only once. The cuts and the
+carried values are small tables that are written once, so the result's plan reads the rows once too.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import shuffle_partitions
+from tallyhouse.sources.storage import materialize
 
 # At most this many cuts, and twice as many carried rows, are ever broadcast.
 MAX_CUTS = 100_000
@@ -29,6 +31,7 @@ class OrderedGroups:
     key: Sequence[str]
     order: Sequence[str]
     has_cuts: bool
+    parent: str | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -46,8 +49,9 @@ class OrderedGroups:
         rows = self.blocked.withColumns(_over_preceding(in_block, sums, lasts))
         if self.has_cuts:
             carried = F.col("_carried")
+            by_block = materialize(self._carried(sums, lasts), self.parent)
             rows = (
-                rows.join(F.broadcast(self._carried(sums, lasts)), [*self.key, "_block"], "left")
+                rows.join(F.broadcast(by_block), [*self.key, "_block"], "left")
                 .withColumns({name: F.col(name) + F.coalesce(carried[name], F.lit(0)) for name in sums})
                 .withColumns({name: F.coalesce(name, carried[name]) for name in lasts})
                 .select(*rows.columns)
@@ -77,12 +81,17 @@ class OrderedGroups:
 
 
 def ordered_groups(
-    rows: DataFrame, key: Sequence[str], order: Sequence[str], min_block_rows: int = MIN_BLOCK_ROWS
+    rows: DataFrame,
+    key: Sequence[str],
+    order: Sequence[str],
+    min_block_rows: int = MIN_BLOCK_ROWS,
+    parent: str | None = None,
 ) -> OrderedGroups:
     """Group ``rows`` by ``key`` in ascending ``order``, and cut the long groups into blocks.
 
     Cuts fall on rows drawn evenly from the whole input, so a group gets them in proportion to its
     length however its order values are spread. ``rows`` is read more than once and must be repeatable.
+    The small tables go under ``parent``, by default the shared folder.
     """
     row_count = rows.count()
     cut_count = min(
@@ -91,15 +100,16 @@ def ordered_groups(
     if not cut_count:
         return OrderedGroups(rows.withColumn("_block", F.lit(0)), key, order, has_cuts=False)
 
-    cuts = _draw_cuts(rows, key, order, cut_count, row_count)
+    cuts = materialize(_draw_cuts(rows, key, order, cut_count, row_count), parent)
     marked = rows.join(F.broadcast(cuts), list(key), "left") if key else rows.withColumn("_cuts", cuts.scalar())
     blocked = _with_blocks(marked, order, cut_count).select(*rows.columns, "_is_cut", "_block")
-    return OrderedGroups(blocked, key, order, has_cuts=True)
+    return OrderedGroups(blocked, key, order, has_cuts=True, parent=parent)
 
 
-def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+def numbered(rows: DataFrame, order: Sequence[str], name: str, parent: str | None = None) -> DataFrame:
     """Number all rows from 1 in ascending ``order``, without sorting them in one task."""
-    return ordered_groups(rows, [], order).preceding(sums={name: F.lit(1)}).rows.withColumn(name, F.col(name) + 1)
+    groups = ordered_groups(rows, [], order, parent=parent)
+    return groups.preceding(sums={name: F.lit(1)}).rows.withColumn(name, F.col(name) + 1)
 
 
 def _over_preceding(
