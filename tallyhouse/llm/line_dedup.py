@@ -42,9 +42,9 @@ _UNSPACED_LETTERS = re.compile(r"[぀-鿿]")
 
 
 def drop_repeated_lines(
-    documents: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY
+    documents: DataFrame, max_distance: int = MAX_DISTANCE, min_similarity: float = MIN_SIMILARITY, counts: bool = True
 ) -> DataFrame:
-    """Every row with its repeated lines taken out of ``text``, and the counts ``n_lines`` and ``n_removed``.
+    """Every row with its repeated lines taken out of ``text``; ``counts`` adds ``n_lines`` and ``n_removed``.
 
     Two lines are linked if, once normalised, their SimHashes differ in at most ``max_distance`` bits and their
     edit similarity is at least ``min_similarity``. Of each connected group the first occurrence stays, by
@@ -65,7 +65,8 @@ def drop_repeated_lines(
         leaving = materialize(repeats.groupBy(*KEY).agg(F.collect_set("line").alias("leaving")))
     marked = rows.join(leaving, KEY, "left")
     cut = with_computed(marked, _cut_lines, "text string, n_lines bigint, n_removed bigint", "row.text", "leaving")
-    return restored(cut.withColumn("text", F.coalesce("text", "row.text")), "text", "n_lines", "n_removed")
+    cut = cut.withColumn("text", F.coalesce("text", "row.text"))
+    return restored(cut, "text", *(["n_lines", "n_removed"] if counts else []))
 
 
 def normalised_lines(text: bytes) -> list[bytes]:
