@@ -22,6 +22,7 @@ from tallyhouse.sources.storage import materialize
 WEIGHT_CYCLE = (1, 2, 3)
 MAX_EPOCHS = 3
 SEED = 42
+MIN_BLOCK_ROWS = 100
 # Expected copies are summed as exact decimals, so the order of additions cannot move a boundary.
 _DIGITS = 12
 
@@ -76,7 +77,7 @@ def _plan(documents: DataFrame, weights: Weights, budget: float, max_epochs: int
         expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(f"decimal(18,{_DIGITS})")
         rows = sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
         rows = rows.withColumns({"expected": expected, "stratum": F.struct("source")})
-        groups = ordered_groups(materialize(rows, scratch), ["stratum"], ["size", "tag"], parent=scratch)
+        groups = ordered_groups(materialize(rows, scratch), ["stratum"], ["size", "tag"], MIN_BLOCK_ROWS, scratch)
         laid_out = groups.preceding(sums={"before": F.col("expected")}).rows
 
         offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(10**_DIGITS)) * F.expr(f"1E-{_DIGITS}BD")
