@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'({_QUOTED_TEXT}"|[^,]*+),'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
+_STRICT_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!["﻿])[^,\r\n]*+)'
+_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
+_CLOSES_IN_MID_FIELD = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
 
 # The spellings that may be typed. A plain cast also takes "2025" as a date and "1e3" as an amount.
 _SPELLINGS = {
@@ -36,6 +39,21 @@ def ends_in_quotes(line: Column, starts_in_quotes: bool = False) -> Column:
     return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
 
 
+def closes_in_mid_field(line: Column) -> Column:
+    """Whether a line that starts inside quotes leaves them before the end of the field, as no writer would."""
+    return F.concat(F.lit('"'), line).rlike(_CLOSES_IN_MID_FIELD)
+
+
+def self_contained(record: Column) -> Column:
+    """A record with the same fields that reads back as exactly one, whatever comes before and after it.
+
+    A record with a stray quote, a bare line break or a byte order mark has all its fields quoted anew.
+    """
+    escaped = F.transform(split_fields(record), lambda field: F.replace(field, F.lit('"'), F.lit('""')))
+    quoted = F.concat(F.lit('"'), F.array_join(escaped, '","'), F.lit('"'))
+    return F.when(record.rlike(_STRICT_RECORD), record).otherwise(quoted)
+
+
 def parse(text: Column, type_name: str) -> Column:
     """Text as a bigint, date or decimal; null if it is spelt otherwise or does not fit.
 

@@ -41,9 +41,13 @@ def data_records(records: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> Da
     Fields bind by position, so the header is skipped whatever it says.
     """
     known = records.where(F.col("file_name").isin(*[table.file_name for table in tables]))
-    # There are at most seven headers per calendar day.
-    headers = F.broadcast(known.groupBy("delivery_date", "file_name").agg(F.min("record_id").alias("record_id")))
-    return with_table_name(known.join(headers, "record_id", "left_anti"))
+    return with_table_name(known.join(F.broadcast(headers(records, tables)), "record_id", "left_anti"))
+
+
+def headers(records: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> DataFrame:
+    """The first ``record_id`` of each archived file of the tables. There are at most seven per calendar day."""
+    known = records.where(F.col("file_name").isin(*[table.file_name for table in tables]))
+    return known.groupBy("delivery_date", "file_name").agg(F.min("record_id").alias("record_id"))
 
 
 def with_table_name(rows: DataFrame) -> DataFrame:
@@ -61,14 +65,16 @@ def split_records(records: DataFrame) -> DataFrame:
 def typed_records(records: DataFrame, tables: Sequence[Table] = RAW_TABLES) -> DataFrame:
     """Add a typed column per field of ``tables``, and ``faults``.
 
-    ``faults`` is empty for a good record. Otherwise it is ``field_count``, or a comma-separated list of
-    ``type:<column>`` and ``length:<column>``.
+    ``faults`` is empty for a good record. Otherwise it is ``open_quote`` if a record from a file has that
+    flag, or ``field_count``, or a comma-separated list of ``type:<column>`` and ``length:<column>``.
     """
     fields = list(dict.fromkeys(field for table in tables for field in table.fields))
     texts = [f"{_field_text(field)} AS {field.name}_text" for field in fields]
     values = [_typed(field, F.col(f"{field.name}_text")).alias(field.name) for field in fields]
     faults = F.expr(f"concat_ws(',', {', '.join(map(_fault, fields))})")
     faults = F.when(F.isnull("fields"), "field_count").otherwise(faults)
+    if "open_quote" in records.columns:
+        faults = F.when(F.col("open_quote"), "open_quote").otherwise(faults)
     return (
         split_records(records)
         .withColumn("table_no", by_table(RAW_TABLES.index))

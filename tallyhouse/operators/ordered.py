@@ -106,6 +106,27 @@ def ordered_groups(
     return OrderedGroups(blocked, key, order, has_cuts=True, parent=parent)
 
 
+def groups_in_blocks(
+    rows: DataFrame, key: Sequence[str], order: Sequence[str], block: str | None, parent: str | None = None
+) -> OrderedGroups:
+    """Groups that are cut already: the column ``block`` ascends with ``order``. None means that all are short."""
+    blocked = rows.withColumns({"_block": F.col(block) if block else F.lit(0), "_is_cut": F.lit(True)})
+    return OrderedGroups(blocked, key, order, has_cuts=bool(block), parent=parent)
+
+
+def count_at_or_before(rows: DataFrame, values: str, value: str, most_values: int, name: str) -> DataFrame:
+    """Add ``name``: how many of the sorted array ``values`` are at most ``value``, by binary search.
+
+    The steps are written out because a lambda would end the generated code and copy the array into every
+    row. Each is a one-row generator, or the optimizer would nest them and double the work with every step.
+    """
+    rows = rows.withColumn(name, F.lit(0))
+    for stride in (1 << bit for bit in reversed(range(most_values.bit_length()))):
+        passed = f"{name} + if(get({values}, {name} + {stride - 1}) <= {value}, {stride}, 0)"
+        rows = rows.withColumn(name, F.expr(f"explode(array({passed}))"))
+    return rows
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str, parent: str | None = None) -> DataFrame:
     """Number all rows from 1 in ascending ``order``, without sorting them in one task."""
     groups = ordered_groups(rows, [], order, parent=parent)
@@ -141,13 +162,6 @@ def _draw_cuts(
 
 
 def _with_blocks(rows: DataFrame, order: Sequence[str], most_cuts: int) -> DataFrame:
-    """Add ``_block``: how many of its key's sorted ``_cuts`` lie at or before a row, by binary search.
-
-    The steps are written out because a lambda would end the generated code and copy the cuts into every
-    row. Each is a one-row generator, or the optimizer would nest them and double the work with every step.
-    """
-    rows = rows.withColumns({"_is_cut": F.isnotnull("_cuts"), "_position": F.struct(*order), "_block": F.lit(0)})
-    for stride in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        passed = f"_block + if(get(_cuts, _block + {stride - 1}) <= _position, {stride}, 0)"
-        rows = rows.withColumn("_block", F.expr(f"explode(array({passed}))"))
-    return rows
+    """Add ``_block``: how many of its key's sorted ``_cuts`` lie at or before a row."""
+    rows = rows.withColumns({"_is_cut": F.isnotnull("_cuts"), "_position": F.struct(*order)})
+    return count_at_or_before(rows, "_cuts", "_position", most_cuts, "_block")

@@ -4,7 +4,9 @@ A delivery is a folder with one ``<table>.csv`` per raw table, in UTF-8 with LF
 file may instead be a folder of pieces, cut between records, whose names sort in file order.
 
 The files are read as lines. Spark's CSV reader would drop blank records, which must reject a delivery,
-and can handle quoted line breaks only by giving each whole file to one task.
+and can handle quoted line breaks only by giving each whole file to one task. Lines are joined
+only where a quoted field is properly closed. A quote that never is makes its own line a faulty record
+and leaves the following lines alone, so it can neither hide them nor gather a whole file in one row.
 """
 
 from __future__ import annotations
@@ -17,20 +19,18 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
-from tallyhouse.functions.text import ends_in_quotes
+from tallyhouse.functions.text import closes_in_mid_field, ends_in_quotes, self_contained
 from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import MIN_BLOCK_ROWS, ordered_groups
+from tallyhouse.operators.ordered import groups_in_blocks
 from tallyhouse.schema import RAW_TABLES
 from tallyhouse.sources import storage
 
-# No valid record is nearly this long. What an unclosed quote swallows is cut into records of this size.
-MAX_RECORD_LINES = 1_000
-
 _FILE_NAMES = [table.file_name for table in RAW_TABLES]
 _FILE = ["delivery_date", "file_name"]
 # A split is the stretch of one piece that one task reads.
 _SPLIT = [*_FILE, "piece", "offset"]
+_LINE = [*_FILE, "record_id"]
 
 
 def list_deliveries(spark: SparkSession, landing_dir: str) -> dict[date, str]:
@@ -45,13 +45,16 @@ def delivery_date_of(folder: str) -> date:
 
 
 def unpack_archive(records: DataFrame, landing_dir: str) -> dict[date, str]:
-    """Write archived records back out as deliveries, in as many pieces as there are tasks."""
+    """Write archived records back out as deliveries, in as many pieces as there are tasks.
+
+    Every record keeps its fields and its bounds, even if its quotes do not pair up.
+    """
     (
         records.withColumn("file_name", F.when(F.col("file_name").isin(*_FILE_NAMES), F.col("file_name")))
         .fillna("other", "file_name")
         .repartitionByRange(*_FILE, "record_id")
         .sortWithinPartitions(*_FILE, "record_id")
-        .select(*_FILE, "raw_text")
+        .select(*_FILE, self_contained(F.col("raw_text")))
         .write.partitionBy(*_FILE)
         .text(landing_dir, lineSep="\r\n")
     )
@@ -59,36 +62,37 @@ def unpack_archive(records: DataFrame, landing_dir: str) -> dict[date, str]:
 
 
 def read_deliveries(
-    spark: SparkSession, folders: Mapping[date, str], scratch: str, min_block_rows: int = MIN_BLOCK_ROWS
+    spark: SparkSession, folders: Mapping[date, str], scratch: str
 ) -> tuple[DataFrame, dict[date, set[str]]]:
     """The records of the deliveries, headers included, and per delivery the files that have any.
 
-    Records have the columns of the archive; their ``record_id`` is the number of the line they start on.
-    The lines are written to ``scratch`` once, so that their positions are the same for every later reader.
+    Records have the columns of the archive and the flag ``open_quote``; their ``record_id`` is the number of
+    the line they start on. The lines are written to ``scratch`` once, so that their positions are the same for
+    every later reader.
     """
     lines = stack(_read_lines(spark, folder, delivery_date) for delivery_date, folder in folders.items())
-    lines = storage.materialize(lines, scratch)
+    lines = storage.materialize(lines.withColumn("open_quote", ends_in_quotes(F.col("raw_text"))), scratch)
     splits = storage.materialize(_describe_splits(lines), scratch)
-    files = splits.groupBy(*_FILE).agg(F.bool_or("has_open_quote")).collect()
-    line_no = (F.col("position") + F.col("shift")).alias("record_id")
-    records = lookup(lines, splits, _SPLIT).select(*_FILE, line_no, "raw_text")
+    files = splits.groupBy(*_FILE).agg(F.bool_or("in_doubt"), F.max("offset")).collect()
+    records = lookup(lines, splits, _SPLIT).withColumn("record_id", F.col("position") + F.col("shift"))
 
-    if multiline := {name for _, name, has_open_quote in files if has_open_quote}:
-        is_multiline = F.col("file_name").isin(*sorted(multiline))
-        records = records.where(~is_multiline).union(_join_lines(records.where(is_multiline), min_block_rows))
+    if last_offsets := [last_offset for _, _, in_doubt, last_offset in files if in_doubt]:
+        named = F.col("file_name").isin(*sorted({name for _, name, in_doubt, _ in files if in_doubt}))
+        starts = _record_starts(records.where(named & F.col("in_doubt")), any(last_offsets), scratch)
+        records = stack([records.where(~named), _join_lines(records.where(named), starts)])
     text = F.col("raw_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    present = {delivery_date: {name for day, name, _ in files if day == delivery_date} for delivery_date in folders}
-    return records.withColumn("raw_text", without_return), present
+    present = {delivery_date: {name for day, name, *_ in files if day == delivery_date} for delivery_date in folders}
+    return records.select(*_LINE, without_return.alias("raw_text"), "open_quote"), present
 
 
 def without_headers(records: DataFrame) -> DataFrame:
     """Drop each file's first record. Fields bind by position, so it may say anything.
 
-    A file with bare CR endings reads as one line. That line stays, so that the delivery is rejected
-    instead of being taken for empty.
+    It stays, and rejects the delivery, if there is no telling where it ends: a quote is left open, or the file
+    has bare CR endings and reads as one line.
     """
-    return records.where((F.col("record_id") > 1) | F.col("raw_text").rlike(r'\A[^"\r]*+\r'))
+    return records.where((F.col("record_id") > 1) | F.col("open_quote") | F.col("raw_text").rlike(r'\A[^"\r]*+\r'))
 
 
 def _read_lines(spark: SparkSession, folder: str, delivery_date: date) -> DataFrame:
@@ -112,7 +116,10 @@ def _read_lines(spark: SparkSession, folder: str, delivery_date: date) -> DataFr
 
 
 def _describe_splits(lines: DataFrame) -> DataFrame:
-    """One row per split, with the ``shift`` that turns its lines' positions into line numbers from 1."""
+    """One row per split, with the ``shift`` that turns its lines' positions into line numbers from 1.
+
+    A split is ``in_doubt`` if any line of its piece, read on its own, ends inside quotes.
+    """
     # Shorter names go first, so that numbered pieces sort by number.
     so_far = Window.partitionBy(*_FILE).orderBy(F.length("piece"), "piece", "offset")
     return (
@@ -120,36 +127,54 @@ def _describe_splits(lines: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("line_cnt"),
             F.max("position").alias("last_position"),
-            F.bool_or(ends_in_quotes(F.col("raw_text"))).alias("has_open_quote"),
+            F.bool_or("open_quote").alias("open_quote"),
         )
-        .select(*_SPLIT, "has_open_quote", (F.sum("line_cnt").over(so_far) - F.col("last_position")).alias("shift"))
+        .withColumn("shift", F.sum("line_cnt").over(so_far) - F.col("last_position"))
+        .select(*_SPLIT, "shift", F.bool_or("open_quote").over(Window.partitionBy(*_FILE, "piece")).alias("in_doubt"))
     )
 
 
-def _join_lines(lines: DataFrame, min_block_rows: int) -> DataFrame:
-    """Join the lines of records that have quoted line breaks.
+def _record_starts(lines: DataFrame, has_splits: bool, scratch: str) -> DataFrame:
+    """Each line of a record that has quoted line breaks, with the ``start`` of that record.
 
-    A line either keeps the state of being inside quotes, switches it, or ends the same way whatever came
-    before. So the state at the start of a line follows from the last line of that third kind, a reset,
-    and the number of switches since.
+    Only lines with a quote matter, and their text is not shuffled. Such a line either keeps the state of being
+    inside quotes, switches it, or ends the same way whatever came before. So the state at the start of a line
+    follows from the last line of that third kind, a reset, and the number of switches since.
     """
-    from_outside, from_inside = (ends_in_quotes(F.col("raw_text"), start) for start in (False, True))
-    is_switch, is_reset = from_outside & ~from_inside, from_outside == from_inside
+    text, line = F.col("raw_text"), F.col("record_id")
+    quoted = lines.where(text.contains('"')).select(
+        *_SPLIT,
+        line,
+        F.col("open_quote").alias("from_outside"),
+        ends_in_quotes(text, starts_in_quotes=True).alias("from_inside"),
+        closes_in_mid_field(text).alias("is_stray"),
+    )
+    from_outside, from_inside, is_stray = F.col("from_outside"), F.col("from_inside"), F.col("is_stray")
     # A reset that ends inside quotes counts as one switch.
-    baseline = F.when(is_reset, F.col("switches") - from_outside.cast("int"))
-    starts_outside = (F.col("switches") - F.coalesce("baseline", F.lit(0))).bitwiseAND(1) == 0
-    own_start = F.when(starts_outside, F.col("record_id"))
-    return (
-        ordered_groups(lines, _FILE, ["record_id"], min_block_rows)
-        .preceding(sums={"switches": is_switch.cast("int")})
+    baseline = F.when(from_outside == from_inside, F.col("switches") - from_outside.cast("int"))
+    starts_inside = (F.col("switches") - F.coalesce("baseline", F.lit(0))).bitwiseAND(1) == 1
+    last_lines = (
+        groups_in_blocks(quoted, [*_FILE, "piece"], ["record_id"], "offset" if has_splits else None, scratch)
+        .preceding(sums={"switches": (from_outside & ~from_inside).cast("int")})
         .preceding(lasts={"baseline": baseline})
-        .preceding(lasts={"last_start": own_start})
-        .rows.withColumn("start", F.coalesce(own_start, "last_start"))
-        .groupBy(*_FILE, "start", F.expr(f"(record_id - start) div {MAX_RECORD_LINES}"))
+        .preceding(lasts={"start": F.when(~starts_inside, line), "stray": F.when(starts_inside & is_stray, line)})
+        .rows.where(starts_inside & ~from_inside & ~is_stray & (F.coalesce("stray", F.lit(0)) < F.col("start")))
+    )
+    spanned = last_lines.select(*_FILE, "start", F.explode(F.sequence("start", line)).alias("record_id"))
+    return storage.materialize(spanned, scratch)
+
+
+def _join_lines(lines: DataFrame, starts: DataFrame) -> DataFrame:
+    """Regroup the lines that are in ``starts``, and no others."""
+    joined = (
+        lines.join(starts, _LINE)
+        .groupBy(*_FILE, "start")
         .agg(F.sort_array(F.collect_list(F.struct("record_id", "raw_text"))).alias("lines"))
         .select(
             *_FILE,
-            F.col("lines")[0]["record_id"].alias("record_id"),
+            F.col("start").alias("record_id"),
             F.array_join("lines.raw_text", "\n").alias("raw_text"),
+            F.lit(False).alias("open_quote"),
         )
     )
+    return stack([lines.join(starts, _LINE, "left_anti"), joined])

@@ -7,7 +7,7 @@ import secrets
 import shutil
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing, contextmanager
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -42,13 +42,12 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 def list_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder, in any order, without those that Spark treats as hidden; none if it is absent."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        entries = file_system.listStatusIterator(location)
-        while entries.hasNext():
-            name = entries.next().getPath().getName()
-            if not name.startswith(("_", ".")):
-                yield name
+    return (name for name, _ in _visible_entries(spark, path))
+
+
+def file_sizes(spark: SparkSession, path: str) -> list[int]:
+    """The bytes of each file that :func:`list_names` names."""
+    return [status.getLen() for _, status in _visible_entries(spark, path)]
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -89,26 +88,20 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def use_checkpoints(spark: SparkSession) -> None:
-    """Let Spark's iterative learners cut their lineage in the shared folder."""
-    folder = shared_folder(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(folder)
-
-
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, parent: str | None = None, folders: Sequence[str] = ()) -> DataFrame:
     """Write ``rows`` to a new table under ``parent``, by default the shared folder, and read it back.
 
-    This cuts the lineage in a way that survives lost executors, and tells Spark the true size.
+    This cuts the lineage in a way that survives lost executors, and tells Spark the true size. A filter on one
+    of the columns ``folders`` reads only its own files.
     """
     spark = rows.sparkSession
     path = f"{parent or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(folders) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -123,6 +116,25 @@ def scratch_folder(spark: SparkSession) -> Iterator[str]:
         file_system.delete(location, True)
 
 
+@contextmanager
+def journal_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder under ``parent`` that is removed only if the block ends well."""
+    path = f"{parent}/{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    yield path
+    file_system.delete(location, True)
+
+
+def _visible_entries(spark: SparkSession, path: str) -> Iterator[tuple]:
+    file_system, location = _locate(spark, path)
+    if file_system.exists(location):
+        entries = file_system.listStatusIterator(location)
+        while entries.hasNext():
+            status = entries.next()
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                yield name, status
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

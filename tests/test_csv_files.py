@@ -7,17 +7,17 @@ from datetime import date
 
 import pytest
 
+from tallyhouse.functions.text import split_fields
 from tallyhouse.schema import CSV_RECORDS
-from tallyhouse.sources.csv_files import MAX_RECORD_LINES, read_deliveries, unpack_archive
+from tallyhouse.sources.csv_files import read_deliveries, unpack_archive
 from tallyhouse.sources.warehouse import Warehouse
-from tests.datasets import BYTE_ORDER_MARK
-from tests.support import read_tables, tuples
+from tests.support import physical_plan, tuples
 
 TINY_SPLITS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
 
-def read_records(spark, folder, scratch, **options):
-    records, _ = read_deliveries(spark, {date(2024, 4, 1): str(folder)}, str(scratch), **options)
+def read_records(spark, folder, scratch):
+    records, _ = read_deliveries(spark, {date(2024, 4, 1): str(folder)}, str(scratch))
     return tuples(records.orderBy("file_name", "record_id").select("file_name", "raw_text"))
 
 
@@ -35,16 +35,25 @@ def test_quoted_line_breaks_survive_any_split(spark, session_with, tmp_path, end
     records = [record(number) for number in range(900)] + ["last,without,ending"]
     (tmp_path / "games_map.csv").write_bytes(ending.join(records).encode())
     with session_with(TINY_SPLITS):
-        found = read_records(spark, tmp_path, tmp_path / "scratch", min_block_rows=10)
+        found = read_records(spark, tmp_path, tmp_path / "scratch")
     assert found == [("games_map.csv", text) for text in records]
 
 
-def test_an_unclosed_quote_cannot_gather_a_whole_file(spark, tmp_path):
-    lines = ['1,"open', *["2,plain"] * (2 * MAX_RECORD_LINES)]
+@pytest.mark.parametrize("last_line", ["3,plain", '3,"quoted"'])
+def test_an_unclosed_quote_swallows_no_other_line(spark, tmp_path, last_line):
+    lines = ['1,"open', *["2,plain"] * 2_000, last_line]
     (tmp_path / "providers_map.csv").write_text("\n".join(lines))
-    texts = [text for _, text in read_records(spark, tmp_path, tmp_path / "scratch")]
-    assert len(texts) == 3
-    assert "\n".join(texts).split("\n") == lines
+    assert [text for _, text in read_records(spark, tmp_path, tmp_path / "scratch")] == lines
+
+
+def test_a_long_quoted_record_is_one_and_only_its_own_lines_are_regrouped(spark, tmp_path):
+    texts = ["id,name", '1,"' + "line\n" * 2_500 + '"', *["2,plain"] * 50]
+    (tmp_path / "providers_map.csv").write_text("\n".join(texts))
+    records, _ = read_deliveries(spark, {date(2024, 4, 1): str(tmp_path)}, str(tmp_path / "scratch"))
+    plan = physical_plan(records)
+    assert plan.count("Exchange hashpartitioning") == 1 and "Window" not in plan
+    assert sum("FileScan" in line and "raw_text" in line for line in plan.splitlines()) <= 3
+    assert tuples(records.orderBy("record_id").select("raw_text")) == [(text,) for text in texts]
 
 
 def test_numbered_pieces_are_read_in_order(spark, tmp_path):
@@ -56,14 +65,13 @@ def test_numbered_pieces_are_read_in_order(spark, tmp_path):
     assert found == [("players.csv", str(number)) for number in range(12)]
 
 
-def test_an_unpacked_archive_reads_back_unchanged(spark, awkward, tmp_path):
-    archive = sorted(read_tables(awkward)["csv_records"], key=lambda record: (record[2], record[0]))
-    deliveries = unpack_archive(Warehouse(spark, awkward).read(CSV_RECORDS), str(tmp_path / "landing"))
-    assert list(deliveries) == sorted({day for _, day, _, _ in archive})
-    for delivery_date, folder in deliveries.items():
-        expected = [
-            (name, text.removeprefix(BYTE_ORDER_MARK))
-            for _, day, name, text in archive
-            if day == delivery_date and name != "notes.txt"
-        ]
-        assert read_records(spark, folder, tmp_path / "scratch") == expected
+def test_an_unpacked_archive_reads_back_with_the_same_fields(spark, awkward, tmp_path):
+    def fields(records):
+        in_order = records.orderBy("delivery_date", "file_name", "record_id")
+        return tuples(in_order.select("delivery_date", "file_name", split_fields(records["raw_text"])))
+
+    archive = Warehouse(spark, awkward).read(CSV_RECORDS)
+    deliveries = unpack_archive(archive, str(tmp_path / "landing"))
+    assert list(deliveries) == sorted({day for day, _, _ in fields(archive)})
+    records, _ = read_deliveries(spark, deliveries, str(tmp_path / "scratch"))
+    assert fields(records) == fields(archive.where("file_name != 'notes.txt'"))
