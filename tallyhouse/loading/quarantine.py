@@ -98,12 +98,12 @@ def _with_outcome(candidates: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _set_aside(records: DataFrame, quarantine_dir: str) -> None:
-    """Add records to the quarantine, unless an earlier run over the same deliveries has done so."""
+    """Add records to the quarantine, unless it has the same text from the same line, table and day."""
     spark = records.sparkSession
     records = records.select(*_RECORD, "raw_text", "outcome", F.col("faults").alias("reason"))
     make_folder(spark, quarantine_dir)
     earlier = spark.read.schema(records.schema).parquet(quarantine_dir)
-    append_parquet(absent(records, earlier, _RECORD).write, quarantine_dir)
+    append_parquet(absent(records, earlier, [*_RECORD, "raw_text"]).write, quarantine_dir)
 
 
 def _store(warehouse: Warehouse, tables: Sequence[Table], decided: DataFrame) -> None:

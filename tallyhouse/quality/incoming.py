@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import month_start
 from tallyhouse.functions.text import too_long
 from tallyhouse.loading.feeds import TRANSACTION_VALUES, as_stored, extended, is_complete, new_transactions
-from tallyhouse.loading.records import RECORD_KEY, data_records, typed_records, with_record_key
+from tallyhouse.loading.records import (
+    RECORD_KEY,
+    data_records,
+    headers,
+    typed_records,
+    with_record_key,
+    with_table_name,
+)
 from tallyhouse.operators.dedupe import first_per_key
 from tallyhouse.operators.frames import from_rows, stack
 from tallyhouse.operators.joins import lookup, narrowed_to
@@ -205,12 +212,14 @@ def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each delivered file holds, to spot an export that was cut short or sent twice.
 
     Its records split into malformed ones, repeats of a key within the file, keys that an earlier delivery
-    had, accepted or not, and new keys.
+    had, accepted or not, and new keys. A file with nothing but its header shows zeros.
     """
-    typed = with_record_key(typed_records(data_records(Warehouse(spark, data_dir).read(CSV_RECORDS))))
+    archive = Warehouse(spark, data_dir).read(CSV_RECORDS)
+    files = with_table_name(headers(archive)).select("delivery_date", "table_name")
+    typed = with_record_key(typed_records(data_records(archive)))
     is_sound, records = F.col("is_sound"), F.col("count")
     first_delivery = F.min("delivery_date").over(Window.partitionBy(*RECORD_KEY, "is_sound"))
-    return (
+    profiles = (
         typed.groupBy(*RECORD_KEY, (F.col("faults") == "").alias("is_sound"), "delivery_date")
         .count()
         .withColumn("is_new", F.col("delivery_date") == first_delivery)
@@ -223,3 +232,4 @@ def delivery_profile(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(is_sound & F.col("is_new")).alias("new_cnt"),
         )
     )
+    return files.join(profiles, files.columns, "left").fillna(0)

@@ -7,9 +7,12 @@ WITH sound AS (
                        try_cast(fields[1] AS BIGINT)::VARCHAR) AS key
           FROM split_records ANTI JOIN csv_violations USING (record_id))
 )
-SELECT delivery_date, table_name, count(*) AS record_cnt, count(*) - count(place_in_file) AS malformed_cnt,
+SELECT delivery_date, table_name, count(record_id) AS record_cnt,
+       count(record_id) - count(place_in_file) AS malformed_cnt,
        count(*) FILTER (place_in_file > 1) AS repeated_cnt,
        count(*) FILTER (place_in_file = 1 AND place_overall > 1) AS resent_cnt,
        count(*) FILTER (place_overall = 1) AS new_cnt
-FROM split_records LEFT JOIN sound USING (record_id)
+FROM (SELECT DISTINCT delivery_date, table_name FROM csv_records JOIN file_layouts ON file_name = table_name || '.csv')
+LEFT JOIN split_records USING (delivery_date, table_name)
+LEFT JOIN sound USING (record_id)
 GROUP BY ALL
