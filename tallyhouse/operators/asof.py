@@ -8,41 +8,44 @@ from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.ordered import ordered_groups
+from tallyhouse.operators.ordered import count_at_or_before, ordered_groups
 
-MAX_CALENDAR_ROWS = 1_000_000
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 class History:
     """Dated entries, at most one per value of ``by`` and ``date``, that hold until the next one.
 
-    A history that fills no more than ``max_calendar_rows`` when written out day by day is broadcast in
-    that form. A row then finds its entry with one hash lookup and is never shuffled. A larger history
-    goes through :func:`merge_asof`.
+    A history of no more than ``max_broadcast_rows`` entries is broadcast, and the rows are never shuffled. If it
+    is still that small when written out day by day, a row finds its entry with one hash lookup; otherwise, as
+    after a mistyped year, with a binary search. A larger history goes through :func:`merge_asof`.
     """
 
-    def __init__(self, entries: DataFrame, by: str, date: str, max_calendar_rows: int = MAX_CALENDAR_ROWS):
+    def __init__(self, entries: DataFrame, by: str, date: str, max_broadcast_rows: int = MAX_BROADCAST_ROWS):
         self._entries = entries.dropna(subset=[by, date])
         self._by = by
         self._date = date
-        self._max_calendar_rows = max_calendar_rows
+        self._max_broadcast_rows = max_broadcast_rows
 
     def attach(self, rows: DataFrame, on: str) -> DataFrame:
         """``rows`` with the columns of the entry in force on their date ``on``; null if there is none.
 
-        No row is dropped or repeated. ``rows`` may be a stream.
+        No row is dropped or repeated. ``rows`` may be a stream if the history can be broadcast.
         """
         span = self._span
-        if span.key_count * (span.last_day - span.first_day + 1) <= self._max_calendar_rows:
-            return self._join_by_day(rows, on, F.broadcast(self._calendar))
+        if span.key_count * (span.last_day - span.first_day + 1) <= self._max_broadcast_rows:
+            return self._join_by_day(rows, on)
+        if span.entry_count <= self._max_broadcast_rows:
+            return self._search(rows, on)
         if rows.isStreaming:
-            return self._join_by_day(rows, on, self._calendar.hint("merge"))
+            raise ValueError(f"{span.entry_count} entries are too many to broadcast; attach them in foreachBatch")
         return merge_asof(rows, self._entries, self._by, on, self._date)
 
     @cached_property
     def _span(self) -> Row:
         day = F.unix_date(self._date)
         return self._entries.agg(
+            F.count("*").alias("entry_count"),
             F.count_distinct(self._by).alias("key_count"),
             F.coalesce(F.min(day), F.lit(0)).alias("first_day"),
             F.coalesce(F.max(day), F.lit(0)).alias("last_day"),
@@ -64,14 +67,22 @@ class History:
             .dropDuplicates([self._by, "_day"])
         )
 
-    def _join_by_day(self, rows: DataFrame, on: str, calendar: DataFrame) -> DataFrame:
+    def _join_by_day(self, rows: DataFrame, on: str) -> DataFrame:
         day, last_day = F.unix_date(on), self._span.last_day
         return (
             rows.withColumn("_day", F.when(day > last_day, last_day).otherwise(day))
-            .join(calendar, [self._by, "_day"], "left")
+            .join(F.broadcast(self._calendar), [self._by, "_day"], "left")
             .select(*rows.columns, *_other_columns(self._entries, self._by))
         )
 
+    def _search(self, rows: DataFrame, on: str) -> DataFrame:
+        entry = F.struct(F.col(self._date).alias("_date"), *(attached := _other_columns(self._entries, self._by)))
+        lists = self._entries.groupBy(self._by).agg(F.sort_array(F.collect_list(entry)).alias("_entries"))
+        listed = rows.join(F.broadcast(lists.withColumn("_dates", F.col("_entries._date"))), self._by, "left")
+        counted = count_at_or_before(listed, "_dates", on, self._span.entry_count, "_earlier")
+        in_force = F.get("_entries", F.col("_earlier") - 1)
+        return counted.select(*rows.columns, *[in_force[name].alias(name) for name in attached])
+
 
 def merge_asof(
     rows: DataFrame, entries: DataFrame, by: str, on: str, entry_date: str, tie_break: str | None = None

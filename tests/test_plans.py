@@ -8,7 +8,8 @@ from tallyhouse.plans import catalog, marts, players, risk, staging
 from tallyhouse.quality import checks, suite
 from tallyhouse.schema import BETS
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, physical_plan
+from tests.datasets import WORKED_EXAMPLE
+from tests.support import assert_as_defined, physical_plan, write_tables
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -27,6 +28,16 @@ def test_staging_does_not_shuffle_the_transactions(spark, session_with, small):
         assert shuffle_keys(physical_plan(staging.stg_games(spark, small))) == [["currency"]]
 
 
+def test_mistyped_years_cost_neither_a_shuffle_nor_another_scan(spark, session_with, tmp_path):
+    rates = [*WORKED_EXAMPLE["currency_rates"], ("0205-01-01", "GBP", "2"), ("9999-01-01", "USD", "3")]
+    data_dir = write_tables(tmp_path, WORKED_EXAMPLE | {"currency_rates": rates})
+    with session_with(NO_BROADCAST):
+        staged = staging.stg_games(spark, data_dir)
+        plan = physical_plan(staged)
+    assert shuffle_keys(plan) == [["currency"]] and len(scans_of(plan, "games")) == 1
+    assert_as_defined(staged, "stg_games", data_dir)
+
+
 def test_rates_are_not_joined_where_nothing_reads_them(spark, small):
     assert "Join" not in physical_plan(staging.stg_games(spark, small).select("id"))
 
@@ -45,7 +56,9 @@ def test_the_checks_scan_the_bets_once_for_staging_and_once_for_the_mart(spark,
 
 
 def test_statements_are_shuffled_by_block_and_not_by_player(spark, medium):
-    assert shuffle_keys(physical_plan(players.player_statement(spark, medium)))[0] == ["player_id", "_block"]
+    plan = physical_plan(players.player_statement(spark, medium))
+    assert shuffle_keys(plan)[0] == ["player_id", "_block"]
+    assert len(scans_of(plan, "deposits")) == 1
 
 
 def test_an_audit_sample_whose_shortlist_fails_is_exact_and_limited_before_its_shuffle(spark, small):
