@@ -13,7 +13,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import from_rows
 from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.workers import map_batches
 from tallyhouse.sources.storage import materialize, scratch_folder
@@ -96,40 +95,38 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     if not node_count:
         return nodes.select("node", F.lit(0.0).alias("score"))
 
-    spark = nodes.sparkSession
-    (hub,) = spark.range(node_count + 1).subtract(nodes.select("node")).agg(F.min("id")).first()
-    with scratch_folder(spark) as scratch:
-        moves = materialize(_moves(nodes, edges, hub, damping, node_count), scratch).repartition("src")
-        scores = moves.where(F.col("src") == hub).selectExpr("dst AS src", "chance AS score")
-        change = 1.0
-        while change > tolerance:
-            moved = scores
-            for _ in range(STEPS_PER_PASS):
-                moved = (
-                    moves.join(moved.hint("shuffle_hash"), "src")
-                    .groupBy(F.col("dst").alias("src"))
-                    .agg(F.sum(F.col("score") * F.col("chance")).alias("score"))
-                )
-            compared = materialize(moved.join(scores.toDF("src", "before"), "src"), scratch)
-            change = compared.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0]
-            scores = compared.drop("before")
-
-        ranked = scores.where(F.col("src") != hub).toDF("node", "score")
-        return materialize(ranked.withColumn("score", F.col("score") / ranked.agg(F.sum("score")).scalar()))
-
-
-def _moves(nodes: DataFrame, edges: DataFrame, hub: int, damping: float, node_count: int) -> DataFrame:
-    """The ``chance`` of each move of a random walk over the graph.
-
-    Jumps to a random node go through one extra node, the ``hub``. That leaves the proportions among the
-    real nodes as they are, and makes a step one join with no total to be fetched in between. The walk
-    lingers at the hub half of the time; with many dead ends it would otherwise swing to and fro unsettled.
+    with scratch_folder(nodes.sparkSession) as scratch:
+        outflow = materialize(edges.groupBy("src").agg(F.sum("weight").alias("outflow")), scratch)
+        follow = lookup(edges, outflow, ["src"]).select("src", "dst", damping * F.col("weight") / F.col("outflow"))
+        # A move that is never taken keeps a node that nothing points to in the sums.
+        stay = nodes.selectExpr("node AS src", "node AS dst", "0D AS chance")
+        moves = materialize(stay.union(follow), scratch).repartition("src")
+        starts = nodes.selectExpr("node AS src").join(outflow, "src", "left")
+        state = starts.selectExpr("src", "outflow IS NULL AS dead_end", "1D AS score", "0D AS before")
+        while True:
+            state = materialize(state, scratch)
+            change, total, jumping = state.agg(
+                F.sum(F.abs(F.col("score") - F.col("before"))),
+                F.sum("score"),
+                F.sum(F.col("score") * F.when(F.col("dead_end"), 1.0).otherwise(1 - damping)),
+            ).first()
+            scores = state.select("src", "dead_end", (F.col("score") / total).alias("score"))
+            if change <= tolerance:
+                return materialize(scores.select(F.col("src").alias("node"), "score"))
+            moved = _walk(moves, scores, landing=jumping / total / node_count)
+            state = moved.join(scores.withColumnRenamed("score", "before"), "src")
+
+
+def _walk(moves: DataFrame, scores: DataFrame, landing: float) -> DataFrame:
+    """The scores after several steps, in each of which ``landing`` reaches every node by random jumps.
+
+    That number is taken at the start of the pass. It is exact once the scores have settled, and spares each step
+    a total to be fetched or a node through which all jumps would pass.
     """
-    outflow = edges.groupBy("src").agg(F.sum("weight").alias("outflow"))
-    follow = lookup(edges, outflow, ["src"]).select("src", "dst", damping * F.col("weight") / F.col("outflow"))
-    leave = nodes.join(outflow.toDF("node", "outflow"), "node", "left").select(
-        "node", F.lit(hub), F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping)
-    )
-    land = nodes.select(F.lit(hub), "node", F.lit(0.5 / node_count))
-    linger = from_rows(nodes.sparkSession, [(hub, hub, 0.5)], "src bigint, dst bigint, chance double")
-    return linger.union(land).union(leave).union(follow)
+    for _ in range(STEPS_PER_PASS):
+        scores = (
+            moves.join(scores.select("src", "score").hint("shuffle_hash"), "src")
+            .groupBy(F.col("dst").alias("src"))
+            .agg((F.sum(F.col("score") * F.col("chance")) + landing).alias("score"))
+        )
+    return scores

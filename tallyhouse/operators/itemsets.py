@@ -3,97 +3,109 @@
 Spark's FP-growth copies the baskets to every group of items and builds a tree of them in one task per
 group, so its memory grows with the data. Here each task counts its own baskets with bitmaps and only the
 counts are shuffled ("count distribution"; Agrawal and Shafer, IEEE TKDE 1996).
+
+Items are numbered by popularity, and a set is extended only by items more popular than all of its own. Every
+larger set arises in exactly one such way, and there are few such items for most sets.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import from_rows, stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.storage import materialize, scratch_folder
+from tallyhouse.operators.ordered import numbered
+from tallyhouse.operators.workers import map_batches
+from tallyhouse.sources.storage import append_parquet, materialize, scratch_folder
 
-# A task keeps about this many counters, one per set and item. More sets than that go in several parts.
-MAX_COUNTERS = 10_000_000
+# A task keeps about this many counters, one per set and item. A larger level is counted part by part.
+COUNTERS_PER_PART = 10_000_000
 
-_DDL = "items array<bigint>, count bigint"
+_DDL = "ranks array<bigint>, count bigint"
 
 
-def frequent_itemsets(contents: DataFrame, min_count: int, max_counters: int = MAX_COUNTERS) -> DataFrame:
+def frequent_itemsets(contents: DataFrame, min_count: int, counters_per_part: int = COUNTERS_PER_PART) -> DataFrame:
     """Every sorted set of two or more ``items`` that at least ``min_count`` baskets contain, with its ``count``.
 
     ``contents`` has one row per ``basket`` and ``item``, which is a number.
     """
     spark = contents.sparkSession
     with scratch_folder(spark) as scratch:
-        singles = materialize(contents.groupBy("item").count().where(F.col("count") >= min_count), scratch)
-        item_count = singles.count()
-        if item_count > max_counters:
-            raise ValueError(f"{item_count} items are frequent on their own; raise min_count or max_counters")
-        by_popularity = singles.toArrow().sort_by([("count", "descending"), ("item", "ascending")])["item"].to_numpy()
-        # Rarer items can be in no frequent set. Without them, the check above also bounds a basket.
-        frequent = lookup(contents, singles.select("item"), ["item"], "left_semi")
-        baskets = materialize(frequent.groupBy("basket").agg(F.collect_list("item").alias("items")), scratch)
+        singles = contents.groupBy("item").agg((-F.count("*")).alias("rarity")).where(F.col("rarity") <= -min_count)
+        singles = numbered(materialize(singles, scratch), ["rarity", "item"], "rank", scratch)
+        singles = materialize(singles.select("item", "rank"), scratch)
+        # Rarer items can be in no frequent set.
+        baskets = lookup(contents, singles, ["item"]).groupBy("basket").agg(F.collect_list("rank").alias("ranks"))
+        baskets = materialize(baskets.select("ranks"), scratch)
 
         found = [from_rows(spark, [], _DDL)]
-        level, set_count = singles.select(F.array("item").alias("items")), item_count
+        level = singles.select(F.array("rank").alias("ranks"))
+        set_count = singles.count()
+        width = min(set_count, isqrt(counters_per_part))
         while set_count:
-            parts = 1 + set_count * item_count // max_counters
-            part_no = F.pmod(F.xxhash64("items"), F.lit(parts))
-            counts = stack(
-                _count_extensions(baskets, _as_matrix(level.where(part_no == part)), by_popularity)
-                for part in range(parts)
-            )
-            totals = counts.groupBy("items").agg(F.sum("count").alias("count"))
-            level = materialize(totals.where(F.col("count") >= min_count))
+            folder = f"{scratch}/level-{len(found)}"
+            for sets in _parts(level, 1 + set_count * width // counters_per_part, scratch):
+                _write_extensions(baskets, sets, width, min_count, folder)
+            level = spark.read.schema(_DDL).parquet(folder)
             set_count = level.count()
             found.append(level)
-        return stack(found)
-
-
-def _as_matrix(itemsets: DataFrame) -> np.ndarray:
-    """One part of a level, whose size the number of counters bounds, ready to be broadcast."""
-    return np.array(itemsets.select("items").toArrow()["items"].to_pylist(), dtype=np.int64)
 
-
-def _count_extensions(baskets: DataFrame, itemsets: np.ndarray, by_popularity: np.ndarray) -> DataFrame:
-    """Each task's counts of ``itemsets``, each extended by an item more popular than all of its own.
-
-    Every larger set arises in exactly one such way, and there are few such items for most sets.
-    """
-    shared = baskets.sparkSession.sparkContext.broadcast((itemsets, by_popularity))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sets, items = shared.value
-        if not len(sets):
-            return
-        by_value = np.argsort(items)
-
-        def rank(values: np.ndarray) -> np.ndarray:
-            return by_value[np.searchsorted(items, values, sorter=by_value)]
-
-        members = rank(sets)
-        counts = np.zeros((len(sets), len(items)), dtype=np.int64)
-        for batch in batches:
-            values = batch["items"].flatten().to_numpy()
-            is_frequent = np.isin(values, items)
-            owners = batch["items"].value_parent_indices().to_numpy()[is_frequent].astype(np.uint64)
-            # One row per item and one bit per basket.
-            bitmaps = np.zeros((len(items), len(batch) // 64 + 1), dtype=np.uint64)
-            np.bitwise_or.at(bitmaps, (rank(values[is_frequent]), owners >> 6), 1 << (owners & 63))
-            for own_counts, own, best in zip(counts, members, members.min(axis=1)):
-                holders = np.bitwise_and.reduce(bitmaps[own])
-                own_counts[:best] += np.bitwise_count(bitmaps[:best] & holders).sum(axis=1, dtype=np.int64)
-
-        set_no, added = np.nonzero(counts)
-        larger = np.sort(np.column_stack([sets[set_no], items[added]]))
-        offsets = np.arange(len(larger) + 1, dtype=np.int32) * larger.shape[1]
-        columns = {"items": pa.ListArray.from_arrays(offsets, larger.ravel()), "count": counts[set_no, added]}
-        yield pa.record_batch(columns)
-
-    return baskets.select("items").mapInArrow(count, _DDL)
+        members = lookup(stack(found).withColumn("rank", F.explode("ranks")), singles, ["rank"])
+        itemsets = members.groupBy("ranks", "count").agg(F.sort_array(F.collect_list("item")).alias("items"))
+        return materialize(itemsets.select("items", "count"))
+
+
+def _parts(level: DataFrame, count: int, scratch: str) -> Iterator[np.ndarray]:
+    """The sets of a level as ``count`` matrices, each fetched only when the one before it is done with."""
+    dealt = level.select("ranks", F.pmod(F.xxhash64("ranks"), F.lit(count)).alias("part"))
+    if count > 1:
+        dealt = materialize(dealt, scratch, folders=["part"])
+    for part in range(count):
+        if sets := dealt.where(F.col("part") == part).toArrow()["ranks"].to_pylist():
+            yield np.array(sets, dtype=np.int64)
+
+
+def _write_extensions(baskets: DataFrame, sets: np.ndarray, width: int, min_count: int, folder: str) -> None:
+    """Add the frequent extensions of ``sets`` to ``folder``, trying ``width`` items at a time."""
+    shared = baskets.sparkSession.sparkContext.broadcast(sets)
+    try:
+        for first in range(1, sets[:, 0].max() + 1, width):
+            count = partial(_count_extensions, shared=shared, added=np.arange(first, first + width))
+            totals = map_batches(baskets, count, _DDL).groupBy("ranks").agg(F.sum("count").alias("count"))
+            append_parquet(totals.where(F.col("count") >= min_count).write, folder)
+    finally:
+        shared.destroy()
+
+
+def _count_extensions(
+    batches: Iterator[pa.RecordBatch], shared: Broadcast[np.ndarray], added: np.ndarray
+) -> Iterator[pa.RecordBatch]:
+    """One task's counts of the shared sets, each extended by those of ``added`` that rank before it."""
+    sets = shared.value
+    items = np.union1d(sets, added)
+    members, first_added = np.searchsorted(items, sets), np.searchsorted(items, added[0])
+    counts = np.zeros((len(sets), len(added)), dtype=np.int64)
+    for batch in batches:
+        values = batch["ranks"].flatten().to_numpy()
+        matters = np.isin(values, items)
+        owners = batch["ranks"].value_parent_indices().to_numpy()[matters].astype(np.uint64)
+        # One row per item and one bit per basket.
+        bitmaps = np.zeros((len(items), len(batch) // 64 + 1), dtype=np.uint64)
+        np.bitwise_or.at(bitmaps, (np.searchsorted(items, values[matters]), owners >> 6), 1 << (owners & 63))
+        for own_counts, own, reach in zip(counts, members, np.searchsorted(added, sets[:, 0])):
+            holders = bitmaps[first_added : first_added + reach] & np.bitwise_and.reduce(bitmaps[own])
+            own_counts[:reach] += np.bitwise_count(holders).sum(axis=1, dtype=np.int64)
+
+    set_no, added_no = np.nonzero(counts)
+    larger = np.column_stack([added[added_no], sets[set_no]])
+    offsets = np.arange(len(larger) + 1, dtype=np.int32) * larger.shape[1]
+    ranks = pa.ListArray.from_arrays(offsets, larger.ravel())
+    yield pa.record_batch({"ranks": ranks, "count": counts[set_no, added_no]})

@@ -52,7 +52,10 @@ def salted_join(
     share = counts.agg(F.greatest(F.sum("count") / shares, F.lit(min_rows_per_salt))).scalar()
     salts = F.ceil(F.col("count") / share).alias("_salts")
     busiest = counts.select(F.struct(*on).alias("_busy_key"), salts).where("_salts > 1")
-    busiest = F.broadcast(materialize(busiest))
+    busy_keys = busiest.toArrow()
+    if not len(busy_keys):
+        return rows.join(table, on, how)
+    busiest = F.broadcast(rows.sparkSession.createDataFrame(busy_keys, busiest.schema))
 
     def with_salts(side: DataFrame) -> DataFrame:
         # Structs compare nulls as equal, so a null key is spread out like any other.

@@ -94,8 +94,8 @@ def test_first_and_last_keep_whole_rows(spark):
     assert bag(last_per_key(rows, ["key"], "seq")) == bag([(1, 5, "b"), (2, 9, "c")])
 
 
-@pytest.mark.parametrize("max_calendar_rows", [0, 1_000_000])
-def test_both_as_of_strategies_match_a_search(spark, max_calendar_rows):
+@pytest.mark.parametrize("max_broadcast_rows", [0, 200, 1_000_000])
+def test_all_as_of_strategies_match_a_search(spark, max_broadcast_rows):
     pick = random.Random(4)
 
     def day(spread):
@@ -109,7 +109,7 @@ def test_both_as_of_strategies_match_a_search(spark, max_calendar_rows):
         return (max(earlier), entries[key, max(earlier)]) if earlier else (None, None)
 
     table = from_rows(spark, [(*key, value) for key, value in entries.items()], "key int, since date, value int")
-    history = History(table, "key", "since", max_calendar_rows)
+    history = History(table, "key", "since", max_broadcast_rows)
     result = history.attach(from_rows(spark, rows, "key int, day date"), "day")
     assert bag(result) == bag([(*row, *search(*row)) for row in rows])
 
@@ -121,11 +121,13 @@ def test_a_repeated_entry_neither_repeats_a_row_nor_reaches_back(spark):
     assert bag(result.select("day", "value")) == bag(list(zip(days, [None, 7, 7])))
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 100, 10_000])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     chain = random.Random(6).sample(range(1000), 600)
     edges = [*itertools.pairwise(chain), *[(5000, leaf) for leaf in range(2000, 2300)], (-7, -7)]
     expected = [(node, min(chain)) for node in chain] + [(node, 2000) for node in (5000, *range(2000, 2300))]
-    assert bag(connected_components(from_rows(spark, edges, "src bigint, dst bigint"))) == bag([*expected, (-7, -7)])
+    found = connected_components(from_rows(spark, edges, "src bigint, dst bigint"), edges_per_task=edges_per_task)
+    assert bag(found) == bag([*expected, (-7, -7)])
 
 
 @pytest.mark.parametrize(
@@ -148,5 +150,10 @@ def test_frequent_itemsets_counted_in_many_parts(spark):
     baskets = [sorted(pick.sample([-(2**63), *range(7)], pick.randint(1, 6))) for _ in range(200)]
     counts = Counter(subset for items in baskets for n in range(2, 7) for subset in itertools.combinations(items, n))
     contents = [(basket, item) for basket, items in enumerate(baskets) for item in items]
-    found = frequent_itemsets(from_rows(spark, contents, "basket int, item bigint"), min_count=12, max_counters=60)
+    found = frequent_itemsets(from_rows(spark, contents, "basket int, item bigint"), min_count=12, counters_per_part=60)
     assert sorted(tuples(found)) == sorted((list(items), count) for items, count in counts.items() if count >= 12)
+
+
+def test_more_frequent_items_than_counters_are_no_obstacle(spark):
+    contents = from_rows(spark, [(item // 2, item) for item in range(5)], "basket int, item bigint")
+    assert sorted(tuples(frequent_itemsets(contents, min_count=1, counters_per_part=4))) == [([0, 1], 1), ([2, 3], 1)]
