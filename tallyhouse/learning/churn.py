@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -18,6 +19,8 @@ from tallyhouse.schema import PLAYERS, REGISTRATION_TYPES
 from tallyhouse.sources.storage import materialize, new_folder, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 CUTOFF = date(2025, 11, 1)
 # A player with a bet in the last ACTIVE_DAYS has churned if none follows within QUIET_DAYS.
 ACTIVE_DAYS = 90
@@ -71,6 +74,7 @@ def score(model: PipelineModel | None, daily: DataFrame, players: DataFrame, cut
     """
     active = _active_players(daily, players, [cutoff])
     if model is None:
+        log.warning("there is no churn model, for lack of history before %s; every score is one half", cutoff)
         return active.select("player_id", "churned", F.lit(0.5).alias("churn_score"))
     chance = F.round(vector_to_array("probability")[1], 6)
     return model.transform(active).select("player_id", "churned", chance.alias("churn_score"))

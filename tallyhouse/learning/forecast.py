@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date
 
 from pyspark.ml.feature import VectorAssembler
@@ -16,6 +17,8 @@ from tallyhouse.schema import COUNTRIES, DEPOSITS
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 MONTH = date(2025, 12, 1)
 # A day counts half as much as one that is this much more recent.
 HALF_LIFE_DAYS = 60
@@ -55,6 +58,7 @@ def forecast(counts: DataFrame, month: date) -> DataFrame:
     past = days.where(F.col("lead") < 0).withColumn("weight", F.pow(2, F.col("lead") / HALF_LIFE_DAYS))
     future = days.where(F.col("lead") >= 0)
     if past.isEmpty():
+        log.warning("there is no forecast model, for lack of history before %s; every forecast is zero", month)
         return future.select(*counts.columns, F.lit(0.0).alias("forecast_cnt"))
     regression = GeneralizedLinearRegression(
         family="poisson",

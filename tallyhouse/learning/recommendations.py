@@ -6,24 +6,22 @@ from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
-import pandas as pd
-from pyspark.ml.recommendation import ALS
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.learning.factorisation import as_matrix, factorise
 from tallyhouse.learning.features import before
 from tallyhouse.operators.frames import from_rows, stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.operators.ordered import numbered
+from tallyhouse.operators.workers import map_batches
 from tallyhouse.plans.staging import transactions
 from tallyhouse.schema import BETS, GAMES_MAP
-from tallyhouse.sources.storage import materialize, scratch_folder, use_checkpoints
+from tallyhouse.sources.storage import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 CUTOFF = date(2025, 10, 1)
-# One task of the factorisation holds about this many pairs of player and game.
-PAIRS_PER_BLOCK = 5_000_000
-# The factors of this many games, some 10 MB, are broadcast at a time.
+# The factors of about this many games, some 10 MB, are broadcast at a time.
 GAMES_PER_BROADCAST = 100_000
 # A task holds this many scores at a time.
 SCORES_PER_STEP = 4_000_000
@@ -35,37 +33,15 @@ def recommend(played: DataFrame, places: int = 5, games_per_broadcast: int = GAM
     Every game is scored for every player, so even one who has tried nearly all gets what is left.
     """
     spark = played.sparkSession
-    use_checkpoints(spark)
     with scratch_folder(spark) as scratch:
         played = materialize(played, scratch)
-        # ALS takes 32-bit ids.
-        games = materialize(numbered(played.select("game_id").distinct(), ["game_id"], "item"), scratch)
-        game_count = games.count()
-        if not game_count:
+        if played.isEmpty():
             return from_rows(spark, [], "player_id bigint, place bigint, game_id bigint, score double")
-        # A player's list holds each game of the catalogue once at most.
-        tried = lookup(played, games, ["game_id"]).groupBy("player_id").agg(F.collect_list("item").alias("tried"))
-        players = materialize(numbered(materialize(tried, scratch), ["player_id"], "user"), scratch)
-
-        blocks = max(spark.sparkContext.defaultParallelism, played.count() // PAIRS_PER_BLOCK)
-        factorisation = ALS(
-            implicitPrefs=True,
-            rank=12,
-            alpha=4.0,
-            regParam=0.2,
-            maxIter=8,
-            checkpointInterval=4,
-            seed=1,
-            numUserBlocks=blocks,
-            numItemBlocks=blocks,
-        )
-        model = factorisation.fit(players.select("user", F.explode("tried").alias("item"), F.lit(1.0).alias("rating")))
-        tastes = players.join(model.userFactors.toDF("user", "factors"), "user")
-        traits = games.join(model.itemFactors.toDF("item", "factors"), "item")
-        best = stack(
-            _best_untried(tastes, traits.where(F.col("item").between(first, first + games_per_broadcast - 1)), places)
-            for first in range(1, game_count + 1, games_per_broadcast)
-        )
+        tastes, traits = factorise(played, scratch)
+        parts = -(-traits.count() // games_per_broadcast)
+        part_no = F.pmod(F.xxhash64("game_id"), F.lit(parts))
+        catalogue = (traits.where(part_no == part).toArrow() for part in range(parts))
+        best = stack(_best_untried(tastes, games, places, scratch) for games in catalogue if len(games))
         place = F.row_number().over(Window.partitionBy("player_id").orderBy(F.desc("score"), "game_id"))
         ranked = best.select("player_id", place.cast("bigint").alias("place"), "game_id", "score")
         return materialize(ranked.where(F.col("place") <= places))
@@ -79,34 +55,34 @@ def game_recommendations(spark: SparkSession, data_dir: str, cutoff: date = CUTO
     return recommend(lookup(played, catalogue, ["game_id"], "left_semi"))
 
 
-def _best_untried(tastes: DataFrame, traits: DataFrame, places: int) -> DataFrame:
-    """Each player's best untried games among ``traits``, a bounded run of consecutively numbered games."""
-    games = traits.toArrow().sort_by("item")
-    first_item = games["item"][0].as_py()
+def _best_untried(tastes: DataFrame, games: pa.Table, places: int, scratch: str) -> DataFrame:
+    """Each player's best untried games among one part of the catalogue, which is released again afterwards."""
+    games = games.sort_by("game_id")
     shared = tastes.sparkSession.sparkContext.broadcast(
-        (games["game_id"].to_numpy(), np.array(games["factors"].to_pylist()))
+        (games["game_id"].to_numpy(), as_matrix(games["factors"].combine_chunks()))
     )
-    players_per_step = max(1, SCORES_PER_STEP // len(games))
+    players_per_step, keep = max(1, SCORES_PER_STEP // len(games)), min(places, len(games))
 
-    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         game_ids, factors = shared.value
-        keep = min(places, len(game_ids))
         for batch in batches:
             for start in range(0, len(batch), players_per_step):
-                players = batch.iloc[start : start + players_per_step]
-                scores = np.stack(players["factors"]) @ factors.T
-                owners = np.repeat(np.arange(len(players)), players["tried"].map(len))
-                tried = np.concatenate(players["tried"].to_list()) - first_item
-                in_run = (tried >= 0) & (tried < len(game_ids))
-                scores[owners[in_run], tried[in_run]] = -np.inf
+                players = batch[start : start + players_per_step]
+                # Sums that were added up in another order differ in their last digits, which must not decide.
+                scores = np.round(as_matrix(players["factors"]) @ factors.T, 9)
+                tried = players["tried"].flatten().to_numpy()
+                owners = np.repeat(np.arange(len(players)), players["tried"].value_lengths().to_numpy())
+                in_part = np.isin(tried, game_ids)
+                scores[owners[in_part], np.searchsorted(game_ids, tried[in_part])] = -np.inf
                 best = np.argpartition(scores, -keep, axis=1)[:, -keep:]
-                picks = pd.DataFrame(
-                    {
-                        "player_id": np.repeat(players["player_id"].to_numpy(), keep),
-                        "game_id": game_ids[best].ravel(),
-                        "score": np.take_along_axis(scores, best, axis=1).ravel(),
-                    }
-                )
-                yield picks[np.isfinite(picks["score"])]
+                picks = {
+                    "player_id": np.repeat(players["player_id"].to_numpy(), keep),
+                    "game_id": game_ids[best].ravel(),
+                    "score": np.take_along_axis(scores, best, axis=1).ravel(),
+                }
+                yield pa.record_batch(picks).filter(np.isfinite(picks["score"]))
 
-    return tastes.mapInPandas(pick, "player_id bigint, game_id bigint, score double")
+    try:
+        return materialize(map_batches(tastes, pick, "player_id bigint, game_id bigint, score double"), scratch)
+    finally:
+        shared.destroy()

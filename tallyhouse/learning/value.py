@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -19,6 +20,8 @@ from tallyhouse.schema import BETS, DEPOSITS, WITHDRAWALS
 from tallyhouse.sources.storage import materialize, new_folder, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 CUTOFF = date(2025, 10, 1)
 HORIZON_DAYS = 90
 
@@ -76,6 +79,8 @@ def score(model: PipelineModel | None, daily: DataFrame, cutoff: date) -> DataFr
 
     Without a model, the prediction is that the last quarter repeats.
     """
+    if model is None:
+        log.warning("there is no value model, for lack of history before %s; the last quarter is repeated", cutoff)
     depositors = _depositors(daily, [cutoff])
     scored = model.transform(depositors) if model else depositors.withColumn("prediction", F.col("usd_90"))
     predicted = F.expm1(F.least(F.greatest("prediction", F.lit(0.0)), F.lit(_MAX_LOG_USD)))
