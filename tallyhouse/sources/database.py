@@ -7,7 +7,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
-from urllib.parse import urlparse
+from urllib.parse import unquote, urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -22,10 +22,11 @@ log = logging.getLogger(__name__)
 SETTINGS_PREFIX = "spark.tallyhouse.jdbc."
 WRITE_ATTEMPTS = 3
 BATCH_ROWS = 10_000
+ROWS_PER_TRANSACTION = 500_000
 
-# The widest text and number that both PostgreSQL and Derby take.
-_TEXT_TYPE = "VARCHAR(32672)"
-_MAX_PRECISION = 31
+# The widest comparable text and the widest number that Derby has. Other databases get the full types.
+_DERBY_TEXT = "VARCHAR(32672)"
+_DERBY_PRECISION = 31
 
 
 @dataclass(frozen=True)
@@ -70,12 +71,16 @@ class Database:
 
     def create(self, table: Table) -> None:
         """Create a table with its primary key, unless it exists. Foreign keys are not declared."""
+        if not self._exists(table):
+            self.execute(self.definition(table))
+
+    def definition(self, table: Table) -> str:
+        """The statement that creates a table in this kind of database."""
         lengths = self._key_lengths(table)
-        columns = [f'"{column.name}" {_column_type(column)} NOT NULL' for column in table.fields]
+        columns = [f'"{column.name}" {self._column_type(column)} NOT NULL' for column in table.fields]
         columns += [f'"{name}" INTEGER NOT NULL' for name in lengths]
         key = ", ".join(f'"{name}"' for name in (*table.key, *lengths))
-        if not self._exists(table):
-            self.execute(f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))")
+        return f"CREATE TABLE {table.name} ({', '.join(columns)}, PRIMARY KEY ({key}))"
 
     def read(self, table: Table) -> DataFrame:
         """A table's rows, fetched over several connections by ranges of the first key column."""
@@ -92,7 +97,7 @@ class Database:
             reader.options(partitionColumn=column, lowerBound=low, upperBound=high, numPartitions=self.connections)
         return reader.load().select(*[F.col(column.name).cast(column.type) for column in table.fields])
 
-    def insert_absent(self, table: Table, rows: DataFrame) -> None:
+    def insert_absent(self, table: Table, rows: DataFrame, rows_per_transaction: int = ROWS_PER_TRANSACTION) -> None:
         """Insert those of ``rows``, one per key, whose key the table lacks. Creates the table if needed.
 
         Each task is one transaction. If an executor is lost between its commit and its report, the
@@ -100,10 +105,8 @@ class Database:
         """
         self.create(table)
         for attempts_left in reversed(range(WRITE_ATTEMPTS)):
-            new = absent(rows, self.read(table), table.key).withColumns(self._key_lengths(table))
-            writer = new.write.options(numPartitions=self.connections, batchsize=BATCH_ROWS)
             try:
-                return writer.jdbc(self.url, table.name, "append", dict(self.properties))
+                return self._insert(table, absent(rows, self.read(table), table.key), rows_per_transaction)
             except Py4JJavaError:
                 if not attempts_left:
                     raise
@@ -127,6 +130,28 @@ class Database:
                 connection.createStatement().execute(statement)
             connection.commit()
 
+    def _insert(self, table: Table, rows: DataFrame, rows_per_transaction: int) -> None:
+        """The whole cluster writes the rows to sorted files, which then go in a few at a time."""
+        with storage.scratch_folder(self.spark) as scratch:
+            writer = rows.sortWithinPartitions(*table.key).write.option("maxRecordsPerFile", rows_per_transaction)
+            writer.parquet(scratch)
+            reader = self.spark.read.schema(rows.schema)
+            files = sorted(reader.parquet(scratch).inputFiles())
+            for first in range(0, len(files), self.connections):
+                wave = reader.parquet(*map(unquote, files[first : first + self.connections]))
+                writer = wave.withColumns(self._key_lengths(table)).write
+                writer.options(numPartitions=self.connections, batchsize=BATCH_ROWS)
+                writer.jdbc(self.url, table.name, "append", dict(self.properties))
+
+    @property
+    def _is_derby(self) -> bool:
+        return self.url.startswith("jdbc:derby:")
+
+    def _column_type(self, column: Field) -> str:
+        if column.type == "string":
+            return _DERBY_TEXT if self._is_derby else "TEXT"
+        return (column.type.replace("(38,", f"({_DERBY_PRECISION},") if self._is_derby else column.type).upper()
+
     def _exists(self, table: Table) -> bool:
         try:
             self.execute(f"SELECT 1 FROM {table.name} WHERE 1 = 0")
@@ -136,7 +161,7 @@ class Database:
 
     def _key_lengths(self, table: Table) -> dict:
         """Derby ignores trailing spaces when it compares text, so there a text key includes its length."""
-        if not self.url.startswith("jdbc:derby:"):
+        if not self._is_derby:
             return {}
         texts = [column.name for column in table.fields if column.name in table.key and column.type == "string"]
         return {f"{name}_length": F.length(name) for name in texts}
@@ -154,9 +179,3 @@ class Database:
         finally:
             connection.rollback()
             connection.close()
-
-
-def _column_type(column: Field) -> str:
-    if column.type == "string":
-        return _TEXT_TYPE
-    return column.type.replace("(38,", f"({_MAX_PRECISION},").upper()

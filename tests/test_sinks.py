@@ -1,5 +1,6 @@
 """The shared folder, the ledger store and the relational database."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -61,6 +62,26 @@ def test_a_stored_database_row_wins(spark, database):
     assert sorted(tuples(database.read(PROVIDERS_MAP))) == [(1, "old"), (2, "new")]
 
 
+def test_only_derby_gets_narrowed_types(spark):
+    # The address is made up for the test, and nothing connects to it.
+    definition = Database(spark, "jdbc:postgresql://host/db").definition(SUMMARY_TABLE)
+    assert '"country" TEXT' in definition and '"net_usd" DECIMAL(38,2)' in definition
+    assert '"net_usd" DECIMAL(31,2)' in Database(spark, "jdbc:derby:db").definition(SUMMARY_TABLE)
+
+
+def test_rows_go_in_by_transactions_of_a_bounded_size(spark, database, monkeypatch):
+    write, sizes = DataFrameWriter.jdbc, []
+
+    def noting_size(writer, *args):
+        write(writer, *args)
+        sizes.append(database.read(PROVIDERS_MAP).count())
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", noting_size)
+    rows = frame(spark, PROVIDERS_MAP, [(number, "name") for number in range(7)]).coalesce(1)
+    replace(database, connections=1).insert_absent(PROVIDERS_MAP, rows, rows_per_transaction=3)
+    assert sizes == [3, 6, 7]
+
+
 def test_a_task_that_runs_again_after_its_commit_repeats_no_row(spark, database, monkeypatch):
     write = DataFrameWriter.jdbc
 
