@@ -1,8 +1,8 @@
-"""The monthly job: load a delivery, publish the models, run the checks, write the reports."""
+"""The monthly job: load a delivery, publish the models, store the mart, run the checks, write the reports."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -11,15 +11,17 @@ from enum import Enum
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_literal
 from tallyhouse.jobs.exports import export_reports
+from tallyhouse.jobs.refresh import is_stored, mart_folder, read_summary, store_summary
 from tallyhouse.loading.deliveries import LoadReport, check_deliveries, load_deliveries, load_delivery, unpacked_archive
 from tallyhouse.operators.frames import from_rows
-from tallyhouse.plans.catalog import ANALYTICS, MART, RAW, create_namespaces, publish, published_models
-from tallyhouse.plans.marts import USD_TOTALS, added_up, summary_of
-from tallyhouse.quality.checks import CheckResult, Models
+from tallyhouse.plans.catalog import ANALYTICS, MART, RAW, create_namespaces, publish, staging_models
+from tallyhouse.plans.marts import SUMMARY_DDL, USD_TOTALS, added_up, summary_of
+from tallyhouse.quality.checks import CheckResult
 from tallyhouse.quality.suite import failed_checks
 from tallyhouse.schema import RAW_TABLES, TOTAL
-from tallyhouse.sources.storage import materialize, scratch_folder
+from tallyhouse.sources.storage import append_parquet, make_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 
 # A replay publishes under its own names, so that it never redirects the live models.
@@ -46,21 +48,28 @@ class Run:
 
 
 def run_monthly_job(
-    warehouse: Warehouse, deliveries: Mapping[date, str], reports_dir: str, raw: str = RAW, analytics: str = ANALYTICS
-) -> list[Run]:
-    """Run the job once for each delivery's folder, oldest first. A run stops at its first failing stage.
-
-    A rejected delivery changes nothing. Failed checks leave the new mart visible but keep the previous
-    reports in place. A failed run does not prevent later ones.
+    warehouse: Warehouse,
+    deliveries: Mapping[date, str],
+    reports_dir: str,
+    raw: str = RAW,
+    analytics: str = ANALYTICS,
+    mart_dir: str | None = None,
+) -> Iterator[Run]:
+    """Run the job for each delivery's folder, oldest first, as its result is asked for.
+
+    A run stops at its first failing stage, and does not prevent later ones. A rejected delivery changes nothing.
+    Any other leaves the new mart in ``mart_dir``, by default in the warehouse, for other processes to read.
+    Failed checks do not hide that mart, but keep the previous reports in place.
     """
-    runs = []
+    is_published = False
     for load in load_deliveries(warehouse, deliveries):
-        if load.accepted:
+        if not load.accepted:
+            yield Run(Status.LOAD_FAILED, load)
+            continue
+        if not is_published:
             publish(warehouse, raw, analytics)
-            runs.append(_check_and_report(load, published_models(warehouse.spark, analytics), reports_dir))
-        else:
-            runs.append(Run(Status.LOAD_FAILED, load))
-    return runs
+            is_published = True
+        yield _store_check_and_report(load, warehouse, mart_dir or mart_folder(warehouse), reports_dir)
 
 
 def monthly_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +94,23 @@ def monthly_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def durable_mart_publish(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the monthly job, and return the mart that a reader who knows only its folder finds after each run.
+
+    Every reader is a new session, which shares no tables or file listings with the job.
+    """
+    warehouse, deliveries = empty_warehouse(spark), unpacked_archive(Warehouse(spark, data_dir))
+    create_namespaces(spark, *REPLAY_NAMESPACES, parent=warehouse.root)
+    mart_dir, seen_dir = mart_folder(warehouse), f"{warehouse.root}/seen"
+    make_folder(spark, seen_dir)
+    for run in run_monthly_job(warehouse, deliveries, f"{warehouse.root}/reports", *REPLAY_NAMESPACES):
+        reader = spark.newSession()
+        if is_stored(reader, mart_dir):
+            seen = read_summary(reader, mart_dir).withColumn("delivery_date", date_literal(run.load.delivery_date))
+            append_parquet(seen.write, seen_dir)
+    return spark.read.schema(f"delivery_date date, {SUMMARY_DDL}").parquet(seen_dir)
+
+
 def monthly_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """A recovery drill: load the archived deliveries with one load broken off, and return the mart.
 
@@ -101,17 +127,17 @@ def monthly_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_of(warehouse)
 
 
-def _check_and_report(load: LoadReport, models: Models, reports_dir: str) -> Run:
-    with scratch_folder(models[MART].sparkSession) as scratch:
-        # The checks and the reports read one written copy, so what is reported is what was checked.
-        summary = materialize(models[MART], scratch)
-        figures = summary.agg(F.count("*").alias("mart_rows"), *added_up(USD_TOTALS)).first()
-        if failed := failed_checks({**models, MART: summary}):
-            return Run(Status.CHECKS_FAILED, load, failed, figures)
-        if not figures.mart_rows:
-            return Run(Status.MART_EMPTY, load, failed, figures)
-        export_reports(summary, reports_dir)
-        return Run(Status.REPORTED, load, failed, figures)
+def _store_check_and_report(load: LoadReport, warehouse: Warehouse, mart_dir: str, reports_dir: str) -> Run:
+    store_summary(warehouse, mart_dir)
+    # The checks and the reports read the stored mart, so what readers see is what was checked.
+    summary = read_summary(warehouse.spark, mart_dir)
+    figures = summary.agg(F.count("*").alias("mart_rows"), *added_up(USD_TOTALS)).first()
+    if failed := failed_checks(staging_models(warehouse) | {MART: summary}):
+        return Run(Status.CHECKS_FAILED, load, failed, figures)
+    if not figures.mart_rows:
+        return Run(Status.MART_EMPTY, load, failed, figures)
+    export_reports(summary, reports_dir)
+    return Run(Status.REPORTED, load, failed, figures)
 
 
 def _load_until_broken_off(warehouse: Warehouse, deliveries: Mapping[date, str]) -> date | None:

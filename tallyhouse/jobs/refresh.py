@@ -4,15 +4,15 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import date_literal, month_starts
 from tallyhouse.loading.feeds import as_stored, new_rows, new_transactions
 from tallyhouse.loading.merges import append_from_feed, append_transactions, quarantine_incomplete
 from tallyhouse.operators.frames import concurrently, stack
-from tallyhouse.operators.joins import narrowed_to
-from tallyhouse.plans.marts import GRAIN, MEASURES, SUMMARY_DDL, summarize, summary_of
-from tallyhouse.plans.staging import ExchangeRates, player_attributes, transactions, with_month
+from tallyhouse.plans.marts import GRAIN, MEASURES, SUMMARY_DDL, mart_measures, subtotals, summarize
+from tallyhouse.plans.staging import ExchangeRates, countries, player_attributes, transactions, usd_ledger, with_month
 from tallyhouse.schema import (
     CURRENCY_RATES,
     PLAYER_FEED,
@@ -22,24 +22,40 @@ from tallyhouse.schema import (
     TRANSACTION_TABLES,
     TXN_FEED,
 )
-from tallyhouse.sources.partitions import distinct_months, partitioned_writer, replace_months
-from tallyhouse.sources.storage import exists, materialize, scratch_folder, write_note
+from tallyhouse.sources import storage
+from tallyhouse.sources.partitions import distinct_months, replace_months, stored_months
+from tallyhouse.sources.storage import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 _BUILT_NOTE = "_BUILT"
+# Hidden beside the months: who has transactions that the mart drops for want of a row in players, and when.
+_UNKNOWN_PLAYERS, _UNKNOWN_DDL = "_unknown/players", "player_id bigint, month date"
+
+
+def mart_folder(warehouse: Warehouse) -> str:
+    """Where the mart is stored unless a job is told otherwise."""
+    return f"{warehouse.root}/monthly_summary.parquet"
 
 
 def store_summary(warehouse: Warehouse, mart_dir: str) -> None:
-    """Write the whole monthly summary as a table with one folder per month, over any older version."""
-    writer = partitioned_writer(summary_of(warehouse), "month").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(mart_dir, mode="overwrite")
-    if not is_stored(warehouse.spark, mart_dir):
-        write_note(warehouse.spark, f"{mart_dir}/{_BUILT_NOTE}", "all months have been written")
+    """Write the whole monthly summary as a table with one folder per month. No row of an older version stays."""
+    spark = warehouse.spark
+    stranger = F.when(F.isnull("country"), F.col("player_id")).alias("player_id")
+    by_player = subtotals(usd_ledger(warehouse), ["month"]).join(countries(warehouse), "player_id", "left")
+    with scratch_folder(spark) as scratch:
+        totals = materialize(by_player.groupBy(*GRAIN, stranger).agg(*mart_measures()), scratch)
+        summary = totals.where(F.isnotnull("country")).drop("player_id")
+        storage.make_folder(spark, mart_dir)
+        replace_months(summary, mart_dir, {*stored_months(spark, mart_dir), *distinct_months(summary)})
+        strangers = totals.where(F.isnull("country")).select("player_id", "month")
+        strangers.write.parquet(f"{mart_dir}/{_UNKNOWN_PLAYERS}", mode="overwrite")
+    if not is_stored(spark, mart_dir):
+        storage.write_note(spark, f"{mart_dir}/{_BUILT_NOTE}", "all months have been written")
 
 
 def is_stored(spark: SparkSession, mart_dir: str) -> bool:
     """Whether :func:`store_summary` has ever finished. The folder alone may be left from a run that died."""
-    return exists(spark, f"{mart_dir}/{_BUILT_NOTE}")
+    return storage.exists(spark, f"{mart_dir}/{_BUILT_NOTE}")
 
 
 def read_summary(spark: SparkSession, mart_dir: str) -> DataFrame:
@@ -51,10 +67,11 @@ def refresh_summary(warehouse: Warehouse, feeds: Warehouse, mart_dir: str) -> li
     """Insert the feeds' new rows into the warehouse and rewrite the months of the mart that they affect.
 
     The mart is written first. If the job stops, whatever it has not yet inserted is new again on the next
-    run, so no month can be left stale. Returns the rewritten months.
+    run, so no month can be left stale. Beyond the ids, stored transactions are read only in the months that
+    may change. Returns the rewritten months.
     """
     spark = warehouse.spark
-    quarantine_incomplete(warehouse, feeds.read(TXN_FEED))
+    quarantine_incomplete(warehouse.recover(), feeds.read(TXN_FEED))
     unseen = [
         as_stored(new_transactions(warehouse, feeds.read(TXN_FEED))).select(*TRANSACTION_COLUMNS),
         new_rows(warehouse, PLAYERS, feeds.read(PLAYER_FEED)),
@@ -67,14 +84,19 @@ def refresh_summary(warehouse: Warehouse, feeds: Warehouse, mart_dir: str) -> li
 
         all_rates = ExchangeRates(warehouse.read(CURRENCY_RATES).union(rates))
         all_countries = player_attributes(warehouse.read(PLAYERS).union(players), "country")
-        affected = [with_month(txns)]
-        if not players.isEmpty():
-            affected.append(_months_of_players(warehouse, players))
+        strangers_dir = f"{mart_dir}/{_UNKNOWN_PLAYERS}"
+        strangers = spark.read.schema(_UNKNOWN_DDL).parquet(strangers_dir)
+        affected = [with_month(txns), strangers.join(player_attributes(players), "player_id", "left_semi")]
         if not rates.isEmpty():
-            affected.append(_repriced_months(warehouse, all_rates))
+            in_force = _months_in_force(warehouse, rates, stored_months(spark, mart_dir))
+            affected.append(_repriced_months(warehouse, all_rates, in_force))
         months = distinct_months(stack(rows.select("month") for rows in affected))
         ledger = with_month(all_rates.convert(transactions(warehouse, months=months).union(txns)))
         replace_months(summarize(ledger, all_countries), mart_dir, months)
+        active = with_month(txns).select("player_id", "month").distinct()
+        new_strangers = materialize(active.join(all_countries, "player_id", "left_anti"), scratch)
+        if not new_strangers.isEmpty():
+            storage.append_parquet(new_strangers.write, strangers_dir)
 
         append_from_feed(warehouse, PLAYERS, players)
         append_from_feed(warehouse, CURRENCY_RATES, rates)
@@ -89,7 +111,7 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     """
     source = Warehouse(spark, data_dir)
     warehouse = source.copy([PLAYERS, CURRENCY_RATES, *TRANSACTION_TABLES])
-    mart_dir = f"{warehouse.root}/monthly_summary.parquet"
+    mart_dir = mart_folder(warehouse)
     store_summary(warehouse, mart_dir)
     refresh_summary(warehouse, source, mart_dir)
     if left_over := refresh_summary(warehouse, source, mart_dir):
@@ -97,15 +119,17 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame
     return read_summary(spark, mart_dir)
 
 
-def _months_of_players(warehouse: Warehouse, players: DataFrame) -> DataFrame:
-    """The months in which late players have stored transactions, which the mart has been dropping."""
-    ids = player_attributes(players)
-    activity = narrowed_to(with_month(transactions(warehouse)), ids, ["player_id"]).select("player_id", "month")
-    return activity.distinct().join(ids, "player_id", "left_semi")
+def _months_in_force(warehouse: Warehouse, rates: DataFrame, months: list[date]) -> list[date]:
+    """Those of ``months`` in which one of the new ``rates`` holds for a day or more."""
+    history = stack([warehouse.read(CURRENCY_RATES), rates.withColumn("is_new", F.lit(True))])
+    until = F.date_sub(F.lead("date").over(Window.partitionBy("currency").orderBy("date")), 1)
+    last = F.greatest("date", F.least(until, date_literal(max(months, default=date.min))))
+    spans = history.withColumn("last", last).where("is_new")
+    return sorted({*distinct_months(spans.select(F.explode(month_starts("date", "last")).alias("month")))} & {*months})
 
 
-def _repriced_months(warehouse: Warehouse, new_rates: ExchangeRates) -> DataFrame:
-    """The months in which some stored transaction gets a different rate."""
-    days = transactions(warehouse).select("currency", "txn_date").distinct()
+def _repriced_months(warehouse: Warehouse, new_rates: ExchangeRates, months: list[date]) -> DataFrame:
+    """Those of ``months`` in which some stored transaction gets a different rate."""
+    days = transactions(warehouse, months=months).select("currency", "txn_date").distinct()
     booked = ExchangeRates.of(warehouse).attach(days).select(*days.columns, F.col("rate_to_usd").alias("booked"))
     return with_month(new_rates.attach(booked).where(~F.col("booked").eqNullSafe(F.col("rate_to_usd"))))

@@ -12,8 +12,9 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import date
+from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import date_literal
@@ -91,7 +92,7 @@ def check_deliveries(warehouse: Warehouse, folders: Mapping[date, str]) -> Itera
     with scratch_folder(warehouse.spark) as scratch:
         records, files = read_deliveries(warehouse.spark, folders, scratch)
         typed = typed_records(with_table_name(without_headers(records)))
-        typed = materialize(typed.drop("raw_text"), scratch)
+        typed = materialize(typed.drop("raw_text", "open_quote"), scratch, folders=["delivery_date"])
         for report in _reports_on_text(typed, files):
             if report.accepted:
                 own_records = typed.where(F.col("delivery_date") == date_literal(report.delivery_date))
@@ -108,14 +109,12 @@ def unpacked_archive(source: Warehouse) -> dict[date, str]:
 def load_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all archived deliveries into an empty warehouse, and account for each table after each."""
     warehouse = empty_warehouse(spark)
-    sizes, audit = {table.name: 0 for table in RAW_TABLES}, []
-    for report in load_deliveries(warehouse, unpacked_archive(Warehouse(spark, data_dir))):
-        if report.accepted:
-            sizes = warehouse.row_counts()
-        audit += [
-            (report.delivery_date, name, report.accepted, report.offered[name], report.inserted[name], size)
-            for name, size in sizes.items()
-        ]
+    reports = list(load_deliveries(warehouse, unpacked_archive(Warehouse(spark, data_dir))))
+    stored, sizes, audit = warehouse.rows_by_delivery(), Counter(), []
+    for report, name in product(reports, [table.name for table in RAW_TABLES]):
+        day = report.delivery_date
+        sizes[name] += stored[name, day]
+        audit.append((day, name, report.accepted, report.offered[name], report.inserted[name], sizes[name]))
     return from_rows(
         spark,
         audit,
@@ -141,10 +140,13 @@ def _reports_on_text(typed: DataFrame, files: Mapping[date, set[str]]) -> list[L
 def _check_keys(warehouse: Warehouse, typed: DataFrame, report: LoadReport, scratch: str) -> CheckedDelivery:
     """Keep the first record of each unseen key. Only these need parents, which may be new themselves."""
     first = first_per_key(with_record_key(typed), RECORD_KEY, "record_id")
-    new = materialize(absent(first, stored_keys(warehouse), RECORD_KEY).select(*typed.columns), scratch)
+    counted = Observation()
+    counts = [F.count_if(F.col("table_name") == table.name).alias(table.name) for table in RAW_TABLES]
+    new = absent(first, stored_keys(warehouse), RECORD_KEY).select(*typed.columns).observe(counted, *counts)
+    new = materialize(new, scratch, folders=["table_name"])
     if problems := _orphans(warehouse, new):
         return CheckedDelivery(warehouse, replace(report, problems=problems))
-    inserted = Counter(dict(new.groupBy("table_name").count().collect()))
+    inserted = +Counter(counted.get) if new.inputFiles() else Counter()
     return CheckedDelivery(warehouse, replace(report, inserted=inserted), new)
 
 

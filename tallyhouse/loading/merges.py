@@ -54,13 +54,14 @@ def quarantine_incomplete(warehouse: Warehouse, feed: DataFrame) -> None:
 
 def insert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:
     """Insert the first complete version of each unseen key; a stored row always wins. Returns the rows inserted."""
-    quarantine_incomplete(warehouse, feed)
+    quarantine_incomplete(warehouse.recover(), feed)
     return _store_if_any(new_transactions(warehouse, feed), lambda rows: append_transactions(warehouse, rows))
 
 
 def insert_rows(warehouse: Warehouse, table: Table, feed: DataFrame) -> int:
     """Insert the first storable version of each unseen player or rate. Returns the rows inserted."""
-    return _store_if_any(new_rows(warehouse, table, feed), lambda rows: append_from_feed(warehouse, table, rows))
+    unseen = new_rows(warehouse.recover([table]), table, feed)
+    return _store_if_any(unseen, lambda rows: append_from_feed(warehouse, table, rows))
 
 
 def upsert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:
@@ -71,7 +72,7 @@ def upsert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:
     key = list(TXN_FEED.key)
     latest = as_stored(last_per_key(feed.where(is_complete()), key, "seq_no")).select(*TRANSACTION_COLUMNS)
     values = F.struct(*TRANSACTION_VALUES)
-    stored = narrowed_to(transactions(warehouse), latest, key).select(*key, values.alias("stored"))
+    stored = narrowed_to(transactions(warehouse.recover()), latest, key).select(*key, values.alias("stored"))
     changes = (
         latest.join(stored, key, "left")
         .where(~values.eqNullSafe(F.col("stored")))

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
+from itertools import accumulate
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import is_one_of
+from tallyhouse.functions.dates import date_literal, is_one_of
 from tallyhouse.sources import storage
 
 
@@ -20,17 +21,21 @@ def partitioned_writer(rows: DataFrame, *columns: str) -> DataFrameWriter:
     return rows.hint("rebalance", *columns).write.partitionBy(*columns)
 
 
-def replace_months(rows: DataFrame, path: str, months: Collection[date]) -> None:
+def replace_months(
+    rows: DataFrame, path: str, months: Collection[date], files: Mapping[date, int] | None = None
+) -> None:
     """Make the given months of the table at ``path`` hold exactly ``rows``; other months stay.
 
-    ``rows`` needs a ``month`` column, and may itself be read from the table.
+    ``rows`` needs a ``month`` column, and may itself be read from the table. ``files`` says how many files
+    each month gets; without it, Spark sizes them.
     """
     if not months:
         return
     spark = rows.sparkSession
     folders = [f"{path}/month={month}" for month in months]
     old_files = {folder: next(storage.list_names(spark, folder), None) for folder in folders}
-    writer = partitioned_writer(rows.where(is_one_of(F.col("month"), months)), "month")
+    rows = rows.where(is_one_of(F.col("month"), months))
+    writer = _counted_writer(rows, files) if files else partitioned_writer(rows, "month")
     writer.option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
     # Spark replaces only the months that it writes rows to, so a month that lost them all is blanked.
     for folder, old_file in old_files.items():
@@ -38,6 +43,20 @@ def replace_months(rows: DataFrame, path: str, months: Collection[date]) -> None
             rows.drop("month").limit(0).write.parquet(folder, mode="overwrite")
 
 
+def stored_months(spark: SparkSession, path: str) -> list[date]:
+    """The sorted months that have a folder in the table at ``path``."""
+    names = [name for name in storage.list_names(spark, path) if name.startswith("month=")]
+    return sorted(date.fromisoformat(name.removeprefix("month=")) for name in names)
+
+
 def distinct_months(rows: DataFrame) -> list[date]:
     """The sorted values of the ``month`` column, of which there are twelve a year at most."""
     return sorted(rows.agg(F.collect_set("month")).first()[0])
+
+
+def _counted_writer(rows: DataFrame, files: Mapping[date, int]) -> DataFrameWriter:
+    """A writer with one task for each file that is wanted."""
+    place = (F.array_position(F.array(*map(date_literal, files)), F.col("month")) - 1).cast("int")
+    first, count = F.lit([0, *accumulate(files.values())])[place], F.lit(list(files.values()))[place]
+    task = first + F.pmod(F.hash(*rows.columns), count)
+    return rows.repartitionById(sum(files.values()), task).write.partitionBy("month").option("maxRecordsPerFile", 0)

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass, replace
+import logging
+from collections import Counter
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,10 @@ from tallyhouse.sources import partitions, storage
 ORIGIN_TYPES = {"delivery_date": "date", "feed_action": "string"}
 
 _PATH_PROPERTY = "tallyhouse.path"
+# A replacement is first written whole to a journal in this hidden folder. The two notes say how far it got.
+_JOURNALS, _READY, _FINISHED = "_replacements", "READY", "FINISHED"
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -26,12 +32,11 @@ class Warehouse:
 
     A table may be a single file or a folder. Tables of transactions that are created here have one
     subfolder per month. One job at a time may write. After :meth:`register`, the raw tables also have
-    names in the catalog, and every write shows up under them.
+    names in the catalog, and every write shows up under them, whichever ``Warehouse`` object makes it.
     """
 
     spark: SparkSession
     root: str
-    namespace: str | None = None
 
     def path(self, table: Table) -> str:
         """The file or folder of a table."""
@@ -67,10 +72,30 @@ class Warehouse:
         names = stack(self.read(table).select(F.lit(table.name).alias("name")) for table in tables)
         return {table.name: 0 for table in tables} | dict(names.groupBy("name").count().collect())
 
+    def rows_by_delivery(self) -> Counter[tuple[str, date | None]]:
+        """How many rows of each raw table, by name, came with each delivery."""
+        origins = stack(
+            self.read(table, "delivery_date").select(F.lit(table.name).alias("name"), "delivery_date")
+            for table in RAW_TABLES
+        )
+        return Counter({(name, day): count for name, day, count in origins.groupBy(origins.columns).count().collect()})
+
     def create(self, tables: Sequence[Table] = RAW_TABLES) -> Warehouse:
-        """Create the tables that are absent, empty."""
+        """Get ready to write: create the tables that are absent, empty, and :meth:`recover` the others."""
         for table in tables:
             storage.make_folder(self.spark, self.path(table))
+        return self.recover(tables)
+
+    def recover(self, tables: Sequence[Table] = RAW_TABLES) -> Warehouse:
+        """Finish any replacement that a crash broke off. A job that writes does this before it reads."""
+        for table in tables:
+            for name in list(storage.list_names(self.spark, self._journals(table))):
+                journal = f"{self._journals(table)}/{name}"
+                notes = set(storage.list_names(self.spark, journal))
+                if _READY in notes and _FINISHED not in notes:
+                    self._apply(table, journal)
+                    storage.write_note(self.spark, f"{journal}/{_FINISHED}", "this folder can be deleted")
+                log.warning("%s holds a copy of rows from a run that broke off, and can be deleted", journal)
         return self
 
     def append(self, table: Table, rows: DataFrame) -> None:
@@ -82,12 +107,20 @@ class Warehouse:
         storage.append_parquet(writer, self.path(table))
         self._refresh(table)
 
-    def replace_months(self, table: Table, rows: DataFrame, months: Collection[date]) -> None:
-        """Make the given months of a table of transactions hold exactly ``rows``."""
+    def replace_months(
+        self, table: Table, rows: DataFrame, months: Collection[date], files: Mapping[date, int] | None = None
+    ) -> None:
+        """Make the given months of a table of transactions hold exactly ``rows``, which may be read from it."""
         if not self.is_monthly(table):
             raise ValueError(f"{self.path(table)} is not split into month folders")
-        partitions.replace_months(_with_month(table, rows), self.path(table), months)
-        self._refresh(table)
+        if months:
+            self._replace(table, rows, months, files)
+
+    def replace_all(self, table: Table, rows: DataFrame) -> None:
+        """Make a table that is not split into months hold exactly ``rows``, which may be read from it."""
+        if table.kind:
+            raise ValueError(f"{table.name} is replaced month by month")
+        self._replace(table, rows, [], None)
 
     def copy(self, tables: Sequence[Table], root: str | None = None) -> Warehouse:
         """A new warehouse with copies of ``tables``, by default in the shared folder."""
@@ -95,22 +128,56 @@ class Warehouse:
         concurrently(self.spark, lambda table: target.append(table, self.read(table)), tables)
         return target
 
-    def register(self, namespace: str) -> Warehouse:
+    def register(self, namespace: str) -> None:
         """Give the raw tables names in an existing catalog namespace, without copying them."""
-        registered = replace(self, namespace=namespace)
         for table in RAW_TABLES:
-            registered._declare(table)
-            registered._refresh(table)
-        return registered
-
-    def _declare(self, table: Table) -> None:
-        name, path = f"{self.namespace}.{table.name}", storage.absolute(self.spark, self.path(table))
-        if self.spark.catalog.tableExists(name):
-            declared_path = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_PATH_PROPERTY)
-            if declared_path == path:
-                return
-            if declared_path is None:
-                raise ValueError(f"{name} exists and is not a warehouse table")
+            self._declare(table, namespace)
+            self._refresh(table, [namespace])
+
+    def _journals(self, table: Table) -> str:
+        return f"{self.root}/{_JOURNALS}/{table.name}"
+
+    def _replace(
+        self, table: Table, rows: DataFrame, months: Collection[date], files: Mapping[date, int] | None
+    ) -> None:
+        """Replacing deletes before it renames, so the new rows are kept aside until it has ended."""
+        with storage.journal_folder(self.spark, self._journals(table)) as journal:
+            _stored_columns(table, rows).write.parquet(f"{journal}/rows")
+            for month in months:
+                storage.make_folder(self.spark, f"{journal}/month={month}")
+            storage.write_note(self.spark, f"{journal}/{_READY}", "these rows replace the months beside them")
+            self._apply(table, journal, files)
+
+    def _apply(self, table: Table, journal: str, files: Mapping[date, int] | None = None) -> None:
+        rows = self.spark.read.parquet(f"{journal}/rows")
+        if table.kind:
+            months = partitions.stored_months(self.spark, journal)
+            partitions.replace_months(_with_month(table, rows), self.path(table), months, files)
+        else:
+            rows.write.parquet(self.path(table), mode="overwrite")
+        self._refresh(table)
+
+    def _declared_path(self, table: Table, namespace: str) -> str | None:
+        """The folder behind a catalog name: None if the name is free, and empty if it is somebody else's."""
+        catalog = self._catalog
+        if not catalog.tableExists(namespace.lower(), table.name):
+            return None
+        path = catalog.getTable(namespace.lower(), table.name).properties().get(_PATH_PROPERTY)
+        return path.get() if path.isDefined() else ""
+
+    @property
+    def _catalog(self):
+        """The metastore itself. Every write asks it, and going through SQL would plan a query each time."""
+        return self.spark._jsparkSession.sharedState().externalCatalog()
+
+    def _declare(self, table: Table, namespace: str) -> None:
+        name, path = f"{namespace}.{table.name}", storage.absolute(self.spark, self.path(table))
+        declared_path = self._declared_path(table, namespace)
+        if declared_path == path:
+            return
+        if declared_path == "":
+            raise ValueError(f"{name} exists and is not a warehouse table")
+        if declared_path:
             # The table is external, so this frees the name and leaves the files.
             self.spark.sql(f"DROP TABLE {name}")
         layout = "PARTITIONED BY (month date)" if self.is_monthly(table) else ""
@@ -120,12 +187,15 @@ class Warehouse:
             args={"path": path},
         )
 
-    def _refresh(self, table: Table) -> None:
-        if self.namespace:
-            name = f"{self.namespace}.{table.name}"
-            if self.is_monthly(table):
-                self.spark.catalog.recoverPartitions(name)
-            self.spark.catalog.refreshTable(name)
+    def _refresh(self, table: Table, namespaces: Sequence[str] | None = None) -> None:
+        """Show the table's present files under every catalog name that points to them."""
+        path = storage.absolute(self.spark, self.path(table))
+        for namespace in namespaces or self._catalog.listDatabases().mkString(" ").split():
+            if self._declared_path(table, namespace) == path:
+                name = f"`{namespace}`.{table.name}"
+                if self.is_monthly(table):
+                    self.spark.catalog.recoverPartitions(name)
+                self.spark.catalog.refreshTable(name)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:

@@ -8,13 +8,13 @@ from pathlib import Path
 import pytest
 
 from tallyhouse.loading.deliveries import check_deliveries, load_delivery, load_raw
-from tallyhouse.loading.quarantine import load_leniently, load_with_quarantine
+from tallyhouse.loading.quarantine import load_folders_leniently, load_leniently, load_with_quarantine
 from tallyhouse.loading.records import data_records
 from tallyhouse.schema import CSV_RECORDS, DEPOSITS, PLAYERS, RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 from tests.datasets import WORKED_EXAMPLE
 from tests.row_by_row import lenient_load, strict_load
-from tests.support import bag, contents, read_tables, tuples, write_delivery
+from tests.support import bag, contents, read_tables, tuples, write_delivery, write_tables
 
 DAY = date(2024, 4, 1)
 NEW_PLAYER = {"players": [(6, "2024-01-01", "vip", "IN")]}
@@ -60,6 +60,36 @@ def test_other_encodings_and_line_endings_are_rejected(loaded, tmp_path, content
     assert problem.startswith("providers_map.csv has 1 malformed records")
 
 
+@pytest.mark.parametrize("first_lines, line", [('id,"name', 1), ('id,name\n3,"open', 2)])
+def test_a_quote_that_is_never_closed_rejects_a_file_of_any_size(loaded, tmp_path, first_lines, line):
+    folder = write_delivery(tmp_path / "in", {})
+    (tmp_path / "in" / "providers_map.csv").write_text(first_lines + "\n4,Four" * 1_500)
+    report = load_delivery(loaded, folder, DAY)
+    assert report.problems == [f"providers_map.csv has 1 malformed records, the first on line {line} (open_quote)"]
+    assert report.offered["providers_map"] == 1_501
+
+
+def test_an_archived_header_is_skipped_whatever_it_says(spark, tmp_path):
+    files = [(header, size) for size in (5, 999, 1_000, 1_500) for header in ('id,"name', "id\rname")]
+    records = []
+    for month, (header, size) in enumerate(files, 1):
+        day = date(2025, month, 1)
+        records += [(day, table.file_name, header) for table in RAW_TABLES]
+        records += [(day, "providers_map.csv", f"{month}{number:04},name") for number in range(size)]
+    data_dir = write_tables(tmp_path, {"csv_records": [(place, *record) for place, record in enumerate(records)]})
+    audit = load_raw(spark, data_dir).where("table_name = 'providers_map'").select("accepted", "offered", "inserted")
+    assert tuples(audit) == [(True, size, size) for _, size in files]
+
+
+def test_the_quarantine_keeps_different_records_from_the_same_line_and_day(spark, tmp_path):
+    warehouse, quarantine = empty_warehouse(spark), str(tmp_path / "quarantine")
+    for name, text in (("morning", '1,"open\n2,Two'), ("evening", "junk")):
+        load_folders_leniently(warehouse, {DAY: write_delivery(tmp_path / name, {}, providers_map=text)}, quarantine)
+    kept = spark.read.parquet(quarantine).select("raw_text", "reason")
+    assert bag(kept) == bag([('1,"open', "open_quote"), ("junk", "field_count")])
+    assert warehouse.row_counts()["providers_map"] == 1
+
+
 def test_absent_and_zero_length_files_are_missing(loaded, tmp_path):
     assert len(load_delivery(loaded, str(tmp_path / "nowhere"), DAY).problems) == len(RAW_TABLES)
     folder = write_delivery(tmp_path / "in", NEW_PLAYER)

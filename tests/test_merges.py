@@ -1,5 +1,6 @@
 """Merging feeds into stored tables, and keeping a stored mart in step."""
 
+import shutil
 from datetime import date
 
 import pytest
@@ -8,6 +9,7 @@ from tallyhouse.jobs import refresh
 from tallyhouse.loading.merges import INCOMPLETE_TRANSACTIONS, insert_transactions, upsert_transactions
 from tallyhouse.plans.marts import summary_of
 from tallyhouse.schema import DEPOSITS, RAW_TABLES, TXN_FEED, WITHDRAWALS
+from tallyhouse.sources import partitions
 from tallyhouse.sources.warehouse import Warehouse
 from tests.datasets import WORKED_EXAMPLE
 from tests.support import bag, data_files, frame, tuples, write_tables
@@ -81,3 +83,55 @@ def test_a_refresh_that_stops_before_its_last_insert_is_finished_by_the_next(spa
     refresh.refresh_summary(warehouse, feeds, mart_dir)
     assert warehouse.read(DEPOSITS).count() == 9
     assert bag(refresh.read_summary(spark, mart_dir)) == bag(summary_of(warehouse))
+
+
+@pytest.mark.parametrize(
+    "feeds, months",
+    [
+        ({"player_feed": [LATE_PLAYER]}, {date(2024, 5, 1)}),
+        ({"rate_feed": [(1, NOON, "2024-01-20", "RUB", "50")]}, {date(2024, 1, 1)}),
+    ],
+)
+def test_a_new_player_or_rate_reads_only_its_own_months(spark, warehouse, tmp_path, monkeypatch, feeds, months):
+    mart_dir, read, transactions = str(tmp_path / "mart"), set(), refresh.transactions
+    refresh.store_summary(warehouse, mart_dir)
+
+    def noting_months(warehouse, months):
+        read.update(months)
+        return transactions(warehouse, months=months)
+
+    monkeypatch.setattr(refresh, "transactions", noting_months)
+    refresh.refresh_summary(warehouse, Warehouse(spark, write_tables(tmp_path / "feeds", feeds)), mart_dir)
+    assert read == months
+
+
+def test_a_player_who_comes_a_refresh_later_than_their_deposit_is_caught_up(spark, warehouse, tmp_path):
+    mart_dir = str(tmp_path / "mart")
+    refresh.store_summary(warehouse, mart_dir)
+    early = (1, NOON, "deposit", 50, 99, "2024-08-20", 1, "12", "USD", None)
+    for name, row in (("txn_feed", early), ("player_feed", LATE_PLAYER)):
+        refresh.refresh_summary(warehouse, Warehouse(spark, write_tables(tmp_path / name, {name: [row]})), mart_dir)
+    assert bag(refresh.read_summary(spark, mart_dir)) == bag(summary_of(warehouse))
+
+
+def test_a_rebuild_forgets_a_month_that_has_lost_all_its_rows(spark, warehouse, tmp_path):
+    mart_dir = str(tmp_path / "mart")
+    refresh.store_summary(warehouse, mart_dir)
+    moved = (1, NOON, "deposit", 8, 1, "2024-06-06", 1, "5", "USD", None)
+    upsert_transactions(warehouse, frame(spark, TXN_FEED, [moved]))
+    refresh.store_summary(warehouse, mart_dir)
+    assert bag(refresh.read_summary(spark, mart_dir)) == bag(summary_of(warehouse))
+
+
+def test_a_month_that_a_crash_took_out_is_put_back_by_the_next_run(spark, warehouse, monkeypatch):
+    def die_between_delete_and_rename(_rows, path, months, _files):
+        shutil.rmtree(f"{path}/month={min(months)}")
+        raise InterruptedError
+
+    feed = frame(spark, TXN_FEED, [LATE_DEPOSIT])
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(partitions, "replace_months", die_between_delete_and_rename)
+        upsert_transactions(warehouse, feed)
+    assert upsert_transactions(warehouse, feed) == 0
+    assert insert_transactions(warehouse, frame(spark, TXN_FEED, [(2, NOON, "deposit", 51, *LATE_DEPOSIT[4:])])) == 1
+    assert warehouse.recover().read(DEPOSITS).count() == 10

@@ -1,15 +1,18 @@
 """The staging models, the mart and the reports on an example that is worked out by hand."""
 
+import re
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
+from tallyhouse.loading.deliveries import load_delivery
 from tallyhouse.operators.frames import from_rows
 from tallyhouse.plans import catalog, marts, reports, staging
-from tallyhouse.schema import CURRENCY_RATES, DEPOSITS, RAW_TABLES
+from tallyhouse.schema import PLAYERS, RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import bag, frame, tuples
+from tests.support import bag, physical_plan, tuples, write_delivery
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 1) for month in (1, 2, 3))
 
@@ -63,17 +66,36 @@ def test_published_views_equal_the_dataframe_models(spark, awkward):
         assert bag(published[name]) == bag(model)
 
 
-def test_published_models_show_late_rows_and_back_dated_rates(spark, worked_example):
-    warehouse = catalog.publish(Warehouse(spark, worked_example).copy(RAW_TABLES), "live_raw", "live_models")
+def test_published_models_show_late_rows_and_back_dated_rates(spark, worked_example, tmp_path):
+    warehouse = Warehouse(spark, worked_example).copy(RAW_TABLES)
+    catalog.publish(warehouse, "live_raw", "live_models")
 
-    def british_deposits():
+    def british_deposits(session=spark):
         sql = "SELECT month, total_deposits_usd FROM live_models.monthly_summary WHERE country = 'UK'"
-        return dict(tuples(spark.sql(sql)))
+        return dict(tuples(session.sql(sql)))
 
     assert british_deposits() == {JANUARY: 0, FEBRUARY: 0}
-    warehouse.append(DEPOSITS, frame(spark, DEPOSITS, [(9, 5, "2024-03-03", 1, "7", "USD")]))
-    warehouse.append(CURRENCY_RATES, frame(spark, CURRENCY_RATES, [("2024-01-02", "GBP", "0.5")]))
-    assert british_deposits() == {JANUARY: 100, FEBRUARY: 0, MARCH: 7}
+    late = {
+        "deposits": [(9, 5, "2024-03-03", 1, "7", "USD"), (10, 5, "2024-02-03", 1, "2", "USD")],
+        "currency_rates": [("2024-01-02", "GBP", "0.5")],
+    }
+    load_delivery(Warehouse(spark, warehouse.root), write_delivery(tmp_path / "in", late), MARCH)
+    assert british_deposits() == british_deposits(spark.newSession()) == {JANUARY: 100, FEBRUARY: 2, MARCH: 7}
+
+
+def test_one_month_of_the_published_mart_reads_only_that_month(spark, session_with, worked_example):
+    catalog.publish(Warehouse(spark, worked_example).copy(RAW_TABLES), "pruned_raw", "pruned_models")
+    with session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(spark.table("pruned_models.monthly_summary").where("month = '2024-03-01'"))
+    assert len(re.findall(r"PartitionFilters: \[[^]]*2024-03-01", plan)) == 3
+    assert plan.count("SortMergeJoin") == 1
+
+
+def test_a_mart_over_an_unreadable_file_is_not_ready(spark, worked_example):
+    warehouse = Warehouse(spark, worked_example).copy(RAW_TABLES)
+    Path(warehouse.path(PLAYERS), "part-broken.parquet").write_text("corrupt content, made up for the test")
+    catalog.publish(warehouse, "broken_raw", "broken_models")
+    assert not catalog.mart_ready(spark, "broken_models")
 
 
 def test_the_mart_is_ready_once_published_even_if_empty(spark, empty):

@@ -2,17 +2,18 @@
 
 from datetime import date
 
+import duckdb
 import pytest
 
 from tallyhouse.cli import main
-from tallyhouse.jobs.monthly import Status, monthly_etl_restart, monthly_etl_run, run_monthly_job
+from tallyhouse.jobs.monthly import Status, durable_mart_publish, monthly_etl_restart, monthly_etl_run, run_monthly_job
 from tallyhouse.jobs.refresh import read_summary
 from tallyhouse.plain_sql import statement
 from tallyhouse.schema import RAW_TABLES
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 from tests.datasets import CLEAN_EXAMPLE, WORKED_EXAMPLE
 from tests.row_by_row import strict_load
-from tests.support import assert_as_defined, data_files, read_tables, sql_rows, write_delivery, write_tables
+from tests.support import assert_as_defined, bag, data_files, read_tables, sql_rows, write_delivery, write_tables
 
 
 def report_lines(folder):
@@ -50,6 +51,8 @@ def test_the_command_line_runs_the_job_and_signals_failure(spark, tmp_path):
     ]
     places = [line[:4] for line in report_lines(tmp_path / "reports" / "by_country")[1:]]
     assert places == ["DE,1", "RU,2", "UK,3", "US,3"]
+    elsewhere = duckdb.sql(f"SELECT count(*) FROM '{tmp_path}/tables/monthly_summary.parquet/month=*/*.parquet'")
+    assert elsewhere.fetchall() == [(5,)]
     assert main(["check", *tables]) == 0
     assert main(["run", *tables, *reports, "--input", str(tmp_path / "nowhere")]) == 1
     assert main(["load", *tables, "--input", write_delivery(tmp_path / "unconverted", WORKED_EXAMPLE)]) == 0
@@ -109,3 +112,14 @@ def test_the_recovery_drill_ends_with_the_mart_of_an_unbroken_load(spark, reques
     data_dir = request.getfixturevalue(dataset)
     states = [{}, *(tables for *_, tables in strict_load(read_tables(data_dir)["csv_records"]))]
     assert_as_defined(monthly_etl_restart(spark, data_dir), "monthly_summary", write_tables(tmp_path, states[-1]))
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
+def test_a_reader_finds_the_mart_of_everything_loaded_after_each_run(spark, request, tmp_path, dataset):
+    data_dir = request.getfixturevalue(dataset)
+    expected = [
+        (day, *row)
+        for day, _, _, tables in strict_load(read_tables(data_dir)["csv_records"])
+        for row in sql_rows(write_tables(tmp_path / str(day), tables), statement("monthly_summary"))
+    ]
+    assert bag(durable_mart_publish(spark, data_dir)) == bag(expected)
