@@ -24,7 +24,7 @@ from tallyhouse.sources.partitions import distinct_months
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.dedupe import first_arrivals
 from tallyhouse.streaming.runtime import StreamJob
-from tallyhouse.streaming.tables import BatchTable, MonthlyState
+from tallyhouse.streaming.tables import BatchTable, PartitionedState
 
 MONTHLY_LIMIT_USD = Decimal("1000.00")
 
@@ -43,7 +43,7 @@ def start_deposit_limit_alerts(
     job: StreamJob, rates: ExchangeRates, limit_usd: Decimal = MONTHLY_LIMIT_USD
 ) -> StreamingQuery:
     """Append one alert per player and month, for the deposit that first takes their total to the limit."""
-    standings = MonthlyState(job, "standings", _STANDING_DDL)
+    standings = PartitionedState(job, "standings", _STANDING_DDL)
 
     def advance(arrivals: DataFrame, batch_id: int) -> None:
         arrivals = with_month(arrivals)
@@ -76,7 +76,7 @@ def start_quick_withdrawals(job: StreamJob) -> StreamingQuery:
     A batch looks again at the stored payments of the days around its own. So the two are matched
     whichever of them arrives first, and however much later the other comes.
     """
-    payments = MonthlyState(job, "payments", f"kind string, id bigint, day date, {_PAYMENT_DDL}")
+    payments = PartitionedState(job, "payments", f"kind string, id bigint, day date, {_PAYMENT_DDL}")
     day = F.col("day")
 
     def flag(arrivals: DataFrame, batch_id: int) -> None:

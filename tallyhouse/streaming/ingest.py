@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tallyhouse.loading.deliveries import load_deliveries
 from tallyhouse.loading.feeds import first_versions, is_complete
-from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import absent
 from tallyhouse.plans.staging import transactions
 from tallyhouse.schema import CSV_RECORDS, TRANSACTION_COLUMNS, TXN_FEED
 from tallyhouse.sources import storage
 from tallyhouse.sources.csv_files import delivery_date_of, unpack_archive
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
+from tallyhouse.streaming.keys import KnownKeys
 from tallyhouse.streaming.runtime import StreamJob
 from tallyhouse.streaming.tables import BatchTable
 
@@ -76,16 +75,12 @@ def quarantine(job: StreamJob) -> BatchTable:
 
 
 def start_transaction_loader(job: StreamJob, warehouse: Warehouse) -> StreamingQuery:
-    """Append each key's first complete row unless the warehouse holds the key; quarantine incomplete rows.
-
-    The warehouse's ids have to be read for each batch anyway, so the appended table itself serves as the
-    memory of earlier batches.
-    """
-    appended = appended_transactions(job)
+    """Append each key's first complete row unless the warehouse holds the key; quarantine incomplete rows."""
+    appended, keys = appended_transactions(job), KnownKeys(job, warehouse)
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        known = stack([transactions(warehouse), appended.read(before=batch_id)])
-        appended.write(batch_id, absent(first_versions(batch), known, TXN_FEED.key))
+        appended.write(batch_id, keys.unseen(first_versions(batch), batch_id))
+        keys.add(appended.batch(batch_id), batch_id)
         quarantine(job).write(batch_id, batch.where(~is_complete()))
 
     return job.start(job.read(TXN_FEED).writeStream.foreachBatch(append))

@@ -27,7 +27,7 @@ from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.warehouse import Warehouse
 from tallyhouse.streaming.dedupe import first_arrivals
 from tallyhouse.streaming.runtime import StreamJob
-from tallyhouse.streaming.tables import BatchTable
+from tallyhouse.streaming.tables import BatchTable, VersionedTable
 
 _CONVERTED = {
     "seq_no": "bigint",
@@ -42,16 +42,18 @@ _CONVERTED = {
 _FAULT_COUNTS = ["row_cnt", "incomplete_cnt", "bad_currency_cnt", "negative_cnt", "unknown_provider_cnt"]
 
 
-def converted_transactions(job: StreamJob) -> DataFrame:
-    """The rows that :func:`start_usd_conversion` has committed so far."""
-    ddl = ", ".join(f"{name} {kind}" for name, kind in _CONVERTED.items())
-    return job.spark.read.schema(ddl).parquet(f"{job.job_dir}/converted")
+def converted_transactions(job: StreamJob) -> BatchTable:
+    """The table that :func:`start_usd_conversion` appends to."""
+    return BatchTable(job, "converted", ", ".join(f"{name} {kind}" for name, kind in _CONVERTED.items()))
 
 
 def start_usd_conversion(job: StreamJob, rates: ExchangeRates) -> StreamingQuery:
     """Append every complete row, repeats included, with its dollars at the rate of its own date."""
-    converted = rates.convert(job.read(TXN_FEED).where(is_complete())).select(*_CONVERTED)
-    return job.start(converted.writeStream.format("parquet").option("path", f"{job.job_dir}/converted"))
+
+    def convert(batch: DataFrame, batch_id: int) -> None:
+        converted_transactions(job).write(batch_id, rates.convert(batch))
+
+    return job.start(job.read(TXN_FEED).where(is_complete()).writeStream.foreachBatch(convert))
 
 
 def stream_usd_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,12 +61,12 @@ def stream_usd_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     job, warehouse = StreamJob.in_shared_folder(spark), Warehouse(spark, data_dir)
     rates = ExchangeRates(materialize(extended(warehouse, CURRENCY_RATES)))
     job.replay(warehouse.read(TXN_FEED), lambda: start_usd_conversion(job, rates))
-    return converted_transactions(job)
+    return converted_transactions(job).read()
 
 
-def live_summary(job: StreamJob) -> BatchTable:
+def live_summary(job: StreamJob) -> VersionedTable:
     """The versions of the mart that :func:`start_monthly_summary` writes; read the ``latest``."""
-    return BatchTable(job, "monthly_summary", SUMMARY_DDL)
+    return VersionedTable(job, "monthly_summary", SUMMARY_DDL)
 
 
 def start_monthly_summary(job: StreamJob, players: DataFrame, rates: ExchangeRates) -> StreamingQuery:
@@ -88,9 +90,9 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return live_summary(job).latest()
 
 
-def current_rates(job: StreamJob) -> BatchTable:
+def current_rates(job: StreamJob) -> VersionedTable:
     """The versions of the table that :func:`start_latest_rates` writes; read the ``latest``."""
-    return BatchTable(job, "current_rates", f"currency string, rate_date date, rate_to_usd {RATE}, seq_no bigint")
+    return VersionedTable(job, "current_rates", f"currency string, rate_date date, rate_to_usd {RATE}, seq_no bigint")
 
 
 def start_latest_rates(job: StreamJob, stored_rates: DataFrame) -> StreamingQuery:
@@ -114,10 +116,10 @@ def stream_latest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_rates(job).latest()
 
 
-def hourly_faults(job: StreamJob) -> BatchTable:
+def hourly_faults(job: StreamJob) -> VersionedTable:
     """The versions of the table that :func:`start_quality_monitor` writes; read the ``latest``."""
     counts = ", ".join(f"{name} bigint" for name in _FAULT_COUNTS)
-    return BatchTable(job, "hourly_faults", f"hour_start timestamp_ntz, {counts}")
+    return VersionedTable(job, "hourly_faults", f"hour_start timestamp_ntz, {counts}")
 
 
 def start_quality_monitor(job: StreamJob, providers: DataFrame) -> StreamingQuery:

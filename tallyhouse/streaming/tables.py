@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +14,8 @@ from tallyhouse.sources import storage
 from tallyhouse.sources.partitions import partitioned_writer
 from tallyhouse.streaming.runtime import StreamJob
 
+KEPT_VERSIONS = 3
+
 _WRITE_SUCCESS_MARKER = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -43,9 +44,9 @@ class BatchTable:
         """The rows of all finished batches, or of those ``before`` a batch."""
         return self._read(self._batch_ids(before))
 
-    def latest(self, before: int | None = None) -> DataFrame:
-        """The rows of the last such batch alone, for a table in which each batch writes a full version."""
-        return self._read(self._batch_ids(before)[-1:])
+    def batch(self, batch_id: int) -> DataFrame:
+        """The rows of one finished batch."""
+        return self._read([batch_id])
 
     def _batch_ids(self, before: int | None) -> list[int]:
         spark = self.job.spark
@@ -63,15 +64,48 @@ class BatchTable:
 
 
 @dataclass(frozen=True)
-class MonthlyState:
-    """A job's memory of earlier batches, with one folder per ``month`` and batch.
+class VersionedTable:
+    """A Parquet table that every micro-batch writes anew, into one of three folders in turn.
+
+    A batch that is run again still finds the version before it, and a reader of the latest version has the time
+    of two more batches to finish.
+    """
+
+    job: StreamJob
+    name: str
+    ddl: str
+
+    def write(self, batch_id: int, rows: DataFrame) -> None:
+        """Make the declared columns of ``rows`` the batch's version, in place of the oldest."""
+        folder = self._folder(batch_id)
+        rows.to(StructType.fromDDL(self.ddl)).write.parquet(folder, mode="overwrite")
+        storage.write_note(self.job.spark, f"{folder}/_batch/{batch_id}", "this version is complete")
+
+    def latest(self, before: int | None = None) -> DataFrame:
+        """The last complete version, or the last ``before`` a batch."""
+        spark = self.job.spark
+        notes = [storage.list_names(spark, f"{self._folder(slot)}/_batch") for slot in range(KEPT_VERSIONS)]
+        batch_ids = [int(name) for names in notes for name in names if before is None or int(name) < before]
+        if not batch_ids:
+            return from_rows(spark, [], self.ddl)
+        return spark.read.schema(self.ddl).parquet(self._folder(max(batch_ids)))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.job.job_dir}/{self.name}/version-{batch_id % KEPT_VERSIONS}"
+
+
+@dataclass(frozen=True)
+class PartitionedState:
+    """A job's memory of earlier batches, with one folder per batch and value of the column ``by``.
 
-    A batch reads only the months that it touches, so its work does not grow with the age of the job.
+    A batch reads only the values that it touches, so its work does not grow with the age of the job.
     """
 
     job: StreamJob
     name: str
     ddl: str
+    by: str = "month"
+    by_type: str = "date"
 
     @property
     def path(self) -> str:
@@ -79,14 +113,14 @@ class MonthlyState:
 
     def write(self, batch_id: int, rows: DataFrame) -> None:
         """Add a batch's rows, or replace them if the batch is run again."""
-        rows = rows.to(StructType.fromDDL(f"{self.ddl}, month date")).withColumn("batch_id", F.lit(batch_id))
-        writer = partitioned_writer(rows, "month", "batch_id").option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite")
-
-    def read(self, months: Iterable[date], through: int) -> DataFrame:
-        """The rows of ``months``, with their ``month`` and ``batch_id``, up to and including a batch."""
-        spark, ddl = self.job.spark, f"{self.ddl}, month date, batch_id bigint"
-        folders = [folder for month in months if storage.exists(spark, folder := f"{self.path}/month={month}")]
+        rows = rows.to(StructType.fromDDL(f"{self.ddl}, {self.by} {self.by_type}"))
+        writer = partitioned_writer(rows.withColumn("batch_id", F.lit(batch_id)), self.by, "batch_id")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path, mode="overwrite")
+
+    def read(self, values: Iterable, through: int) -> DataFrame:
+        """The rows of ``values``, with that column and their ``batch_id``, up to and including a batch."""
+        spark, ddl = self.job.spark, f"{self.ddl}, {self.by} {self.by_type}, batch_id bigint"
+        folders = [folder for value in values if storage.exists(spark, folder := f"{self.path}/{self.by}={value}")]
         if not folders:
             return from_rows(spark, [], ddl)
         rows = spark.read.schema(ddl).option("basePath", self.path).parquet(*folders)

@@ -9,13 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.schema import DEPOSITS, PROVIDERS_MAP, TRANSACTION_TABLES, TXN_FEED
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
 from tallyhouse.streaming import alerts, ingest, live
+from tallyhouse.streaming.keys import RANGE_BITS, KnownKeys
 from tallyhouse.streaming.runtime import StreamJob
+from tallyhouse.streaming.tables import KEPT_VERSIONS, VersionedTable
 from tests.datasets import WORKED_EXAMPLE
 from tests.row_by_row import strict_load
-from tests.support import assert_as_defined, bag, frame, read_tables, tuples, write_delivery, write_tables
+from tests.support import assert_as_defined, bag, data_files, frame, read_tables, tuples, write_delivery, write_tables
 
 BATCH_WRITERS = {
     ingest.stream_insert_if_absent: "appended_transactions",
+    live.stream_usd_conversion: "converted_feed",
     live.stream_monthly_summary: "feed_summary",
     live.stream_latest_rates: "current_rates",
     live.stream_quality_monitor: "hourly_faults",
@@ -83,6 +86,26 @@ def test_an_incomplete_row_is_quarantined_and_leaves_its_key_free(spark, worked_
     assert bag(ingest.quarantine(job).read()) == bag(frame(spark, TXN_FEED, [incomplete]))
 
 
+def test_a_batch_reads_only_the_keys_of_its_own_id_ranges_and_sees_later_loads(spark):
+    far = 5 << RANGE_BITS
+    warehouse = empty_warehouse(spark)
+    keys = KnownKeys(StreamJob.in_shared_folder(spark), warehouse)
+    batch = frame(spark, TXN_FEED, [payment(step, "2026-01-01 00:00", "deposit", far + step) for step in range(3)])
+    for batch_id, stored_ids, expected in ((0, [1, far], [far + 1, far + 2]), (1, [far + 1], [far + 2])):
+        warehouse.append(DEPOSITS, frame(spark, DEPOSITS, [(n, 1, "2024-01-01", 1, "1", "USD") for n in stored_ids]))
+        unseen = keys.unseen(batch, batch_id)
+        assert sorted(row.id for row in unseen.collect()) == expected
+        assert unseen.inputFiles() and all("/id_range=5/" in path for path in unseen.inputFiles())
+
+
+def test_a_live_table_keeps_only_its_last_versions(spark, tmp_path):
+    table = VersionedTable(StreamJob(spark, "unused", str(tmp_path)), "live", "id bigint")
+    for batch_id in range(5):
+        table.write(batch_id, spark.range(batch_id, batch_id + 1, numPartitions=1))
+    assert (tuples(table.latest()), tuples(table.latest(before=4))) == ([(4,)], [(3,)])
+    assert len(data_files(tmp_path)) == KEPT_VERSIONS
+
+
 def test_an_alert_is_neither_withdrawn_nor_repeated(spark, tmp_path, monkeypatch):
     amounts = [(1, "600"), (1, "900"), (2, "400"), (3, "-500"), (4, "700")]
     feed = [payment(seq_no, "2026-01-01 00:00", "deposit", *row) for seq_no, row in enumerate(amounts)]
