@@ -5,20 +5,23 @@ from __future__ import annotations
 import argparse
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from tallyhouse.jobs.compaction import SMALL_FILE_BYTES, compact_transactions
+from tallyhouse.jobs.erasure import erase_players
 from tallyhouse.jobs.exports import report_export
 from tallyhouse.jobs.monthly import Status, run_monthly_job
-from tallyhouse.jobs.refresh import is_stored, refresh_summary, store_summary
+from tallyhouse.jobs.refresh import is_stored, mart_folder, refresh_summary, store_summary
 from tallyhouse.loading.deliveries import load_delivery
 from tallyhouse.loading.quarantine import load_folders_leniently
 from tallyhouse.plans.catalog import ANALYTICS, RAW, build_models, publish
 from tallyhouse.quality.checks import CheckResult
 from tallyhouse.quality.suite import CHECKS, failed_checks
+from tallyhouse.schema import ERASURE_REQUESTS
 from tallyhouse.session import build_session
 from tallyhouse.sources.warehouse import Warehouse
 
@@ -38,8 +41,10 @@ _OPTIONS = {
     "--reports": {"required": True, "help": "the folder for the reports"},
     "--quarantine": {"help": "store the good records, and set the others aside in this folder"},
     "--feeds": {"required": True, "help": "the folder with txn_feed, player_feed and rate_feed"},
-    "--mart": {"required": True, "help": "the folder of the stored mart, which is built if it is absent"},
-    "--rebuild": {"action": "store_true", "help": "build the whole mart anew; needed after a delivery was loaded"},
+    "--mart": {"help": "the folder of the stored mart (default: monthly_summary.parquet in the warehouse)"},
+    "--requests": {"required": True, "help": "the Parquet table of erasure requests"},
+    "--small-file-mb": {"type": int, "default": SMALL_FILE_BYTES >> 20, "help": "smaller files are merged"},
+    "--rebuild": {"action": "store_true", "help": "build the whole mart anew; needed after load and erase"},
     "--delivery-date": {"type": date.fromisoformat, "help": "recorded on inserted rows (default: today)"},
     "--raw": {"default": RAW, "help": "the catalog namespace of the raw tables"},
     "--analytics": {"default": ANALYTICS, "help": "the catalog namespace of the models"},
@@ -67,9 +72,9 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def run(warehouse: Warehouse, args: argparse.Namespace) -> bool:
-    """The monthly job: load a delivery, publish the models, run the checks, write the reports."""
+    """The monthly job: load a delivery, publish the models and the mart, run the checks, write the reports."""
     delivery = {args.delivery_date or date.today(): args.input}
-    (result,) = run_monthly_job(warehouse, delivery, args.reports, args.raw, args.analytics)
+    (result,) = run_monthly_job(warehouse, delivery, args.reports, args.raw, args.analytics, args.mart)
     _log_problems(result.load.problems, result.failed_checks or [])
     log.info("the run ended as %s", result.status.value)
     return result.status is Status.REPORTED
@@ -90,13 +95,27 @@ def load(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def merge(warehouse: Warehouse, args: argparse.Namespace) -> bool:
     """Insert the unseen rows of the three feeds, and bring the stored mart up to date."""
-    if args.rebuild or not is_stored(warehouse.spark, args.mart):
-        store_summary(warehouse, args.mart)
-    months = refresh_summary(warehouse, Warehouse(warehouse.spark, args.feeds), args.mart)
+    mart_dir = args.mart or mart_folder(warehouse)
+    if args.rebuild or not is_stored(warehouse.spark, mart_dir):
+        store_summary(warehouse.recover(), mart_dir)
+    months = refresh_summary(warehouse, Warehouse(warehouse.spark, args.feeds), mart_dir)
     log.info("rewrote %d months of the mart", len(months))
     return True
 
 
+def erase(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Erase the players who ask for it, and pass their transactions to anonymous stand-ins."""
+    requests = warehouse.spark.read.schema(ERASURE_REQUESTS.ddl).parquet(args.requests)
+    _log_rewritten(erase_players(warehouse, requests))
+    return True
+
+
+def compact(warehouse: Warehouse, args: argparse.Namespace) -> bool:
+    """Merge the small files that repeated loads leave in the tables of transactions."""
+    _log_rewritten(compact_transactions(warehouse, args.small_file_mb << 20))
+    return True
+
+
 def check(warehouse: Warehouse, _args: argparse.Namespace) -> bool:
     """Run the data checks."""
     failed = failed_checks(build_models(warehouse))
@@ -126,9 +145,11 @@ def sql(warehouse: Warehouse, args: argparse.Namespace) -> bool:
 
 def _parser() -> argparse.ArgumentParser:
     options: dict[Command, list[str]] = {
-        run: ["--input", "--reports", "--delivery-date", "--raw", "--analytics"],
+        run: ["--input", "--reports", "--mart", "--delivery-date", "--raw", "--analytics"],
         load: ["--input", "--delivery-date", "--quarantine"],
         merge: ["--feeds", "--mart", "--rebuild"],
+        erase: ["--requests"],
+        compact: ["--small-file-mb"],
         check: [],
         report: ["--reports"],
         query: ["name", "--output"],
@@ -151,6 +172,11 @@ def _log_problems(problems: Sequence[str], failed: Sequence[CheckResult]) -> Non
         log.error("%s on %s.%s has %d failures", row.check_name, row.model, row.column_name, row.failures)
 
 
+def _log_rewritten(months: Mapping[str, Sequence[date]]) -> None:
+    for table, rewritten in months.items():
+        log.info("%s: rewrote %d months", table, len(rewritten))
+
+
 def _deliver(result: DataFrame, output: str | None) -> bool:
     if output:
         result.write.parquet(output)

@@ -106,6 +106,14 @@ FOREIGN_KEYS = (_PLAYER_ID, _PROVIDER_ID, _GAME_ID)
 # Tables of one generation have all their parents in earlier generations.
 GENERATIONS = ((PROVIDERS_MAP, PLAYERS, CURRENCY_RATES), (GAMES_MAP,), TRANSACTION_TABLES)
 
+# Side tables refer to the raw tables, but no delivery or feed brings them. A payout is in its bet's currency.
+PAYOUTS = Table("payouts", (_ID, Field("bet_id", "bigint"), Field("payout_date", "date"), _AMOUNT))
+ERASURE_REQUESTS = Table(
+    "erasure_requests",
+    (Field("request_id", "bigint"), _PLAYER_ID, Field("requested_at", "timestamp_ntz")),
+    key=("request_id",),
+)
+
 # Feeds carry typed but unchecked rows. Their key is the business key, which may repeat.
 _ARRIVAL = (Field("seq_no", "bigint"), Field("received_at", "timestamp_ntz"))
 _TRANSACTION = (

@@ -135,6 +135,14 @@ def awkward(seed: int = 1) -> dict:
             + [(*key, "9") for key in list(rates)[::4]],
         ),
         "csv_records": _deliveries(pick),
+        "payouts": [
+            (number, pick.choice([LOWEST_ID, 5, pick.randrange(2600)]), day(), pick.choice(_AMOUNTS))
+            for number in range(1500)
+        ],
+        "erasure_requests": [
+            (number, player, datetime(2026, 1, 1))
+            for number, player in enumerate([None, BUSY_PLAYER, BUSY_PLAYER, LOWEST_ID, 5, 8, 22, 99, 100, 201, 999])
+        ],
     }
 
 

@@ -14,9 +14,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallyhouse.plain_sql import statement
-from tallyhouse.schema import CSV_RECORDS, PLAYER_FEED, RATE_FEED, RAW_TABLES, TXN_FEED
+from tallyhouse.schema import CSV_RECORDS, ERASURE_REQUESTS, PAYOUTS, PLAYER_FEED, RATE_FEED, RAW_TABLES, TXN_FEED
 
-TABLES = (*RAW_TABLES, TXN_FEED, PLAYER_FEED, RATE_FEED, CSV_RECORDS)
+TABLES = (*RAW_TABLES, TXN_FEED, PLAYER_FEED, RATE_FEED, CSV_RECORDS, PAYOUTS, ERASURE_REQUESTS)
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -26,6 +26,8 @@ _ARROW_TYPES = {
     "decimal(18,2)": pa.decimal128(18, 2),
     "decimal(18,6)": pa.decimal128(18, 6),
 }
+# DuckDB sums whole numbers in 128 bits.
+_SPARK_TYPES = {"VARCHAR": "string", "HUGEINT": "bigint", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
 def arrow_table(table, rows) -> pa.Table:
@@ -97,13 +99,14 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows that DuckDB gives over the tables in ``data_dir``."""
-    with duckdb.connect() as connection:
+def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their types as Spark spells them, and the rows that DuckDB gives over ``data_dir``."""
+    with duckdb.connect(config={"threads": 2}) as connection:
         for table in TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
         result = connection.execute(sql)
-        return [column[0] for column in result.description], result.fetchall()
+        types = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
+        return types, result.fetchall()
 
 
 def sql_rows(data_dir: str, sql: str) -> list[tuple]:
@@ -115,9 +118,9 @@ def assert_as_defined(result, definition: str, data_dir: str) -> None:
 
 
 def assert_matches_sql(result, sql: str, data_dir: str) -> None:
-    """``result`` has the columns and rows that the SQL gives. Only doubles may differ at all."""
+    """``result`` has the columns, types and rows that the SQL gives. Only doubles may differ at all."""
     columns, expected = run_sql(data_dir, sql)
-    assert result.columns == columns
+    assert result.dtypes == columns
     doubles = [place for place, (_, kind) in enumerate(result.dtypes) if kind == "double"]
 
     def exact_part(row):
