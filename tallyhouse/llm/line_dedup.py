@@ -19,7 +19,16 @@ from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.edit_distance import are_similar
 from tallyhouse.llm.hamming import majority_bits, near_links, pigeonhole_masks
-from tallyhouse.llm.rows import KEY, all_but_first, first_of_each, flat_map_texts, keyed, restored, with_computed
+from tallyhouse.llm.rows import (
+    KEY,
+    all_but_first,
+    first_of_each,
+    flat_map_texts,
+    join_few,
+    keyed,
+    restored,
+    with_computed,
+)
 from tallyhouse.llm.tables import read_table, working_space
 from tallyhouse.llm.words import Words, ranges, run_starts, scramble, single_spaced
 from tallyhouse.operators.graph import connected_components
@@ -29,6 +38,8 @@ MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
 # Blocks are added until chance puts no more lines than this into a bucket.
 CHANCE_BUCKET_ROWS = 256
+# Lines with their text are far heavier than fingerprints, so crowded buckets of them are sliced more finely.
+TEXT_SLICE_ROWS = 256
 
 _PLACE = [*KEY, "line"]
 _FEATURE_BITS = 36
@@ -98,11 +109,11 @@ def _near_repeats(
         .agg(F.collect_list(F.struct("first.line", "node", "fingerprint")).alias("wanted"))
     )
     schema = "id bigint, tag bigint, line int, node bigint, fingerprint bigint, text string"
-    holders = rows.join(materialize(wanted, scratch), KEY)
+    holders = join_few(rows, materialize(wanted, scratch))
     suspects = materialize(flat_map_texts(holders, _fetch_lines, schema, "row.text", *KEY, "wanted"), scratch)
 
     check = partial(are_similar, min_similarity=min_similarity)
-    links = near_links(suspects.drop(*_PLACE), masks, max_distance, scratch, check)
+    links = near_links(suspects.drop(*_PLACE), masks, max_distance, scratch, check, TEXT_SLICE_ROWS)
     members = suspects.drop("text").join(connected_components(links, scratch), "node")
     return all_but_first(members, first_of_each(members, ["component"], _PLACE), scratch)
 

@@ -18,12 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyhouse.functions.bits import bit_of, word_of
 from tallyhouse.operators.workers import map_batches, ship_library
 from tallyhouse.sources.storage import materialize
 
 KEY = ["id", "tag"]
 # Text is handed to numpy in slices of about this size, which bounds the arrays made from it.
 SLICE_BYTES = 1 << 20
+FILTER_WORDS = 1 << 21
+
 _BYTES_PER_ROW = 128
 _LARGEST_ID = 2**63 - 1
 
@@ -47,6 +50,18 @@ def keyed_once(documents: DataFrame) -> DataFrame:
     return keyed(documents).withColumn("copy", copy).where("copy = 1").drop("copy")
 
 
+def join_few(rows: DataFrame, table: DataFrame) -> DataFrame:
+    """The inner join on ``KEY`` with a stored ``table`` that names only some of the documents.
+
+    A bitmap of its tags, at most ``FILTER_WORDS`` rows, is broadcast, so that other documents' texts are seldom
+    shuffled. The fuller the bitmap, the more of them pass; the join itself decides.
+    """
+    word = F.pmod(word_of("tag"), F.lit(FILTER_WORDS))
+    bitmap = table.groupBy(word.alias("word")).agg(F.bit_or(bit_of("tag")).alias("bits"))
+    marked = rows.withColumn("word", word).join(F.broadcast(bitmap), "word")
+    return marked.where(bit_of("tag").bitwiseAND(F.col("bits")) != 0).select(*rows.columns).join(table, KEY)
+
+
 def restored(rows: DataFrame, *names: str) -> DataFrame:
     """The documents in ``row`` with the columns ``names``, which replace any of the same name."""
     row = F.col("row")
