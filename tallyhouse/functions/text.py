@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 _QUOTED_TEXT = r'"(?:[^"]++|"")*+'
 _FIELD_AND_COMMA = rf'({_QUOTED_TEXT}"|[^,]*+),'
 _ENDS_IN_QUOTES = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
-_STRICT_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!["﻿])[^,\r\n]*+)'
+_STRICT_FIELD = rf'(?:{_QUOTED_TEXT}"|(?!["\ufeff])[^,\r\n]*+)'
 _STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\z"
 _CLOSES_IN_MID_FIELD = rf'\A{_QUOTED_TEXT}"(?!,|\r?\z)'
 
