@@ -48,8 +48,8 @@ _FOLD_ASCII = bytes.maketrans(
     (string.ascii_lowercase + "0" * len(string.digits) + " " * len(string.punctuation)).encode(),
 )
 # Latin-1, general and CJK punctuation; then kana and ideographs, which are written without spaces.
-_OTHER_PUNCTUATION = re.compile(r"[¡-¿ -⁯　-〿]")
-_UNSPACED_LETTERS = re.compile(r"[぀-鿿]")
+_OTHER_PUNCTUATION = re.compile(r"[\u00a1-\u00bf\u2000-\u206f\u3000-\u303f]")
+_UNSPACED_LETTERS = re.compile(r"[\u3040-\u9fff]")
 
 
 def drop_repeated_lines(

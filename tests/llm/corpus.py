@@ -18,8 +18,8 @@ ODD_TEXTS = [
     "one",
     "Two WORDS",
     "  padded \t and\r\nbroken\n\nlines  ",
-    "no break   and  wide　　 spaces \x1c\x85 stay   in words",
-    "ÉCOLE İstanbul ΟΔΟΣ Straße é ́ ǅ ﬁ 数据处理 🙂🙂 \x00 nul\x00",
+    "no\u00a0break\u00a0  and\u2003 wide\u3000\u3000 spaces \x1c\x85 stay \u2028 in words",
+    "ÉCOLE İstanbul ΟΔΟΣ Straße e\u0301 \u0301 ǅ ﬁ 数据处理 🙂🙂 \x00 nul\x00",
     "it's they'LL 'tis x'd 12,345.6 a<b>c #*$%&| 3×4÷2",
     "end<|endoftext|>start <|startoftext|> <|ENDOFTEXT|> <|endoftext|>",
     "x" * 5_000,

@@ -15,7 +15,7 @@ from tests.llm.corpus import ODD_TEXTS, documents, stored, with_clashing_columns
 from tests.support import physical_plan, tuples
 
 WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.json"
-FRAGMENTS = [*"aZé'.,<|>1 \n\t  　́\x1c\x85ß×≠", "'s", "'ll", "the", "<|endoftext|>"]
+FRAGMENTS = [*"aZé'.,<|>1 \n\t\u00a0\u2003\u3000\u0301\x1c\x85ß×=\u0338", "'s", "'ll", "the", "<|endoftext|>"]
 TEXTS = st.lists(st.one_of(st.text(), st.lists(st.sampled_from(FRAGMENTS), max_size=30).map("".join)), max_size=5)
 
 

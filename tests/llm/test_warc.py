@@ -73,8 +73,8 @@ def test_payload_encodings(message):
 def test_odd_records(spark):
     tampered = response("tampered", b"one").replace(b"\r\n\r\none", b"\r\n\r\ntwo")
     records = [None, b"", response("cut", PAGE)[:-3], response("", PAGE), response("other", b"", kind="request")]
-    records += [response("image", b"\x89PNG", "Content-Type: image/png"), response("packed", b"?", "Content-Encoding: br")]
-    records += [*2 * [response("blank", b"")], tampered]
+    records += [response("image", b"\x89PNG", "Content-Type: image/png")]
+    records += [response("packed", b"?", "Content-Encoding: br"), *2 * [response("blank", b"")], tampered]
     found = derive_records(table(spark, records)).collect()
     both = ("metadata", "conversion")
     assert [(row.warc_type, row.problem) for row in found] == [
