@@ -39,7 +39,7 @@ def assert_near_targets(plan, rows):
 
 def test_a_hot_null_source_capped_sources_and_odd_rows(spark):
     rows = [(place, "word " * (1 + place % 17), None) for place in range(4_000)]
-    rows += [(place, "a b c", source) for source in ("é", "Z", "a", "", "😀", "￿") for place in range(5)]
+    rows += [(place, "a b c", source) for source in ("é", "Z", "a", "", "😀", "\uffff") for place in range(5)]
     rows += [(None, text, "odd") for text in 2 * ODD_TEXTS] + [(1, None, "silent")]
     table = with_clashing_columns(from_rows(spark, rows, DOCUMENTS))
     plan = plan_mix(table).collect()
