@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 _PROBE_LENGTH = 16
+_STRETCH_LENGTH = 4_096
 
 
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
@@ -11,7 +12,8 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _differing_middles(left, right)
-    return _upper_bound(left, right) <= allowed or edit_distance(left, right) <= allowed
+    # The exact distance takes quadratic time, so two upper bounds are tried first.
+    return any(distance(left, right) <= allowed for distance in (_upper_bound, _by_stretches, edit_distance))
 
 
 def edit_distance(left: str, right: str) -> int:
@@ -44,6 +46,16 @@ def _upper_bound(left: str, right: str) -> int:
     return max(len(left), len(right))
 
 
+def _by_stretches(left: str, right: str) -> int:
+    """The cost of aligning equal shares of both texts one by one."""
+    count = len(left) // _STRETCH_LENGTH + 1
+
+    def shares(text: str) -> list[str]:
+        return [text[len(text) * share // count : len(text) * (share + 1) // count] for share in range(count)]
+
+    return sum(map(edit_distance, shares(left), shares(right))) if count > 1 else max(len(left), len(right))
+
+
 def _differing_middles(left: str, right: str) -> tuple[str, str]:
     """Both texts without their common start and end, which do not change the distance."""
     start = _common_start(left, right)

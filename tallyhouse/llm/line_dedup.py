@@ -36,6 +36,7 @@ from tallyhouse.sources.storage import materialize
 
 MAX_DISTANCE = 3
 MIN_SIMILARITY = 0.8
+LONG_LINE_WORDS, LONG_LINE_RUN = 5_000, 8
 # Blocks are added until chance puts no more lines than this into a bucket.
 CHANCE_BUCKET_ROWS = 256
 # Lines with their text are far heavier than fingerprints, so crowded buckets of them are sliced more finely.
@@ -89,9 +90,17 @@ def normalised_lines(text: bytes) -> list[bytes]:
 
 
 def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of each line's distinct words. With repeats, the commonest words would make long lines alike."""
+    """The SimHash of each line's distinct words. With repeats, the commonest words would make long lines alike.
+
+    Far into a line, runs of words stand in for them, or all very long lines over one vocabulary would be alike.
+    """
     words = Words(lines)
-    features = np.sort(words.owners.astype(np.uint64) << _FEATURE_BITS | words.hashes >> 64 - _FEATURE_BITS)
+    hashes = words.hashes
+    if words.counts.max(initial=0) > LONG_LINE_WORDS:
+        starts = words.window_starts(LONG_LINE_RUN)
+        far = starts[starts - words.bounds[words.owners[starts]] >= LONG_LINE_WORDS]
+        hashes[far] = words.window_hashes(LONG_LINE_RUN)[far]
+    features = np.sort(words.owners.astype(np.uint64) << _FEATURE_BITS | hashes >> 64 - _FEATURE_BITS)
     owners, features = np.divmod(features[run_starts(features)], 1 << _FEATURE_BITS)
     return majority_bits(scramble(features), np.bincount(owners.astype(np.int64), minlength=len(lines)))
 

@@ -48,6 +48,12 @@ def test_edit_distance_equals_the_full_table(left, right):
     assert are_similar(left, right, 0.75) == (4 * distance <= max(len(left), len(right)))
 
 
+def test_very_long_lines_over_one_vocabulary_are_told_apart_or_matched_in_linear_time():
+    one, other = fingerprint_lines([prose(seed, 100_000, vocabulary=10).encode() for seed in (1, 2)]).view("u8")
+    assert int(one ^ other).bit_count() > 10
+    assert are_similar(prose(1, 60_000, vocabulary=2), prose(2, 60_000, vocabulary=2), 0.8)
+
+
 def test_normalisation():
     text = "  © 2024 ACME, Inc. \r\n---\nSTRASSE – Straße ＡＢ\n数据"
     assert [line.decode() for line in normalised_lines(text.encode())] == [
