@@ -43,10 +43,14 @@ def export_reports(summary: DataFrame, reports_dir: str) -> None:
         raise EmptyMartError("the monthly summary is empty")
     # The window sees one row per month.
     by_month = totals_by_month(summary).withColumn("place", F.row_number().over(Window.orderBy("month")))
-    for (name, label), report in zip(REPORTS.items(), (by_month, totals_by_country(summary))):
-        rows = report.select(label, "place", *USD_TOTALS).orderBy("place", label)
+    reports = dict(zip(REPORTS, (by_month, totals_by_country(summary))))
+
+    def write(name: str) -> None:
+        rows = reports[name].select(REPORTS[name], "place", *USD_TOTALS).orderBy("place", REPORTS[name])
         rows.write.csv(f"{reports_dir}/{name}", mode="overwrite", **_CSV_OPTIONS)
 
+    concurrently(summary.sparkSession, write, reports)
+
 
 def read_reports(spark: SparkSession, reports_dir: str) -> DataFrame:
     """Both reports as they are in the files, stacked. A label is never null, so a blank one is empty text."""

@@ -15,11 +15,12 @@ from tallyhouse.functions.dates import date_literal
 from tallyhouse.jobs.exports import export_reports
 from tallyhouse.jobs.refresh import is_stored, mart_folder, read_summary, store_summary
 from tallyhouse.loading.deliveries import LoadReport, check_deliveries, load_deliveries, load_delivery, unpacked_archive
-from tallyhouse.operators.frames import from_rows
+from tallyhouse.operators.frames import concurrently, from_rows
 from tallyhouse.plans.catalog import ANALYTICS, MART, RAW, create_namespaces, publish, staging_models
 from tallyhouse.plans.marts import SUMMARY_DDL, USD_TOTALS, added_up, summary_of
+from tallyhouse.plans.staging import ExchangeRates
 from tallyhouse.quality.checks import CheckResult
-from tallyhouse.quality.suite import failed_checks
+from tallyhouse.quality.suite import CHECKS, failed_checks
 from tallyhouse.schema import RAW_TABLES, TOTAL
 from tallyhouse.sources.storage import append_parquet, make_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
@@ -128,11 +129,22 @@ def monthly_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _store_check_and_report(load: LoadReport, warehouse: Warehouse, mart_dir: str, reports_dir: str) -> Run:
-    store_summary(warehouse, mart_dir)
-    # The checks and the reports read the stored mart, so what readers see is what was checked.
+    rates = ExchangeRates.of(warehouse)
+    staged = staging_models(warehouse, rates)
+
+    def check_staging() -> list[CheckResult]:
+        return failed_checks(staged, [check for check in CHECKS if check.model != MART])
+
+    def store_and_check_mart() -> list[CheckResult]:
+        store_summary(warehouse, mart_dir, rates)
+        # The checks and the reports read the stored mart, so what readers see is what was checked.
+        stored = {MART: read_summary(warehouse.spark, mart_dir)}
+        return failed_checks(stored, [check for check in CHECKS if check.model == MART])
+
+    failed = sum(concurrently(warehouse.spark, lambda step: step(), (check_staging, store_and_check_mart)), [])
     summary = read_summary(warehouse.spark, mart_dir)
     figures = summary.agg(F.count("*").alias("mart_rows"), *added_up(USD_TOTALS)).first()
-    if failed := failed_checks(staging_models(warehouse) | {MART: summary}):
+    if failed:
         return Run(Status.CHECKS_FAILED, load, failed, figures)
     if not figures.mart_rows:
         return Run(Status.MART_EMPTY, load, failed, figures)

@@ -12,7 +12,7 @@ from tallyhouse.loading.feeds import as_stored, new_rows, new_transactions
 from tallyhouse.loading.merges import append_from_feed, append_transactions, quarantine_incomplete
 from tallyhouse.operators.frames import concurrently, stack
 from tallyhouse.plans.marts import GRAIN, MEASURES, SUMMARY_DDL, mart_measures, subtotals, summarize
-from tallyhouse.plans.staging import ExchangeRates, countries, player_attributes, transactions, usd_ledger, with_month
+from tallyhouse.plans.staging import ExchangeRates, countries, player_attributes, transactions, with_month
 from tallyhouse.schema import (
     CURRENCY_RATES,
     PLAYER_FEED,
@@ -37,11 +37,12 @@ def mart_folder(warehouse: Warehouse) -> str:
     return f"{warehouse.root}/monthly_summary.parquet"
 
 
-def store_summary(warehouse: Warehouse, mart_dir: str) -> None:
+def store_summary(warehouse: Warehouse, mart_dir: str, rates: ExchangeRates | None = None) -> None:
     """Write the whole monthly summary as a table with one folder per month. No row of an older version stays."""
     spark = warehouse.spark
     stranger = F.when(F.isnull("country"), F.col("player_id")).alias("player_id")
-    by_player = subtotals(usd_ledger(warehouse), ["month"]).join(countries(warehouse), "player_id", "left")
+    ledger = with_month((rates or ExchangeRates.of(warehouse)).convert(transactions(warehouse)))
+    by_player = subtotals(ledger, ["month"]).join(countries(warehouse), "player_id", "left")
     with scratch_folder(spark) as scratch:
         totals = materialize(by_player.groupBy(*GRAIN, stranger).agg(*mart_measures()), scratch)
         summary = totals.where(F.isnotnull("country")).drop("player_id")

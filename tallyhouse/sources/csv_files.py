@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.dates import date_literal
 from tallyhouse.functions.text import closes_in_mid_field, ends_in_quotes, self_contained
 from tallyhouse.operators.frames import stack
-from tallyhouse.operators.joins import lookup
+from tallyhouse.operators.joins import fits_broadcast, lookup
 from tallyhouse.operators.ordered import groups_in_blocks
 from tallyhouse.schema import RAW_TABLES
 from tallyhouse.sources import storage
@@ -79,7 +79,10 @@ def read_deliveries(
     if last_offsets := [last_offset for _, _, in_doubt, last_offset in files if in_doubt]:
         named = F.col("file_name").isin(*sorted({name for _, name, in_doubt, _ in files if in_doubt}))
         starts = _record_starts(records.where(named & F.col("in_doubt")), any(last_offsets), scratch)
-        records = stack([records.where(~named), _join_lines(records.where(named), starts)])
+        if fits_broadcast(starts):
+            records = _join_lines(records, starts)
+        else:
+            records = stack([records.where(~named), _join_lines(records.where(named), starts)])
     text = F.col("raw_text")
     without_return = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     present = {delivery_date: {name for day, name, *_ in files if day == delivery_date} for delivery_date in folders}

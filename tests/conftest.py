@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            # Thousands of tiny jobs never repay the JVM's optimising compiler.
+            # Thousands of tiny jobs repay neither a task per core nor the JVM's optimising compiler.
+            "spark.default.parallelism": "3",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.checkpoint.dir": str(folder / "shared"),
