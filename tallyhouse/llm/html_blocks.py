@@ -15,7 +15,7 @@ _UNSEEN = frozenset("template svg canvas audio video object select datalist".spl
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
 _CONTAINERS = frozenset("html body main article section div nav aside header footer form center".split())
 _BLOCKS = PROSE | _CONTAINERS | set("address details dialog dl fieldset figure hr menu ol summary table tr ul".split())
-_FURNITURE = frozenset("nav aside header footer form menu dialog button label".split())
+_FURNITURE = frozenset("nav aside footer form menu dialog button label".split())
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
 
 # Words by which a class, id or role marks an element as something other than the article.
@@ -38,23 +38,31 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
+class Container(NamedTuple):
+    """An element that groups blocks. Containers with equal ``kind`` have the same parent, name and classes."""
+
+    place: int = 0
+    kind: tuple = ()
+
+
 class Element(NamedTuple):
     """What holds for the text directly inside an element."""
 
     name: str = ""
     block: str = ""  # the nearest block element
     style: str = ""  # the classes of that element
-    container: int = 0  # the container around that element, by its place in the page
-    inner: int = 0  # the container for blocks inside this element
+    container: Container = Container()  # the container around that element
+    inner: Container = Container()  # the container for blocks inside this element
     furniture: bool = False
-    article: bool = False
-    article_furniture: bool = False  # marked as furniture inside the article, rather than around it
+    main: bool = False
+    article: int = 0  # the nearest article element, by its place in the page
+    article_furniture: bool = False  # marked as furniture inside an article, rather than around it
     header: bool = False
     link: bool = False
     unseen: bool = False
@@ -153,8 +161,8 @@ def _child(parent: Element, name: str, attributes: str, place: int) -> Element:
     if name in ("html", "body", "main"):
         words = set()
     header = name == "header" or "header" in words
-    furniture = (name in _FURNITURE and not header) or bool(words & _FURNITURE_WORDS) or (header and not parent.article)
-    article = name in ("article", "main") or values.get("role") == "main" or values.get("itemprop") == "articleBody"
+    page_header = header and not (parent.article or parent.main)
+    furniture = name in _FURNITURE or page_header or not _FURNITURE_WORDS.isdisjoint(words)
     unseen = name in _UNSEEN or "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
     is_block = name in _BLOCKS
     return Element(
@@ -162,10 +170,11 @@ def _child(parent: Element, name: str, attributes: str, place: int) -> Element:
         block=name if is_block else parent.block,
         style=values.get("class", "") if is_block else parent.style,
         container=parent.inner if is_block else parent.container,
-        inner=place or parent.inner,
+        inner=Container(place, (parent.inner.place, name, values.get("class"))) if place else parent.inner,
         furniture=parent.furniture or furniture,
-        article=parent.article or article,
-        article_furniture=parent.article_furniture or (furniture and parent.article),
+        main=parent.main or "main" in (name, values.get("role")),
+        article=place if name == "article" else parent.article,
+        article_furniture=parent.article_furniture or (furniture and parent.article > 0),
         header=parent.header or header,
         link=parent.link or name == "a",
         # Furniture inside a line, such as a button, is cut out of the block around it.

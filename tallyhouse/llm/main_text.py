@@ -1,9 +1,7 @@
 """The main text of web pages: what is left when the text that a host repeats on its pages is taken away.
 
 The tags and words of a host's pages are concatenated, and a suffix array finds the long substrings that distinct
-pages share. Repetition alone would keep readers' comments, which are unique, and lose an article that is posted
-twice. So markup has a say too: marked furniture always goes, and a paragraph inside the article must be on most
-of the host's pages before it counts as boilerplate.
+pages share. The module ``boilerplate`` then decides which blocks of each page stay.
 
 A large host is dealt into shards, each with a suffix array of its own. A template shows in every shard. So that a
 rare block does not slip through between shards, whole blocks are also counted over the entire host.
@@ -11,11 +9,9 @@ rare block does not slip through between shards, whole blocks are also counted o
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 from itertools import islice
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.html_blocks import PROSE, Block, parse_page
+from tallyhouse.llm.boilerplate import Weighed, choose_blocks
+from tallyhouse.llm.html_blocks import Block, parse_page
 from tallyhouse.llm.rows import flat_map_texts
 from tallyhouse.llm.suffix_array import stream_spread
 from tallyhouse.llm.tables import read_table, working_space
@@ -35,24 +32,11 @@ MIN_REPEAT_TOKENS = 8
 SHARD_BYTES = 2 << 20
 # A block counts as repeated even if this share of its words, such as a date, is its own.
 VARYING_SHARE = 0.2
-MAX_LINK_SHARE = 0.5
-# The share and number of a host's pages from which a paragraph is boilerplate, in and without a marked article.
-SITE_WIDE_IN_ARTICLE = (0.8, 5)
-SITE_WIDE_ELSEWHERE = (0.5, 2)
 
 _BYTES_PER_PAGE = 256
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
-class Weighed(NamedTuple):
-    """A block with its number of words, and the number and share of the host's pages that have it."""
-
-    block: Block
-    words: int
-    spread: int
-    share: float
-
-
 def extract_main_text(
     pages: DataFrame, min_repeat_tokens: int = MIN_REPEAT_TOKENS, shard_bytes: int = SHARD_BYTES
 ) -> DataFrame:
@@ -107,50 +91,6 @@ def weigh_blocks(
     return [list(islice(weighed, len(page))) for page in pages]
 
 
-def choose_blocks(page: Sequence[Weighed], min_repeat_tokens: int) -> list[Block]:
-    """The page's own blocks, and the paragraphs among them that the host does not repeat throughout."""
-    candidates, in_article = _candidates(page)
-    if not candidates:
-        return []
-    weights = Counter()
-    for block, words, spread, _ in candidates:
-        weights[block.element.container] += words / spread
-    body = max(weights, key=weights.get)
-    # An article that is posted three times has nothing that is on fewer than three pages.
-    in_body = [item for item in candidates if item.block.element.container == body]
-    copies = min(item.spread for item in [item for item in in_body if item.words >= min_repeat_tokens] or in_body)
-    own_styles = {(item.block.element.block, item.block.element.style) for item in candidates if item.spread <= copies}
-    least_share, least_pages = SITE_WIDE_IN_ARTICLE if in_article else SITE_WIDE_ELSEWHERE
-
-    def is_quoted(item: Weighed) -> bool:
-        element = item.block.element
-        return (
-            (in_article or element.container == body)
-            and (element.block in PROSE or (element.block, element.style) in own_styles)
-            and (item.share < least_share or item.spread < least_pages)
-        )
-
-    return [item.block for item in candidates if item.spread <= copies or is_quoted(item)]
-
-
-def _candidates(page: Sequence[Weighed]) -> tuple[list[Weighed], bool]:
-    """The blocks that markup does not rule out, and whether they are marked as the article."""
-    article = [
-        item
-        for item in page
-        if (element := item.block.element).article
-        and not element.article_furniture
-        and (element.block == "h1" or not element.header)
-    ]
-    if plain := [item for item in article if not item.block.element.furniture]:
-        return plain, True
-    unmarked = [item for item in page if not item.block.element.furniture and item.block.link_share <= MAX_LINK_SHARE]
-    # Some sites wrap everything, headline included, in a form or in an element named after its sidebar.
-    if not unmarked and any(item.block.element.block == "h1" for item in article):
-        return article, True
-    return unmarked, False
-
-
 def _blocks_across_shards(sharded: DataFrame, min_words: int, scratch: str) -> DataFrame:
     """For each ``shard``, the ``digest``, ``spread`` and ``share`` of its long blocks that the host repeats."""
     pages = sharded.withColumn("page", F.struct("host", "host_pages", "shard", F.xxhash64("html").alias("content")))

@@ -6,8 +6,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm.boilerplate import choose_blocks
 from tallyhouse.llm.html_blocks import parse_page
-from tallyhouse.llm.main_text import choose_blocks, extract_main_text, page_main_texts, weigh_blocks
+from tallyhouse.llm.main_text import extract_main_text, page_main_texts, weigh_blocks
 from tallyhouse.llm.suffix_array import stream_spread
 from tallyhouse.operators.frames import from_rows
 from tests.llm.corpus import prose, stored, with_clashing_columns
@@ -47,7 +48,7 @@ def test_the_suffix_array_finds_what_searching_every_stream_finds(streams, lengt
         ("<script>var a = '</p><p>x'</script><style>p{}</style>1 < 2<!-- <p>no -->!", ["1 < 2!"]),
         ('<a title="a > b" href=x>link</a><div hidden>no</div><i style="display: none">no</i>', ["link"]),
         ("<ul><li>one<li>two</ul></div></b><svg/>three<svg><text>no</svg><p class='cut", ["one", "two", "three"]),
-        ("<div>" * 20_000 + "deep&#" + "9" * 5_000 + ";", ["deep�"]),
+        ("<div>" * 20_000 + "deep&#" + "9" * 5_000 + ";", ["deep\ufffd"]),
     ],
     ids=["references", "raw text", "attributes", "unbalanced", "huge"],
 )
@@ -76,6 +77,24 @@ def test_copied_articles_and_quotations_stay():
     assert main_texts(*(unmarked_page(*article, year=year) for year, article in enumerate(articles))) == articles
 
 
+def test_unmarked_comments_behind_boilerplate_go_but_further_sections_stay():
+    def page(seed: int) -> str:
+        return f"""<div class=t><h1>{prose(seed, 4)}</h1></div><div class=u>{MENU}</div>
+            <div class=v><p>{prose(seed + 10, 40)}</div><div class=w>{LEGAL}</div>
+            <div class=v><p>{prose(seed + 20, 9)}</div>
+            <div class=x><div><h3>What readers say</h3></div><div class=y><p>{prose(seed + 30, 30)}</div></div>"""
+
+    expected = [[prose(seed, 4), prose(seed + 10, 40), prose(seed + 20, 9)] for seed in range(3)]
+    assert main_texts(*map(page, range(3))) == expected
+
+
+def test_the_article_with_the_headline_wins_over_teasers_and_loses_its_link_lists():
+    links = "<ul><li><a href=/a>One story</a><li><a href=/b>Another</a></ul>"
+    page = f"<main><article><h1>Title</h1><p><a href=/c>Source</a><p>{MENU}{links}</article><article><p>{LEGAL}"
+    assert main_texts(page) == [["Title", "Source", MENU]]
+    assert main_texts(f"<div><p>{LEGAL}</div><article><p>Teaser</article>")[0][0] == LEGAL
+
+
 def test_a_notice_inside_every_article_goes():
     pages = [f"<article><p>{prose(seed, 25)}<p>{LEGAL}</p><div class=x>{MENU}</div></article>" for seed in range(6)]
     assert main_texts(*pages) == [[prose(seed, 25)] for seed in range(6)]
