@@ -17,10 +17,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.rows import KEY, all_but_first, first_of_each, flat_map_texts, keyed, restored, with_computed
+from tallyhouse.llm.rows import (
+    KEY,
+    all_but_first,
+    first_of_each,
+    flat_map_texts,
+    join_few,
+    keyed,
+    restored,
+    with_computed,
+)
 from tallyhouse.llm.tables import read_table, working_space
 from tallyhouse.llm.words import Words, run_starts, single_spaced
-from tallyhouse.sources.storage import materialize
+from tallyhouse.sources.storage import materialize, scratch_folder
 
 MIN_WORDS = 20
 ANCHOR_WORDS = 8
@@ -78,13 +87,14 @@ def _shared_seeds(rows: DataFrame, min_words: int, anchor_words: int, scratch: s
     """The seeds whose ``anchor`` occurs again. Only these carry ``words``, of which ``lead`` precede the anchor."""
     sizes = {"min_words": min_words, "anchor_words": anchor_words}
     schema = "anchor bigint, id bigint, tag bigint"
-    anchors = materialize(flat_map_texts(rows, partial(_list_anchors, **sizes), schema, "row.text", *KEY), scratch)
-    shared = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), scratch)
-    wanted = anchors.join(shared, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("wanted"))
-    holders = rows.join(materialize(wanted, scratch), KEY)
-    schema += ", start int, lead int, size int, words string"
-    seeds = flat_map_texts(holders, partial(_fetch_seeds, **sizes), schema, "row.text", *KEY, "wanted")
-    return materialize(seeds, scratch)
+    with scratch_folder(rows.sparkSession) as brief:
+        anchors = materialize(flat_map_texts(rows, partial(_list_anchors, **sizes), schema, "row.text", *KEY), brief)
+        shared = materialize(anchors.groupBy("anchor").count().where("count > 1").select("anchor"), brief)
+        wanted = anchors.join(shared, "anchor").groupBy(*KEY).agg(F.collect_set("anchor").alias("wanted"))
+        holders = join_few(rows, materialize(wanted, brief))
+        schema += ", start int, lead int, size int, words string"
+        seeds = flat_map_texts(holders, partial(_fetch_seeds, **sizes), schema, "row.text", *KEY, "wanted")
+        return materialize(seeds, scratch)
 
 
 def _list_anchors(texts: list[bytes], ids: pa.Array, tags: pa.Array, min_words: int, anchor_words: int) -> dict:
