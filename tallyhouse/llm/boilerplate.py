@@ -2,12 +2,13 @@
 
 Repetition alone would keep readers' comments, which are unique, and lose an article that is posted twice. So
 markup has a say too: marked furniture always goes, and a paragraph inside the article must be on most of the host's
-pages before it counts as boilerplate.
+pages before it counts as boilerplate. Where nothing is marked, the host's pages together show which container is
+the body, and unique text before the headline or after that body goes.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Hashable, Sequence
 from itertools import groupby
 from typing import NamedTuple
@@ -22,6 +23,10 @@ MIN_ARTICLE_SHARE = 0.25
 # The share and number of a host's pages from which a paragraph is boilerplate, in and without a marked article.
 SITE_WIDE_IN_ARTICLE = (0.8, 5)
 SITE_WIDE_ELSEWHERE = (0.5, 2)
+# This many pages must agree on where the body lies before that is believed of the others.
+MIN_TEMPLATE_PAGES = 3
+
+Style = tuple[str, str]
 
 
 class Weighed(NamedTuple):
@@ -45,13 +50,18 @@ class Weighed(NamedTuple):
         return self.element.block == "h1"
 
 
-def choose_blocks(page: Sequence[Weighed], min_repeat_tokens: int) -> list[Block]:
-    """The runs of the page's own blocks that form its body, with any paragraphs that they share with a few pages."""
-    article = _marked_article(page)
-    candidates = article or _outside_furniture(page)
-    if not candidates:
-        return []
-    body = _heaviest(candidates, lambda item: item.element.container)
+def choose_blocks(pages: Sequence[Sequence[Weighed]], min_repeat_tokens: int) -> list[list[Block]]:
+    """For each page of one host, the runs of its own blocks that form its body, with any that a few pages share."""
+    readable = [_outside_furniture(page) for page in pages]
+    usual_body = _usual_body(readable)
+    return [[item.block for item in _choose(page, usual_body, min_repeat_tokens)] if page else [] for page in readable]
+
+
+def _choose(readable: Sequence[Weighed], usual_body: Style | None, min_repeat_tokens: int) -> list[Weighed]:
+    article = _marked_article(readable)
+    candidates = article or readable
+    as_usual = [] if article else [item for item in candidates if item.element.container.style == usual_body]
+    body = _heaviest(as_usual or candidates, _container)
     # An article that is posted three times has nothing that is on fewer than three pages.
     in_body = [item for item in candidates if item.element.container == body]
     copies = min(item.spread for item in [item for item in in_body if item.words >= min_repeat_tokens] or in_body)
@@ -67,21 +77,42 @@ def choose_blocks(page: Sequence[Weighed], min_repeat_tokens: int) -> list[Block
         )
 
     runs = [list(run) for is_kept, run in groupby(candidates, stays) if is_kept]
-    return [item.block for run in runs if article or _touches(run, body) for item in run]
+    if article:
+        return [item for run in runs for item in run]
+    # One page cannot tell a long comment from the text under a short lead, and losing the text would be worse.
+    return _around_body(runs, {body, _heaviest(as_usual or candidates, _container, headline_weight=1)})
 
 
 def _outside_furniture(page: Sequence[Weighed]) -> list[Weighed]:
     """The blocks that markup does not rule out; only those in the main element, if it has any."""
-    plain = [item for item in page if not item.element.furniture and _reads_as_text(item)]
+    by_furniture = defaultdict(list)
+    for item in filter(_reads_as_text, page):
+        by_furniture[item.element.furniture].append(item)
+    plain = by_furniture[0]
+    if not any(item.is_headline for item in plain):
+        # Some sites wrap everything, headline included, in a form or in an element named after its sidebar.
+        wrapped = [items for place, items in by_furniture.items() if place > 0 and _has_headline_and_text(items)]
+        plain = max([plain, *wrapped], key=lambda items: sum(item.weight for item in items))
     return [item for item in plain if item.element.main] or plain
 
 
-def _marked_article(page: Sequence[Weighed]) -> list[Weighed]:
+def _has_headline_and_text(items: Sequence[Weighed]) -> bool:
+    return 0 < sum(item.is_headline for item in items) < len(items)
+
+
+def _usual_body(pages: Sequence[Sequence[Weighed]]) -> Style | None:
+    """The style of container that holds the most text on most of the pages, if they are enough to tell."""
+    votes = Counter(_heaviest(page, _container, headline_weight=1).style for page in pages if page)
+    least = max(MIN_TEMPLATE_PAGES, votes.total() // 2 + 1)
+    return next((style for style, count in votes.items() if count >= least), None)
+
+
+def _container(item: Weighed) -> Container:
+    return item.element.container
+
+
+def _marked_article(items: Sequence[Weighed]) -> list[Weighed]:
     """The blocks of the article element that the page is about, if it has one."""
-    if not (items := _outside_furniture(page)):
-        # Some sites wrap everything, headline included, in a form or in an element named after its sidebar.
-        wrapped = [item for item in page if item.element.article and not item.element.article_furniture]
-        items = list(filter(_reads_as_text, wrapped)) if any(item.is_headline for item in wrapped) else []
     if not (in_articles := [item for item in items if item.element.article]):
         return []
     best = _heaviest(in_articles, lambda item: item.element.article)
@@ -96,14 +127,29 @@ def _reads_as_text(item: Weighed) -> bool:
     return item.is_headline or not (item.element.header or is_menu)
 
 
-def _heaviest(items: Sequence[Weighed], group_of: Callable[[Weighed], Hashable]):
+def _heaviest(
+    items: Sequence[Weighed], group_of: Callable[[Weighed], Hashable], headline_weight: int = HEADLINE_WEIGHT
+):
     weights = Counter()
     for item in items:
         weights[group_of(item)] += item.weight
     with_headline = {group_of(item) for item in items if item.is_headline}
-    return max(weights, key=lambda group: weights[group] * (HEADLINE_WEIGHT if group in with_headline else 1))
+    return max(weights, key=lambda group: weights[group] * (headline_weight if group in with_headline else 1))
+
+
+def _around_body(runs: Sequence[Sequence[Weighed]], bodies: set[Container]) -> list[Weighed]:
+    """The runs that touch the headline or one of the ``bodies``, without the sidebars and comments at their ends."""
+    own = [item for run in runs for item in run]
+    titled = {item.element.container for item in own if item.is_headline}
+    # A body with the headline in it is the whole article. Any other may go on in further containers like it.
+    continued = {(body.parent, body.style) for body in bodies if body not in titled or body.name == "section"}
+    places = {body.place for body in bodies if body.name not in ("", "html", "body")}
 
+    def is_body(item: Weighed) -> bool:
+        container = item.element.container
+        is_inner_paragraph = container.parent in places and item.element.block == "p"
+        return container in bodies or (container.parent, container.style) in continued or is_inner_paragraph
 
-def _touches(run: Sequence[Weighed], body: Container) -> bool:
-    """Whether a run holds the headline, or text from the body or from a further section like it."""
-    return any(item.is_headline or item.element.container.kind == body.kind for item in run)
+    kept = [item for run in runs if any(item.is_headline or is_body(item) for item in run) for item in run]
+    ends = [place for place, item in enumerate(kept) if item.is_headline or is_body(item)]
+    return kept if all(kept[place].is_headline for place in ends) else kept[ends[0] : ends[-1] + 1]

@@ -13,7 +13,7 @@ _RAW = "script style title textarea noscript iframe".split()
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset("template svg canvas audio video object select datalist".split())
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd blockquote pre td th caption figcaption".split())
-_CONTAINERS = frozenset("html body main article section div nav aside header footer form center".split())
+_CONTAINERS = frozenset("html body main article section div nav aside header footer form center td".split())
 _BLOCKS = PROSE | _CONTAINERS | set("address details dialog dl fieldset figure hr menu ol summary table tr ul".split())
 _FURNITURE = frozenset("nav aside footer form menu dialog button label".split())
 _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "a": ("a",)}
@@ -22,8 +22,9 @@ _CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "
 _FURNITURE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo
     nav navbar navigation menu menubar breadcrumb breadcrumbs pagination toolbar masthead footer contentinfo
-    sidebar complementary related recommended share sharing social newsletter subscribe signup search
-    cookie cookies consent notice alert popup modal dialog comment comments commentlist reply replies""".split()
+    sidebar complementary related recommended trending share sharing social newsletter subscribe signup search
+    cookie cookies consent gdpr notice copyright disclaimer alert popup modal dialog
+    comment comments commentlist reply replies respond""".split()
 )
 # Classes such as has-sidebar or tag-cookies describe the content instead.
 _DESCRIBING_WORDS = frozenset("has with without no is tag category".split())
@@ -41,14 +42,21 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|style|hidden)\b", re.IGNORECASE)
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_SERIAL_NUMBER = re.compile(r"(?<=post|item|page|node)[-_]\d+|[-_]\d{3,}")
 _ENDLESS_NUMBER = re.compile(r"&#\d{100,};?")
 
 
 class Container(NamedTuple):
-    """An element that groups blocks. Containers with equal ``kind`` have the same parent, name and classes."""
+    """An element that groups blocks, and the one around it, by their places in the page."""
 
     place: int = 0
-    kind: tuple = ()
+    parent: int = 0
+    name: str = ""
+    label: str = ""  # its classes and id, as far as they are the same on other pages of the template
+
+    @property
+    def style(self) -> tuple[str, str]:
+        return self.name, self.label
 
 
 class Element(NamedTuple):
@@ -59,10 +67,9 @@ class Element(NamedTuple):
     style: str = ""  # the classes of that element
     container: Container = Container()  # the container around that element
     inner: Container = Container()  # the container for blocks inside this element
-    furniture: bool = False
+    furniture: int = 0  # the nearest element marked as furniture: its place if it is a container, else -1
     main: bool = False
     article: int = 0  # the nearest article element, by its place in the page
-    article_furniture: bool = False  # marked as furniture inside an article, rather than around it
     header: bool = False
     link: bool = False
     unseen: bool = False
@@ -170,11 +177,10 @@ def _child(parent: Element, name: str, attributes: str, place: int) -> Element:
         block=name if is_block else parent.block,
         style=values.get("class", "") if is_block else parent.style,
         container=parent.inner if is_block else parent.container,
-        inner=Container(place, (parent.inner.place, name, values.get("class"))) if place else parent.inner,
-        furniture=parent.furniture or furniture,
+        inner=Container(place, parent.inner.place, name, _label(name, values)) if place else parent.inner,
+        furniture=(place or -1) if furniture else parent.furniture,
         main=parent.main or "main" in (name, values.get("role")),
         article=place if name == "article" else parent.article,
-        article_furniture=parent.article_furniture or (furniture and parent.article > 0),
         header=parent.header or header,
         link=parent.link or name == "a",
         # Furniture inside a line, such as a button, is cut out of the block around it.
@@ -182,6 +188,11 @@ def _child(parent: Element, name: str, attributes: str, place: int) -> Element:
     )
 
 
+def _label(name: str, values: dict[str, str]) -> str:
+    """A section's id names its topic, and a number after a dash its post, so neither is part of a template."""
+    return _SERIAL_NUMBER.sub("", values.get("class") or ("" if name == "section" else values.get("id", "")))
+
+
 def _parse_attributes(attributes: str) -> dict[str, str]:
     return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attributes))}
 

@@ -122,7 +122,7 @@ def _extract_shard(rows: pa.Table, counted: pa.Table, min_repeat_tokens: int) ->
     pages = [parse_page(html.decode(errors="replace")).blocks for html in htmls.dictionary.to_pylist()]
     digests, spreads, shares = (counted[name].to_pylist() for name in ("digest", "spread", "share"))
     weighed = weigh_blocks(pages, min_repeat_tokens, dict(zip(digests, zip(spreads, shares))))
-    texts = ["\n".join(block.text for block in choose_blocks(page, min_repeat_tokens)) for page in weighed]
+    texts = ["\n".join(block.text for block in page) for page in choose_blocks(weighed, min_repeat_tokens)]
     return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()).take(htmls.indices))
 
 

@@ -26,7 +26,7 @@ def unmarked_page(*paragraphs: str, year: int = 2020, aside: str = "") -> str:
 
 def main_texts(*pages: str) -> list[list[str]]:
     weighed = weigh_blocks([parse_page(page).blocks for page in pages], 8, {})
-    return [[block.text for block in choose_blocks(page, 8)] for page in weighed]
+    return [[block.text for block in page] for page in choose_blocks(weighed, 8)]
 
 
 @settings(max_examples=300, deadline=None)
@@ -88,6 +88,39 @@ def test_unmarked_comments_behind_boilerplate_go_but_further_sections_stay():
     assert main_texts(*map(page, range(3))) == expected
 
 
+LAYOUTS = {
+    "columns": "<div class=a><p>{side}</div><div class=b>{title}{body}</div><div class=c><div><p>{comment}</div></div>",
+    "ids only": "<div id=l>{side}</div><div id=t>{title}</div><div id=m>{body}</div><div id=r><p>{comment}</div>",
+    "table": "<table><tr><td class=l><p>{side}<td class=m>{title}{body}<td class=r><p>{comment}</table>",
+    "nested comments": "<div class='p post-{n}'>{title}{body}<div class=z><div class=y><p>{comment}</div></div></div>",
+    "in a form": "<form><nav>{side}</nav><div>{title}{body}</div><div class=comments>{comment}</div></form>",
+    "named after its sidebar": "<p>Skip<div class='sidebar-left'><aside>{side}</aside><div>{title}{body}</div></div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_unique_sidebars_and_comments_go_even_where_they_outweigh_the_article(layout):
+    articles = [[prose(n, 3), prose(n + 10, size), prose(n + 20, size)] for n, size in enumerate([40, 60, 80, 50, 2])]
+    pages = [
+        LAYOUTS[layout].format(
+            n=n,
+            title=f"<h1>{title}</h1>",
+            body="".join(f"<p>{paragraph}</p>" for paragraph in paragraphs),
+            side=prose(n + 30, 15),
+            comment=prose(n + 40, 45),
+        )
+        for n, (title, *paragraphs) in enumerate(articles)
+    ]
+    assert main_texts(*pages) == articles
+
+
+def test_a_lead_does_not_displace_the_text_after_it():
+    title, lead, text, caption, end = (prose(seed, size) for seed, size in enumerate([4, 30, 60, 5, 9]))
+    head, figure = f"<div class=a><h1>{title}</h1><p>{lead}</p>", f"<div><div><p>{caption}</div></div>"
+    assert main_texts(f"{head}</div><div class=b><p>{text}{figure}<p>{end}") == [[title, lead, text, caption, end]]
+    assert main_texts(f"{head}<div class=b><p>{end}</div></div>") == [[title, lead, end]]
+
+
 def test_the_article_with_the_headline_wins_over_teasers_and_loses_its_link_lists():
     links = "<ul><li><a href=/a>One story</a><li><a href=/b>Another</a></ul>"
     page = f"<main><article><h1>Title</h1><p><a href=/c>Source</a><p>{MENU}{links}</article><article><p>{LEGAL}"
