@@ -16,6 +16,7 @@ from tallyhouse.llm.rows import KEY, keyed, keyed_once, with_computed
 from tallyhouse.llm.tables import read_table, working_space
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.frames import from_rows
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.ordered import numbered, ordered_groups
 from tallyhouse.sources.storage import materialize
 
@@ -72,11 +73,12 @@ def _plan(documents: DataFrame, weights: Weights, budget: float, max_epochs: int
         sized = materialize(with_computed(texts, _count_words, "size bigint", "text").drop("text"), scratch)
         sources = materialize(sized.groupBy("source").agg(F.sum("size").alias("source_size")), scratch)
         targets = _share_out(materialize(_weigh(sources, weights, scratch), scratch), budget, max_epochs, scratch)
-        targets = materialize(targets.withColumnRenamed("source", "name"), scratch)
+        # Inside a struct, the null source equals itself in a join.
+        stratum = F.struct("source").alias("stratum")
+        targets = materialize(targets.select(stratum, "source_size", "target"), scratch)
 
         expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(f"decimal(18,{_DIGITS})")
-        rows = sized.join(targets, F.col("source").eqNullSafe(F.col("name")))
-        rows = rows.withColumns({"expected": expected, "stratum": F.struct("source")})
+        rows = lookup(sized.select("*", stratum), targets, ["stratum"]).withColumn("expected", expected)
         groups = ordered_groups(materialize(rows, scratch), ["stratum"], ["size", "tag"], MIN_BLOCK_ROWS, scratch)
         laid_out = groups.preceding(sums={"before": F.col("expected")}).rows
 

@@ -15,6 +15,7 @@ from tallyhouse.llm.rows import KEY, first_of_each, keyed, keyed_once, with_comp
 from tallyhouse.llm.tables import read_table, working_space
 from tallyhouse.llm.words import Words, ranges, single_spaced
 from tallyhouse.operators.graph import connected_components
+from tallyhouse.operators.joins import lookup
 from tallyhouse.sources.storage import materialize
 
 SHINGLE_WORDS = 3
@@ -67,10 +68,10 @@ def _groups(documents: DataFrame, shingle_words: int, max_distance: int) -> Data
         links = near_links(nodes, covering_masks(max_distance), max_distance, scratch)
         components = connected_components(links, scratch).withColumnRenamed("node", "fingerprint")
         firsts = distinct.join(components, "fingerprint").groupBy("component").agg(F.min("first").alias("lowest"))
-        linked = components.join(materialize(firsts, scratch), "component")
+        linked = lookup(components, materialize(firsts, scratch), ["component"])
         groups = distinct.join(linked, "fingerprint", "left")
         groups = materialize(groups.select("fingerprint", F.coalesce("lowest", "first").alias("first")))
-    return rows.join(groups, "fingerprint")
+    return lookup(rows, groups, ["fingerprint"])
 
 
 def document_components(spark: SparkSession, data_dir: str) -> DataFrame:

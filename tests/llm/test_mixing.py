@@ -51,6 +51,13 @@ def test_a_hot_null_source_capped_sources_and_odd_rows(spark):
     assert bag(mixed.select("doc_id", "source")) == bag(expected)
 
 
+def test_a_hot_null_source_among_too_many_to_broadcast(spark, session_with):
+    rows = [(place, "word " * (1 + place % 17), None if place % 2 else f"s{place % 50}") for place in range(5_000)]
+    with session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = plan_mix(from_rows(spark, rows, DOCUMENTS)).collect()
+    assert_near_targets(plan, rows)
+
+
 def test_named_weights_and_a_smaller_budget(spark):
     rows = [(place, "a b", source) for source in ("books", "web", "spam", None) for place in range(100)]
     plan = plan_mix(from_rows(spark, rows, DOCUMENTS), {"books": 6, "web": 1, None: 1}, budget=0.5)

@@ -18,7 +18,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
-from tests.support import bag, tuples
+from tests.support import bag, physical_plan, tuples
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -74,5 +74,13 @@ def test_one_row_of_each_group_stays_despite_nulls_and_repeats(spark):
     assert bag(kept.select("doc_id", "text")) == bag([(5, long), (5, other), (None, nameless), (8, None)])
 
 
+def test_a_huge_group_of_copies_is_salted_when_the_groups_are_too_many_to_broadcast(spark, session_with):
+    texts = [prose(place if place < 50 else 0, 20) for place in range(3_000)]
+    with session_with({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        groups = near_duplicate_groups(documents(spark, texts)).select("doc_id", "component_id")
+        assert "_salt" in physical_plan(groups)
+        assert bag(groups) == bag([(place, place if place < 50 else 0) for place in range(3_000)])
+
+
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).collect() == []
