@@ -5,6 +5,9 @@ from __future__ import annotations
 import codecs
 import re
 import zlib
+from contextlib import suppress
+
+import pyarrow as pa
 
 from tallyhouse.llm.warc import Message
 
@@ -13,7 +16,10 @@ _CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,15})[^\n]*\n")
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 # HTML requires a page to declare its encoding within this many bytes.
 _DECLARATION_BYTES = 1024
+# Browsers read these charsets as the supersets that pages so labelled really use.
+_SUPERSETS = {"ascii": "cp1252", "iso8859-1": "cp1252", "gb2312": "gb18030", "shift_jis": "cp932", "euc_kr": "cp949"}
 _ANY_ZLIB_HEADER = 32 + zlib.MAX_WBITS
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
 
 
 class UnreadablePayload(ValueError):
@@ -36,24 +42,27 @@ def without_chunks(response: Message) -> bytes:
 
 def payload_text(response: Message) -> str:
     """The unpacked body in the charset of its byte order mark, header or meta tag, or else UTF-8."""
-    content = _unpacked(without_chunks(response), response.fields.get("content-encoding", "").lower())
+    content = without_chunks(response)
+    for encoding in reversed(response.fields.get("content-encoding", "").lower().split(",")):
+        content = _unpacked(content, encoding.strip())
     marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
     declarations = f"{response.fields.get('content-type', '')} {content[:_DECLARATION_BYTES].decode('latin-1')}"
     for charset in marked or (match[1] for match in _CHARSET.finditer(declarations)):
         try:
-            return content.decode(charset, errors="replace")
+            return content.decode(_SUPERSETS.get(codecs.lookup(charset).name, charset), errors="replace")
         except (LookupError, UnicodeError):
             continue
     return content.decode(errors="replace")
 
 
 def _unpacked(content: bytes, encoding: str) -> bytes:
-    if encoding in ("", "identity"):
+    if encoding in ("", "identity") or not content:
         return content
+    if encoding in _ARROW_CODECS:
+        with suppress(OSError):
+            return pa.CompressedInputStream(pa.BufferReader(content), _ARROW_CODECS[encoding]).read()
     if encoding in ("gzip", "x-gzip", "deflate"):
         for window in (_ANY_ZLIB_HEADER, -zlib.MAX_WBITS):
-            try:
+            with suppress(zlib.error):
                 return zlib.decompress(content, window)
-            except zlib.error:
-                continue
     raise UnreadablePayload(f"cannot undo content encoding {encoding}")

@@ -2,6 +2,7 @@ import gzip
 import hashlib
 import json
 
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm import warc
@@ -63,18 +64,26 @@ def test_both_derivatives_are_linked_to_their_response(spark):
         http("café".encode("utf-16"), "Content-Type: text/html; charset=utf-8"),
         http("café".encode(), "Content-Type: text/html; charset=unheard-of"),
         http(gzip.compress("café".encode(), mtime=0), "Content-Encoding: gzip"),
+        http(pa.compress("café".encode(), "brotli", asbytes=True), "Content-Encoding: br"),
+        http(pa.compress(gzip.compress("café".encode()), "zstd", asbytes=True), "Content-Encoding: gzip, ZSTD"),
         http(b"3;x\r\ncaf\r\n2\r\n\xc3\xa9\r\n0\r\n\r\n", "Transfer-Encoding: chunked"),
     ],
+    ids=["declared", "byte order mark", "unknown charset", "gzip", "brotli", "packed twice", "chunked"],
 )
 def test_payload_encodings(message):
     assert payload_text(warc.parse_message(message)) == "café"
 
 
+def test_a_page_labelled_latin_1_keeps_its_curly_quotes():
+    message = http("“5 €”".encode("cp1252"), "Content-Type: text/html; charset=latin1")
+    assert payload_text(warc.parse_message(message)) == "“5 €”"
+
+
 def test_odd_records(spark):
     tampered = response("tampered", b"one").replace(b"\r\n\r\none", b"\r\n\r\ntwo")
     records = [None, b"", response("cut", PAGE)[:-3], response("", PAGE), response("other", b"", kind="request")]
     records += [response("image", b"\x89PNG", "Content-Type: image/png")]
-    records += [response("packed", b"?", "Content-Encoding: br"), *2 * [response("blank", b"")], tampered]
+    records += [response("packed", b"not so", "Content-Encoding: br"), *2 * [response("blank", b"")], tampered]
     found = derive_records(table(spark, records)).collect()
     both = ("metadata", "conversion")
     assert [(row.warc_type, row.problem) for row in found] == [
