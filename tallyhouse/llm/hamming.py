@@ -8,7 +8,7 @@ a spanning forest: fewer links than it has rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import partial
+from functools import cache, partial
 from itertools import combinations
 
 import numpy as np
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.words import run_starts
+from tallyhouse.llm.words import run_starts, scramble
 from tallyhouse.operators.graph import connected_components, unite
 from tallyhouse.operators.workers import map_batches
 from tallyhouse.sources.storage import materialize
@@ -24,6 +24,8 @@ from tallyhouse.sources.storage import materialize
 BITS = 64
 SLICE_ROWS = 2_048
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
+_WEIGHT_LEVELS, _WEIGHT_POWER = 2_048, 4
+_HASHES_PER_STEP = 1_024
 
 Check = Callable[[str, str], bool]
 
@@ -43,6 +45,32 @@ def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return fingerprints
 
 
+def weighted_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Like :func:`majority_bits`, but each hash votes on each bit with a heavy-tailed weight of its own.
+
+    With equal votes, replacing one of n hashes flips about 26 / sqrt(n) bits. Here a few hashes decide each bit,
+    different ones from bit to bit, so it flips only about 64 / n, and unrelated runs lie no closer together. These
+    are the signs of stable random projections (Li, Samorodnitsky and Hopcroft, NIPS 2013).
+    """
+    owners = np.repeat(np.arange(len(counts)), counts)
+    totals = np.zeros((len(counts), BITS), np.int64)
+    for start in range(0, len(hashes), _HASHES_PER_STEP):
+        part, voters = (values[start : start + _HASHES_PER_STEP] for values in (hashes, owners))
+        bits = np.unpackbits(part.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
+        votes = _vote_weights().take(scramble(part) % _WEIGHT_LEVELS, axis=0)
+        votes *= 2 * bits.view(np.int8) - 1
+        firsts = np.flatnonzero(run_starts(voters))
+        totals[voters[firsts]] += np.add.reduceat(votes, firsts)
+    return np.packbits(totals > 0, axis=1, bitorder="little").view("<i8").ravel()
+
+
+@cache
+def _vote_weights() -> np.ndarray:
+    """Pareto quantiles, in another order for each bit. Whole numbers add up alike on every machine."""
+    levels = _WEIGHT_LEVELS**_WEIGHT_POWER // np.arange(1, _WEIGHT_LEVELS + 1, dtype=np.int64) ** _WEIGHT_POWER
+    return levels[scramble(np.arange(_WEIGHT_LEVELS * BITS, dtype=np.uint64)).reshape(-1, BITS).argsort(axis=0)]
+
+
 def covering_masks(radius: int) -> list[int]:
     """The covering family of Pagh (SODA 2016): for any ``radius`` bits, one of its masks leaves all of them out.
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.edit_distance import are_similar
-from tallyhouse.llm.hamming import majority_bits, near_links, pigeonhole_masks
+from tallyhouse.llm.hamming import near_links, pigeonhole_masks, weighted_bits
 from tallyhouse.llm.rows import (
     KEY,
     all_but_first,
@@ -90,7 +90,7 @@ def normalised_lines(text: bytes) -> list[bytes]:
 
 
 def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
-    """The SimHash of each line's distinct words. With repeats, the commonest words would make long lines alike.
+    """The weighted SimHash of each line's distinct words. With repeats, common words would make long lines alike.
 
     Far into a line, runs of words stand in for them, or all very long lines over one vocabulary would be alike.
     """
@@ -102,7 +102,7 @@ def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
         hashes[far] = words.window_hashes(LONG_LINE_RUN)[far]
     features = np.sort(words.owners.astype(np.uint64) << _FEATURE_BITS | hashes >> 64 - _FEATURE_BITS)
     owners, features = np.divmod(features[run_starts(features)], 1 << _FEATURE_BITS)
-    return majority_bits(scramble(features), np.bincount(owners.astype(np.int64), minlength=len(lines)))
+    return weighted_bits(scramble(features), np.bincount(owners.astype(np.int64), minlength=len(lines)))
 
 
 def _near_repeats(

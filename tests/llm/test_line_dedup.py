@@ -1,3 +1,5 @@
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -54,6 +56,19 @@ def test_very_long_lines_over_one_vocabulary_are_told_apart_or_matched_in_linear
     assert are_similar(prose(1, 60_000, vocabulary=2), prose(2, 60_000, vocabulary=2), 0.8)
 
 
+@pytest.mark.parametrize("length, least_share", [(15, 0.3), (40, 0.85), (100, 0.98)])
+def test_a_line_with_one_other_word_mostly_stays_within_three_bits(length, least_share):
+    lines = [prose(seed, length - 1) for seed in range(500)]
+    one, other = (fingerprint_lines([f"{line} {mark}{n}".encode() for n, line in enumerate(lines)]) for mark in "xy")
+    assert np.mean(np.bitwise_count((one ^ other).view("u8")) <= 3) >= least_share
+    assert np.bitwise_count((one[1:] ^ one[:-1]).view("u8")).min() > 10
+
+
+def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
+    lines = [prose(seed, length).encode() for seed, length in enumerate([1, 700, 0, 3_000, 2, 900])]
+    assert fingerprint_lines(lines).tolist() == [fingerprint_lines([line])[0] for line in lines]
+
+
 def test_normalisation():
     text = "  © 2024 ACME, Inc. \r\n---\nSTRASSE – Straße ＡＢ\n数据"
     assert [line.decode() for line in normalised_lines(text.encode())] == [
@@ -65,10 +80,10 @@ def test_normalisation():
 
 
 def test_near_lines_go_but_the_same_words_in_another_order_stay(spark):
-    line = prose(3, 2_000)
+    line = prose(3, 40)
     backwards = " ".join(reversed(line.split()))
     own, *others = fingerprint_lines([text.encode() for text in (line, f"{line} extra", backwards)]).view("u8").tolist()
-    assert [(own ^ other).bit_count() for other in others] == [3, 0]
+    assert (own ^ others[0]).bit_count() <= 3 and own == others[1]
     texts = [f"Title\n{line}\n\n}}\ntitle!", f"{line} extra\nown words\n\n}}", f"{backwards}\nTITLE"]
     found = drop_repeated_lines(documents(spark, texts)).select("doc_id", "text", "n_removed")
     assert bag(found) == bag([(0, f"Title\n{line}\n\n}}", 1), (1, "own words\n\n}", 1), (2, backwards, 1)])
