@@ -14,15 +14,13 @@ from dataclasses import dataclass, field, replace
 from datetime import date
 from itertools import product
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.dates import date_literal
-from tallyhouse.loading.records import RECORD_KEY, stored_keys, typed_records, with_record_key, with_table_name
-from tallyhouse.operators.dedupe import first_per_key
-from tallyhouse.operators.frames import concurrently, from_rows, stack
-from tallyhouse.operators.joins import absent
-from tallyhouse.schema import CSV_RECORDS, FOREIGN_KEYS, GENERATIONS, RAW_TABLES, Table
+from tallyhouse.loading.admission import DELIVERIES_PER_PASS, FILE_FOLDERS, admit
+from tallyhouse.loading.records import typed_records, with_table_name
+from tallyhouse.operators.frames import concurrently, from_rows
+from tallyhouse.schema import CSV_RECORDS, GENERATIONS, RAW_TABLES, Table
 from tallyhouse.sources.csv_files import read_deliveries, unpack_archive, without_headers
 from tallyhouse.sources.storage import materialize, new_folder, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse, empty_warehouse
@@ -80,11 +78,11 @@ def load_deliveries(warehouse: Warehouse, folders: Mapping[date, str]) -> Iterat
 
 
 def check_deliveries(warehouse: Warehouse, folders: Mapping[date, str]) -> Iterator[CheckedDelivery]:
-    """Check deliveries, oldest first, each against the warehouse as it is when its turn comes.
+    """Check deliveries, oldest first. Each accepted one must be stored before the next is asked for.
 
     Every record must have the right shape, types and lengths, even if its key is known. That does not
-    depend on the warehouse, so it is settled for the whole backlog in one pass. A delivery can be stored
-    until the next one is asked for.
+    depend on the warehouse, so it is settled for the whole backlog in one pass. Keys and parents are
+    checked for several deliveries at a time.
     """
     warehouse.create()
     if not folders:
@@ -92,13 +90,18 @@ def check_deliveries(warehouse: Warehouse, folders: Mapping[date, str]) -> Itera
     with scratch_folder(warehouse.spark) as scratch:
         records, files = read_deliveries(warehouse.spark, folders, scratch)
         typed = typed_records(with_table_name(without_headers(records)))
-        typed = materialize(typed.drop("raw_text", "open_quote"), scratch, folders=["delivery_date"])
-        for report in _reports_on_text(typed, files):
-            if report.accepted:
-                own_records = typed.where(F.col("delivery_date") == date_literal(report.delivery_date))
-                yield _check_keys(warehouse, own_records, report, scratch)
-            else:
-                yield CheckedDelivery(warehouse, report)
+        typed = materialize(typed.drop("raw_text", "open_quote"), scratch, FILE_FOLDERS)
+        waiting = _reports_on_text(typed, files)
+        for start in range(0, len(waiting), DELIVERIES_PER_PASS):
+            reports = waiting[start : start + DELIVERIES_PER_PASS]
+            days = [report.delivery_date for report in reports if report.accepted]
+            admissions = admit(warehouse, typed, days, scratch)
+            for report in reports:
+                if report.accepted:
+                    problems, inserted, new_records = admissions[report.delivery_date]
+                    yield CheckedDelivery(warehouse, replace(report, problems=problems, inserted=inserted), new_records)
+                else:
+                    yield CheckedDelivery(warehouse, report)
 
 
 def unpacked_archive(source: Warehouse) -> dict[date, str]:
@@ -135,38 +138,3 @@ def _reports_on_text(typed: DataFrame, files: Mapping[date, set[str]]) -> list[L
         if faults:
             problems[day].append(f"{table}.csv has {count} malformed records, the first on line {line} ({faults})")
     return [LoadReport(day, offered[day], problems[day]) for day in sorted(files)]
-
-
-def _check_keys(warehouse: Warehouse, typed: DataFrame, report: LoadReport, scratch: str) -> CheckedDelivery:
-    """Keep the first record of each unseen key. Only these need parents, which may be new themselves."""
-    first = first_per_key(with_record_key(typed), RECORD_KEY, "record_id")
-    counted = Observation()
-    counts = [F.count_if(F.col("table_name") == table.name).alias(table.name) for table in RAW_TABLES]
-    new = absent(first, stored_keys(warehouse), RECORD_KEY).select(*typed.columns).observe(counted, *counts)
-    new = materialize(new, scratch, folders=["table_name"])
-    if problems := _orphans(warehouse, new):
-        return CheckedDelivery(warehouse, replace(report, problems=problems))
-    inserted = +Counter(counted.get) if new.inputFiles() else Counter()
-    return CheckedDelivery(warehouse, replace(report, inserted=inserted), new)
-
-
-def _orphans(warehouse: Warehouse, new: DataFrame) -> list[str]:
-    """One problem per foreign key that some of the new records break. Each wanted id is looked up once."""
-    wanted = (
-        new.unpivot(["table_name", "record_id"], [key.name for key in FOREIGN_KEYS], "column_name", "parent_id")
-        .dropna()
-        .groupBy("parent_id", "column_name", "table_name")
-        .agg(F.count("*").alias("record_cnt"), F.min("record_id").alias("first_line"))
-    )
-    stored = warehouse.parents()
-    present = stack(
-        parents.selectExpr("id AS parent_id", f"'{key.name}' AS column_name")
-        for key in FOREIGN_KEYS
-        for parents in (stored[key.parent], new.where(F.col("table_name") == key.parent))
-    )
-    broken = wanted.join(present, ["parent_id", "column_name"], "left_anti")
-    keys = broken.groupBy("table_name", "column_name").agg(F.sum("record_cnt"), F.min("first_line"))
-    return [
-        f"{table}.csv has {count} new records with an unknown {column}, the first on line {line}"
-        for table, column, count, line in sorted(keys.collect())
-    ]

@@ -96,15 +96,31 @@ def absent(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame
     The stored table is far larger than any batch. If neither side can be broadcast, its ids, which must
     lead the key for this, are packed into words before they are shuffled.
     """
-    known, (first, *rest) = stored.select(*key), key
+    if (known := _plain_keys(batch, stored, key)) is not None:
+        return batch.join(known, list(key), "left_anti")
+    return _mark_by_words(batch, stored, key, "_known").where("NOT _known").drop("_known")
+
+
+def mark_known(batch: DataFrame, stored: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    """Add ``flag``: whether ``stored`` has a row's key. Both have one row per key, and meet as in :func:`absent`."""
+    if (known := _plain_keys(batch, stored, key)) is not None:
+        return batch.join(known.withColumn(flag, F.lit(True)), list(key), "left").fillna(False, flag)
+    return _mark_by_words(batch, stored, key, flag)
+
+
+def _plain_keys(batch: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame | None:
+    """The stored keys, ready for a join with ``batch``; None if they are better packed into words."""
+    known = stored.select(*key)
     if fits_broadcast(known):
-        return batch.join(F.broadcast(known), list(key), "left_anti")
-    if fits_broadcast(batch.select(*key)) or not can_pack(known, first):
-        return batch.join(narrowed_to(known, batch, key), list(key), "left_anti")
-    words = known.groupBy(word_of(first).alias("_word"), *rest).agg(F.bit_or(bit_of(first)).alias("_bits"))
-    return (
-        batch.withColumn("_word", word_of(first))
-        .join(words, ["_word", *rest], "left")
-        .where(F.coalesce(bit_of(first).bitwiseAND(F.col("_bits")), F.lit(0)) == 0)
-        .select(*batch.columns)
-    )
+        return F.broadcast(known)
+    if fits_broadcast(batch.select(*key)) or not can_pack(known, key[0]):
+        return narrowed_to(known, batch, key)
+    return None
+
+
+def _mark_by_words(batch: DataFrame, stored: DataFrame, key: Sequence[str], flag: str) -> DataFrame:
+    first, *rest = key
+    words = stored.groupBy(word_of(first).alias("_word"), *rest).agg(F.bit_or(bit_of(first)).alias("_bits"))
+    is_known = F.coalesce(bit_of(first).bitwiseAND(F.col("_bits")), F.lit(0)) != 0
+    with_bits = batch.withColumn("_word", word_of(first)).join(words, ["_word", *rest], "left")
+    return with_bits.select(*batch.columns, is_known.alias(flag))

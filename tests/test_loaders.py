@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from tallyhouse.loading.deliveries import check_deliveries, load_delivery, load_raw
+from tallyhouse.loading.deliveries import check_deliveries, load_deliveries, load_delivery, load_raw
 from tallyhouse.loading.quarantine import load_folders_leniently, load_leniently, load_with_quarantine
 from tallyhouse.loading.records import data_records
 from tallyhouse.schema import CSV_RECORDS, DEPOSITS, PLAYERS, RAW_TABLES
@@ -141,6 +141,31 @@ def test_the_strict_loader_matches_a_loop_over_the_records(spark, request, datas
     assert bag(load_raw(spark, data_dir)) == bag(expected)
 
 
+@pytest.mark.parametrize("threshold", ["10m", "-1"])
+def test_a_rejected_delivery_neither_takes_keys_nor_supplies_parents(spark, session_with, tmp_path, threshold):
+    def deposit(key, player, amount):
+        return (key, player, "2024-01-01", 1, amount, "USD")
+
+    one, two = ((key, "2024-01-01", "vip", "DE") for key in (1, 2))
+    backlog = [
+        {"providers_map": [(1, "Bank")], "players": [one], "deposits": [deposit(1, 1, 10)]},
+        {"players": [two], "deposits": [deposit(2, 2, 20), deposit(3, 99, 20)]},
+        {"deposits": [deposit(2, 2, 30), deposit(4, 2, 30)]},
+        {"deposits": [deposit(1, 99, 40), deposit(2, 1, 40), deposit(2, 99, 41)]},
+        {"deposits": [deposit(2, 99, 50)]},
+        {"players": [two], "deposits": [deposit(3, 2, 60)]},
+        {"deposits": [deposit(3, 99, 70), deposit(4, 2, 70)]},
+    ]
+    folders = {date(2024, n, 1): write_delivery(tmp_path / str(n), rows) for n, rows in enumerate(backlog, 1)}
+    warehouse = empty_warehouse(spark)
+    with session_with({"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        reports = list(load_deliveries(warehouse, folders))
+    assert [report.accepted for report in reports] == [True, False, False, True, True, True, True]
+    assert reports[2].problems == ["deposits.csv has 2 new records with an unknown player_id, the first on line 2"]
+    assert [report.inserted["deposits"] for report in reports] == [1, 0, 0, 1, 0, 1, 1]
+    assert sorted(tuples(warehouse.read(DEPOSITS).select("id", "amount"))) == [(1, 10), (2, 40), (3, 60), (4, 70)]
+
+
 @pytest.mark.parametrize("dataset", ["small", "awkward", "empty"])
 def test_the_lenient_loader_matches_a_loop_over_the_records(spark, request, dataset):
     data_dir = request.getfixturevalue(dataset)

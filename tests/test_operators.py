@@ -86,6 +86,8 @@ def test_absent_whichever_side_is_small(spark, session_with, threshold):
     with session_with({"spark.sql.autoBroadcastJoinThreshold": threshold}):
         new = joins.absent(spark.range(9_998, 10_002), spark.range(10_000), ["id"])
         assert sorted(tuples(new)) == [(10_000,), (10_001,)]
+        marked = joins.mark_known(spark.range(9_999, 10_001), spark.range(10_000), ["id"], "known")
+        assert sorted(tuples(marked)) == [(9_999, True), (10_000, False)]
 
 
 def test_first_and_last_keep_whole_rows(spark):
