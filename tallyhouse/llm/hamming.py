@@ -24,8 +24,8 @@ from tallyhouse.sources.storage import materialize
 BITS = 64
 SLICE_ROWS = 2_048
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
-_WEIGHT_LEVELS, _WEIGHT_POWER = 2_048, 4
-_HASHES_PER_STEP = 1_024
+_WEIGHT_LEVELS = 400
+_HASHES_PER_STEP = 2_048
 
 Check = Callable[[str, str], bool]
 
@@ -53,22 +53,25 @@ def weighted_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     are the signs of stable random projections (Li, Samorodnitsky and Hopcroft, NIPS 2013).
     """
     owners = np.repeat(np.arange(len(counts)), counts)
-    totals = np.zeros((len(counts), BITS), np.int64)
+    totals = np.zeros((len(counts), BITS), np.int32)
     for start in range(0, len(hashes), _HASHES_PER_STEP):
         part, voters = (values[start : start + _HASHES_PER_STEP] for values in (hashes, owners))
-        bits = np.unpackbits(part.astype("<u8").view(np.uint8), bitorder="little").reshape(-1, BITS)
-        votes = _vote_weights().take(scramble(part) % _WEIGHT_LEVELS, axis=0)
-        votes *= 2 * bits.view(np.int8) - 1
+        votes = _votes().take(part.astype("<u8").view("<u2"), axis=0).reshape(-1, BITS)
         firsts = np.flatnonzero(run_starts(voters))
-        totals[voters[firsts]] += np.add.reduceat(votes, firsts)
+        totals[voters[firsts]] += np.add.reduceat(votes, firsts, dtype=np.int32)
     return np.packbits(totals > 0, axis=1, bitorder="little").view("<i8").ravel()
 
 
 @cache
-def _vote_weights() -> np.ndarray:
-    """Pareto quantiles, in another order for each bit. Whole numbers add up alike on every machine."""
-    levels = _WEIGHT_LEVELS**_WEIGHT_POWER // np.arange(1, _WEIGHT_LEVELS + 1, dtype=np.int64) ** _WEIGHT_POWER
-    return levels[scramble(np.arange(_WEIGHT_LEVELS * BITS, dtype=np.uint64)).reshape(-1, BITS).argsort(axis=0)]
+def _votes() -> np.ndarray:
+    """For every quarter of a hash, its sixteen bits as signs of Pareto weights.
+
+    Whole numbers add up alike on every machine, even where the total of a huge run wraps around.
+    """
+    quarters, bits = np.arange(1 << 16, dtype=np.uint64)[:, None], np.arange(16, dtype=np.uint64)
+    weights = (_WEIGHT_LEVELS**3 // np.arange(1, _WEIGHT_LEVELS + 1) ** 3).astype(np.int32)
+    drawn = weights[scramble(quarters << 4 | bits) % _WEIGHT_LEVELS]
+    return np.where(quarters >> bits & 1, drawn, -drawn)
 
 
 def covering_masks(radius: int) -> list[int]:

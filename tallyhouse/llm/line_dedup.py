@@ -30,7 +30,7 @@ from tallyhouse.llm.rows import (
     with_computed,
 )
 from tallyhouse.llm.tables import read_table, working_space
-from tallyhouse.llm.words import Words, ranges, run_starts, scramble, single_spaced
+from tallyhouse.llm.words import Words, ranges, run_starts, scramble
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.sources.storage import materialize
 
@@ -44,10 +44,13 @@ TEXT_SLICE_ROWS = 256
 
 _PLACE = [*KEY, "line"]
 _FEATURE_BITS = 36
+_SEPARATORS = string.punctuation + "\t\v\f\r"
 _FOLD_ASCII = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.punctuation).encode(),
-    (string.ascii_lowercase + "0" * len(string.digits) + " " * len(string.punctuation)).encode(),
+    (string.ascii_uppercase + string.digits + _SEPARATORS).encode(),
+    (string.ascii_lowercase + "0" * len(string.digits) + " " * len(_SEPARATORS)).encode(),
 )
+# The bytes of ASCII and of Latin-1's small letters in UTF-8.
+_NEED_NO_UNICODE_FOLDING = bytes([*range(0x80), 0xC3, *range(0xA0, 0xC0)])
 # Latin-1, general and CJK punctuation; then kana and ideographs, which are written without spaces.
 _OTHER_PUNCTUATION = re.compile(r"[\u00a1-\u00bf\u2000-\u206f\u3000-\u303f]")
 _UNSPACED_LETTERS = re.compile(r"[\u3040-\u9fff]")
@@ -84,9 +87,17 @@ def drop_repeated_lines(
 def normalised_lines(text: bytes) -> list[bytes]:
     """Each line in lower case and single-spaced, with punctuation as space and every digit as zero."""
     if not text.isascii():
-        folded = unicodedata.normalize("NFKC", text.decode(errors="replace")).casefold()
-        text = _UNSPACED_LETTERS.sub(r" \g<0> ", _OTHER_PUNCTUATION.sub(" ", folded)).encode()
-    return [single_spaced(line) for line in text.translate(_FOLD_ASCII).split(b"\n")]
+        text = b"\n".join(map(_fold_unicode, text.split(b"\n")))
+    data = np.frombuffer(b" " + text.translate(_FOLD_ASCII), np.uint8)
+    filled = data != ord(" ")
+    return [line.strip() for line in data[1:][filled[1:] | filled[:-1]].tobytes().split(b"\n")]
+
+
+def _fold_unicode(line: bytes) -> bytes:
+    if not line.translate(None, _NEED_NO_UNICODE_FOLDING):
+        return line
+    folded = unicodedata.normalize("NFKC", line.decode(errors="replace")).casefold()
+    return _UNSPACED_LETTERS.sub(r" \g<0> ", _OTHER_PUNCTUATION.sub(" ", folded)).encode()
 
 
 def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
