@@ -104,6 +104,8 @@ def flat_map_texts(
         for batch in batches:
             for part in _slices(batch.column(0), batch.columns[1:], slice_bytes):
                 yield pa.record_batch(function(*part), schema=arrow_schema)
+        # A worker outlives its task, and would sit idle on the memory of its largest batches.
+        pa.default_memory_pool().release_unused()
 
     return map_batches(rows.select(*inputs), compute, schema)
 
