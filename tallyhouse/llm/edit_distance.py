@@ -6,9 +6,14 @@ _PROBE_LENGTH = 16
 _STRETCH_LENGTH = 4_096
 
 
+def allowed_edits(length: int, min_similarity: float) -> int:
+    """The greatest edit distance between similar texts, the longer of which has ``length`` characters."""
+    return int((1 - min_similarity) * length + 1e-9)
+
+
 def are_similar(left: str, right: str, min_similarity: float) -> bool:
     """Whether one minus the edit distance over the longer length is at least ``min_similarity``."""
-    allowed = int((1 - min_similarity) * max(len(left), len(right)) + 1e-9)
+    allowed = allowed_edits(max(len(left), len(right)), min_similarity)
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _differing_middles(left, right)

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from functools import cache, partial
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
@@ -111,14 +111,28 @@ def near_links(
 
     ``items`` has a distinct ``node`` and its ``fingerprint``, and is read several times. With ``check`` it also
     has a ``text``, and only pairs whose texts pass count.
+    """
+    placed = items.withColumn("bucket", F.explode(buckets_of(["fingerprint"], masks)))
+    return bucket_links(placed, radius, scratch, check, slice_rows)
+
+
+def buckets_of(fingerprints: Sequence[str], masks: Sequence[int]) -> Column:
+    """An array with the bucket of each of the columns ``fingerprints`` under each mask."""
+    tables = enumerate(product(fingerprints, np.array(masks, np.uint64).view(np.int64).tolist()))
+    return F.array(*[F.xxhash64(F.lit(table), F.col(name).bitwiseAND(mask)) for table, (name, mask) in tables])
+
+
+def bucket_links(
+    placed: DataFrame, radius: int, scratch: str, check: Check | None = None, slice_rows: int = SLICE_ROWS
+) -> DataFrame:
+    """Like :func:`near_links`, for the pairs that share a ``bucket``. A node has one row in each of its buckets.
+
+    The distance is added up over all columns whose names begin with ``fingerprint``.
 
     A bucket of more than ``slice_rows`` rows is dealt into slices of that size. Every table deals differently,
     so that alone connects the bulk of a group of copies. The rows that it leaves outside their bucket's largest
     group are then compared with all its slices, so no link is lost.
     """
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-    buckets = [F.xxhash64(F.lit(mask), F.col("fingerprint").bitwiseAND(mask)) for mask in signed]
-    placed = items.withColumn("bucket", F.explode(F.array(*buckets)))
     crowded = materialize(placed.groupBy("bucket").count().where(F.col("count") > slice_rows), scratch)
     if crowded.isEmpty():
         return _link_tiles(placed, F.col("bucket"), radius, check)
@@ -158,10 +172,15 @@ def _pair_slices(members: DataFrame, slice_rows: int, scratch: str) -> DataFrame
     )
 
 
+def _fingerprint_columns(names: Sequence[str]) -> list[str]:
+    return [name for name in names if name.startswith("fingerprint")]
+
+
 def _link_tiles(rows: DataFrame, tile: Column, radius: int, check: Check | None) -> DataFrame:
-    tiles = rows.select(tile.alias("tile"), "node", "fingerprint", *(["text"] if check else [])).repartition("tile")
+    fingerprints = _fingerprint_columns(rows.columns)
+    tiles = rows.select(tile.alias("tile"), "node", *fingerprints, *(["text"] if check else [])).repartition("tile")
     # Rows that are much alike come to lie side by side, and are connected before the others are tried.
-    tiles = tiles.sortWithinPartitions("tile", "fingerprint", *([F.octet_length("text")] if check else []), "node")
+    tiles = tiles.sortWithinPartitions("tile", *fingerprints, *([F.octet_length("text")] if check else []), "node")
     return map_batches(tiles, partial(_forests, radius=radius, check=check), "src bigint, dst bigint")
 
 
@@ -179,14 +198,16 @@ def _forests(batches: Iterator[pa.RecordBatch], radius: int, check: Check | None
 
 def _forest(rows: pa.RecordBatch, radius: int, check: Check | None) -> pa.RecordBatch:
     """Compare each row of whole tiles with the row one further on, then two further on, and so forth."""
-    tiles, nodes, fingerprints = (rows[name].to_numpy() for name in ("tile", "node", "fingerprint"))
-    fingerprints = fingerprints.view(np.uint64)
+    tiles, nodes = rows["tile"].to_numpy(), rows["node"].to_numpy()
+    fingerprints = [rows[name].to_numpy().view(np.uint64) for name in _fingerprint_columns(rows.schema.names)]
     places = np.arange(len(rows))
     begins = run_starts(tiles)
     room = np.append(np.flatnonzero(begins)[1:], len(rows))[np.cumsum(begins) - 1] - places
     labels, active, step = places, places, 1
     while len(active := active[room[active] > step]):
-        left = active[np.bitwise_count(fingerprints[active] ^ fingerprints[active + step]) <= radius]
+        ahead = active + step
+        distances = sum((np.bitwise_count(bits[active] ^ bits[ahead]) for bits in fingerprints), np.uint16(0))
+        left = active[distances <= radius]
         left = left[(labels[left] != labels[left + step]) & (nodes[left] != nodes[left + step])]
         if check and len(left):
             texts = (rows["text"].take(side).to_pylist() for side in (left, left + step))

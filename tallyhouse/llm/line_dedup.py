@@ -1,7 +1,8 @@
 """Removing lines that repeat, exactly or nearly, anywhere in a corpus.
 
-Lines travel as a digest and a SimHash. Only those that have a neighbour in some pigeonhole block have their
-text fetched, to be verified by edit distance.
+Lines travel as a digest and several independent SimHashes. Only those that have a neighbour in some pigeonhole
+block have their text fetched, to be verified by edit distance. In a very short line one letter can change every
+word, so those are also searched exactly, by what is left of them when characters are deleted.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import re
 import string
 import unicodedata
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.edit_distance import are_similar
-from tallyhouse.llm.hamming import near_links, pigeonhole_masks, weighted_bits
+from tallyhouse.llm.edit_distance import allowed_edits, are_similar
+from tallyhouse.llm.hamming import bucket_links, buckets_of, pigeonhole_masks, weighted_bits
 from tallyhouse.llm.rows import (
     KEY,
     all_but_first,
@@ -34,15 +36,19 @@ from tallyhouse.llm.words import Words, ranges, run_starts, scramble
 from tallyhouse.operators.graph import connected_components
 from tallyhouse.sources.storage import materialize
 
-MAX_DISTANCE = 3
+SIMHASHES = 4
+# Of 128 bits. Lines with a fifth of their words replaced differ in about 21, and unrelated ones in about 64.
+MAX_DISTANCE = 32
+SHORT_LINE_CHARACTERS = 14
 MIN_SIMILARITY = 0.8
 LONG_LINE_WORDS, LONG_LINE_RUN = 5_000, 8
-# Blocks are added until chance puts no more lines than this into a bucket.
-CHANCE_BUCKET_ROWS = 256
 # Lines with their text are far heavier than fingerprints, so crowded buckets of them are sliced more finely.
 TEXT_SLICE_ROWS = 256
 
 _PLACE = [*KEY, "line"]
+_FINGERPRINTS = [f"fingerprint_{number}" for number in range(SIMHASHES)]
+_COMPARED = _FINGERPRINTS[:2]
+_BLOCKS = pigeonhole_masks(radius=3, key_bits=16)
 _FEATURE_BITS = 36
 _SEPARATORS = string.punctuation + "\t\v\f\r"
 _FOLD_ASCII = bytes.maketrans(
@@ -61,19 +67,21 @@ def drop_repeated_lines(
 ) -> DataFrame:
     """Every row with its repeated lines taken out of ``text``; ``counts`` adds ``n_lines`` and ``n_removed``.
 
-    Two lines are linked if, once normalised, their SimHashes differ in at most ``max_distance`` bits and their
-    edit similarity is at least ``min_similarity``. Of each connected group the first occurrence stays, by
-    ``doc_id`` (null last) and line. Lines without a letter or digit always stay.
+    Two lines are linked if, once normalised, they are candidates and their edit similarity is at least
+    ``min_similarity``. Candidates agree in a 16-bit block of any of their SimHashes, and differ in at most
+    ``max_distance`` bits of the first two. Lines of up to ``SHORT_LINE_CHARACTERS`` are all candidates for each other.
+    Of each connected group the first occurrence stays, by ``doc_id`` (null last) and line. Lines without a letter
+    or digit always stay.
 
     A null text stays null, and like an empty one has no lines. Wholly repeated rows are one document and get
     the same result; other rows that share an id are ordered by a hash. Other columns pass through, unless they
     have the name of a count.
     """
     rows = keyed(documents)
-    schema = "id bigint, tag bigint, line int, node bigint, fingerprint bigint"
+    schema = ", ".join(["line int", "short boolean", *(f"{name} bigint" for name in (*KEY, "node", *_FINGERPRINTS))])
     with working_space(documents.sparkSession) as scratch:
         lines = materialize(flat_map_texts(rows, _describe_lines, schema, "row.text", *KEY), scratch)
-        distinct = materialize(first_of_each(lines, ["node", "fingerprint"], _PLACE), scratch)
+        distinct = materialize(first_of_each(lines, ["node", "short", *_FINGERPRINTS], _PLACE), scratch)
         exact = all_but_first(lines, distinct, scratch)
         near = _near_repeats(rows, distinct, max_distance, min_similarity, scratch)
         repeats = exact.select(*_PLACE).union(near.select(*_PLACE))
@@ -101,7 +109,7 @@ def _fold_unicode(line: bytes) -> bytes:
 
 
 def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
-    """The weighted SimHash of each line's distinct words. With repeats, common words would make long lines alike.
+    """A row of weighted SimHashes of each line's distinct words. Repeats of common words would make lines alike.
 
     Far into a line, runs of words stand in for them, or all very long lines over one vocabulary would be alike.
     """
@@ -113,31 +121,51 @@ def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
         hashes[far] = words.window_hashes(LONG_LINE_RUN)[far]
     features = np.sort(words.owners.astype(np.uint64) << _FEATURE_BITS | hashes >> 64 - _FEATURE_BITS)
     owners, features = np.divmod(features[run_starts(features)], 1 << _FEATURE_BITS)
-    return weighted_bits(scramble(features), np.bincount(owners.astype(np.int64), minlength=len(lines)))
+    counts = np.bincount(owners.astype(np.int64), minlength=len(lines))
+    seeds = np.arange(SIMHASHES, dtype=np.uint64) << _FEATURE_BITS
+    return np.column_stack([weighted_bits(scramble(features | seed), counts) for seed in seeds])
 
 
 def _near_repeats(
     rows: DataFrame, distinct: DataFrame, max_distance: int, min_similarity: float, scratch: str
 ) -> DataFrame:
     """The first occurrences of the distinct lines that are connected to an earlier line."""
-    masks = pigeonhole_masks(max_distance, (distinct.count() // CHANCE_BUCKET_ROWS).bit_length())
-    candidates = near_links(distinct.select("node", "fingerprint"), masks, max_distance, scratch)
-    nodes = materialize(candidates.select(F.explode(F.array("src", "dst")).alias("node")).distinct(), scratch)
     wanted = (
-        distinct.join(nodes, "node", "left_semi")
+        distinct.join(_shared_buckets(distinct, max_distance, scratch), "node", "left")
+        .where(F.col("short") | F.isnotnull("buckets"))
         .groupBy("first.id", "first.tag")
-        .agg(F.collect_list(F.struct("first.line", "node", "fingerprint")).alias("wanted"))
+        .agg(F.collect_list(F.struct("first.line", "node", *_COMPARED, "buckets")).alias("wanted"))
     )
-    schema = "id bigint, tag bigint, line int, node bigint, fingerprint bigint, text string"
+    fields = wanted.schema["wanted"].dataType.elementType.toDDL()
+    schema = f"id bigint, tag bigint, {fields}, text string, remnants array<bigint>"
     holders = join_few(rows, materialize(wanted, scratch))
-    suspects = materialize(flat_map_texts(holders, _fetch_lines, schema, "row.text", *KEY, "wanted"), scratch)
+    fetch = partial(_fetch_lines, min_similarity=min_similarity)
+    suspects = materialize(flat_map_texts(holders, fetch, schema, "row.text", *KEY, "wanted"), scratch)
 
+    by_block = suspects.select("node", "text", *_COMPARED, F.explode("buckets").alias("bucket"))
+    # Lines with a common remnant are verified whatever their fingerprints are.
+    by_remnant = suspects.select("node", "text", *[F.lit(0).alias(name) for name in _COMPARED], F.explode("remnants"))
     check = partial(are_similar, min_similarity=min_similarity)
-    links = near_links(suspects.drop(*_PLACE), masks, max_distance, scratch, check, TEXT_SLICE_ROWS)
-    members = suspects.drop("text").join(connected_components(links, scratch), "node")
+    links = bucket_links(by_block.union(by_remnant), max_distance, scratch, check, TEXT_SLICE_ROWS)
+    members = suspects.select("node", *_PLACE).join(connected_components(links, scratch), "node")
     return all_but_first(members, first_of_each(members, ["component"], _PLACE), scratch)
 
 
+def _shared_buckets(distinct: DataFrame, max_distance: int, scratch: str) -> DataFrame:
+    """Each ``node`` that has candidates, with the ``buckets`` in which it meets them.
+
+    Near copies meet in most tables. Of buckets with the same members one is kept, so their texts travel once.
+    """
+    bucket = F.explode(buckets_of(_FINGERPRINTS, _BLOCKS)).alias("bucket")
+    candidates = bucket_links(distinct.select("node", *_COMPARED, bucket), max_distance, scratch)
+    grouped = distinct.join(connected_components(candidates, scratch), "node").select("node", "component", bucket)
+    members = materialize(grouped.select("node", F.xxhash64("component", "bucket").alias("bucket")), scratch)
+    contents = members.groupBy("bucket").agg(F.bit_xor("node").alias("digest"), F.count("*").alias("count"))
+    kept = contents.where("count > 1").groupBy("digest").agg(F.min("bucket").alias("bucket")).drop("digest")
+    shared = members.join(materialize(kept, scratch), "bucket")
+    return shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+
+
 def _describe_lines(texts: list[bytes], ids: pa.Array, tags: pa.Array) -> dict:
     by_text = [normalised_lines(text) for text in texts]
     counts = np.array([len(lines) for lines in by_text], np.int64)
@@ -150,24 +178,36 @@ def _describe_lines(texts: list[bytes], ids: pa.Array, tags: pa.Array) -> dict:
         "tag": tags.take(owners),
         "line": ranges(np.zeros_like(counts), counts)[filled],
         "node": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64),
-        "fingerprint": fingerprint_lines(lines),
+        "short": [len(line.decode(errors="replace")) <= SHORT_LINE_CHARACTERS for line in lines],
+        **dict(zip(_FINGERPRINTS, fingerprint_lines(lines).T)),
     }
 
 
-def _fetch_lines(texts: list[bytes], ids: pa.Array, tags: pa.Array, wanted: pa.ListArray) -> dict:
+def _fetch_lines(
+    texts: list[bytes], ids: pa.Array, tags: pa.Array, wanted: pa.ListArray, min_similarity: float
+) -> dict:
     by_text = [normalised_lines(text) for text in texts]
     owners = wanted.value_parent_indices()
-    numbers, nodes, fingerprints = wanted.flatten().flatten()
+    fields = dict(zip(wanted.type.value_type.names, wanted.flatten().flatten()))
+    lines = [by_text[owner][number] for owner, number in zip(owners.to_pylist(), fields["line"].to_pylist())]
     return {
         "id": ids.take(owners),
         "tag": tags.take(owners),
-        "line": numbers,
-        "node": nodes,
-        "fingerprint": fingerprints,
-        "text": [by_text[owner][number] for owner, number in zip(owners.to_pylist(), numbers.to_pylist())],
+        **fields,
+        "text": lines,
+        "remnants": [_remnants(line.decode(errors="replace"), min_similarity) for line in lines],
     }
 
 
+def _remnants(line: str, min_similarity: float) -> list[int]:
+    """Hashes of a short line with up to its allowed number of characters deleted. Similar lines share one."""
+    if len(line) > SHORT_LINE_CHARACTERS:
+        return []
+    lengths = range(len(line) - allowed_edits(len(line), min_similarity), len(line) + 1)
+    remnants = {"".join(kept) for length in lengths for kept in combinations(line, length)}
+    return [xxh3_64_intdigest(remnant.encode()) >> 1 for remnant in sorted(remnants)]
+
+
 def _cut_lines(texts: list[bytes], leaving: pa.ListArray) -> dict:
     """The counts, and the new text of those documents that change."""
     by_text = [text.split(b"\n") if text else [] for text in texts]

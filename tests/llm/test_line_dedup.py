@@ -28,9 +28,15 @@ def by_all_pairs(texts: dict) -> list[tuple]:
     lines = {key: normalised_lines((texts[key] or "").encode()) for key in sorted(texts)}
     distinct = list({line for own in lines.values() for line in own if line})
     prints = dict(zip(distinct, fingerprint_lines(distinct).view("u8").tolist()))
-    group = lowest_connected(
-        distinct, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 3 and are_similar(a.decode(), b.decode(), 0.8)
-    )
+
+    def is_linked(a: bytes, b: bytes) -> bool:
+        apart = [one ^ other for one, other in zip(prints[a], prints[b])]
+        near = apart[0].bit_count() + apart[1].bit_count() <= 32
+        meet = near and any(not bits >> shift & 0xFFFF for bits in apart for shift in (0, 16, 32, 48))
+        left, right = a.decode(), b.decode()
+        return (meet or max(len(left), len(right)) <= 14) and are_similar(left, right, 0.8)
+
+    group = lowest_connected(distinct, is_linked)
     seen, result = set(), []
     for key, own in lines.items():
         original, kept = texts[key].split("\n") if texts[key] else [], []
@@ -52,7 +58,7 @@ def test_edit_distance_equals_the_full_table(left, right):
 
 def test_very_long_lines_over_one_vocabulary_are_told_apart_or_matched_in_linear_time():
     one, other = fingerprint_lines([prose(seed, 100_000, vocabulary=10).encode() for seed in (1, 2)]).view("u8")
-    assert int(one ^ other).bit_count() > 10
+    assert int(one[0] ^ other[0]).bit_count() > 10
     assert are_similar(prose(1, 60_000, vocabulary=2), prose(2, 60_000, vocabulary=2), 0.8)
 
 
@@ -66,7 +72,7 @@ def test_a_line_with_one_other_word_mostly_stays_within_three_bits(length, least
 
 def test_a_fingerprint_does_not_depend_on_the_lines_beside_it():
     lines = [prose(seed, length).encode() for seed, length in enumerate([1, 700, 0, 3_000, 2, 900])]
-    assert fingerprint_lines(lines).tolist() == [fingerprint_lines([line])[0] for line in lines]
+    assert fingerprint_lines(lines).tolist() == [fingerprint_lines([line])[0].tolist() for line in lines]
 
 
 def test_normalisation():
@@ -82,13 +88,30 @@ def test_normalisation():
 def test_near_lines_go_but_the_same_words_in_another_order_stay(spark):
     line = prose(3, 40)
     backwards = " ".join(reversed(line.split()))
-    own, *others = fingerprint_lines([text.encode() for text in (line, f"{line} extra", backwards)]).view("u8").tolist()
+    own, *others = fingerprint_lines([text.encode() for text in (line, f"{line} extra", backwards)]).view("u8")[:, 0]
     assert (own ^ others[0]).bit_count() <= 3 and own == others[1]
     texts = [f"Title\n{line}\n\n}}\ntitle!", f"{line} extra\nown words\n\n}}", f"{backwards}\nTITLE"]
     found = drop_repeated_lines(documents(spark, texts)).select("doc_id", "text", "n_removed")
     assert bag(found) == bag([(0, f"Title\n{line}\n\n}}", 1), (1, "own words\n\n}", 1), (2, backwards, 1)])
 
 
+def test_recall_against_edit_similarity_alone(spark):
+    pairs = []
+    for seed, (length, changed) in enumerate([(8, 1), (15, 1), (27, 2), (27, 3), (60, 6)] * 80):
+        words = prose(seed, length).split()
+        edited = [prose(-seed * 100 - n - 1000, 1) if n % 4 == 0 else word for n, word in enumerate(words)]
+        pairs.append((" ".join(words), " ".join(edited[: 4 * changed] + words[4 * changed :])))
+    texts = ["\n".join(pair) for pair in pairs if are_similar(*pair, 0.8)]
+    removed = [row.n_removed for row in drop_repeated_lines(documents(spark, texts)).collect()]
+    assert len(removed) == 400 and max(removed) == 1 and np.mean(removed) >= 0.95
+
+
+def test_similar_short_lines_go_although_they_share_no_word(spark):
+    texts = ["colour\ncolor", "sign up\nsignup", "écoles\nécolé\nécole", "cookie notices\ncookies notice", "cat\ncar"]
+    found = drop_repeated_lines(documents(spark, texts)).select("text")
+    assert bag(found) == bag([("colour",), ("sign up",), ("écoles",), ("cookie notices",), ("cat\ncar",)])
+
+
 def test_odd_texts_and_chains_against_all_pairs(spark):
     words = prose(2, 400).split()
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(" ".join(words[start : start + 150]) for start in range(0, 120, 2))]
