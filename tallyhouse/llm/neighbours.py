@@ -1,8 +1,8 @@
 """Nearest neighbours by cosine, through a permutation index (Amato and Savino, 2008).
 
-Near vectors see a set of pivots in nearly the same order. Each vector is described by its nearest pivots, nearest
-first, and posted in the inverted files of the first few. A query reads the files of its own nearest pivots, ranks
-their entries by Spearman's footrule, and computes the cosine for the best share of each file.
+Near vectors see a set of pivots in nearly the same order. Each vector is posted in the inverted files of its few
+nearest pivots. A query reads the files of its own nearest pivots and computes the cosine for all their entries: near
+copies order the pivots almost alike, so the orders cannot tell which of them are nearest.
 
 A vector takes no part if it is null, zero, or has a null or non-finite component, if its id is null, or if its
 length is not the commonest one. Rows that share an id are one item, as near as its nearest vector.
@@ -11,7 +11,7 @@ length is not the commonest one. Rows that share an id are one item, as near as
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,18 +28,13 @@ from tallyhouse.sources.storage import materialize
 NEIGHBOURS = 5
 QUERY_EVERY = 50
 MIN_PIVOTS, MAX_PIVOTS = 128, 8_192
-PERMUTATION_LENGTH = 64
 POSTINGS = 4
-RERANK_SHARE = 0.15
-MIN_RERANKED_PER_NEIGHBOUR = 4
 CALIBRATION_ROWS = 200
 TARGET_COVERAGE = 0.985
 TILE_ROWS = 2_048
 
 _ROWS_PER_PRODUCT = 256
 
-Shortlist = Callable[[pa.Table, np.ndarray], Iterator[np.ndarray]]
-
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -57,22 +52,11 @@ class PermutationIndex:
         """
         pivots = self.pivots
         queries = _usable(queries).where(F.size("embedding") == pivots.value.shape[1])
-
-        def best_by_footrule(entries: pa.Table, vectors: np.ndarray) -> Iterator[np.ndarray]:
-            permutations = _matrix(entries["permutation"]).astype(np.intp)
-            places = np.arange(len(pivots.value), dtype=np.int16)
-            count = max(MIN_RERANKED_PER_NEIGHBOUR * k, math.ceil(RERANK_SHARE * len(entries)))
-            ranks = np.empty_like(places)
-            for order in _nearest_pivots(vectors, pivots.value, len(places)):
-                ranks[order] = places
-                footrule = np.abs(ranks[permutations] - places[: permutations.shape[1]]).sum(axis=1)
-                yield np.argsort(footrule, kind="stable")[:count]
-
         with working_space(queries.sparkSession) as scratch:
             visitors = materialize(_with_permutation(queries, pivots, self.probes), scratch)
             visits = visitors.select("vec_id", "embedding", F.explode("permutation").alias("file"))
-            postings = self.entries.withColumn("file", F.explode(F.slice("permutation", 1, POSTINGS)))
-            found = materialize(_best(_score_tiles(postings, visits, k, tile_rows, best_by_footrule), k))
+            postings = self.entries.select("vec_id", "embedding", F.explode("permutation").alias("file"))
+            found = materialize(_best(_score_tiles(postings, visits, k, tile_rows), k))
         served = found.where(F.col("rank") == k).select(F.col("query_id").alias("vec_id"))
         short = queries.join(served, "vec_id", "left_anti")
         return found if short.isEmpty() else _best(found.union(exact_neighbours(self.entries, short, k, tile_rows)), k)
@@ -84,6 +68,7 @@ def build_index(embeddings: DataFrame) -> PermutationIndex:
     Two bounded samples of distinct vectors are drawn by hash: 4 sqrt(n) pivots, between ``MIN_PIVOTS`` and
     ``MAX_PIVOTS``, and ``CALIBRATION_ROWS`` trial queries. The number of files to read is the least that holds
     ``TARGET_COVERAGE`` of the trial queries' true neighbours: few for clustered vectors, many for shapeless ones.
+    A search scores every entry of those files, so that share is the trial queries' recall.
     """
     usable = _usable(embeddings)
     lengths = usable.groupBy(F.size("embedding").alias("length")).count()
@@ -92,7 +77,7 @@ def build_index(embeddings: DataFrame) -> PermutationIndex:
     sample = _draw(usable, min(max(4 * math.isqrt(count), MIN_PIVOTS), MAX_PIVOTS), seed=0).toArrow()
     vectors = _scaled(sample["embedding"]) if count else np.zeros((0, 0))
     pivots = embeddings.sparkSession.sparkContext.broadcast(vectors / _norms(vectors)[:, None])
-    entries = materialize(_with_permutation(usable, pivots, PERMUTATION_LENGTH))
+    entries = materialize(_with_permutation(usable, pivots, POSTINGS))
     return PermutationIndex(entries, pivots, _probes_needed(entries, pivots.value))
 
 
@@ -101,7 +86,7 @@ def exact_neighbours(
 ) -> DataFrame:
     """Like :meth:`PermutationIndex.search`, by brute force in blocks; the yardstick for its recall."""
     entries, visits = (_usable(rows).withColumn("file", F.size("embedding")) for rows in (embeddings, queries))
-    return _best(_score_tiles(entries, visits, k, tile_rows, None), k)
+    return _best(_score_tiles(entries, visits, k, tile_rows), k)
 
 
 def _usable(embeddings: DataFrame) -> DataFrame:
@@ -128,7 +113,7 @@ def _probes_needed(entries: DataFrame, pivots: np.ndarray) -> int:
     if not len(queries):
         return len(pivots)
     ranks = np.argsort(_nearest_pivots(_scaled(queries), pivots, len(pivots)), axis=1)
-    needed = np.take_along_axis(ranks, _matrix(permutations)[:, :POSTINGS], axis=1).min(axis=1) + 1
+    needed = np.take_along_axis(ranks, _matrix(permutations), axis=1).min(axis=1) + 1
     return max(int(np.quantile(needed, TARGET_COVERAGE, method="higher")), POSTINGS)
 
 
@@ -147,9 +132,7 @@ def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, length: int) -> np.
     return np.concatenate([np.argsort(-(block @ pivots.T), axis=1)[:, :length].astype(np.int16) for block in blocks])
 
 
-def _score_tiles(
-    entries: DataFrame, visits: DataFrame, k: int, tile_rows: int, shortlist: Shortlist | None
-) -> DataFrame:
+def _score_tiles(entries: DataFrame, visits: DataFrame, k: int, tile_rows: int) -> DataFrame:
     """The ``k`` best entries for each query in each tile.
 
     A file's entries and visitors are both dealt into parts of about ``tile_rows``, and a tile pairs one of each.
@@ -166,7 +149,7 @@ def _score_tiles(
         return dealt.select(tile, *[F.col(name).alias(name) for name in rows.columns if name != "file"])
 
     def score(entries: pa.Table, visits: pa.Table) -> pa.Table:
-        return _score_tile(entries, visits, k, shortlist)
+        return _score_tile(entries, visits, k)
 
     ship_library(entries.sparkSession)
     shapes = materialize(parts(entries, "entry_part").join(parts(visits, "visit_part"), "file"))
@@ -175,20 +158,18 @@ def _score_tiles(
     return tiles.applyInArrow(score, "query_id bigint, vec_id bigint, score double")
 
 
-def _score_tile(entries: pa.Table, visits: pa.Table, k: int, shortlist: Shortlist | None) -> pa.Table:
+def _score_tile(entries: pa.Table, visits: pa.Table, k: int) -> pa.Table:
     found = {"query_id": [], "vec_id": [], "score": []}
     if len(entries) and len(visits):
-        entries = entries.sort_by("vec_id")
         ids, vectors = entries["vec_id"].to_numpy(), _scaled(entries["embedding"])
         norms, queries = _norms(vectors), _scaled(visits["embedding"])
-        choices = shortlist(entries, queries) if shortlist else [slice(None)] * len(queries)
-        for query_id, query, norm, chosen in zip(visits["vec_id"].to_pylist(), queries, _norms(queries), choices):
+        for query_id, query, norm in zip(visits["vec_id"].to_pylist(), queries, _norms(queries)):
             # Unlike a matrix product, this adds in the same order for every pair, so equal vectors tie exactly.
-            scores, names = np.einsum("ij,j->i", vectors[chosen], query) / (norms[chosen] * norm), ids[chosen]
+            scores = np.einsum("ij,j->i", vectors, query) / (norms * norm)
             best = {}
-            for place in np.lexsort((names, -scores)):
-                if names[place] != query_id:
-                    best.setdefault(int(names[place]), float(scores[place]))
+            for place in np.lexsort((ids, -scores)):
+                if ids[place] != query_id:
+                    best.setdefault(int(ids[place]), float(scores[place]))
                 if len(best) == k:
                     break
             found["query_id"] += [query_id] * len(best)

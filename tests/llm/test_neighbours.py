@@ -47,6 +47,17 @@ def test_clusters_need_few_files_and_a_hot_vector_is_split_into_tiles(spark):
     assert sorted(tuples(exact_neighbours(rows, queries, tile_rows=64))) == expected
 
 
+def test_recall_within_groups_of_hundreds_of_near_copies(spark):
+    draw = np.random.default_rng(2)
+    matrix = draw.normal(size=(3_600, 64))
+    matrix[:1_200] = np.repeat(matrix[:3], [300, 400, 500], axis=0) + 0.002 * draw.normal(size=(1_200, 64))
+    vectors = dict(enumerate(matrix.tolist()))
+    rows = from_rows(spark, vectors.items(), EMBEDDINGS)
+    found = tuples(build_index(rows).search(rows.where("vec_id % 20 = 0")))
+    assert recall(found, brute_force(vectors, range(0, 1_200, 20))) == 1
+    assert recall(found, brute_force(vectors, range(1_200, 3_600, 20))) >= 0.9
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [1e300, 0.0]), (2, [1e-300, 0.0]), (2, [-1.0, 0.0]), (1, [0.0, 2.0])]
