@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
+_COLUMNS_PER_STEP = 128
+_GRAM_LENGTH = 3
 _PROBE_LENGTH = 16
 _STRETCH_LENGTH = 4_096
 
@@ -17,27 +21,61 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     if abs(len(left) - len(right)) > allowed:
         return False
     left, right = _differing_middles(left, right)
-    # The exact distance takes quadratic time, so two upper bounds are tried first.
-    return any(distance(left, right) <= allowed for distance in (_upper_bound, _by_stretches, edit_distance))
+    # The exact distance takes quadratic time, so bounds on it are tried first.
+    if _upper_bound(left, right) <= allowed:
+        return True
+    if len(left) > _STRETCH_LENGTH and _lower_bound(left, right) > allowed:
+        return False
+    return _by_stretches(left, right) <= allowed or edit_distance(left, right, allowed) <= allowed
+
 
+def edit_distance(left: str, right: str, limit: int | None = None) -> int:
+    """The Levenshtein distance, or some number above ``limit`` if the distance is above it.
 
-def edit_distance(left: str, right: str) -> int:
-    """The Levenshtein distance by Myers' bit vectors (JACM 1999); one integer holds a column of the table."""
+    This uses Myers' bit vectors (JACM 1999). One integer holds the rows of a column that an alignment within the
+    limit can reach, from ``top`` to ``bottom``; ``corner`` is the distance just above them.
+    """
     longer, shorter = (left, right) if len(left) >= len(right) else (right, left)
-    if not shorter:
-        return len(longer)
+    limit = len(longer) if limit is None else limit
+    distance = gap = len(longer) - len(shorter)
+    slack = (limit - gap) // 2
     places: dict[str, int] = {}
-    for place, character in enumerate(longer):
-        places[character] = places.get(character, 0) | 1 << place
-    column = (1 << len(longer)) - 1
-    rises, falls = column, 0
-    for character in shorter:
-        matches = places.get(character, 0) | falls
-        level = ((matches & rises) + rises ^ rises) | matches
-        gains = (falls | column ^ (level | rises)) << 1 | 1
-        losses = (rises & level) << 1
-        rises, falls = (losses | column ^ (level | gains)) & column, gains & level & column
-    return len(shorter) + rises.bit_count() - falls.bit_count()
+    top = bottom = corner = rises = falls = 0
+
+    def distance_at(row: int) -> int:
+        above = (1 << row - top) - 1
+        return corner + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(shorter), _COLUMNS_PER_STEP):
+        # Distances never fall along the diagonal that ends in the result.
+        if distance > limit:
+            break
+        end = min(start + _COLUMNS_PER_STEP, len(shorter))
+        entering = longer[bottom : end + gap + slack]
+        for place, character in enumerate(entering, bottom - top):
+            places[character] = places.get(character, 0) | 1 << place
+        rises |= (1 << len(entering)) - 1 << bottom - top
+        bottom += len(entering)
+        if (passed := start - slack - top) > 0:
+            corner = distance_at(top + passed)
+            top, rises, falls = top + passed, rises >> passed, falls >> passed
+            places = {character: bits >> passed for character, bits in places.items() if bits}
+        column = (1 << bottom - top) - 1
+        for character in shorter[start:end]:
+            matches = places.get(character, 0) | falls
+            level = ((matches & rises) + rises ^ rises) | matches
+            gains = (falls | column ^ (level | rises)) << 1 | 1
+            losses = (rises & level) << 1
+            rises, falls = (losses | column ^ (level | gains)) & column, gains & level & column
+        corner += end - start
+        distance = distance_at(end + gap)
+    return distance
+
+
+def _lower_bound(left: str, right: str) -> float:
+    """One edit spoils at most ``_GRAM_LENGTH`` of a text's substrings of that length (Ukkonen, 1992)."""
+    one, other = (Counter(zip(*(text[shift:] for shift in range(_GRAM_LENGTH)))) for text in (left, right))
+    return max((one - other).total(), (other - one).total()) / _GRAM_LENGTH
 
 
 def _upper_bound(left: str, right: str) -> int:

@@ -41,7 +41,6 @@ SIMHASHES = 4
 MAX_DISTANCE = 32
 SHORT_LINE_CHARACTERS = 14
 MIN_SIMILARITY = 0.8
-LONG_LINE_WORDS, LONG_LINE_RUN = 5_000, 8
 # Lines with their text are far heavier than fingerprints, so crowded buckets of them are sliced more finely.
 TEXT_SLICE_ROWS = 256
 
@@ -109,17 +108,9 @@ def _fold_unicode(line: bytes) -> bytes:
 
 
 def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
-    """A row of weighted SimHashes of each line's distinct words. Repeats of common words would make lines alike.
-
-    Far into a line, runs of words stand in for them, or all very long lines over one vocabulary would be alike.
-    """
+    """A row of weighted SimHashes of each line's distinct words. Repeats of common words would make lines alike."""
     words = Words(lines)
-    hashes = words.hashes
-    if words.counts.max(initial=0) > LONG_LINE_WORDS:
-        starts = words.window_starts(LONG_LINE_RUN)
-        far = starts[starts - words.bounds[words.owners[starts]] >= LONG_LINE_WORDS]
-        hashes[far] = words.window_hashes(LONG_LINE_RUN)[far]
-    features = np.sort(words.owners.astype(np.uint64) << _FEATURE_BITS | hashes >> 64 - _FEATURE_BITS)
+    features = np.sort(words.owners.astype(np.uint64) << _FEATURE_BITS | words.hashes >> 64 - _FEATURE_BITS)
     owners, features = np.divmod(features[run_starts(features)], 1 << _FEATURE_BITS)
     counts = np.bincount(owners.astype(np.int64), minlength=len(lines))
     seeds = np.arange(SIMHASHES, dtype=np.uint64) << _FEATURE_BITS

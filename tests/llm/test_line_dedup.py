@@ -56,9 +56,25 @@ def test_edit_distance_equals_the_full_table(left, right):
     assert are_similar(left, right, 0.75) == (4 * distance <= max(len(left), len(right)))
 
 
-def test_very_long_lines_over_one_vocabulary_are_told_apart_or_matched_in_linear_time():
-    one, other = fingerprint_lines([prose(seed, 100_000, vocabulary=10).encode() for seed in (1, 2)]).view("u8")
-    assert int(one[0] ^ other[0]).bit_count() > 10
+@pytest.mark.parametrize("seed", range(12))
+def test_the_banded_distance_is_exact_up_to_its_limit(seed):
+    shared = prose(seed, 130, vocabulary=30)
+    left, right = prose(seed + 20, 5 * seed) + shared, shared.replace("wee", "x") + prose(seed + 40, 25)
+    distance = table_distance(left, right)
+    assert [edit_distance(left, right, limit) for limit in (distance, distance + 1, None)] == [distance] * 3
+    assert all(edit_distance(left, right, limit) > limit for limit in (0, distance // 2, distance - 1))
+
+
+def test_very_long_lines_go_if_one_word_in_a_hundred_differs_and_stay_if_unrelated(spark):
+    words = prose(1, 20_000).split()
+    edited = [prose(place, 1, vocabulary=10**6) if place % 100 == 50 else word for place, word in enumerate(words)]
+    found = drop_repeated_lines(documents(spark, [" ".join(words), " ".join(edited), prose(2, 20_000)]))
+    assert bag(found.select("doc_id", "n_removed")) == bag([(0, 0), (1, 1), (2, 0)])
+
+
+def test_very_long_lines_over_one_vocabulary_are_told_apart_or_matched():
+    assert not are_similar(prose(1, 100_000, vocabulary=10), prose(2, 100_000, vocabulary=10), 0.8)
+    assert not are_similar("yes " * 100_000 + "no", "no " * 130_000 + "yes", 0.8)
     assert are_similar(prose(1, 60_000, vocabulary=2), prose(2, 60_000, vocabulary=2), 0.8)
 
 
