@@ -52,9 +52,26 @@ class Weighed(NamedTuple):
 
 def choose_blocks(pages: Sequence[Sequence[Weighed]], min_repeat_tokens: int) -> list[list[Block]]:
     """For each page of one host, the runs of its own blocks that form its body, with any that a few pages share."""
-    readable = [_outside_furniture(page) for page in pages]
-    usual_body = _usual_body(readable)
-    return [[item.block for item in _choose(page, usual_body, min_repeat_tokens)] if page else [] for page in readable]
+    usual_body = _usual_body(pages)
+    return [choose_page_blocks(page, usual_body, min_repeat_tokens) for page in pages]
+
+
+def choose_page_blocks(page: Sequence[Weighed], usual_body: Style | None, min_repeat_tokens: int) -> list[Block]:
+    """Like :func:`choose_blocks`, for one page of a host whose vote on the body's container is known."""
+    readable = _outside_furniture(page)
+    return [item.block for item in _choose(readable, usual_body, min_repeat_tokens)] if readable else []
+
+
+def body_vote(page: Sequence[Weighed]) -> Style | None:
+    """The style of the container that holds the most text, if the page has any."""
+    readable = _outside_furniture(page)
+    return _heaviest(readable, _container, headline_weight=1).style if readable else None
+
+
+def awaits_vote(page: Sequence[Weighed]) -> bool:
+    """Whether the host's usual body can change the page's text."""
+    readable = _outside_furniture(page)
+    return bool(readable) and not _marked_article(readable)
 
 
 def _choose(readable: Sequence[Weighed], usual_body: Style | None, min_repeat_tokens: int) -> list[Weighed]:
@@ -102,7 +119,7 @@ def _has_headline_and_text(items: Sequence[Weighed]) -> bool:
 
 def _usual_body(pages: Sequence[Sequence[Weighed]]) -> Style | None:
     """The style of container that holds the most text on most of the pages, if they are enough to tell."""
-    votes = Counter(_heaviest(page, _container, headline_weight=1).style for page in pages if page)
+    votes = Counter(filter(None, map(body_vote, pages)))
     least = max(MIN_TEMPLATE_PAGES, votes.total() // 2 + 1)
     return next((style for style, count in votes.items() if count >= least), None)
 

@@ -3,26 +3,34 @@
 The tags and words of a host's pages are concatenated, and a suffix array finds the long substrings that distinct
 pages share. The module ``boilerplate`` then decides which blocks of each page stay.
 
-A large host is dealt into shards, each with a suffix array of its own. A template shows in every shard. So that a
-rare block does not slip through between shards, whole blocks are also counted over the entire host.
+A host too large for one suffix array is dealt into shards. Its windows of tokens and its votes on the body's container
+are counted over the entire host by aggregation, so the texts do not depend on the number of shards.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.boilerplate import Weighed, choose_blocks
+from tallyhouse.llm.boilerplate import (
+    MIN_TEMPLATE_PAGES,
+    Weighed,
+    awaits_vote,
+    body_vote,
+    choose_blocks,
+    choose_page_blocks,
+)
 from tallyhouse.llm.html_blocks import Block, parse_page
 from tallyhouse.llm.rows import flat_map_texts
-from tallyhouse.llm.suffix_array import stream_spread
+from tallyhouse.llm.suffix_array import stream_spread, widest_cover
 from tallyhouse.llm.tables import read_table, working_space
 from tallyhouse.llm.words import Words
 from tallyhouse.operators.joins import lookup
@@ -34,6 +42,8 @@ SHARD_BYTES = 2 << 20
 VARYING_SHARE = 0.2
 
 _BYTES_PER_PAGE = 256
+_TEXTS = "page_id bigint, url string, text string"
+_DRAFTS = f"{_TEXTS}, host bigint, content bigint, vote string, html string, weights string"
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
 
 
@@ -53,77 +63,151 @@ def extract_main_text(
         F.xxhash64(F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _HOST, 1))).alias("host"),
     )
     sizes = hosted.groupBy("host").agg(
-        F.ceil(F.sum(F.octet_length("html") + _BYTES_PER_PAGE) / shard_bytes).alias("shards"),
-        F.count_distinct(F.xxhash64("html")).alias("host_pages"),
+        F.ceil(F.sum(F.octet_length("html") + _BYTES_PER_PAGE) / shard_bytes).alias("shards")
     )
-    with working_space(pages.sparkSession) as scratch:
-        split_hosts = materialize(sizes.where("shards > 1"))
-        shard = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("shards", F.lit(1)))
-        sharded = lookup(hosted, split_hosts, ["host"], "left").withColumn("shard", F.xxhash64("host", shard))
-        repeated = materialize(_blocks_across_shards(sharded.where("shards > 1"), min_repeat_tokens, scratch))
+    split_hosts = materialize(sizes.where("shards > 1"))
 
-    def extract(rows: pa.Table, counted: pa.Table) -> pa.Table:
-        return _extract_shard(rows, counted, min_repeat_tokens)
+    def extract(rows: pa.Table) -> pa.Table:
+        return _extract_host(rows, min_repeat_tokens)
 
-    shards = sharded.select("shard", "page_id", "url", "html").groupBy("shard").cogroup(repeated.groupBy("shard"))
-    return shards.applyInArrow(extract, "page_id bigint, url string, text string")
+    texts = lookup(hosted, split_hosts, ["host"], "left_anti").groupBy("host").applyInArrow(extract, _TEXTS)
+    if split_hosts.isEmpty():
+        return texts
+    return texts.union(_extract_split_hosts(lookup(hosted, split_hosts, ["host"]), min_repeat_tokens))
 
 
 def weigh_blocks(
-    pages: Sequence[Sequence[Block]], min_repeat_tokens: int, host_wide: Mapping[int, tuple[int, float]]
+    pages: Sequence[Sequence[Block]], min_repeat_tokens: int, host_wide: Mapping[int, int], host_pages: int = 0
 ) -> list[list[Weighed]]:
-    """Measure how widely each block of some distinct pages is repeated among them, or else ``host_wide``."""
-    blocks = [block for page in pages for block in page]
-    # Text 2i holds the tags before block i, and text 2i + 1 its words.
-    texts = (text for block in blocks for text in (" <".join(["", *block.tags]), block.text))
-    tokens = Words([text.encode() for text in texts])
-    page_of_block = np.repeat(np.arange(len(pages)), [len(page) for page in pages])
-    spread = stream_spread(tokens.hashes, page_of_block[tokens.owners // 2], min_repeat_tokens)
+    """Measure how widely each block of some distinct pages is repeated among them.
+
+    If they are only some of ``host_pages``, ``host_wide`` has the number of pages for each window that those repeat.
+    """
+    tokens, streams = _tokens(pages)
+    if host_pages:
+        starts, windows = _windows(tokens, streams, min_repeat_tokens)
+        starting_here = np.ones(len(streams), np.int64)
+        starting_here[starts] = list(map(host_wide.get, windows.tolist(), repeat(1)))
+        spread = widest_cover(starting_here, min_repeat_tokens)
+    else:
+        spread = stream_spread(tokens.hashes, streams, min_repeat_tokens)
     counts = tokens.counts[1::2]
     ascending = np.sort(tokens.owners << 32 | spread) & 0xFFFFFFFF
     spreads = ascending[tokens.bounds[1::2] + (counts * VARYING_SHARE).astype(np.int64)]
+    shares = spreads / (host_pages or len(pages))
+    blocks = (block for page in pages for block in page)
+    weighed = map(Weighed, blocks, counts.tolist(), spreads.tolist(), shares.tolist())
+    return [list(islice(weighed, len(page))) for page in pages]
 
-    def weigh(block: Block, words: int, spread: int) -> Weighed:
-        host_spread, host_share = host_wide.get(_digest(block), (0, 0))
-        return Weighed(block, words, max(spread, host_spread), max(spread / len(pages), host_share))
 
-    weighed = map(weigh, blocks, counts.tolist(), spreads.tolist())
-    return [list(islice(weighed, len(page))) for page in pages]
+def _tokens(pages: Sequence[Sequence[Block]]) -> tuple[Words, np.ndarray]:
+    """The tokens, and the page of each. Text 2i holds the tags before block i, and text 2i + 1 its words."""
+    texts = (text for page in pages for block in page for text in (" <".join(["", *block.tags]), block.text))
+    tokens = Words([text.encode() for text in texts])
+    return tokens, np.repeat(np.arange(len(pages)), [len(page) for page in pages])[tokens.owners // 2]
 
 
-def _blocks_across_shards(sharded: DataFrame, min_words: int, scratch: str) -> DataFrame:
-    """For each ``shard``, the ``digest``, ``spread`` and ``share`` of its long blocks that the host repeats."""
-    pages = sharded.withColumn("page", F.struct("host", "host_pages", "shard", F.xxhash64("html").alias("content")))
-    schema = "digest bigint, page struct<host: bigint, host_pages: bigint, shard: bigint, content: bigint>"
-    listed = flat_map_texts(pages, partial(_list_blocks, min_words=min_words), schema, "html", "page")
-    blocks = materialize(listed.select("digest", "page.*"), scratch)
-    counts = blocks.groupBy("host", "host_pages", "digest").agg(F.count_distinct("content").alias("spread"))
-    repeated = counts.where("spread > 1").selectExpr("host", "digest", "spread", "spread / host_pages AS share")
-    by_shard = blocks.join(materialize(repeated, scratch), ["host", "digest"])
-    return by_shard.select("shard", "digest", "spread", "share").distinct()
+def _windows(tokens: Words, streams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the hash of every run of ``length`` tokens within one page."""
+    last = streams[length - 1 :]
+    starts = np.flatnonzero(streams[: len(last)] == last)
+    return starts, tokens.window_hashes(length)[starts].view(np.int64)
 
 
-def _list_blocks(htmls: list[bytes], pages: pa.Array, min_words: int) -> dict:
-    digests, owners = [], []
-    for owner, html in enumerate(htmls):
-        for block in parse_page(html.decode(errors="replace")).blocks:
-            if block.text.count(" ") + 1 >= min_words:
-                digests.append(_digest(block))
-                owners.append(owner)
-    return {"digest": digests, "page": pages.take(np.array(owners, np.int64))}
+def _extract_split_hosts(hosted: DataFrame, min_repeat_tokens: int) -> DataFrame:
+    shard = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), "shards"))
+    sharded = hosted.withColumns({"shard": shard, "content": F.xxhash64("html")})
 
+    def extract(rows: pa.Table, counted: pa.Table) -> pa.Table:
+        return _extract_shard(rows, counted, min_repeat_tokens)
 
-def _digest(block: Block) -> int:
-    return xxh3_64_intdigest(block.text.encode()) >> 1
+    with working_space(hosted.sparkSession) as scratch:
+        contents = materialize(sharded.groupBy("host", "content").agg(F.count("*").alias("copies")), scratch)
+        sizes = materialize(contents.groupBy("host").agg(F.count("*").alias("host_pages")), scratch)
+        copied = lookup(sharded, materialize(contents.where("copies > 1"), scratch), ["host", "content"], "left")
+        repeated = _repeated_windows(copied.fillna({"copies": 1}), min_repeat_tokens, scratch)
+        shards = lookup(sharded, sizes, ["host"]).groupBy("shard").cogroup(repeated.groupBy("shard"))
+        drafts = materialize(shards.applyInArrow(extract, _DRAFTS))
+
+    votes = drafts.where("vote IS NOT NULL").groupBy("host", "vote").agg(F.count_distinct("content").alias("pages"))
+    leaders = votes.groupBy("host").agg(
+        F.max_by("vote", "pages").alias("usual_body"), F.max("pages").alias("most"), F.sum("pages").alias("total")
+    )
+    agreed = leaders.where((F.col("most") >= MIN_TEMPLATE_PAGES) & (2 * F.col("most") > F.col("total")))
+    waiting = lookup(drafts.where("text IS NULL"), materialize(agreed), ["host"], "left")
+    finish = partial(_finish_pages, min_repeat_tokens=min_repeat_tokens)
+    finished = flat_map_texts(waiting, finish, _TEXTS, "html", "page_id", "url", "weights", "usual_body")
+    return drafts.where("text IS NOT NULL").select(*finished.columns).union(finished)
+
+
+def _repeated_windows(sharded: DataFrame, length: int, scratch: str) -> DataFrame:
+    """For each ``shard``, every ``window`` in it that its host repeats, with its ``spread`` over distinct pages."""
+    schema, carried = "window bigint, shard bigint, copies bigint", ("host", "shard", "copies")
+    listed = flat_map_texts(sharded, partial(_list_windows, length=length), schema, "html", *carried)
+    windows = materialize(listed, scratch)
+    # The copies of a page add up to one.
+    counts = windows.groupBy("window").agg(F.rint(F.sum(1 / F.col("copies"))).cast("bigint").alias("spread"))
+    repeated = materialize(counts.where("spread > 1"), scratch)
+    return windows.join(repeated, "window").select("shard", "window", "spread").distinct()
+
+
+def _list_windows(htmls: list[bytes], hosts: pa.Array, shards: pa.Array, copies: pa.Array, length: int) -> dict:
+    """Each page's distinct windows. The host is mixed into their hashes, which keeps the counts of hosts apart."""
+    tokens, streams = _tokens([_blocks(html) for html in htmls])
+    starts, windows = _windows(tokens, streams, length)
+    listed = pa.table({"page": streams[starts], "window": windows ^ hosts.to_numpy()[streams[starts]]})
+    distinct = listed.group_by(["page", "window"], use_threads=False).aggregate([])
+    owners = distinct["page"].to_numpy()
+    return {"window": distinct["window"].to_numpy(), "shard": shards.take(owners), "copies": copies.take(owners)}
+
+
+def _extract_host(rows: pa.Table, min_repeat_tokens: int) -> pa.Table:
+    pages, places = _distinct_pages(rows)
+    texts = map(_text, choose_blocks(weigh_blocks(pages, min_repeat_tokens, {}), min_repeat_tokens))
+    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()).take(places))
 
 
 def _extract_shard(rows: pa.Table, counted: pa.Table, min_repeat_tokens: int) -> pa.Table:
+    """Each row's ``vote`` and ``text``. If that depends on the host's vote, its ``html`` and ``weights`` instead."""
+    pages, places = _distinct_pages(rows)
+    windows = counted["window"].to_numpy() ^ rows["host"][0].as_py()
+    host_wide = dict(zip(windows.tolist(), counted["spread"].to_pylist()))
+
+    def draft(page: Sequence[Weighed]) -> dict:
+        vote = json.dumps(style) if (style := body_vote(page)) else None
+        if awaits_vote(page):
+            return {"vote": vote, "weights": json.dumps([item[1:] for item in page])}
+        return {"vote": vote, "text": _text(choose_page_blocks(page, None, min_repeat_tokens))}
+
+    drafts = list(map(draft, weigh_blocks(pages, min_repeat_tokens, host_wide, rows["host_pages"][0].as_py())))
+    own = pa.Table.from_pylist(drafts, pa.schema(dict.fromkeys(["vote", "weights", "text"], pa.string()))).take(places)
+    html = pc.if_else(own["text"].is_null(), rows["html"], None)
+    passed = {name: rows[name] for name in ("page_id", "url", "host", "content")}
+    return pa.table({**passed, **dict(zip(own.column_names, own.columns)), "html": html})
+
+
+def _finish_pages(
+    htmls: list[bytes], ids: pa.Array, urls: pa.Array, weights: pa.Array, bodies: pa.Array, min_repeat_tokens: int
+) -> dict:
+    texts = []
+    for html, figures, body in zip(htmls, weights.to_pylist(), bodies.to_pylist()):
+        page = [Weighed(block, *own) for block, own in zip(_blocks(html), json.loads(figures))]
+        texts.append(_text(choose_page_blocks(page, body and tuple(json.loads(body)), min_repeat_tokens)))
+    return {"page_id": ids, "url": urls, "text": texts}
+
+
+def _distinct_pages(rows: pa.Table) -> tuple[list[list[Block]], np.ndarray]:
+    """The blocks of each distinct HTML, and each row's place among those."""
     htmls = rows["html"].combine_chunks().cast(pa.large_binary()).dictionary_encode()
-    pages = [parse_page(html.decode(errors="replace")).blocks for html in htmls.dictionary.to_pylist()]
-    digests, spreads, shares = (counted[name].to_pylist() for name in ("digest", "spread", "share"))
-    weighed = weigh_blocks(pages, min_repeat_tokens, dict(zip(digests, zip(spreads, shares))))
-    texts = ["\n".join(block.text for block in page) for page in choose_blocks(weighed, min_repeat_tokens)]
-    return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()).take(htmls.indices))
+    return [_blocks(html) for html in htmls.dictionary.to_pylist()], htmls.indices.to_numpy()
+
+
+def _blocks(html: bytes) -> list[Block]:
+    return parse_page(html.decode(errors="replace")).blocks
+
+
+def _text(blocks: Sequence[Block]) -> str:
+    return "\n".join(block.text for block in blocks)
 
 
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,7 +35,12 @@ def stream_spread(tokens: np.ndarray, streams: np.ndarray, min_length: int) -> n
     visits = np.sort(intervals << 32 | streams[suffixes])
     starting_here = np.ones(len(tokens), np.int64)
     starting_here[suffixes] = np.bincount(visits[run_starts(visits)] >> 32)[intervals]
+    return widest_cover(starting_here, min_length)
+
+
+def widest_cover(starting_here: np.ndarray, length: int) -> np.ndarray:
+    """For each token, the greatest count among the windows of ``length`` that cover it, given by their starts."""
     spread = starting_here.copy()
-    for step in range(1, min_length):
+    for step in range(1, length):
         np.maximum(spread[step:], starting_here[:-step], out=spread[step:])
     return spread

@@ -141,6 +141,19 @@ def test_a_hot_host_gives_the_same_texts_in_any_number_of_shards(spark, shard_by
     assert bag(found.drop("url")) == bag([(n, prose(n, 25)) for n in range(60)])
 
 
+def test_varying_blocks_and_body_votes_count_across_shards(spark):
+    pages = [unmarked_page(prose(n, 25), f"{prose(300, 20)} {n}", year=n) for n in range(8)]
+    pages.append(unmarked_page(prose(8, 25), aside=prose(301, 90)))
+    pages.append(f"<article><p>{prose(9, 25)}</p></article>")
+    pages += [pages[0], pages[0], ""]
+    rows = [(n, f"https://big.example/{n}", page) for n, page in enumerate(pages)]
+    rows.append((13, "https://other.example/", f"<p>{prose(300, 20)}</p>"))
+    expected = [*(prose(n, 25) for n in (*range(10), 0, 0)), "", prose(300, 20)]
+    for shard_bytes in (1 << 20, 1):
+        found = extract_main_text(from_rows(spark, rows, PAGES), shard_bytes=shard_bytes)
+        assert bag(found.drop("url")) == bag(list(enumerate(expected)))
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None, None), (2, "::", ""), (None, "a.example", "<nav>Home</nav>"), *2 * [(3, "b.example", long)]]
