@@ -7,6 +7,7 @@ lost executor costs one pass at most.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,23 +30,20 @@ def connected_components(
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). Each pass merges every node
     into the neighbour with the lowest hash, under a hash that changes from pass to pass. The graph
     shrinks by a constant factor each time, so even a long chain needs only logarithmically many passes.
-    The last ``edges_per_task`` edges are not worth a pass each, and are finished in one step.
+    Before each pass, every partition turns its own edges into stars, about ``edges_per_task`` at a time.
     The result is a table under ``parent``, by default the shared folder.
     """
     with scratch_folder(edges.sparkSession) as scratch:
         merges: list[DataFrame] = []
         remaining = materialize(edges.selectExpr("bigint(src) AS src", "bigint(dst) AS dst"), scratch)
-        while remaining.count() > edges_per_task:
-            merge = materialize(_merge_targets(remaining, seed=len(merges)), scratch)
-            remaining = materialize(_contract(remaining, merge), scratch)
+        while not merges or not remaining.isEmpty():
+            stars = materialize(_local_stars(remaining, len(merges), edges_per_task), scratch)
+            merge = materialize(_merge_targets(stars, seed=len(merges)), scratch)
+            remaining = materialize(_contract(stars, merge), scratch)
             merges.append(merge)
 
-        labels = map_batches(remaining.coalesce(1), _finish, "node bigint, component bigint")
-        if not merges:
-            return materialize(labels, parent)
-
         # Going back from the smallest graph, each node takes over the final label of its target.
-        labels = materialize(labels, scratch)
+        labels = merges.pop()
         for merge in reversed(merges):
             followed = lookup(merge, labels.toDF("label", "final"), ["label"], "left")
             labels = materialize(followed.select("node", F.coalesce("final", "label").alias("label")), scratch)
@@ -64,11 +62,32 @@ def unite(labels: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray
     return labels
 
 
-def _finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    if edges := [np.column_stack([batch["src"], batch["dst"]]) for batch in batches]:
-        nodes, ends = np.unique(np.concatenate(edges).ravel(), return_inverse=True)
-        labels = unite(np.arange(len(nodes)), ends[0::2], ends[1::2])
-        yield pa.record_batch({"node": nodes, "component": nodes[labels]})
+def _local_stars(edges: DataFrame, seed: int, edges_per_task: int) -> DataFrame:
+    """Edges that connect the same nodes. A star's centre has its lowest hash, so one pass can merge all of it."""
+    hashes = [F.xxhash64(F.lit(seed), end).alias(f"{end}_hash") for end in ("src", "dst")]
+    shrink = partial(_shrink, edges_per_task=edges_per_task)
+    return map_batches(edges.select("src", "dst", *hashes), shrink, "src bigint, dst bigint")
+
+
+def _shrink(batches: Iterator[pa.RecordBatch], edges_per_task: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(np.column_stack(batch.columns))
+        if sum(map(len, held)) >= edges_per_task:
+            yield _stars(np.concatenate(held))
+            held = []
+    if held:
+        yield _stars(np.concatenate(held))
+
+
+def _stars(edges: np.ndarray) -> pa.RecordBatch:
+    # The hash of a 64-bit number is one to one, so it can stand for the node.
+    _, firsts, ends = np.unique(edges[:, 2:].ravel(), return_index=True, return_inverse=True)
+    nodes, places = edges[:, :2].ravel()[firsts], np.arange(len(firsts))
+    centres = unite(places, ends[0::2], ends[1::2])
+    # A node that has only a loop keeps it.
+    kept = (centres != places) | (np.bincount(centres, minlength=len(places)) == 1)
+    return pa.record_batch({"src": nodes[centres[kept]], "dst": nodes[kept]})
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.operators import joins
+from tallyhouse.operators import graph, joins
 from tallyhouse.operators.asof import History
 from tallyhouse.operators.dedupe import first_per_key, last_per_key
 from tallyhouse.operators.frames import from_rows
@@ -132,6 +132,19 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark, edges_per_task):
     assert bag(found) == bag([*expected, (-7, -7)])
 
 
+def test_no_task_gets_all_edges_of_a_small_graph(spark, monkeypatch):
+    largest, map_batches = [], graph.map_batches
+
+    def watched(rows, *arguments):
+        largest.append(max(Counter(tuples(rows.select(F.spark_partition_id()))).values()))
+        return map_batches(rows, *arguments)
+
+    monkeypatch.setattr(graph, "map_batches", watched)
+    found = connected_components(spark.range(0, 900, 1, 3).selectExpr("id AS src", "id + 1 AS dst"))
+    assert bag(found) == bag([(node, 0) for node in range(901)])
+    assert max(largest) == 300
+
+
 @pytest.mark.parametrize(
     "node_count, edges",
     [
