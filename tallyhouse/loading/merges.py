@@ -22,7 +22,7 @@ from tallyhouse.loading.feeds import (
 )
 from tallyhouse.operators.dedupe import last_per_key
 from tallyhouse.operators.frames import concurrently
-from tallyhouse.operators.joins import absent, narrowed_to
+from tallyhouse.operators.joins import absent, narrowed_to, without_keys
 from tallyhouse.plans.staging import to_table_shape, transactions
 from tallyhouse.schema import CURRENCY_RATES, PLAYERS, TRANSACTION_COLUMNS, TRANSACTION_TABLES, TXN_FEED, Table
 from tallyhouse.sources.storage import materialize, scratch_folder
@@ -69,10 +69,10 @@ def upsert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:
 
     Only months that gain or lose a row are rewritten; a corrected date can move a row between them.
     """
-    key = list(TXN_FEED.key)
-    latest = as_stored(last_per_key(feed.where(is_complete()), key, "seq_no")).select(*TRANSACTION_COLUMNS)
+    key, complete = list(TXN_FEED.key), feed.where(is_complete())
+    latest = as_stored(last_per_key(complete, key, "seq_no")).select(*TRANSACTION_COLUMNS)
     values = F.struct(*TRANSACTION_VALUES)
-    stored = narrowed_to(transactions(warehouse.recover()), latest, key).select(*key, values.alias("stored"))
+    stored = narrowed_to(transactions(warehouse.recover()), complete, key).select(*key, values.alias("stored"))
     changes = (
         latest.join(stored, key, "left")
         .where(~values.eqNullSafe(F.col("stored")))
@@ -90,8 +90,8 @@ def upsert_transactions(warehouse: Warehouse, feed: DataFrame) -> int:
         def rewrite(table: Table) -> None:
             changed = to_table_shape(table, changes)
             current = warehouse.read(table, *ORIGIN_TYPES, months=months[table.kind])
-            rows = current.join(changed, "id", "left_anti").unionByName(changed, allowMissingColumns=True)
-            warehouse.replace_months(table, rows, months[table.kind])
+            kept = without_keys(current, changed.where("feed_action = 'updated'"), table.key)
+            warehouse.replace_months(table, kept.unionByName(changed, allowMissingColumns=True), months[table.kind])
 
         concurrently(warehouse.spark, rewrite, [table for table in TRANSACTION_TABLES if table.kind in months])
         return changes.count()

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import csv
 import itertools
+import uuid
 from collections import Counter
+from contextlib import contextmanager
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import numpy as np
@@ -99,6 +102,30 @@ def physical_plan(rows) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+class Stage(NamedTuple):
+    shuffled_rows: int
+    shuffled_bytes: int
+    written_bytes: int
+
+
+@contextmanager
+def stages_run(spark):
+    """A list that holds the figures of the block's Spark stages once it has ended."""
+    context, group, stages = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker, core = context.statusTracker(), context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    for number in {number for job in tracker.getJobIdsForGroup(group) for number in tracker.getJobInfo(job).stageIds}:
+        # A long session forgets its skipped stages first.
+        if tracker.getStageInfo(number):
+            stage = core.statusStore().lastStageAttempt(number)
+            stages.append(Stage(stage.shuffleWriteRecords(), stage.shuffleWriteBytes(), stage.outputBytes()))
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their types as Spark spells them, and the rows that DuckDB gives over ``data_dir``."""
     with duckdb.connect(config={"threads": 2}) as connection:

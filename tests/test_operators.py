@@ -172,3 +172,17 @@ def test_frequent_itemsets_counted_in_many_parts(spark):
 def test_more_frequent_items_than_counters_are_no_obstacle(spark):
     contents = from_rows(spark, [(item // 2, item) for item in range(5)], "basket int, item bigint")
     assert sorted(tuples(frequent_itemsets(contents, min_count=1, counters_per_part=4))) == [([0, 1], 1), ([2, 3], 1)]
+
+
+@pytest.mark.parametrize("slots", [2, joins.FILTER_SLOTS])
+@pytest.mark.parametrize("key", [["id", "kind"], ["kind", "id"]])
+def test_a_filter_of_keys_loses_no_row_however_full_it_is(spark, session_with, monkeypatch, slots, key):
+    monkeypatch.setattr(joins, "FILTER_SLOTS", slots)
+    rows = [(number, kind) for number in (None, 2**63 - 1, -(2**63), 0, *range(-300, 300)) for kind in ("a", "b", None)]
+    wanted = [(number, "a") for number in range(-400, 400, 5)]
+    stored = from_rows(spark, rows, "id bigint, kind string")
+    batch = from_rows(spark, [*wanted, *wanted, (None, "a"), (1, None)], "id int, kind string")
+    with session_with(NO_BROADCAST):
+        assert bag([row for row in rows if row in wanted]) <= bag(joins.narrowed_to(stored, batch, key)) <= bag(rows)
+        left = joins.without_keys(stored, batch, key).select("id", "kind")
+        assert bag(left) == bag([row for row in rows if row not in wanted])
