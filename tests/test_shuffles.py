@@ -3,9 +3,10 @@
 import pytest
 
 from tallyhouse.loading.merges import upsert_transactions
+from tallyhouse.quality import incoming
 from tallyhouse.schema import TRANSACTION_TABLES, TXN_FEED
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import stages_run, write_tables
+from tests.support import assert_as_defined, stages_run, write_tables
 
 STORED_BETS = 20_000
 
@@ -31,3 +32,9 @@ def test_an_upsert_shuffles_stored_rows_only_to_lay_out_their_month(spark, data_
     with stages_run(spark) as stages:
         assert [upsert_transactions(warehouse, source.read(TXN_FEED)) for _ in range(2)] == [12, 0]
     assert STORED_BETS < sum(stage.shuffled_rows for stage in stages) < STORED_BETS + 500
+
+
+def test_ignored_corrections_shuffle_only_the_stored_rows_that_were_sent_again(spark, data_dir):
+    with stages_run(spark) as stages:
+        assert_as_defined(incoming.ignored_corrections(spark, data_dir), "ignored_corrections", data_dir)
+    assert 0 < sum(stage.shuffled_rows for stage in stages) < 500
