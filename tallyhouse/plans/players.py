@@ -16,6 +16,8 @@ from tallyhouse.schema import BET, BETS, DEPOSIT, DEPOSITS, KINDS, PLAYERS, WITH
 from tallyhouse.sources.storage import materialize
 from tallyhouse.sources.warehouse import Warehouse
 
+BETS_PER_TASK = 1_000_000
+
 
 def player_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lifetime dollars, counts and activity dates of every registered player, idle ones included."""
@@ -197,19 +199,21 @@ def first_deposit_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def betting_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def betting_streaks(spark: SparkSession, data_dir: str, bets_per_task: int = BETS_PER_TASK) -> DataFrame:
     """Each player's unbroken runs of betting days, with the bets and different games in them.
 
     A day's games are packed into 64-bit words first, so the window sees a few rows per player and day
-    however many bets there were, and merging the words counts a run's different games.
+    however many bets there were, and merging the words counts a run's different games. A task holds all runs of
+    its players at once, so there is one for every ``bets_per_task`` bets, whatever the session's partitions.
     """
+    bets = Warehouse(spark, data_dir).read(BETS)
+    tasks = max(spark.sparkContext.defaultParallelism, -(-bets.count() // bets_per_task))
     # Consecutive days keep the same distance from their place in the player's list of days.
     streak = F.unix_date("game_date") - F.dense_rank().over(Window.partitionBy("player_id").orderBy("game_date"))
     return (
-        Warehouse(spark, data_dir)
-        .read(BETS)
-        .groupBy("player_id", "game_date", word_of("game_id").alias("word"))
+        bets.groupBy("player_id", "game_date", word_of("game_id").alias("word"))
         .agg(F.count("*").alias("bets_cnt"), F.bit_or(bit_of("game_id")).alias("games"))
+        .repartition(tasks, "player_id")
         .withColumn("streak", streak)
         .groupBy("player_id", "streak", "word")
         .agg(

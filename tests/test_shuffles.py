@@ -3,6 +3,7 @@
 import pytest
 
 from tallyhouse.loading.merges import upsert_transactions
+from tallyhouse.plans import players
 from tallyhouse.quality import incoming
 from tallyhouse.schema import TRANSACTION_TABLES, TXN_FEED
 from tallyhouse.sources.warehouse import Warehouse
@@ -38,3 +39,10 @@ def test_ignored_corrections_shuffle_only_the_stored_rows_that_were_sent_again(s
     with stages_run(spark) as stages:
         assert_as_defined(incoming.ignored_corrections(spark, data_dir), "ignored_corrections", data_dir)
     assert 0 < sum(stage.shuffled_rows for stage in stages) < 500
+
+
+@pytest.mark.parametrize("tasks", [10, 20])
+def test_streaks_get_more_tasks_for_more_bets(spark, data_dir, tasks):
+    streaks = players.betting_streaks(spark, data_dir, bets_per_task=STORED_BETS // tasks)
+    assert streaks.rdd.getNumPartitions() == tasks
+    assert_as_defined(streaks, "betting_streaks", data_dir)
