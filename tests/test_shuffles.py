@@ -46,3 +46,9 @@ def test_streaks_get_more_tasks_for_more_bets(spark, data_dir, tasks):
     streaks = players.betting_streaks(spark, data_dir, bets_per_task=STORED_BETS // tasks)
     assert streaks.rdd.getNumPartitions() == tasks
     assert_as_defined(streaks, "betting_streaks", data_dir)
+
+
+def test_the_check_for_repeats_counts_only_the_ids_that_come_in(spark, data_dir):
+    with stages_run(spark) as stages:
+        assert_as_defined(incoming.check_unique(spark, data_dir), "check_unique", data_dir)
+    assert 0 < sum(stage.shuffled_rows for stage in stages) < 500
