@@ -3,11 +3,14 @@
 Spark's own ALS brings the factors of all players of a game to one task, and takes 32-bit ids only. Here a task
 solves its own players and passes on nothing but its share of each game's normal equations. Those shares are
 added up like any other sum, so a game with a billion players costs one row per task.
+
+The players' histories are gathered once. The factors of an ordinary catalogue go to them, so that no iteration
+shuffles a history. Only those of a catalogue too large to broadcast are joined to the pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -25,6 +28,8 @@ CONFIDENCE = 4.0
 REGULARISATION = 0.2
 ITERATIONS = 6
 PAIRS_PER_STEP = 50_000
+# The factors of about this many games, some 10 MB, are broadcast at a time.
+GAMES_PER_BROADCAST = 100_000
 
 _UPPER = np.triu_indices(RANK)
 # The moments of a vector are a one, the vector itself, and the upper triangle of its outer product.
@@ -39,18 +44,24 @@ class Factors(NamedTuple):
     traits: DataFrame
 
 
-def factorise(played: DataFrame, scratch: str) -> Factors:
+def factorise(played: DataFrame, scratch: str, games_per_broadcast: int = GAMES_PER_BROADCAST) -> Factors:
     """Factors whose products are near one for the distinct ``played`` pairs, and near zero for all others."""
     noise = [(F.xxhash64("game_id", F.lit(place)) / 2.0**64) for place in range(RANK)]
     traits = materialize(played.select("game_id").distinct().withColumn("factors", F.array(*noise)), scratch)
+    if traits.count() <= games_per_broadcast:
+        tried = F.sort_array(F.collect_list("game_id")).alias("tried")
+        histories = played.dropna(subset="game_id").groupBy("player_id").agg(tried)
+        over_players = partial(_over_histories, materialize(histories, scratch))
+    else:
+        over_players = partial(_over_pairs, played)
     for _ in range(ITERATIONS):
-        shares = _over_players(played, traits, _equation_shares, f"game_id bigint, {_MOMENTS_DDL}")
+        shares = over_players(traits, _equation_shares, f"game_id bigint, {_MOMENTS_DDL}")
         sums = materialize(shares.groupBy("game_id").sum(*_MOMENTS).toDF("game_id", *_MOMENTS), scratch)
         _, *all_players = sums.where(F.isnull("game_id")).first()
         solve = partial(_solve_games, all_players=np.array(all_players))
         traits = map_batches(sums.where(F.isnotnull("game_id")), solve, "game_id bigint, factors array<double>")
         traits = materialize(traits, scratch)
-    tastes = _over_players(played, traits, _tastes, "player_id bigint, tried array<bigint>, factors array<double>")
+    tastes = over_players(traits, _tastes, "player_id bigint, tried array<bigint>, factors array<double>")
     return Factors(materialize(tastes, scratch), traits)
 
 
@@ -59,23 +70,45 @@ def as_matrix(factors: pa.ListArray) -> np.ndarray:
     return factors.flatten().to_numpy().reshape(-1, RANK)
 
 
-def _over_players(played: DataFrame, traits: DataFrame, emit, schema: str) -> DataFrame:
+def _over_histories(histories: DataFrame, traits: DataFrame, emit, schema: str) -> DataFrame:
+    """Solve the players where their histories lie. The ``traits`` travel with the tasks."""
+    games = traits.dropna(subset="game_id").toArrow().sort_by("game_id")
+    game_ids, factors = games["game_id"].to_numpy(), as_matrix(games["factors"].combine_chunks())
+
+    def moments_of(players: pa.RecordBatch) -> np.ndarray:
+        tried, places = np.unique(players["tried"].flatten().to_numpy(), return_inverse=True)
+        return _moments(factors[np.searchsorted(game_ids, tried)])[places]
+
+    return _solve_players(histories, traits, moments_of, emit, schema)
+
+
+def _over_pairs(played: DataFrame, traits: DataFrame, emit, schema: str) -> DataFrame:
+    """Solve the players after a join has given each pair its game's ``traits``."""
+    games = F.sort_array(F.collect_list(F.struct("game_id", "factors"))).alias("games")
+    gathered = lookup(played, traits, ["game_id"]).groupBy("player_id").agg(games)
+    histories = gathered.selectExpr("player_id", "games.game_id AS tried", "games.factors AS factors")
+
+    def moments_of(players: pa.RecordBatch) -> np.ndarray:
+        return _moments(as_matrix(players["factors"].flatten()))
+
+    return _solve_players(histories, traits, moments_of, emit, schema)
+
+
+def _solve_players(histories: DataFrame, traits: DataFrame, moments_of: Callable, emit, schema: str) -> DataFrame:
     """Solve every player from the ``traits``, and ``emit`` rows. A player's list holds a game once at most."""
     products = [f"sum(factors[{row}] * factors[{column}])" for row, column in zip(*_UPPER)]
     all_games = np.array([*[0] * (1 + RANK), *traits.selectExpr(*products).first()])
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            steps = np.cumsum(batch["games"].value_lengths().to_numpy(), dtype=np.int64) // PAIRS_PER_STEP
+            steps = np.cumsum(batch["tried"].value_lengths().to_numpy(), dtype=np.int64) // PAIRS_PER_STEP
             cuts = [0, *(np.flatnonzero(np.diff(steps)) + 1), len(batch)]
             for players in (batch[start:end] for start, end in zip(cuts, cuts[1:])):
-                game_ids, factors = players["games"].flatten().flatten()
-                counts = players["games"].value_lengths().to_numpy()
-                own_games = np.add.reduceat(_moments(as_matrix(factors)), np.cumsum(counts) - counts)
+                game_ids, counts = players["tried"].flatten(), players["tried"].value_lengths().to_numpy()
+                own_games = np.add.reduceat(moments_of(players), np.cumsum(counts) - counts)
                 yield emit(players["player_id"], counts, game_ids.to_numpy(), _solve(own_games, all_games))
 
-    games = F.sort_array(F.collect_list(F.struct("game_id", "factors"))).alias("games")
-    return map_batches(lookup(played, traits, ["game_id"]).groupBy("player_id").agg(games), solve, schema)
+    return map_batches(histories, solve, schema)
 
 
 def _equation_shares(_players: pa.Array, counts: np.ndarray, games: np.ndarray, tastes: np.ndarray) -> pa.RecordBatch:

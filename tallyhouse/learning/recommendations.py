@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.learning.factorisation import as_matrix, factorise
+from tallyhouse.learning.factorisation import GAMES_PER_BROADCAST, as_matrix, factorise
 from tallyhouse.learning.features import before
 from tallyhouse.operators.frames import from_rows, stack
 from tallyhouse.operators.joins import lookup
@@ -21,8 +21,6 @@ from tallyhouse.sources.storage import materialize, scratch_folder
 from tallyhouse.sources.warehouse import Warehouse
 
 CUTOFF = date(2025, 10, 1)
-# The factors of about this many games, some 10 MB, are broadcast at a time.
-GAMES_PER_BROADCAST = 100_000
 # A task holds this many scores at a time.
 SCORES_PER_STEP = 4_000_000
 
@@ -37,7 +35,7 @@ def recommend(played: DataFrame, places: int = 5, games_per_broadcast: int = GAM
         played = materialize(played, scratch)
         if played.isEmpty():
             return from_rows(spark, [], "player_id bigint, place bigint, game_id bigint, score double")
-        tastes, traits = factorise(played, scratch)
+        tastes, traits = factorise(played, scratch, games_per_broadcast)
         parts = -(-traits.count() // games_per_broadcast)
         part_no = F.pmod(F.xxhash64("game_id"), F.lit(parts))
         catalogue = (traits.where(part_no == part).toArrow() for part in range(parts))

@@ -2,12 +2,13 @@
 
 import pytest
 
+from tallyhouse.learning.factorisation import factorise
 from tallyhouse.loading.merges import upsert_transactions
 from tallyhouse.plans import players
 from tallyhouse.quality import incoming
-from tallyhouse.schema import TRANSACTION_TABLES, TXN_FEED
+from tallyhouse.schema import BETS, TRANSACTION_TABLES, TXN_FEED
 from tallyhouse.sources.warehouse import Warehouse
-from tests.support import assert_as_defined, stages_run, write_tables
+from tests.support import assert_as_defined, stages_run, tuples, write_tables
 
 STORED_BETS = 20_000
 
@@ -52,3 +53,12 @@ def test_the_check_for_repeats_counts_only_the_ids_that_come_in(spark, data_dir)
     with stages_run(spark) as stages:
         assert_as_defined(incoming.check_unique(spark, data_dir), "check_unique", data_dir)
     assert 0 < sum(stage.shuffled_rows for stage in stages) < 500
+
+
+def test_histories_are_shuffled_once_and_give_the_factors_that_a_join_gives(spark, data_dir, tmp_path):
+    played = Warehouse(spark, data_dir).read(BETS).select("player_id", "game_id")
+    with stages_run(spark) as stages:
+        found = sorted(tuples(factorise(played, str(tmp_path)).tastes))
+    assert 0 < sum(stage.shuffled_rows for stage in stages) < STORED_BETS
+    joined = sorted(tuples(factorise(played, str(tmp_path), games_per_broadcast=100).tastes))
+    assert found == [(player, tried, pytest.approx(factors, abs=1e-9)) for player, tried, factors in joined]
