@@ -131,6 +131,8 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[tuple[str, str]], list[tuple]
     with duckdb.connect(config={"threads": 2}) as connection:
         for table in TABLES:
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{data_dir}/{table.name}.parquet'")
+        if Path(data_dir, "documents.parquet").exists():
+            connection.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
         result = connection.execute(sql)
         types = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind, *_ in result.description]
         return types, result.fetchall()
