@@ -4,20 +4,22 @@ The tags and words of a host's pages are concatenated, and a suffix array finds
 pages share. The module ``boilerplate`` then decides which blocks of each page stay.
 
 A host too large for one suffix array is dealt into shards. Its windows of tokens and its votes on the body's container
-are counted over the entire host by aggregation, so the texts do not depend on the number of shards.
+are counted over the entire host, so the texts do not depend on the number of shards. Its windows and pages are
+shuffled in waves, each of which frees its disk before the next begins.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.boilerplate import (
@@ -32,16 +34,23 @@ from tallyhouse.llm.html_blocks import Block, parse_page
 from tallyhouse.llm.rows import flat_map_texts
 from tallyhouse.llm.suffix_array import stream_spread, widest_cover
 from tallyhouse.llm.tables import read_table, working_space
-from tallyhouse.llm.words import Words
+from tallyhouse.llm.window_counts import PACKS, AnchorFilter, anchors_of, count_packs, pack_windows, with_all_spreads
+from tallyhouse.llm.words import Words, run_starts
+from tallyhouse.operators.frames import stack
 from tallyhouse.operators.joins import lookup
-from tallyhouse.sources.storage import materialize
+from tallyhouse.operators.workers import ship_library
+from tallyhouse.sources.storage import materialize, scratch_folder
 
 MIN_REPEAT_TOKENS = 8
 SHARD_BYTES = 2 << 20
+WAVES = 3
+# A host with more than this share of all shards would overfill one wave, so its windows are divided among them all.
+LARGE_HOST_SHARE = 0.1
 # A block counts as repeated even if this share of its words, such as a date, is its own.
 VARYING_SHARE = 0.2
 
 _BYTES_PER_PAGE = 256
+_BYTES_PER_ANCHOR = 20
 _TEXTS = "page_id bigint, url string, text string"
 _DRAFTS = f"{_TEXTS}, host bigint, content bigint, vote string, html string, weights string"
 _HOST = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)"
@@ -66,14 +75,16 @@ def extract_main_text(
         F.ceil(F.sum(F.octet_length("html") + _BYTES_PER_PAGE) / shard_bytes).alias("shards")
     )
     split_hosts = materialize(sizes.where("shards > 1"))
+    ship_library(pages.sparkSession)
 
     def extract(rows: pa.Table) -> pa.Table:
         return _extract_host(rows, min_repeat_tokens)
 
     texts = lookup(hosted, split_hosts, ["host"], "left_anti").groupBy("host").applyInArrow(extract, _TEXTS)
-    if split_hosts.isEmpty():
+    if not (all_shards := split_hosts.agg(F.sum("shards")).first()[0]):
         return texts
-    return texts.union(_extract_split_hosts(lookup(hosted, split_hosts, ["host"]), min_repeat_tokens))
+    split = lookup(hosted, split_hosts, ["host"])
+    return texts.union(_extract_split_hosts(split, all_shards, shard_bytes, min_repeat_tokens))
 
 
 def weigh_blocks(
@@ -109,13 +120,17 @@ def _tokens(pages: Sequence[Sequence[Block]]) -> tuple[Words, np.ndarray]:
 
 def _windows(tokens: Words, streams: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """The start and the hash of every run of ``length`` tokens within one page."""
-    last = streams[length - 1 :]
-    starts = np.flatnonzero(streams[: len(last)] == last)
+    starts = _window_starts(streams, length)
     return starts, tokens.window_hashes(length)[starts].view(np.int64)
 
 
-def _extract_split_hosts(hosted: DataFrame, min_repeat_tokens: int) -> DataFrame:
-    shard = F.xxhash64("host", F.pmod(F.xxhash64("page_id", "url", "html"), "shards"))
+def _window_starts(streams: np.ndarray, length: int) -> np.ndarray:
+    last = streams[length - 1 :]
+    return np.flatnonzero(streams[: len(last)] == last)
+
+
+def _extract_split_hosts(hosted: DataFrame, all_shards: int, shard_bytes: int, min_repeat_tokens: int) -> DataFrame:
+    shard = F.pmod(F.xxhash64("page_id", "url", "html"), "shards")
     sharded = hosted.withColumns({"shard": shard, "content": F.xxhash64("html")})
 
     def extract(rows: pa.Table, counted: pa.Table) -> pa.Table:
@@ -125,9 +140,14 @@ def _extract_split_hosts(hosted: DataFrame, min_repeat_tokens: int) -> DataFrame
         contents = materialize(sharded.groupBy("host", "content").agg(F.count("*").alias("copies")), scratch)
         sizes = materialize(contents.groupBy("host").agg(F.count("*").alias("host_pages")), scratch)
         copied = lookup(sharded, materialize(contents.where("copies > 1"), scratch), ["host", "content"], "left")
-        repeated = _repeated_windows(copied.fillna({"copies": 1}), min_repeat_tokens, scratch)
-        shards = lookup(sharded, sizes, ["host"]).groupBy("shard").cogroup(repeated.groupBy("shard"))
-        drafts = materialize(shards.applyInArrow(extract, _DRAFTS))
+        repeated = _repeated_windows(copied.fillna({"copies": 1}), all_shards, shard_bytes, min_repeat_tokens, scratch)
+        sides = lookup(sharded, sizes, ["host"]), repeated
+
+        def draft(wave: int) -> DataFrame:
+            rows, counted = (side.where(_wave_of("host", "shard") == wave).groupBy("host", "shard") for side in sides)
+            return materialize(rows.cogroup(counted).applyInArrow(extract, _DRAFTS), compression="zstd")
+
+        drafts = stack(map(draft, range(WAVES)))
 
     votes = drafts.where("vote IS NOT NULL").groupBy("host", "vote").agg(F.count_distinct("content").alias("pages"))
     leaders = votes.groupBy("host").agg(
@@ -140,25 +160,58 @@ def _extract_split_hosts(hosted: DataFrame, min_repeat_tokens: int) -> DataFrame
     return drafts.where("text IS NOT NULL").select(*finished.columns).union(finished)
 
 
-def _repeated_windows(sharded: DataFrame, length: int, scratch: str) -> DataFrame:
-    """For each ``shard``, every ``window`` in it that its host repeats, with its ``spread`` over distinct pages."""
-    schema, carried = "window bigint, shard bigint, copies bigint", ("host", "shard", "copies")
-    listed = flat_map_texts(sharded, partial(_list_windows, length=length), schema, "html", *carried)
-    windows = materialize(listed, scratch)
-    # The copies of a page add up to one.
-    counts = windows.groupBy("window").agg(F.rint(F.sum(1 / F.col("copies"))).cast("bigint").alias("spread"))
-    repeated = materialize(counts.where("spread > 1"), scratch)
-    return windows.join(repeated, "window").select("shard", "window", "spread").distinct()
+def _wave_of(*columns: str, waves: int = WAVES) -> Column:
+    return F.pmod(F.xxhash64(*columns), F.lit(waves))
+
+
+def _repeated_windows(sharded: DataFrame, all_shards: int, shard_bytes: int, length: int, parent: str) -> DataFrame:
+    """For each ``shard`` of a ``host``, every ``window`` in it that the host repeats, with its ``spread``."""
+    with scratch_folder(sharded.sparkSession) as scratch:
+
+        def count(pages: DataFrame, pack: Callable, *carried: str) -> DataFrame:
+            by_host = partial(_pack_by_host, pack=partial(pack, length=length))
+            packs = flat_map_texts(pages, by_host, PACKS, "html", "host", "shards", "copies", *carried)
+            return materialize(count_packs(packs), scratch)
 
+        screen = AnchorFilter.of(count(sharded, _pack_anchors))
+        passing = screen.fill + screen.occurrences * _BYTES_PER_ANCHOR / (all_shards * shard_bytes)
+        waves = min(max(math.ceil(WAVES * passing), 1), WAVES)
+        dealt = sharded.withColumn("waves", F.when(F.col("shards") > LARGE_HOST_SHARE * all_shards, waves).otherwise(1))
 
-def _list_windows(htmls: list[bytes], hosts: pa.Array, shards: pa.Array, copies: pa.Array, length: int) -> dict:
-    """Each page's distinct windows. The host is mixed into their hashes, which keeps the counts of hosts apart."""
-    tokens, streams = _tokens([_blocks(html) for html in htmls])
+        def count_wave(wave: int) -> DataFrame:
+            pages = dealt.where((F.col("waves") > 1) | (_wave_of("host", waves=waves) == wave))
+            return count(pages, partial(_pack_screened, screen=screen, wave=wave), "shard", "waves")
+
+        return materialize(with_all_spreads(stack(map(count_wave, range(waves)))), parent)
+
+
+def _pack_by_host(htmls: list[bytes], *carried: pa.Array, pack: Callable[..., Iterator[tuple]]) -> dict:
+    hosts, *others = (column.to_numpy() for column in carried)
+    packs = []
+    for host in np.unique(hosts).tolist():
+        own = np.flatnonzero(hosts == host)
+        packs += pack(host, [_blocks(htmls[place]) for place in own], *(column[own] for column in others))
+    return {name: [row[place] for row in packs] for place, name in enumerate(PACKS.names)}
+
+
+def _pack_anchors(host: int, pages: Sequence[Sequence[Block]], *carried: np.ndarray, length: int) -> Iterator[tuple]:
+    shards, copies = carried
+    tokens, streams = _tokens(pages)
+    starts = _window_starts(streams, length)
+    anchors, owners = anchors_of(host, tokens, starts, length), streams[starts]
+    is_new = run_starts(anchors) | run_starts(owners)
+    return pack_windows(host, anchors[is_new], owners[is_new], np.zeros_like(shards), 1 / copies, shards[0])
+
+
+def _pack_screened(
+    host: int, pages: Sequence[Sequence[Block]], *carried: np.ndarray, length: int, screen: AnchorFilter, wave: int
+) -> Iterator[tuple]:
+    """Those windows of the pages that may repeat and belong to the ``wave``."""
+    shards, copies, shard, waves = carried
+    tokens, streams = _tokens(pages)
     starts, windows = _windows(tokens, streams, length)
-    listed = pa.table({"page": streams[starts], "window": windows ^ hosts.to_numpy()[streams[starts]]})
-    distinct = listed.group_by(["page", "window"], use_threads=False).aggregate([])
-    owners = distinct["page"].to_numpy()
-    return {"window": distinct["window"].to_numpy(), "shard": shards.take(owners), "copies": copies.take(owners)}
+    is_due = screen.passes(anchors_of(host, tokens, starts, length)) & ((windows >> 48) % waves[0] == wave % waves[0])
+    return pack_windows(host, windows[is_due], streams[starts[is_due]], shard, 1 / copies, shards[0] / waves[0])
 
 
 def _extract_host(rows: pa.Table, min_repeat_tokens: int) -> pa.Table:
@@ -170,8 +223,7 @@ def _extract_host(rows: pa.Table, min_repeat_tokens: int) -> pa.Table:
 def _extract_shard(rows: pa.Table, counted: pa.Table, min_repeat_tokens: int) -> pa.Table:
     """Each row's ``vote`` and ``text``. If that depends on the host's vote, its ``html`` and ``weights`` instead."""
     pages, places = _distinct_pages(rows)
-    windows = counted["window"].to_numpy() ^ rows["host"][0].as_py()
-    host_wide = dict(zip(windows.tolist(), counted["spread"].to_pylist()))
+    host_wide = dict(zip(counted["window"].to_numpy().tolist(), counted["spread"].to_numpy().tolist()))
 
     def draft(page: Sequence[Weighed]) -> dict:
         vote = json.dumps(style) if (style := body_vote(page)) else None

@@ -10,9 +10,12 @@ from tallyhouse.llm.boilerplate import choose_blocks
 from tallyhouse.llm.html_blocks import parse_page
 from tallyhouse.llm.main_text import extract_main_text, page_main_texts, weigh_blocks
 from tallyhouse.llm.suffix_array import stream_spread
+from tallyhouse.llm.window_counts import PACKS, AnchorFilter, anchors_of, count_packs, pack_windows, with_all_spreads
+from tallyhouse.llm.words import Words
 from tallyhouse.operators.frames import from_rows
+from tallyhouse.operators.workers import ship_library
 from tests.llm.corpus import prose, stored, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, stages_run, tuples
 
 # All pages and addresses here are made up for the tests.
 PAGES = "page_id bigint, url string, html string"
@@ -154,6 +157,45 @@ def test_varying_blocks_and_body_votes_count_across_shards(spark):
         assert bag(found.drop("url")) == bag(list(enumerate(expected)))
 
 
+@settings(max_examples=100, deadline=None)
+@given(st.text("ab", max_size=60), st.integers(1, 9))
+def test_equal_windows_have_equal_anchors(text, length):
+    tokens = Words([" ".join(text + text).encode()])
+    starts = tokens.window_starts(length)
+    windows = [(text + text)[start : start + length] for start in starts]
+    assert len(set(zip(windows, anchors_of(-5, tokens, starts, length)))) == len(set(windows))
+
+
+def test_all_repeated_anchors_and_few_others_pass_their_filter(spark):
+    repeated, others = np.random.default_rng(2).integers(-(2**31), 2**31, (2, 2_000), np.int32)
+    rows = [(anchor, 2) for anchor in repeated.tolist()]
+    screen = AnchorFilter.of(from_rows(spark, rows, "window bigint, spread bigint"))
+    assert screen.passes(repeated).all() and screen.passes(others).mean() < 0.05
+
+
+def test_packed_windows_get_the_spreads_that_counting_pages_gives(spark):
+    random = np.random.default_rng(1)
+    windows, shards = random.integers(-900, 900, (90, 30)), random.choice([0, 3, 300, 70_000], 90)
+    windows[:, :2] = 7
+    pages, packs = np.repeat(np.arange(10), 30), []
+    for part in np.split(np.arange(90), 9):
+        packs += pack_windows(5, windows[part].ravel(), pages, shards[part], np.ones(10), volume=6)
+    assert sum(np.sum(np.frombuffer(pack[2], np.int64) == 7) for pack in packs if pack[1] >= 0) == 9
+    ship_library(spark)
+    found = with_all_spreads(count_packs(from_rows(spark, packs, PACKS.toDDL())))
+    spreads = {window: (windows == window).any(axis=1).sum() for window in windows.ravel()}
+    expected = {(5, shard, window, spreads[window]) for shard, own in zip(shards, windows) for window in own}
+    assert set(tuples(found)) == {row for row in expected if row[3] > 1}
+
+
+def test_no_step_of_a_hot_host_needs_as_much_disk_as_its_html(spark):
+    rows = [(n, f"https://big.example/{n}", unmarked_page(prose(1_000 + n, 600))) for n in range(300)]
+    with stages_run(spark) as stages:
+        found = bag(extract_main_text(from_rows(spark, rows, PAGES), shard_bytes=50_000).drop("url"))
+    assert found == bag([(n, prose(1_000 + n, 600)) for n in range(300)])
+    assert max(stage.shuffled_bytes + stage.written_bytes for stage in stages) < sum(len(row[2]) for row in rows) * 0.7
+
+
 def test_odd_rows(spark):
     long = prose(1, 100_000)
     rows = [(1, None, None), (2, "::", ""), (None, "a.example", "<nav>Home</nav>"), *2 * [(3, "b.example", long)]]
