@@ -186,3 +186,12 @@ def test_a_filter_of_keys_loses_no_row_however_full_it_is(spark, session_with, m
         assert bag([row for row in rows if row in wanted]) <= bag(joins.narrowed_to(stored, batch, key)) <= bag(rows)
         left = joins.without_keys(stored, batch, key).select("id", "kind")
         assert bag(left) == bag([row for row in rows if row not in wanted])
+
+
+def test_narrowing_to_repeats_keeps_every_row_of_a_repeated_key(spark):
+    copies = {-(2**63): 2, -33: 3, -1: 2, 0: 2, 31: 2, 64: 3, 65: 2, 127: 1_025, 2**63 - 1: 2}
+    repeated = [(key, "bet") for key, count in copies.items() for _ in range(count)]
+    single = [(key, "deposit") for key in copies] + [(key, "bet") for key in range(1, 31)]
+    rows = from_rows(spark, repeated + single, "id bigint, kind string").repartition(3)
+    assert bag(joins.narrowed_to_repeats(rows, ["id", "kind"])) == bag(repeated)
+    assert bag(repeated) <= bag(joins.narrowed_to_repeats(rows, ["id", "kind"], max_words=2)) <= bag(rows)

@@ -42,6 +42,19 @@ def test_ignored_corrections_shuffle_only_the_stored_rows_that_were_sent_again(s
     assert 0 < sum(stage.shuffled_rows for stage in stages) < 500
 
 
+def test_ignored_corrections_do_not_shuffle_rows_that_were_sent_once(spark, tmp_path):
+    sent = [(n, "1") for n in range(20_000)] + [(7, "2"), (900, "1"), (900, "3"), (5_000, "1")]
+    feed = [
+        (seq_no, "2024-04-01 12:00:00", "bet", key, 1, "2024-01-01", 1, amount, "USD", 1)
+        for seq_no, (key, amount) in enumerate(sent)
+    ]
+    bets = [(n, 1, "2024-01-01", "4", "USD", 1, 1) for n in (900, 12_000, 30_000)]
+    folder = write_tables(tmp_path, {"games": bets, "txn_feed": feed + feed[-4:]})
+    with stages_run(spark) as stages:
+        assert_as_defined(incoming.ignored_corrections(spark, folder), "ignored_corrections", folder)
+    assert 0 < sum(stage.shuffled_rows for stage in stages) < len(feed) / 10
+
+
 @pytest.mark.parametrize("tasks", [10, 20])
 def test_streaks_get_more_tasks_for_more_bets(spark, data_dir, tasks):
     streaks = players.betting_streaks(spark, data_dir, bets_per_task=STORED_BETS // tasks)
