@@ -8,6 +8,8 @@ _COLUMNS_PER_STEP = 128
 _GRAM_LENGTH = 3
 _PROBE_LENGTH = 16
 _STRETCH_LENGTH = 4_096
+# How many words of either text to pass over in search of the place where both agree again.
+_SKIPS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2)]
 
 
 def allowed_edits(length: int, min_similarity: float) -> int:
@@ -20,8 +22,10 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     allowed = allowed_edits(max(len(left), len(right)), min_similarity)
     if abs(len(left) - len(right)) > allowed:
         return False
-    left, right = _differing_middles(left, right)
     # The exact distance takes quadratic time, so bounds on it are tried first.
+    if _align_words(left, right, allowed) <= allowed:
+        return True
+    left, right = _differing_middles(left, right)
     if _upper_bound(left, right) <= allowed:
         return True
     if len(left) > _STRETCH_LENGTH and _lower_bound(left, right) > allowed:
@@ -78,6 +82,33 @@ def _lower_bound(left: str, right: str) -> float:
     return max((one - other).total(), (other - one).total()) / _GRAM_LENGTH
 
 
+def _align_words(left: str, right: str, limit: int) -> int:
+    """The cost of an alignment that replaces, adds and drops whole words, or some number above ``limit``."""
+    one, other = left.split(" "), right.split(" ")
+    words, other_words = len(one), len(other)
+    here = there = cost = 0
+    while here < words and there < other_words:
+        if one[here] == other[there]:
+            here, there = here + 1, there + 1
+            continue
+        for skip, other_skip in _SKIPS:
+            ahead, other_ahead = here + skip, there + other_skip
+            if one[ahead : ahead + 2] == other[other_ahead : other_ahead + 2]:
+                break
+        else:
+            ahead, other_ahead = here + 1, there + 1
+        cost += _replacement_cost(one[here:ahead], other[there:other_ahead])
+        if cost > limit:
+            return cost
+        here, there = ahead, other_ahead
+    return cost + _replacement_cost(one[here:], other[there:])
+
+
+def _replacement_cost(old: list[str], new: list[str]) -> int:
+    """Words that have no counterpart also cost their space."""
+    return max(len(" ".join(old)), len(" ".join(new))) + (bool(old) != bool(new))
+
+
 def _upper_bound(left: str, right: str) -> int:
     """The cost of one alignment, found by halving at shared stretches. It settles most near copies quickly."""
     left, right = _differing_middles(left, right)

@@ -8,7 +8,7 @@ a spanning forest: fewer links than it has rows.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import cache, partial
+from functools import cache, partial, reduce
 from itertools import combinations, product
 
 import numpy as np
@@ -22,10 +22,12 @@ from tallyhouse.operators.workers import map_batches
 from tallyhouse.sources.storage import materialize
 
 BITS = 64
+BLOCK_BITS = 16
 SLICE_ROWS = 2_048
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _WEIGHT_LEVELS = 400
-_HASHES_PER_STEP = 2_048
+_ROWS_PER_STEP = 256
+_CACHE_LINE_BYTES = 64
 
 Check = Callable[[str, str], bool]
 
@@ -51,15 +53,23 @@ def weighted_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     With equal votes, replacing one of n hashes flips about 26 / sqrt(n) bits. Here a few hashes decide each bit,
     different ones from bit to bit, so it flips only about 64 / n, and unrelated runs lie no closer together. These
     are the signs of stable random projections (Li, Samorodnitsky and Hopcroft, NIPS 2013).
+
+    Each column of ``hashes`` gives a column of fingerprints.
     """
-    owners = np.repeat(np.arange(len(counts)), counts)
-    totals = np.zeros((len(counts), BITS), np.int32)
-    for start in range(0, len(hashes), _HASHES_PER_STEP):
-        part, voters = (values[start : start + _HASHES_PER_STEP] for values in (hashes, owners))
-        votes = _votes().take(part.astype("<u8").view("<u2"), axis=0).reshape(-1, BITS)
-        firsts = np.flatnonzero(run_starts(voters))
-        totals[voters[firsts]] += np.add.reduceat(votes, firsts, dtype=np.int32)
-    return np.packbits(totals > 0, axis=1, bitorder="little").view("<i8").ravel()
+    quarters = np.ascontiguousarray(hashes, "<u8").view("<u2")
+    starts = np.cumsum(counts) - counts
+    signs = np.zeros((len(counts), quarters.shape[1], 16), bool)
+    # Runs of one length lie side by side in a matrix, whose rows add up much faster than ragged stretches.
+    for count in np.unique(counts[counts > 0]).tolist():
+        runs = np.flatnonzero(counts == count)
+        voters = quarters.take(starts[runs] + np.arange(count)[:, None], axis=0)
+        width = max(_ROWS_PER_STEP // count, 1)
+        for first in range(0, len(runs), width):
+            chosen = slice(first, first + width)
+            parts = (voters[row : row + _ROWS_PER_STEP, chosen] for row in range(0, count, _ROWS_PER_STEP))
+            totals = (_votes().take(part, axis=0).sum(axis=0, dtype=np.int32) for part in parts)
+            signs[runs[chosen]] = reduce(np.add, totals) > 0
+    return np.packbits(signs, bitorder="little").view("<i8").reshape(len(counts), hashes.shape[1])
 
 
 @cache
@@ -71,7 +81,11 @@ def _votes() -> np.ndarray:
     quarters, bits = np.arange(1 << 16, dtype=np.uint64)[:, None], np.arange(16, dtype=np.uint64)
     weights = (_WEIGHT_LEVELS**3 // np.arange(1, _WEIGHT_LEVELS + 1) ** 3).astype(np.int32)
     drawn = weights[scramble(quarters << 4 | bits) % _WEIGHT_LEVELS]
-    return np.where(quarters >> bits & 1, drawn, -drawn)
+    # Rows are read at random, so each is placed to fill exactly one cache line.
+    room = np.empty(drawn.nbytes + _CACHE_LINE_BYTES, np.uint8)
+    votes = np.ndarray(drawn.shape, np.int32, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+    votes[:] = np.where(quarters >> bits & 1, drawn, -drawn)
+    return votes
 
 
 def covering_masks(radius: int) -> list[int]:
@@ -127,7 +141,8 @@ def bucket_links(
 ) -> DataFrame:
     """Like :func:`near_links`, for the pairs that share a ``bucket``. A node has one row in each of its buckets.
 
-    The distance is added up over all columns whose names begin with ``fingerprint``.
+    The distance is added up over all columns whose names begin with ``fingerprint``. If any begin with ``blocks``,
+    a pair must also agree in a 16-bit block of one of those.
 
     A bucket of more than ``slice_rows`` rows is dealt into slices of that size. Every table deals differently,
     so that alone connects the bulk of a group of copies. The rows that it leaves outside their bucket's largest
@@ -172,13 +187,14 @@ def _pair_slices(members: DataFrame, slice_rows: int, scratch: str) -> DataFrame
     )
 
 
-def _fingerprint_columns(names: Sequence[str]) -> list[str]:
-    return [name for name in names if name.startswith("fingerprint")]
+def _named(prefix: str, names: Sequence[str]) -> list[str]:
+    return [name for name in names if name.startswith(prefix)]
 
 
 def _link_tiles(rows: DataFrame, tile: Column, radius: int, check: Check | None) -> DataFrame:
-    fingerprints = _fingerprint_columns(rows.columns)
-    tiles = rows.select(tile.alias("tile"), "node", *fingerprints, *(["text"] if check else [])).repartition("tile")
+    fingerprints = _named("fingerprint", rows.columns)
+    others = _named("blocks", rows.columns) + (["text"] if check else [])
+    tiles = rows.select(tile.alias("tile"), "node", *fingerprints, *others).repartition("tile")
     # Rows that are much alike come to lie side by side, and are connected before the others are tried.
     tiles = tiles.sortWithinPartitions("tile", *fingerprints, *([F.octet_length("text")] if check else []), "node")
     return map_batches(tiles, partial(_forests, radius=radius, check=check), "src bigint, dst bigint")
@@ -199,7 +215,8 @@ def _forests(batches: Iterator[pa.RecordBatch], radius: int, check: Check | None
 def _forest(rows: pa.RecordBatch, radius: int, check: Check | None) -> pa.RecordBatch:
     """Compare each row of whole tiles with the row one further on, then two further on, and so forth."""
     tiles, nodes = rows["tile"].to_numpy(), rows["node"].to_numpy()
-    fingerprints = [rows[name].to_numpy().view(np.uint64) for name in _fingerprint_columns(rows.schema.names)]
+    fingerprints = [rows[name].to_numpy().view(np.uint64) for name in _named("fingerprint", rows.schema.names)]
+    blocks = [rows[name].to_numpy() for name in _named("blocks", rows.schema.names)]
     places = np.arange(len(rows))
     begins = run_starts(tiles)
     room = np.append(np.flatnonzero(begins)[1:], len(rows))[np.cumsum(begins) - 1] - places
@@ -209,6 +226,9 @@ def _forest(rows: pa.RecordBatch, radius: int, check: Check | None) -> pa.Record
         distances = sum((np.bitwise_count(bits[active] ^ bits[ahead]) for bits in fingerprints), np.uint16(0))
         left = active[distances <= radius]
         left = left[(labels[left] != labels[left + step]) & (nodes[left] != nodes[left + step])]
+        if blocks and len(left):
+            apart = np.column_stack([bits[left] ^ bits[left + step] for bits in blocks])
+            left = left[~apart.view(np.uint16).all(axis=1)]
         if check and len(left):
             texts = (rows["text"].take(side).to_pylist() for side in (left, left + step))
             left = left[np.fromiter(map(check, *texts), bool, len(left))]

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from tallyhouse.llm.block_search import block_links
 from tallyhouse.llm.edit_distance import allowed_edits, are_similar
-from tallyhouse.llm.hamming import bucket_links, buckets_of, pigeonhole_masks, weighted_bits
+from tallyhouse.llm.hamming import BLOCK_BITS, bucket_links, buckets_of, pigeonhole_masks, weighted_bits
 from tallyhouse.llm.rows import (
     KEY,
     all_but_first,
@@ -47,7 +48,7 @@ TEXT_SLICE_ROWS = 256
 _PLACE = [*KEY, "line"]
 _FINGERPRINTS = [f"fingerprint_{number}" for number in range(SIMHASHES)]
 _COMPARED = _FINGERPRINTS[:2]
-_BLOCKS = pigeonhole_masks(radius=3, key_bits=16)
+_BLOCKS = pigeonhole_masks(radius=3, key_bits=BLOCK_BITS)
 _FEATURE_BITS = 36
 _SEPARATORS = string.punctuation + "\t\v\f\r"
 _FOLD_ASCII = bytes.maketrans(
@@ -81,7 +82,7 @@ def drop_repeated_lines(
     with working_space(documents.sparkSession) as scratch:
         lines = materialize(flat_map_texts(rows, _describe_lines, schema, "row.text", *KEY), scratch)
         distinct = materialize(first_of_each(lines, ["node", "short", *_FINGERPRINTS], _PLACE), scratch)
-        exact = all_but_first(lines, distinct, scratch)
+        exact = all_but_first(lines, distinct.drop("short", *_FINGERPRINTS[1:]), scratch)
         near = _near_repeats(rows, distinct, max_distance, min_similarity, scratch)
         repeats = exact.select(*_PLACE).union(near.select(*_PLACE))
         leaving = materialize(repeats.groupBy(*KEY).agg(F.collect_set("line").alias("leaving")))
@@ -101,7 +102,7 @@ def normalised_lines(text: bytes) -> list[bytes]:
 
 
 def _fold_unicode(line: bytes) -> bytes:
-    if not line.translate(None, _NEED_NO_UNICODE_FOLDING):
+    if line.isascii() or not line.translate(None, _NEED_NO_UNICODE_FOLDING):
         return line
     folded = unicodedata.normalize("NFKC", line.decode(errors="replace")).casefold()
     return _UNSPACED_LETTERS.sub(r" \g<0> ", _OTHER_PUNCTUATION.sub(" ", folded)).encode()
@@ -111,10 +112,11 @@ def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
     """A row of weighted SimHashes of each line's distinct words. Repeats of common words would make lines alike."""
     words = Words(lines)
     features = np.sort(words.owners.astype(np.uint64) << _FEATURE_BITS | words.hashes >> 64 - _FEATURE_BITS)
-    owners, features = np.divmod(features[run_starts(features)], 1 << _FEATURE_BITS)
-    counts = np.bincount(owners.astype(np.int64), minlength=len(lines))
+    features = features[run_starts(features)]
+    counts = np.diff(np.searchsorted(features, np.arange(len(lines) + 1, dtype=np.uint64) << _FEATURE_BITS))
+    features &= (1 << _FEATURE_BITS) - 1
     seeds = np.arange(SIMHASHES, dtype=np.uint64) << _FEATURE_BITS
-    return np.column_stack([weighted_bits(scramble(features | seed), counts) for seed in seeds])
+    return weighted_bits(np.column_stack([scramble(features | seed) for seed in seeds]), counts)
 
 
 def _near_repeats(
@@ -125,7 +127,7 @@ def _near_repeats(
         distinct.join(_shared_buckets(distinct, max_distance, scratch), "node", "left")
         .where(F.col("short") | F.isnotnull("buckets"))
         .groupBy("first.id", "first.tag")
-        .agg(F.collect_list(F.struct("first.line", "node", *_COMPARED, "buckets")).alias("wanted"))
+        .agg(F.collect_list(F.struct("first.line", "node", *_FINGERPRINTS, "buckets")).alias("wanted"))
     )
     fields = wanted.schema["wanted"].dataType.elementType.toDDL()
     schema = f"id bigint, tag bigint, {fields}, text string, remnants array<bigint>"
@@ -133,9 +135,10 @@ def _near_repeats(
     fetch = partial(_fetch_lines, min_similarity=min_similarity)
     suspects = materialize(flat_map_texts(holders, fetch, schema, "row.text", *KEY, "wanted"), scratch)
 
-    by_block = suspects.select("node", "text", *_COMPARED, F.explode("buckets").alias("bucket"))
+    blocks = [F.col(name).alias(f"blocks_of_{name}") for name in _FINGERPRINTS]
+    by_block = suspects.select("node", "text", *_COMPARED, *blocks, F.explode("buckets").alias("bucket"))
     # Lines with a common remnant are verified whatever their fingerprints are.
-    by_remnant = suspects.select("node", "text", *[F.lit(0).alias(name) for name in _COMPARED], F.explode("remnants"))
+    by_remnant = suspects.select("node", "text", *[F.lit(0) for _ in (*_COMPARED, *blocks)], F.explode("remnants"))
     check = partial(are_similar, min_similarity=min_similarity)
     links = bucket_links(by_block.union(by_remnant), max_distance, scratch, check, TEXT_SLICE_ROWS)
     members = suspects.select("node", *_PLACE).join(connected_components(links, scratch), "node")
@@ -145,22 +148,28 @@ def _near_repeats(
 def _shared_buckets(distinct: DataFrame, max_distance: int, scratch: str) -> DataFrame:
     """Each ``node`` that has candidates, with the ``buckets`` in which it meets them.
 
-    Near copies meet in most tables. Of buckets with the same members one is kept, so their texts travel once.
+    Near copies meet in most tables. So that their texts travel and are verified once, a small group of connected
+    candidates is a single bucket. A large group keeps its buckets, one of each set with the same members.
     """
+    candidates = block_links(distinct, _FINGERPRINTS, _COMPARED, max_distance, scratch)
+    groups = connected_components(candidates, scratch)
+    large = materialize(groups.groupBy("component").count().where(F.col("count") > TEXT_SLICE_ROWS), scratch)
+    whole = groups.join(large, "component", "left_anti").select("node", F.array("component").alias("buckets"))
+    if large.isEmpty():
+        return whole
+
     bucket = F.explode(buckets_of(_FINGERPRINTS, _BLOCKS)).alias("bucket")
-    candidates = bucket_links(distinct.select("node", *_COMPARED, bucket), max_distance, scratch)
-    grouped = distinct.join(connected_components(candidates, scratch), "node").select("node", "component", bucket)
+    grouped = distinct.join(groups.join(large, "component", "left_semi"), "node").select("node", "component", bucket)
     members = materialize(grouped.select("node", F.xxhash64("component", "bucket").alias("bucket")), scratch)
     contents = members.groupBy("bucket").agg(F.bit_xor("node").alias("digest"), F.count("*").alias("count"))
     kept = contents.where("count > 1").groupBy("digest").agg(F.min("bucket").alias("bucket")).drop("digest")
     shared = members.join(materialize(kept, scratch), "bucket")
-    return shared.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+    return whole.union(shared.groupBy("node").agg(F.collect_list("bucket")))
 
 
 def _describe_lines(texts: list[bytes], ids: pa.Array, tags: pa.Array) -> dict:
-    by_text = [normalised_lines(text) for text in texts]
-    counts = np.array([len(lines) for lines in by_text], np.int64)
-    lines = [line for lines in by_text for line in lines]
+    counts = np.array([text.count(b"\n") + 1 for text in texts], np.int64)
+    lines = normalised_lines(b"\n".join(texts))
     filled = np.flatnonzero([bool(line) for line in lines])
     lines = [line for line in lines if line]
     owners = np.repeat(np.arange(len(texts)), counts)[filled]
@@ -169,7 +178,7 @@ def _describe_lines(texts: list[bytes], ids: pa.Array, tags: pa.Array) -> dict:
         "tag": tags.take(owners),
         "line": ranges(np.zeros_like(counts), counts)[filled],
         "node": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64),
-        "short": [len(line.decode(errors="replace")) <= SHORT_LINE_CHARACTERS for line in lines],
+        "short": list(map(_is_short, lines)),
         **dict(zip(_FINGERPRINTS, fingerprint_lines(lines).T)),
     }
 
@@ -177,23 +186,27 @@ def _describe_lines(texts: list[bytes], ids: pa.Array, tags: pa.Array) -> dict:
 def _fetch_lines(
     texts: list[bytes], ids: pa.Array, tags: pa.Array, wanted: pa.ListArray, min_similarity: float
 ) -> dict:
-    by_text = [normalised_lines(text) for text in texts]
+    by_text = [text.split(b"\n") for text in texts]
     owners = wanted.value_parent_indices()
     fields = dict(zip(wanted.type.value_type.names, wanted.flatten().flatten()))
     lines = [by_text[owner][number] for owner, number in zip(owners.to_pylist(), fields["line"].to_pylist())]
+    lines = normalised_lines(b"\n".join(lines))[: len(lines)]
     return {
         "id": ids.take(owners),
         "tag": tags.take(owners),
         **fields,
         "text": lines,
-        "remnants": [_remnants(line.decode(errors="replace"), min_similarity) for line in lines],
+        "remnants": [_remnants(line, min_similarity) if _is_short(line) else [] for line in lines],
     }
 
 
-def _remnants(line: str, min_similarity: float) -> list[int]:
+def _is_short(line: bytes) -> bool:
+    return len(line) <= 4 * SHORT_LINE_CHARACTERS and len(line.decode(errors="replace")) <= SHORT_LINE_CHARACTERS
+
+
+def _remnants(text: bytes, min_similarity: float) -> list[int]:
     """Hashes of a short line with up to its allowed number of characters deleted. Similar lines share one."""
-    if len(line) > SHORT_LINE_CHARACTERS:
-        return []
+    line = text.decode(errors="replace")
     lengths = range(len(line) - allowed_edits(len(line), min_similarity), len(line) + 1)
     remnants = {"".join(kept) for length in lengths for kept in combinations(line, length)}
     return [xxh3_64_intdigest(remnant.encode()) >> 1 for remnant in sorted(remnants)]

@@ -3,7 +3,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm.block_search import block_links
 from tallyhouse.llm.edit_distance import are_similar, edit_distance
+from tallyhouse.llm.hamming import bucket_links
 from tallyhouse.llm.line_dedup import (
     documents_without_repeated_lines,
     drop_repeated_lines,
@@ -12,7 +14,7 @@ from tallyhouse.llm.line_dedup import (
 )
 from tallyhouse.operators.frames import from_rows
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, lowest_connected, prose, stored, with_clashing_columns
-from tests.support import bag, tuples
+from tests.support import bag, stages_run, tuples
 
 
 def table_distance(left: str, right: str) -> int:
@@ -140,6 +142,47 @@ def test_the_stored_documents_against_all_pairs(spark, small):
     assert bag(documents_without_repeated_lines(spark, small)) == bag(by_all_pairs(texts))
 
 
+def test_a_line_is_not_shuffled_once_for_each_of_its_blocks(spark):
+    lines = [prose(seed, 12) for seed in range(5_000)]
+    with stages_run(spark) as stages:
+        found = drop_repeated_lines(documents(spark, ["\n".join(lines)]))
+        assert tuples(found.select("n_lines", "n_removed")) == [(len(lines), 0)]
+    assert 0 < sum(stage.shuffled_rows for stage in stages) < 4 * len(lines)
+
+
+@pytest.mark.parametrize("slice_rows, shard_rows", [(5, 100), (10_000, 40), (10_000, 10_000)])
+def test_shards_and_crowded_blocks_connect_the_same_groups_as_all_pairs(spark, tmp_path, slice_rows, shard_rows):
+    draw = np.random.default_rng(1)
+    bits = np.repeat(draw.random((20, 128)) < 0.5, np.arange(1, 21), axis=0)
+    prints = np.packbits(bits ^ (draw.random(bits.shape) < 0.06), axis=1).view("i8")
+    names = ["fingerprint_0", "fingerprint_1"]
+    rows = [(node, *values) for node, values in enumerate(prints.tolist())]
+    items = from_rows(spark, rows, "node bigint, fingerprint_0 bigint, fingerprint_1 bigint")
+    links = set(tuples(block_links(items, names, names[:1], 6, str(tmp_path), slice_rows, shard_rows)))
+
+    def is_near(a: int, b: int) -> bool:
+        apart = (prints[a] ^ prints[b]).view("u8")
+        return apart[0].bit_count() <= 6 and not apart.view("u2").all()
+
+    expected = lowest_connected(range(len(rows)), is_near)
+    assert lowest_connected(range(len(rows)), lambda a, b: (a, b) in links or (b, a) in links) == expected
+    assert 20 < len(set(expected.values())) < len(rows)
+
+
+def test_rows_of_one_bucket_are_linked_only_if_they_share_a_block(spark, tmp_path):
+    rows = [(0, 0, 0, 0x0001_0001_0001_0001), (1, 0, 0, 0x0002_0001_0002_0002), (2, 0, 0, 0x0003_0003_0003_0003)]
+    placed = from_rows(spark, rows, "node bigint, bucket bigint, fingerprint bigint, blocks bigint")
+    assert tuples(bucket_links(placed, 0, str(tmp_path))) == [(0, 1)]
+
+
+@settings(max_examples=1_000, deadline=None)
+@given(*[st.lists(st.sampled_from(["", "a", "b", "ab", "éba"]), max_size=8).map(" ".join)] * 2)
+def test_similarity_is_exact_at_its_threshold_when_words_come_and_go(left, right):
+    length, distance = max(len(left), len(right), 1), table_distance(left, right)
+    assert are_similar(left, right, 1 - distance / length)
+    assert not distance or not are_similar(left, right, 1 - (distance - 1) / length)
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     rows = [(1, "a\nb", None), (1, "a\nb", None), (None, "b\nc", None), (2, "c", "web")]
     rows = with_clashing_columns(from_rows(spark, rows, DOCUMENTS))
