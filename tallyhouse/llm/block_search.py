@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.hamming import BITS, BLOCK_BITS, SLICE_ROWS, bucket_links
 from tallyhouse.llm.words import ranges, run_starts
-from tallyhouse.operators.graph import unite
+from tallyhouse.operators.graph import connected_components, unite
+from tallyhouse.operators.joins import lookup
 from tallyhouse.operators.workers import map_batches
 from tallyhouse.sources.storage import materialize
 
@@ -41,6 +42,8 @@ def block_links(
     A pair is near if it agrees in a block of any of the columns ``fingerprints``, and differs in at most ``radius``
     bits of those among them that are ``compared``. ``items`` has a distinct ``node``, and is read several times.
     A bucket that holds far more than the others stays out of the shards, and is sliced by :func:`bucket_links`.
+
+    The links form stars, each around its lowest node ``src``, and every near pair lies within one star.
     """
     items = items.select("node", *fingerprints)
     count = items.count()
@@ -63,7 +66,11 @@ def block_links(
     buckets = [F.shiftright(name, shift).bitwiseAND(_BLOCKS - 1) + table * _BLOCKS for table, (name, shift) in tables]
     placed = items.select("node", *compared, F.explode(F.array(*buckets)).alias("bucket"))
     placed = materialize(placed.join(F.broadcast(crowded), "bucket", "left_semi"), scratch)
-    return links.union(bucket_links(placed, radius, scratch, slice_rows=slice_rows))
+    groups = connected_components(bucket_links(placed, radius, scratch, slice_rows=slice_rows), scratch)
+    members = materialize(placed.select("node", "bucket").join(groups, "node"), scratch)
+    centres = materialize(members.groupBy("bucket", "component").agg(F.min("node").alias("src")), scratch)
+    stars = lookup(members, centres, ["bucket", "component"]).where("src != node")
+    return links.union(stars.select("src", "node"))
 
 
 def _count(batches: Iterator[pa.RecordBatch], fingerprints: Sequence[str], width: int) -> Iterator[pa.RecordBatch]:
@@ -165,5 +172,9 @@ def _forest(shard: pa.Table, radius: int) -> pa.Table:
         if waiting > len(order) or waiting and step == len(ends):
             labels = unite(labels, *map(np.concatenate, zip(*pairs)))
             pairs, waiting = [], 0
-    linked = labels != places
-    return pa.table({"src": nodes[labels[linked]].view(np.int64), "dst": nodes[linked].view(np.int64)})
+    nodes, linked = nodes.view(np.int64), np.flatnonzero(labels != places)
+    lowest = nodes.copy()
+    np.minimum.at(lowest, labels[linked], nodes[linked])
+    lowest[linked] = lowest[labels[linked]]
+    outer = lowest != nodes
+    return pa.table({"src": lowest[outer], "dst": nodes[outer]})

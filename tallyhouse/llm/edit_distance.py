@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Sequence
+
+import numpy as np
 
 _COLUMNS_PER_STEP = 128
 _GRAM_LENGTH = 3
 _PROBE_LENGTH = 16
 _STRETCH_LENGTH = 4_096
+_WORD_BITS = 64
+# Fewer pairs side by side do not repay the calls to numpy, and more outgrow the processor's cache.
+_FEWEST_PAIRS, _MOST_PAIRS = 64, 2_048
 # How many words of either text to pass over in search of the place where both agree again.
 _SKIPS = [(1, 1), (1, 0), (0, 1), (2, 2), (2, 1), (1, 2), (2, 0), (0, 2)]
 
@@ -33,6 +39,32 @@ def are_similar(left: str, right: str, min_similarity: float) -> bool:
     return _by_stretches(left, right) <= allowed or edit_distance(left, right, allowed) <= allowed
 
 
+def which_are_similar(lefts: Sequence[str], rights: Sequence[str], min_similarity: float) -> np.ndarray:
+    """:func:`are_similar` for many pairs. Those of about one length that no bound settles are aligned together."""
+    similar = np.zeros(len(lefts), bool)
+    by_length: dict[int, list[tuple]] = {}
+    for place, (left, right) in enumerate(zip(lefts, rights)):
+        longer, shorter = (left, right) if len(left) >= len(right) else (right, left)
+        allowed = allowed_edits(len(longer), min_similarity)
+        if len(longer) - len(shorter) > allowed:
+            continue
+        promising = left.startswith(right[:_PROBE_LENGTH]) or left.endswith(right[-_PROBE_LENGTH:])
+        if promising and _align_words(left, right, allowed) <= allowed:
+            similar[place] = True
+        else:
+            by_length.setdefault(1 << len(longer).bit_length(), []).append((place, longer, shorter, allowed))
+    for length, pairs in by_length.items():
+        if length > _STRETCH_LENGTH or len(pairs) < _FEWEST_PAIRS:
+            for place, longer, shorter, _ in pairs:
+                similar[place] = are_similar(longer, shorter, min_similarity)
+            continue
+        parts = len(pairs) // _MOST_PAIRS + 1
+        for part in range(parts):
+            places, longer, shorter, limits = zip(*pairs[part::parts])
+            similar[list(places)] = _edit_distances(longer, shorter, np.array(limits)) <= limits
+    return similar
+
+
 def edit_distance(left: str, right: str, limit: int | None = None) -> int:
     """The Levenshtein distance, or some number above ``limit`` if the distance is above it.
 
@@ -76,6 +108,64 @@ def edit_distance(left: str, right: str, limit: int | None = None) -> int:
     return distance
 
 
+def _edit_distances(longer: Sequence[str], shorter: Sequence[str], limits: np.ndarray) -> np.ndarray:
+    """:func:`edit_distance` for pairs side by side, 64 rows of their tables at a time.
+
+    Columns that cost and match nothing go before each shorter text, so that all bands begin on the main diagonal.
+    Zeros follow both texts; like any common end, they do not change the distance.
+    """
+    lengths = np.array([len(text) for text in longer])
+    distances = lengths - [len(text) for text in shorter]
+    slacks = (limits - distances) // 2
+    shifts = distances + slacks
+    padded = f"U{lengths.max() + limits.max() + _WORD_BITS}"
+    shifted = [" " * shift + text for shift, text in zip(shifts.tolist(), shorter)]
+    rows, columns = (np.array(texts, padded).view(np.uint32).reshape(len(texts), -1) for texts in (longer, shifted))
+    pairs, corners = np.arange(len(limits)), np.zeros_like(limits)
+    steps = (np.arange(shifts.max())[:, None] >= shifts).astype(np.int8)
+    for top in range(0, lengths.max(), _WORD_BITS):
+        width = _WORD_BITS + limits[pairs].max()
+        matches = _matching_rows(rows[pairs, top : top + _WORD_BITS], columns[pairs, top : top + width])
+        matches[np.arange(width)[:, None] < shifts[pairs] - top] = 0
+        steps = _steps_below(matches, np.vstack([steps, np.ones((width, len(pairs)), np.int8)])[:width])
+        bottom = steps.cumsum(axis=0, dtype=np.int32)
+        distances[pairs] = corners + _WORD_BITS + bottom[_WORD_BITS - 1 + slacks[pairs], np.arange(len(pairs))]
+        corners += _WORD_BITS + bottom[_WORD_BITS - 1]
+        unsettled = (distances[pairs] <= limits[pairs]) & (lengths[pairs] > top + _WORD_BITS)
+        if not unsettled.any():
+            break
+        pairs, corners, steps = pairs[unsettled], corners[unsettled], steps[_WORD_BITS:].compress(unsettled, axis=1)
+    return distances
+
+
+def _matching_rows(rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """For each column and pair, a bit for every row with the same code point. These are compared byte by byte."""
+    offsets = 256 * np.arange(len(rows))[:, None]
+    bits = np.tile(1 << np.arange(_WORD_BITS, dtype=np.uint64), len(rows))
+    matches = np.full(columns.shape, ~np.uint64(0))
+    for shift in range(0, int(max(rows.max(), columns.max())).bit_length(), 8):
+        table = np.zeros(256 * len(rows), np.uint64)
+        np.add.at(table, (offsets + (rows >> shift & 255)).ravel(), bits)
+        matches &= table.take(offsets + (columns >> shift & 255))
+    return np.ascontiguousarray(matches.T)
+
+
+def _steps_below(matches: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """How the distance changes from column to column below 64 rows, given these ``steps`` above them."""
+    up, down = (steps > 0).astype(np.uint64), (steps < 0).astype(np.uint64)
+    falls = np.zeros(matches.shape[1], np.uint64)
+    rises, last = ~falls, np.uint64(_WORD_BITS - 1)
+    for equal, gain, loss in zip(matches, up, down):
+        equal = equal | falls | loss
+        level = ((equal & rises) + rises ^ rises) | equal
+        gains, losses = falls | ~(level | rises), rises & level
+        gains_above, losses_above = gains + gains | gain, losses + losses | loss
+        np.right_shift(gains, last, out=gain)
+        np.right_shift(losses, last, out=loss)
+        rises, falls = losses_above | ~(level | gains_above), gains_above & level
+    return (up - down).astype(np.int8)
+
+
 def _lower_bound(left: str, right: str) -> float:
     """One edit spoils at most ``_GRAM_LENGTH`` of a text's substrings of that length (Ukkonen, 1992)."""
     one, other = (Counter(zip(*(text[shift:] for shift in range(_GRAM_LENGTH)))) for text in (left, right))

@@ -26,10 +26,10 @@ BLOCK_BITS = 16
 SLICE_ROWS = 2_048
 _LOW_BIT_OF_EACH_BYTE = np.uint64(0x0101010101010101)
 _WEIGHT_LEVELS = 400
-_ROWS_PER_STEP = 256
-_CACHE_LINE_BYTES = 64
+_ROWS_PER_STEP = 512
+_HUGE_PAGE_BYTES = 1 << 21
 
-Check = Callable[[str, str], bool]
+Check = Callable[[Sequence[str], Sequence[str]], np.ndarray]
 
 
 def majority_bits(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -81,9 +81,9 @@ def _votes() -> np.ndarray:
     quarters, bits = np.arange(1 << 16, dtype=np.uint64)[:, None], np.arange(16, dtype=np.uint64)
     weights = (_WEIGHT_LEVELS**3 // np.arange(1, _WEIGHT_LEVELS + 1) ** 3).astype(np.int32)
     drawn = weights[scramble(quarters << 4 | bits) % _WEIGHT_LEVELS]
-    # Rows are read at random, so each is placed to fill exactly one cache line.
-    room = np.empty(drawn.nbytes + _CACHE_LINE_BYTES, np.uint8)
-    votes = np.ndarray(drawn.shape, np.int32, room, -room.ctypes.data % _CACHE_LINE_BYTES)
+    # Rows are read at random, so the table is placed to fill whole huge pages, and each row one cache line.
+    room = np.empty(drawn.nbytes + _HUGE_PAGE_BYTES, np.uint8)
+    votes = np.ndarray(drawn.shape, np.int32, room, -room.ctypes.data % _HUGE_PAGE_BYTES)
     votes[:] = np.where(quarters >> bits & 1, drawn, -drawn)
     return votes
 
@@ -124,7 +124,7 @@ def near_links(
     """Links ``src``, ``dst`` that connect the same groups as all pairs of ``items`` within ``radius`` would.
 
     ``items`` has a distinct ``node`` and its ``fingerprint``, and is read several times. With ``check`` it also
-    has a ``text``, and only pairs whose texts pass count.
+    has a ``text``, and only pairs whose texts pass count; it gets the left and right texts of many pairs at once.
     """
     placed = items.withColumn("bucket", F.explode(buckets_of(["fingerprint"], masks)))
     return bucket_links(placed, radius, scratch, check, slice_rows)
@@ -137,7 +137,12 @@ def buckets_of(fingerprints: Sequence[str], masks: Sequence[int]) -> Column:
 
 
 def bucket_links(
-    placed: DataFrame, radius: int, scratch: str, check: Check | None = None, slice_rows: int = SLICE_ROWS
+    placed: DataFrame,
+    radius: int,
+    scratch: str,
+    check: Check | None = None,
+    slice_rows: int = SLICE_ROWS,
+    deals: int = 1,
 ) -> DataFrame:
     """Like :func:`near_links`, for the pairs that share a ``bucket``. A node has one row in each of its buckets.
 
@@ -146,14 +151,17 @@ def bucket_links(
 
     A bucket of more than ``slice_rows`` rows is dealt into slices of that size. Every table deals differently,
     so that alone connects the bulk of a group of copies. The rows that it leaves outside their bucket's largest
-    group are then compared with all its slices, so no link is lost.
+    group are then compared with all its slices, so no link is lost. Where copies share only one bucket, it takes
+    two ``deals`` of that bucket to connect them.
     """
     crowded = materialize(placed.groupBy("bucket").count().where(F.col("count") > slice_rows), scratch)
     if crowded.isEmpty():
         return _link_tiles(placed, F.col("bucket"), radius, check)
 
-    own_slice = _slice_among(F.ceil(F.col("count") / slice_rows))
-    sliced = _link_tiles(placed.join(crowded, "bucket", "left"), F.xxhash64("bucket", own_slice), radius, check)
+    deal = F.explode(F.sequence(F.lit(1), F.when(F.isnull("count"), 1).otherwise(deals)))
+    dealt = placed.join(crowded, "bucket", "left").withColumn("deal", deal if deals > 1 else F.lit(1))
+    own_slice = _slice_among(F.ceil(F.col("count") / slice_rows), "deal")
+    sliced = _link_tiles(dealt, F.xxhash64("bucket", "deal", own_slice), radius, check)
     links = materialize(sliced, scratch)
     members = placed.join(crowded, "bucket", "left_semi").join(connected_components(links, scratch), "node", "left")
     members = materialize(members.withColumn("component", F.coalesce("component", "node")), scratch)
@@ -161,8 +169,8 @@ def bucket_links(
     return links.union(_link_tiles(unsettled, F.col("tile"), radius, check))
 
 
-def _slice_among(slices: Column) -> Column:
-    return F.pmod(F.xxhash64("bucket", "node"), slices)
+def _slice_among(slices: Column, *salts: str) -> Column:
+    return F.pmod(F.xxhash64("bucket", "node", *salts), slices)
 
 
 def _pair_slices(members: DataFrame, slice_rows: int, scratch: str) -> DataFrame:
@@ -213,14 +221,20 @@ def _forests(batches: Iterator[pa.RecordBatch], radius: int, check: Check | None
 
 
 def _forest(rows: pa.RecordBatch, radius: int, check: Check | None) -> pa.RecordBatch:
-    """Compare each row of whole tiles with the row one further on, then two further on, and so forth."""
+    """Compare each row of whole tiles with the row one further on, then two further on, and so forth.
+
+    Pairs wait for the check, which is cheaper for many at once. They wait ever longer, as the first steps connect
+    most copies, and rows that are connected need no check.
+    """
     tiles, nodes = rows["tile"].to_numpy(), rows["node"].to_numpy()
     fingerprints = [rows[name].to_numpy().view(np.uint64) for name in _named("fingerprint", rows.schema.names)]
     blocks = [rows[name].to_numpy() for name in _named("blocks", rows.schema.names)]
     places = np.arange(len(rows))
     begins = run_starts(tiles)
     room = np.append(np.flatnonzero(begins)[1:], len(rows))[np.cumsum(begins) - 1] - places
+    texts = rows["text"].to_numpy(zero_copy_only=False) if check else None
     labels, active, step = places, places, 1
+    pairs, waiting, due, last = [], 0, 1, room.max(initial=0) - 1
     while len(active := active[room[active] > step]):
         ahead = active + step
         distances = sum((np.bitwise_count(bits[active] ^ bits[ahead]) for bits in fingerprints), np.uint16(0))
@@ -229,10 +243,13 @@ def _forest(rows: pa.RecordBatch, radius: int, check: Check | None) -> pa.Record
         if blocks and len(left):
             apart = np.column_stack([bits[left] ^ bits[left + step] for bits in blocks])
             left = left[~apart.view(np.uint16).all(axis=1)]
-        if check and len(left):
-            texts = (rows["text"].take(side).to_pylist() for side in (left, left + step))
-            left = left[np.fromiter(map(check, *texts), bool, len(left))]
-        labels = unite(labels, left, left + step)
+        pairs.append((left, left + step))
+        waiting += len(left)
+        if not check or step in (due, last) or waiting > len(rows):
+            left, right = map(np.concatenate, zip(*pairs))
+            passed = check(texts[left], texts[right]) if check else slice(None)
+            labels = unite(labels, left[passed], right[passed])
+            pairs, waiting, due = [], 0, 4 * step
         step += 1
     linked = labels != places
     return pa.record_batch({"src": nodes[labels[linked]], "dst": nodes[linked]})

@@ -15,13 +15,13 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tallyhouse.llm.block_search import block_links
-from tallyhouse.llm.edit_distance import allowed_edits, are_similar
-from tallyhouse.llm.hamming import BLOCK_BITS, bucket_links, buckets_of, pigeonhole_masks, weighted_bits
+from tallyhouse.llm.edit_distance import allowed_edits, which_are_similar
+from tallyhouse.llm.hamming import bucket_links, weighted_bits
 from tallyhouse.llm.rows import (
     KEY,
     all_but_first,
@@ -48,7 +48,6 @@ TEXT_SLICE_ROWS = 256
 _PLACE = [*KEY, "line"]
 _FINGERPRINTS = [f"fingerprint_{number}" for number in range(SIMHASHES)]
 _COMPARED = _FINGERPRINTS[:2]
-_BLOCKS = pigeonhole_masks(radius=3, key_bits=BLOCK_BITS)
 _FEATURE_BITS = 36
 _SEPARATORS = string.punctuation + "\t\v\f\r"
 _FOLD_ASCII = bytes.maketrans(
@@ -78,13 +77,10 @@ def drop_repeated_lines(
     have the name of a count.
     """
     rows = keyed(documents)
-    schema = ", ".join(["line int", "short boolean", *(f"{name} bigint" for name in (*KEY, "node", *_FINGERPRINTS))])
     with working_space(documents.sparkSession) as scratch:
-        lines = materialize(flat_map_texts(rows, _describe_lines, schema, "row.text", *KEY), scratch)
-        distinct = materialize(first_of_each(lines, ["node", "short", *_FINGERPRINTS], _PLACE), scratch)
-        exact = all_but_first(lines, distinct.drop("short", *_FINGERPRINTS[1:]), scratch)
-        near = _near_repeats(rows, distinct, max_distance, min_similarity, scratch)
-        repeats = exact.select(*_PLACE).union(near.select(*_PLACE))
+        lines = materialize(_lines(rows), scratch)
+        near = _near_repeats(rows, lines.where("NOT repeat"), max_distance, min_similarity, scratch)
+        repeats = lines.where("repeat").select(*_PLACE).union(near.select(*_PLACE))
         leaving = materialize(repeats.groupBy(*KEY).agg(F.collect_set("line").alias("leaving")))
     marked = rows.join(leaving, KEY, "left")
     cut = with_computed(marked, _cut_lines, "text string, n_lines bigint, n_removed bigint", "row.text", "leaving")
@@ -119,6 +115,23 @@ def fingerprint_lines(lines: list[bytes]) -> np.ndarray:
     return weighted_bits(np.column_stack([scramble(features | seed) for seed in seeds]), counts)
 
 
+def _lines(rows: DataFrame) -> DataFrame:
+    """One row for the place of each line, which says whether it is an exact ``repeat`` of an earlier one.
+
+    The repeats within a slice of text are known before the shuffle, and go their own ways. So however frequent
+    a line is, its window holds only one row for each slice.
+    """
+    numbers = (f"{name} bigint" for name in (*KEY, "node", *_FINGERPRINTS))
+    schema = ", ".join(["line int", "short boolean", "repeat boolean", *numbers])
+    lines = flat_map_texts(rows, _describe_lines, schema, "row.text", *KEY)
+    lines = lines.withColumn("salt", F.when(F.col("repeat"), F.xxhash64(*_PLACE)))
+    equal = Window.partitionBy("node", "salt").orderBy(*_PLACE)
+    ranked = lines.withColumns({"rank": F.rank().over(equal), "number": F.row_number().over(equal)})
+    # Wholly repeated rows have their lines in the same places, of which one is enough.
+    once = ranked.where("rank = number")
+    return once.withColumn("repeat", F.col("repeat") | (F.col("rank") > 1)).drop("salt", "rank", "number")
+
+
 def _near_repeats(
     rows: DataFrame, distinct: DataFrame, max_distance: int, min_similarity: float, scratch: str
 ) -> DataFrame:
@@ -126,60 +139,65 @@ def _near_repeats(
     wanted = (
         distinct.join(_shared_buckets(distinct, max_distance, scratch), "node", "left")
         .where(F.col("short") | F.isnotnull("buckets"))
-        .groupBy("first.id", "first.tag")
-        .agg(F.collect_list(F.struct("first.line", "node", *_FINGERPRINTS, "buckets")).alias("wanted"))
+        .groupBy(*KEY)
+        .agg(F.collect_list(F.struct("line", "node", *_FINGERPRINTS, "buckets")).alias("wanted"))
     )
     fields = wanted.schema["wanted"].dataType.elementType.toDDL()
     schema = f"id bigint, tag bigint, {fields}, text string, remnants array<bigint>"
     holders = join_few(rows, materialize(wanted, scratch))
     fetch = partial(_fetch_lines, min_similarity=min_similarity)
-    suspects = materialize(flat_map_texts(holders, fetch, schema, "row.text", *KEY, "wanted"), scratch)
+    placed = materialize(_place(flat_map_texts(holders, fetch, schema, "row.text", *KEY, "wanted")), scratch)
 
-    blocks = [F.col(name).alias(f"blocks_of_{name}") for name in _FINGERPRINTS]
-    by_block = suspects.select("node", "text", *_COMPARED, *blocks, F.explode("buckets").alias("bucket"))
-    # Lines with a common remnant are verified whatever their fingerprints are.
-    by_remnant = suspects.select("node", "text", *[F.lit(0) for _ in (*_COMPARED, *blocks)], F.explode("remnants"))
-    check = partial(are_similar, min_similarity=min_similarity)
-    links = bucket_links(by_block.union(by_remnant), max_distance, scratch, check, TEXT_SLICE_ROWS)
-    members = suspects.select("node", *_PLACE).join(connected_components(links, scratch), "node")
+    check = partial(which_are_similar, min_similarity=min_similarity)
+    links = bucket_links(placed.drop("copy", *_PLACE), max_distance, scratch, check, TEXT_SLICE_ROWS, deals=2)
+    members = placed.where("copy = 0").select("node", *_PLACE).join(connected_components(links, scratch), "node")
     return all_but_first(members, first_of_each(members, ["component"], _PLACE), scratch)
 
 
 def _shared_buckets(distinct: DataFrame, max_distance: int, scratch: str) -> DataFrame:
     """Each ``node`` that has candidates, with the ``buckets`` in which it meets them.
 
-    Near copies meet in most tables. So that their texts travel and are verified once, a small group of connected
-    candidates is a single bucket. A large group keeps its buckets, one of each set with the same members.
+    Near copies meet in most tables, in stars with different centres. Each star goes whole to the bucket of its
+    centre's lowest neighbour. Near copies mostly agree on that, so their texts travel and are verified about once,
+    however many they are. Going no further keeps apart the groups that only a chain of chance candidates connects.
     """
-    candidates = block_links(distinct, _FINGERPRINTS, _COMPARED, max_distance, scratch)
-    groups = connected_components(candidates, scratch)
-    large = materialize(groups.groupBy("component").count().where(F.col("count") > TEXT_SLICE_ROWS), scratch)
-    whole = groups.join(large, "component", "left_anti").select("node", F.array("component").alias("buckets"))
-    if large.isEmpty():
-        return whole
-
-    bucket = F.explode(buckets_of(_FINGERPRINTS, _BLOCKS)).alias("bucket")
-    grouped = distinct.join(groups.join(large, "component", "left_semi"), "node").select("node", "component", bucket)
-    members = materialize(grouped.select("node", F.xxhash64("component", "bucket").alias("bucket")), scratch)
-    contents = members.groupBy("bucket").agg(F.bit_xor("node").alias("digest"), F.count("*").alias("count"))
-    kept = contents.where("count > 1").groupBy("digest").agg(F.min("bucket").alias("bucket")).drop("digest")
-    shared = members.join(materialize(kept, scratch), "bucket")
-    return whole.union(shared.groupBy("node").agg(F.collect_list("bucket")))
+    stars = materialize(block_links(distinct, _FINGERPRINTS, _COMPARED, max_distance, scratch).distinct(), scratch)
+    lowest = materialize(stars.groupBy("dst").agg(F.min("src")).toDF("src", "lowest"), scratch)
+    moved = stars.join(lowest, "src", "left").withColumn("bucket", F.coalesce("lowest", "src"))
+    members = moved.select(F.explode(F.array("src", "dst")).alias("node"), "bucket")
+    return members.groupBy("node").agg(F.collect_set("bucket").alias("buckets"))
+
+
+def _place(suspects: DataFrame) -> DataFrame:
+    """A numbered ``copy`` of each line for every ``bucket`` among its ``remnants`` and ``buckets``."""
+    buckets = F.concat("remnants", F.coalesce("buckets", F.array()))
+    copies = suspects.select("*", F.posexplode(buckets).alias("copy", "bucket"))
+    # Lines with a common remnant are verified whatever their fingerprints are.
+    bits = {name: F.when(F.col("copy") < F.size("remnants"), 0).otherwise(F.col(name)) for name in _FINGERPRINTS}
+    compared = [bits[name].alias(name) for name in _COMPARED]
+    blocks = [bits[name].alias(f"blocks_of_{name}") for name in _FINGERPRINTS]
+    return copies.select("node", *_PLACE, "copy", "bucket", "text", *compared, *blocks)
 
 
 def _describe_lines(texts: list[bytes], ids: pa.Array, tags: pa.Array) -> dict:
+    """Each place of a line once. A ``repeat`` of an earlier line of these texts needs no fingerprints."""
     counts = np.array([text.count(b"\n") + 1 for text in texts], np.int64)
     lines = normalised_lines(b"\n".join(texts))
-    filled = np.flatnonzero([bool(line) for line in lines])
-    lines = [line for line in lines if line]
-    owners = np.repeat(np.arange(len(texts)), counts)[filled]
+    nodes = np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64)
+    places = ids.to_numpy().repeat(counts), tags.to_numpy().repeat(counts), ranges(np.zeros_like(counts), counts)
+    order = np.lexsort((*reversed(places), nodes))
+    order = order[np.fromiter(map(bool, lines), bool, len(lines))[order]]
+    order = order[np.any([run_starts(part[order]) for part in places], axis=0)]
+    first = run_starts(nodes[order])
+    distinct = [lines[place] for place in order[first].tolist()]
+    short, fingerprints = np.zeros(len(order), bool), np.zeros((len(order), SIMHASHES), np.int64)
+    short[first], fingerprints[first] = list(map(_is_short, distinct)), fingerprint_lines(distinct)
     return {
-        "id": ids.take(owners),
-        "tag": tags.take(owners),
-        "line": ranges(np.zeros_like(counts), counts)[filled],
-        "node": np.fromiter(map(xxh3_64_intdigest, lines), np.uint64, len(lines)).view(np.int64),
-        "short": list(map(_is_short, lines)),
-        **dict(zip(_FINGERPRINTS, fingerprint_lines(lines).T)),
+        **{name: part[order] for name, part in zip(_PLACE, places)},
+        "node": nodes[order],
+        "short": short,
+        "repeat": ~first,
+        **dict(zip(_FINGERPRINTS, fingerprints.T)),
     }
 
 

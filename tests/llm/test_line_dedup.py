@@ -1,10 +1,13 @@
+from itertools import combinations
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from tallyhouse.llm import line_dedup
 from tallyhouse.llm.block_search import block_links
-from tallyhouse.llm.edit_distance import are_similar, edit_distance
+from tallyhouse.llm.edit_distance import are_similar, edit_distance, which_are_similar
 from tallyhouse.llm.hamming import bucket_links
 from tallyhouse.llm.line_dedup import (
     documents_without_repeated_lines,
@@ -169,6 +172,61 @@ def test_shards_and_crowded_blocks_connect_the_same_groups_as_all_pairs(spark, t
     assert 20 < len(set(expected.values())) < len(rows)
 
 
+@pytest.mark.parametrize("slice_rows", [8, 10_000])
+def test_every_near_pair_lies_within_one_star_around_its_lowest_node(spark, tmp_path, slice_rows):
+    prints = np.packbits(np.random.default_rng(1).random((60, 64)) < 0.05, axis=1).view("i8")
+    items = from_rows(spark, enumerate(prints[:, 0].tolist(), -30), "node bigint, fingerprint bigint")
+    stars = {}
+    for src, dst in tuples(block_links(items, ["fingerprint"], ["fingerprint"], 4, str(tmp_path), slice_rows)):
+        stars.setdefault(src, {src}).add(dst)
+    apart = {(a - 30, b - 30): (prints[a] ^ prints[b]).view("u2") for a, b in combinations(range(60), 2)}
+    near = [set(pair) for pair, bits in apart.items() if np.bitwise_count(bits).sum() <= 4 and not bits.all()]
+    assert len(near) > 100 and all(any(pair <= star for star in stars.values()) for pair in near)
+    assert all(centre == min(star) for centre, star in stars.items())
+
+
+def test_the_texts_of_a_large_group_of_near_copies_go_to_about_one_bucket_each(spark, monkeypatch):
+    sizes = []
+
+    def noting_size(placed, *args, **options):
+        sizes.append(placed.count())
+        return bucket_links(placed, *args, **options)
+
+    monkeypatch.setattr(line_dedup, "bucket_links", noting_size)
+    texts = [f"{prose(0, 40)} {prose(seed, 2)}" for seed in range(1, 601)]
+    found = drop_repeated_lines(documents(spark, texts)).where("n_removed = 0")
+    assert tuples(found.select("doc_id")) == [(0,)]
+    assert len(texts) <= sum(sizes) < 1.5 * len(texts)
+
+
+def test_overlapping_groups_of_near_copies_against_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "TEXT_SLICE_ROWS", 16)
+    lines = [f"{prose(seed, seed % 9)} {prose(seed % 2, 25)} {prose(seed + 500, seed % 7)}" for seed in range(2, 200)]
+    texts = [f"{line}\nAll rights reserved\n{lines[7 * place % 50]}" for place, line in enumerate(lines)]
+    found = drop_repeated_lines(documents(spark, texts).drop("source"))
+    assert bag(found) == bag(by_all_pairs(dict(enumerate(texts))))
+
+
+def test_wholly_repeated_rows_in_different_partitions_keep_their_first_lines(spark):
+    rows = documents(spark, ["first\nsecond\nfirst", "second\nthird"], partitions=1)
+    found = drop_repeated_lines(rows.union(rows)).select("doc_id", "text")
+    assert bag(found) == bag([(0, "first\nsecond"), (1, "third")] * 2)
+
+
+@pytest.mark.parametrize("alphabet", ["ab ", "a\x00 ", "aš数🙂\U00010061"])
+@pytest.mark.parametrize("min_similarity", [0.0, 0.5, 0.8, 1.0])
+def test_pairs_checked_together_get_the_same_verdicts_as_one_by_one(alphabet, min_similarity):
+    draw = np.random.default_rng(1)
+
+    def piece(*lengths: int) -> str:
+        return "".join(alphabet[letter] for letter in draw.integers(len(alphabet), size=draw.choice(lengths)))
+
+    middles = [piece(0, 5, 63, 64, 128, 200) for _ in range(1_500)]
+    pairs = [[piece(0, 0, 1, 16, 50) + middle + piece(0, 0, 1, 16, 50) for _ in range(2)] for middle in middles]
+    expected = [are_similar(*pair, min_similarity) for pair in pairs]
+    assert which_are_similar(*zip(*pairs), min_similarity).tolist() == expected
+
+
 def test_rows_of_one_bucket_are_linked_only_if_they_share_a_block(spark, tmp_path):
     rows = [(0, 0, 0, 0x0001_0001_0001_0001), (1, 0, 0, 0x0002_0001_0002_0002), (2, 0, 0, 0x0003_0003_0003_0003)]
     placed = from_rows(spark, rows, "node bigint, bucket bigint, fingerprint bigint, blocks bigint")
